@@ -1,0 +1,39 @@
+"""A many-to-many join whose output is spread evenly over tasks."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fareline.settings import TILE_ROWS, shuffle_partitions
+
+
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner equi-join for results that are themselves pairs, such as two stops of one route.
+
+    A key with n rows on each side yields n * n rows from little input, which adaptive skew handling, going by input
+    bytes, does not see. Here the rows of such a key are hashed into blocks, and each pair of blocks, a tile, is
+    joined on its own. Ordinary keys form a single tile and are not copied.
+    """
+    spark = left.sparkSession
+    crowded = (
+        left.select(*on)
+        .unionByName(right.select(*on))
+        .groupBy(*on)
+        .agg(F.ceil(F.count("*") / (2 * TILE_ROWS.of(spark))).alias("_blocks"))
+        .where(F.col("_blocks") > 1)
+    )
+    blocks = F.coalesce("_blocks", F.lit(1))
+    tile = [*on, "_left_block", "_right_block"]
+
+    def spread(side: DataFrame, own_block: str, other_block: str) -> DataFrame:
+        placed = side.join(crowded, list(on), "left").select(
+            *side.columns,
+            F.pmod(F.xxhash64(*side.columns), blocks).alias(own_block),
+            F.explode(F.sequence(F.lit(0), blocks - 1)).alias(other_block),
+        )
+        # A stated partition count stops Spark from merging tiles because their input is small.
+        return placed.repartition(shuffle_partitions(spark), *tile)
+
+    joined = spread(left, "_left_block", "_right_block").join(spread(right, "_right_block", "_left_block"), tile)
+    return joined.drop("_left_block", "_right_block")

@@ -1,0 +1,122 @@
+"""Dashboard figures under filters: computed on demand, or ahead of time for every combination."""
+
+from collections.abc import Sequence
+from datetime import date
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from fareline.functions.bands import user_segment
+from fareline.functions.dates import month_start
+from fareline.functions.money import or_zero, ratio, total
+from fareline.plans.building_blocks import roll_up, routes_with_modes, trip_totals
+from fareline.plans.reports import headline_figures
+from fareline.sources.schemas import MODES, ROUTES, TRIPS, USERS
+from fareline.sources.tables import read_tables
+
+
+def rider_segments(users: DataFrame, trips: DataFrame) -> DataFrame:
+    """Every rider's `trip_totals`, null without trips, and `user_segment`."""
+    totals = users.select("user_id").join(trip_totals(trips, "user_id"), "user_id", "left")
+    return totals.withColumn("user_segment", user_segment(F.col("total_trips")))
+
+
+def filter_headline_figures(
+    trips: DataFrame,
+    users: DataFrame,
+    routes: DataFrame,
+    modes: DataFrame,
+    *,
+    start: date | None = None,
+    end: date | None = None,
+    mode_names: Sequence[str] | None = None,
+    segments: Sequence[str] | None = None,
+    route_words: Sequence[str] | None = None,
+    payment_methods: Sequence[str] | None = None,
+) -> DataFrame:
+    """`headline_figures` of the trips that pass every filter given. None leaves a filter off.
+
+    Both dates are included. A route passes if its name contains one of `route_words`. A rider's segment comes from all
+    their trips, not only those that pass. Text compares exactly.
+    """
+    if segments is not None:
+        users = rider_segments(users, trips).where(F.col("user_segment").isin(*segments))
+    if start is not None:
+        trips = trips.where(F.col("trip_date") >= start)
+    if end is not None:
+        trips = trips.where(F.col("trip_date") <= end)
+    if payment_methods is not None:
+        trips = trips.where(F.col("payment_method").isin(*payment_methods))
+    if mode_names is not None:
+        modes = modes.where(F.col("mode_name").isin(*mode_names))
+    if route_words is not None:
+        routes = routes.where(reduce(or_, (F.col("route_name").contains(word) for word in route_words), F.lit(False)))
+    return headline_figures(trips, users, routes, modes)
+
+
+def filtered_kpis(
+    spark: SparkSession,
+    data_dir: str,
+    start: date | None = date(2024, 1, 1),
+    end: date | None = date(2024, 6, 30),
+    mode_names: Sequence[str] | None = ("Metro", "Tramway", "Motorbus"),
+    segments: Sequence[str] | None = ("Heavy User", "Regular User"),
+    route_words: Sequence[str] | None = ("Line", "Service"),
+    payment_methods: Sequence[str] | None = ("card", "mobile"),
+) -> DataFrame:
+    """Headline figures filtered by dates, mode, rider segment, route and payment method.
+
+    The defaults select cashless city rides of frequent riders in the first half of 2024.
+    """
+    return filter_headline_figures(
+        *read_tables(spark, data_dir, TRIPS, USERS, ROUTES, MODES),
+        start=start,
+        end=end,
+        mode_names=mode_names,
+        segments=segments,
+        route_words=route_words,
+        payment_methods=payment_methods,
+    )
+
+
+def build_cube(trips: DataFrame, users: DataFrame, routes: DataFrame, modes: DataFrame) -> DataFrame:
+    """Trips, revenue and exact riders for all 16 subsets of month, mode, segment and payment method.
+
+    A dimension that is left out is null, and `rolled_up` adds 8, 4, 2 or 1 for it, in that order. That tells a
+    left-out payment method from one that is null in the trips.
+    """
+    cells = (
+        trip_totals(trips, "user_id", "route_id", month_start("trip_date").alias("month"), "payment_method")
+        .join(routes_with_modes(routes, modes).select("route_id", "mode_name"), "route_id")
+        .join(rider_segments(users, trips).select("user_id", "user_segment"), "user_id")
+    )
+    sums = [F.sum("total_trips").alias("total_trips"), total("total_revenue").alias("total_revenue")]
+    dimensions = ["month", "mode_name", "user_segment", "payment_method"]
+    return cells.cube(*dimensions).agg(
+        F.grouping_id().cast("int").alias("rolled_up"), *sums, F.count_distinct("user_id").alias("unique_users")
+    ).select("rolled_up", *dimensions, "total_trips", "total_revenue", "unique_users")
+
+
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and riders for every combination of the month, mode, segment and payment filters."""
+    return build_cube(*read_tables(spark, data_dir, TRIPS, USERS, ROUTES, MODES))
+
+
+def share_by_segment(users: DataFrame, trips: DataFrame) -> DataFrame:
+    """One row per segment that has a rider. Trips of unknown riders are left out."""
+    four_segments = Window.partitionBy()
+    return roll_up(rider_segments(users, trips), "user_segment", riders=F.count("*")).select(
+        "user_segment",
+        "riders",
+        or_zero("total_trips").alias("total_trips"),
+        or_zero("total_revenue").alias("total_revenue"),
+        ratio("riders", F.sum("riders").over(four_segments)).alias("rider_share"),
+        ratio(or_zero("total_revenue"), F.sum("total_revenue").over(four_segments)).alias("revenue_share"),
+    )
+
+
+def segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How riders, trips and revenue divide among the four usage segments."""
+    return share_by_segment(*read_tables(spark, data_dir, USERS, TRIPS))
