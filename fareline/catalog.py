@@ -41,7 +41,7 @@ from fareline.plans.slicing import dashboard_cube, filtered_kpis, segment_mix
 from fareline.plans.trips import assign_trip_numbers, estimate_end_times, sample_trips
 from fareline.quality.anomalies import duplicate_trips, implausible_trips
 from fareline.quality.reconciliation import lagged_trip_cost
-from fareline.quality.violations import trip_feed_violations
+from fareline.quality.violations import constraint_audit, trip_feed_violations
 from fareline.streaming.totals import (
     stream_hourly_demand,
     stream_mode_comparison,
@@ -49,9 +49,10 @@ from fareline.streaming.totals import (
     stream_route_totals,
 )
 from fareline.streaming.trips import stream_ingest_trips, stream_trip_master
+from fareline.warehouse.batches import ingest_trip_batches
 from fareline.warehouse.build import build_warehouse
 from fareline.warehouse.dimensions import load_route_stops, load_routes, load_stations, load_users
-from fareline.warehouse.ingest import ingest_trip_batches, ingest_trips, replace_trips
+from fareline.warehouse.ingest import ingest_trips, replace_trips
 from fareline.warehouse.lookups import cluster_trips
 from fareline.warehouse.publishing import publish_reports
 from fareline.warehouse.summaries import monthly_summaries, route_analytics
@@ -111,6 +112,7 @@ _ALL: tuple[Query, ...] = (
     implausible_trips,
     lagged_trip_cost,
     trip_feed_violations,
+    constraint_audit,
     build_warehouse,
     load_users,
     load_stations,

@@ -1,18 +1,25 @@
 """Tallies: small maps from a value to its count, such as trips per mode or per hour.
 
 A most frequent value cannot be updated from a batch of new rows, but its tally can. Summaries therefore store the
-tally and derive the winner. Use them only for values from a short list.
+tally and derive the winner.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fareline.functions.money import or_zero
 
 
-def tally(value: str, count: str) -> Column:
-    """Aggregate rows that hold one count per value into a map. A null value is left out."""
-    return F.map_from_entries(F.collect_list(F.when(F.col(value).isNotNull(), F.struct(value, count))))
+def tally(value: Column, candidates: Sequence[object], value_type: str) -> Column:
+    """Aggregate: how many rows hold each of a short list of values. Those that do not occur are left out.
+
+    As in a pivot, each candidate gets a plain counter, which keeps Spark on its fast hash aggregation.
+    """
+    keys = F.lit(list(candidates)).cast(f"array<{value_type}>")
+    counts = F.array(*(F.count_if(value == candidate) for candidate in candidates)).cast("array<bigint>")
+    return F.map_filter(F.map_from_arrays(keys, counts), lambda _, count: count > 0)
 
 
 def add_tallies(one: Column, other: Column) -> Column:

@@ -14,27 +14,33 @@ _SHARES = ("morning_share", "evening_share", "weekend_share")
 _GRID_STEPS = 100
 
 
+def _find_centres(riders: DataFrame, clusters: int, seed: int) -> list[list[float]]:
+    """k-means over the cells of a fine grid, weighted by their riders. It costs the same for any number of riders."""
+    pooled = riders.groupBy(*(F.floor(F.col(name) * _GRID_STEPS) for name in _SHARES)).agg(
+        F.array(*map(F.avg, _SHARES)).alias("mean"), F.count("*").alias("riders")
+    )
+    with Materialized(pooled.select("mean", "riders")) as cells:
+        if cells.count <= clusters:
+            return [cell.mean for cell in cells.rows.collect()]
+        means = KMeans(weightCol="riders", k=clusters, maxIter=100, tol=1e-3, seed=seed)
+        fitted = means.fit(cells.rows.withColumn("features", array_to_vector(F.col("mean"))))
+        return [centre.tolist() for centre in fitted.clusterCenters()]
+
+
 def cluster_riders(trips: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
-    """Each rider's shares of morning rush, evening rush and weekend trips, and their k-means `cluster` from 0.
+    """Each rider's shares of morning rush, evening rush and weekend trips, and the `cluster` nearest to them.
 
-    Riders are pooled on a fine grid and each cell is weighted by its riders, so the iterations cost the same however
-    many riders there are. Clusters are numbered by rising morning share.
+    Clusters are numbered from 0 by rising morning share.
     """
     habits = (is_morning_rush("start_time"), is_evening_rush("start_time"), is_weekend("trip_date"))
-    riders = Materialized(
-        trips.groupBy("user_id").agg(*(F.avg(habit.cast("int")).alias(name) for name, habit in zip(_SHARES, habits)))
-    )
-    cells = riders.rows.groupBy(*(F.floor(F.col(name) * _GRID_STEPS) for name in _SHARES)).agg(
-        array_to_vector(F.array(*map(F.avg, _SHARES))).alias("features"), F.count("*").alias("riders")
-    )
-    means = KMeans(k=clusters, weightCol="riders", maxIter=100, tol=1e-3, seed=seed)
-    centres = sorted(centre.tolist() for centre in means.fit(cells).clusterCenters()) if riders.count else []
+    shares = [F.avg(habit.cast("int")).alias(name) for name, habit in zip(_SHARES, habits)]
+    riders = Materialized(trips.groupBy("user_id").agg(*shares)).rows
 
     def squared_distance(centre: list[float]) -> Column:
         return sum((F.col(name) - value) ** 2 for name, value in zip(_SHARES, centre))
 
-    distances = F.array(*map(squared_distance, centres)).cast("array<double>")
-    return riders.rows.withColumn("cluster", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
+    distances = F.array(*map(squared_distance, sorted(_find_centres(riders, clusters, seed)))).cast("array<double>")
+    return riders.withColumn("cluster", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
 
 
 def rider_clusters(spark: SparkSession, data_dir: str, clusters: int = 4, seed: int = 0) -> DataFrame:

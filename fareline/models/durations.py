@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fareline.functions.dates import elapsed, exact_seconds, is_evening_rush, is_morning_rush, is_weekend
 from fareline.functions.money import or_zero
 from fareline.models.regression import fit_linear
+from fareline.operators.joins import join_per_key
 from fareline.plans.building_blocks import STATION_PAIR, between_stations
 from fareline.sources.schemas import ROUTES, TRIPS
 from fareline.sources.tables import read_tables
@@ -52,13 +53,9 @@ def predict_durations(history: DataFrame, trips: DataFrame, routes: DataFrame) -
         .agg(F.count("*").alias("rides"), F.sum(log_minutes - model.effect(by_time)).alias("log_sum"))
     )
     usual = (or_zero("log_sum") + _PRIOR_RIDES * model.score(by_route)) / (or_zero("rides") + _PRIOR_RIDES)
-    bounded = F.greatest(F.least(usual + model.effect(by_time), F.lit(_LOG_LIMIT)), F.lit(-_LOG_LIMIT))
-    return (
-        trips.join(routes, "route_id", "left")
-        .withColumns(stretch)
-        .join(observed, ["route_id", *stretch], "left")
-        .select(*trips.columns, F.exp(bounded).alias("predicted_minutes"))
-    )
+    minutes = F.exp(F.greatest(F.least(usual + model.effect(by_time), F.lit(_LOG_LIMIT)), F.lit(-_LOG_LIMIT)))
+    with_history = join_per_key(trips.withColumns(stretch), observed, ["route_id", *stretch], "left")
+    return with_history.join(routes, "route_id", "left").select(*trips.columns, minutes.alias("predicted_minutes"))
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str, test_from: date = date(2024, 6, 1)) -> DataFrame:

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fareline.operators.joins import join_per_key
 from fareline.operators.ordering import number_rows
 from fareline.plans.building_blocks import top_by
 from fareline.settings import SLICE_ROWS, shuffle_partitions
@@ -24,7 +25,7 @@ def _ranked_lists(ridden: DataFrame, riders: DataFrame) -> DataFrame:
     """
     home, route = F.col("home"), F.col("route_id")
     related = (
-        ridden.join(riders, "user_id")
+        join_per_key(ridden, riders, ["user_id"])
         .where(home != route)
         .select(F.explode(F.create_map(home, route, route, home)).alias("home", "route_id"), "routes")
         .groupBy("home", "route_id")

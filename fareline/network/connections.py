@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from fareline.functions.money import FARE, TOTAL
 from fareline.operators.components import connected_components
-from fareline.operators.paths import shortest_paths
+from fareline.operators.joins import join_per_key
+from fareline.operators.paths import shortest_detours, shortest_paths
 from fareline.operators.quantiles import percentiles
 from fareline.plans.building_blocks import STATION_PAIR, between_stations
 from fareline.plans.demand import timed_rides
@@ -21,10 +22,11 @@ def group_into_networks(stations: DataFrame, stops: DataFrame) -> DataFrame:
     served = stops.join(stations, "station_id", "left_semi")
     # Linking each stop to one stop of its route connects the same stations as linking all pairs would.
     anchors = served.groupBy("route_id").agg(F.min("station_id").alias("src"))
-    with Materialized(served.join(anchors, "route_id").select("src", F.col("station_id").alias("dst"))) as links:
+    spokes = join_per_key(served, anchors, ["route_id"]).select("src", F.col("station_id").alias("dst"))
+    with Materialized(spokes) as links:
         members = connected_components(links).withColumnRenamed("node", "station_id")
     networks = members.groupBy("component").agg(F.min("station_id").alias("lowest"), F.count("*").alias("size"))
-    return stations.join(members.join(networks, "component"), "station_id", "left").select(
+    return stations.join(join_per_key(members, networks, ["component"]), "station_id", "left").select(
         "station_id",
         F.coalesce("lowest", "station_id").alias("network_id"),
         F.coalesce("size", F.lit(1)).alias("network_stations"),
@@ -44,7 +46,7 @@ def count_fewest_transfers(stops: DataFrame) -> DataFrame:
     """
     interchanges = stops.groupBy("station_id").count().where(F.col("count") > 1)
     route, station = F.col("route_id") * 2, F.col("station_id") * 2 + 1
-    links = stops.join(interchanges, "station_id", "left_semi").select(
+    links = join_per_key(stops, interchanges, ["station_id"], "left_semi").select(
         F.explode(F.create_map(route, station, station, route)).alias("src", "dst"),
         F.lit(1).cast("bigint").alias("cost"),
     )
@@ -88,14 +90,12 @@ def find_cheapest_paths(trips: DataFrame) -> DataFrame:
     """For each station pair ridden at a positive fare: its median fare, and the cheapest chain of such rides."""
     paid = between_stations(trips).where(F.col("fare_paid") > 0)
     links = _median_links(paid.withColumn("cents", (F.col("fare_paid") * 100).cast("bigint")), "cents")
-    direct = links.rows.toDF("origin", "node", "direct")
-    # No chain that costs more than an origin's dearest direct ride can beat any of its rides.
-    origins = direct.groupBy("origin").agg(F.max("direct").alias("radius"))
     fares = {"direct_fare": F.col("direct"), "cheapest_fare": F.col("cost"), "saving": F.col("direct") - F.col("cost")}
     return (
-        direct.join(shortest_paths(links, origins), ["origin", "node"])
+        links.rows.withColumnRenamed("cost", "direct")
+        .join(shortest_detours(links), ["src", "dst"])
         .withColumns({name: (cents.cast(TOTAL) / 100).cast(FARE) for name, cents in fares.items()})
-        .withColumnsRenamed({"origin": "start_station_id", "node": "end_station_id", "hops": "rides"})
+        .withColumnsRenamed({"src": "start_station_id", "dst": "end_station_id", "hops": "rides"})
         .select(*STATION_PAIR, "direct_fare", "cheapest_fare", "rides", "saving")
     )
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.money import or_zero, ratio
+from fareline.operators.joins import join_per_key
 from fareline.operators.pagerank import pagerank
 from fareline.plans.building_blocks import STATION_PAIR, between_stations, roll_up, trip_totals
 from fareline.sources.schemas import TRIPS
@@ -19,8 +20,8 @@ def demand_matrix(trips: DataFrame) -> DataFrame:
     # A hub can have any number of destinations, so its total is joined on instead of taken over a window.
     departures = rides.groupBy("start_station_id").agg(F.count("*").alias("departures"))
     return (
-        flows.withColumn("reverse_trips", F.sum("total_trips").over(both_directions) - F.col("total_trips"))
-        .join(departures, "start_station_id")
+        join_per_key(flows, departures, ["start_station_id"])
+        .withColumn("reverse_trips", F.sum("total_trips").over(both_directions) - F.col("total_trips"))
         .withColumn("origin_share", ratio("total_trips", "departures"))
         .select(*STATION_PAIR, "total_trips", "unique_users", "total_revenue", "reverse_trips", "origin_share")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fareline.functions.geo import AXES, great_circle_miles, is_placed, position
 from fareline.functions.money import or_zero
 from fareline.network.stops import STOP_ORDER
-from fareline.operators.tiling import tiled_join
+from fareline.operators.joins import tiled_join
 from fareline.plans.building_blocks import trip_totals
 from fareline.sources.schemas import ROUTE_STATIONS, ROUTES, STATIONS, TRIPS
 from fareline.sources.tables import read_table, read_tables

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fareline.functions.geo import great_circle_miles, is_placed, position
 from fareline.functions.money import or_zero
 from fareline.network.stops import STOP_ORDER, off_route_calls
-from fareline.plans.building_blocks import STATION_PAIR, top_by, trip_totals
+from fareline.plans.building_blocks import STATION_PAIR, top_by, trip_totals, with_tariffs
 from fareline.plans.journeys import find_transfers
 from fareline.settings import RUN_DATE
 from fareline.sources.schemas import MODES, ROUTE_STATIONS, ROUTES, STATIONS, TRIPS
@@ -34,7 +34,7 @@ class Criteria:
     min_trips: int = 10
     # A new route must serve this many different riders, not just one commuter.
     min_riders: int = 2
-    # A route first ridden this recently is too new to judge.
+    # A route first ridden this recently is too new to assess.
     grace_days: int = 90
     # An end stop is removed if less than this share of the route's trips use it.
     min_end_share: float = 0.01
@@ -150,7 +150,7 @@ def _stack(**by_action: DataFrame) -> DataFrame:
 
 def _describe(proposals: DataFrame, routes: DataFrame, stations: DataFrame, modes: DataFrame) -> DataFrame:
     places = stations.select("station_id", "station_name", F.when(is_placed(), position()).alias("here"))
-    lines = routes.join(modes, "mode_id", "left").select(F.col("route_id").alias("line"), "route_name", "mode_name")
+    lines = with_tariffs(routes, modes, "left").select(F.col("route_id").alias("line"), "route_name", "mode_name")
     return (
         proposals.join(lines, F.coalesce("route_id", "like_route_id") == F.col("line"), "left")
         .join(places, "station_id", "left")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions.dates import is_evening_rush, is_morning_rush
 from fareline.functions.money import or_zero
+from fareline.operators.joins import join_per_key
 from fareline.operators.ordering import Ordering
 from fareline.plans.building_blocks import STATION_PAIR, between_stations
 from fareline.sources.schemas import ROUTE_STATIONS, STATIONS, TRIPS
@@ -22,7 +23,7 @@ def along_routes(stops: DataFrame) -> Ordering:
 def off_route_calls(calls: DataFrame, stops: DataFrame) -> DataFrame:
     """The rows, each naming a `route_id` and `station_id`, whose route has stops but not that one."""
     unlisted = calls.join(stops, ["route_id", "station_id"], "left_anti")
-    return unlisted.join(stops.select("route_id").distinct(), "route_id", "left_semi")
+    return join_per_key(unlisted, stops.select("route_id").distinct(), ["route_id"], "left_semi")
 
 
 def list_itineraries(stops: DataFrame, stations: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """First come, first served: deciding which rows, or which whole batches, get a unique key."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.operators import kernels
+from fareline.operators.joins import join_per_key
 from fareline.settings import TASK_LINKS
 from fareline.sources.scratch import Materialized
 
@@ -27,29 +29,38 @@ def first_claims(offers: DataFrame, in_use: DataFrame, key: Sequence[str], order
     return decided.where("_free").select(F.col("_first").alias(order))
 
 
-def refused_claimants(claims: DataFrame) -> DataFrame:
-    """Serve each `claimant` in rising order, with every `item` it asks for or none, and list those who get none.
+def lost_claims(claims: DataFrame) -> Materialized:
+    """Serve each `claimant` in rising order with every `item` it asks for, or with none if one is already given away.
+
+    Returns the claims that were lost that way; a claimant is served if it has none. Claims are distinct bigint pairs.
 
     A refused claimant blocks nobody, so decisions form chains. Each pass serves all who come first on every item of
     theirs and refuses their rivals. Uncontested claims drop out at once, and the last `TASK_LINKS` contested ones
-    are settled in a single task, which also makes short work of long chains. Claims are distinct bigint pairs.
+    are settled in a single task, which also makes short work of long chains.
     """
-    limit = TASK_LINKS.of(claims.sparkSession)
-    refused = []
-    contested = Materialized(_contested(claims))
-    while contested.count > limit:
-        leads = F.col("claimant") == F.col("first")
-        served = contested.rows.groupBy("claimant").agg(F.every(leads).alias("served")).where("served")
-        rivals = contested.rows.where(~leads).join(served.select(F.col("claimant").alias("first")), "first", "left_semi")
-        refused.append(Materialized(rivals.select("claimant").distinct()).rows)
-        with contested:
-            remaining = Materialized(_contested(contested.rows.join(refused[-1], "claimant", "left_anti")))
-        contested = remaining
-    settled = contested.rows.groupBy().applyInArrow(kernels.refused_claimants, "claimant bigint")
-    return reduce(DataFrame.unionByName, refused, settled)
+    with ExitStack() as scratch:
+        contested = undecided = scratch.enter_context(Materialized(_contested(claims)))
+        refusals = []
+        while undecided.count > TASK_LINKS.of(claims.sparkSession):
+            refusals.append(scratch.enter_context(Materialized(_rivals_of_leaders(undecided.rows))).rows)
+            remaining = undecided.rows.join(refusals[-1], "claimant", "left_anti")
+            undecided = scratch.enter_context(Materialized(_contested(remaining)))
+        refusals.append(undecided.rows.groupBy().applyInArrow(kernels.refused_claimants, "claimant bigint"))
+
+        granted = contested.rows.join(reduce(DataFrame.union, refusals), "claimant", "left_anti")
+        beside_owner = contested.rows.join(granted.select("item", F.col("claimant").alias("owner")), "item")
+        return Materialized(beside_owner.where(F.col("owner") < F.col("claimant")).select("claimant", "item"))
 
 
 def _contested(claims: DataFrame) -> DataFrame:
     """The claims on items that several claimants want, each with the item's `first` claimant."""
     wanted = claims.groupBy("item").agg(F.min("claimant").alias("first"), F.count("*").alias("claimants"))
-    return claims.select("claimant", "item").join(wanted.where(F.col("claimants") > 1).drop("claimants"), "item")
+    return join_per_key(claims.select("claimant", "item"), wanted.where(F.col("claimants") > 1), ["item"])
+
+
+def _rivals_of_leaders(contested: DataFrame) -> DataFrame:
+    """The claimants who want an item of somebody who comes first on all of theirs, and so is sure to be served."""
+    leads = F.col("claimant") == F.col("first")
+    leaders = contested.groupBy("claimant").agg(F.every(leads).alias("sure")).where("sure").select("claimant")
+    behind = join_per_key(contested.where(~leads), leaders.toDF("first"), ["first"], "left_semi")
+    return behind.select("claimant").distinct()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.operators import kernels
+from fareline.operators.joins import join_per_key
 from fareline.settings import TASK_LINKS, TASK_NODES, shuffle_partitions
 from fareline.sources.scratch import Materialized
 
@@ -83,9 +84,9 @@ def split_networks(links: Materialized) -> Networks:
     spark = links.rows.sparkSession
     labels = connected_components(links)
     oversized = labels.groupBy("component").count().where(F.col("count") > TASK_NODES.of(spark))
-    labelled = links.rows.join(labels.withColumnRenamed("node", "src"), "src")
+    labelled = join_per_key(links.rows, labels.withColumnRenamed("node", "src"), ["src"])
     small, large = labelled, None
     if not oversized.isEmpty():
-        small = labelled.join(oversized, "component", "left_anti")
-        large = labelled.join(oversized, "component", "left_semi").drop("component")
+        small = join_per_key(labelled, oversized, ["component"], "left_anti")
+        large = join_per_key(labelled, oversized, ["component"], "left_semi").drop("component")
     return Networks(small.repartition(shuffle_partitions(spark), "component"), large)

@@ -6,10 +6,8 @@ group and slice, and what crosses a cut is handed over exactly. The sample decid
 never the result.
 """
 
-from __future__ import annotations
-
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,6 +16,9 @@ from pyspark.sql.types import ArrayType
 from fareline.functions.money import or_zero
 from fareline.settings import SLICE_ROWS, shuffle_partitions
 
+# Within `Ordering.sessions`, a bigint that rises along the order, for `min_by` and `max_by`.
+POSITION = "_position"
+
 _SLICES_PER_PARTITION = 4
 _MAX_SLICES = 20_000
 _SAMPLES_PER_SLICE = 20
@@ -40,7 +41,11 @@ class Ordering:
         self._group, self._by = list(group), list(by)
         keys = rows.select(*group, *by)
         self._key_type = keys.schema.toNullable()
-        self._cuts = _choose_cuts(keys)
+        group_hash = f"xxhash64(0{''.join(f', `{name}`' for name in group)})"
+        self._cuts = _choose_cuts(keys, F.expr(group_hash).alias("_group"))
+        # Most groups hold no cut, and this cheap test spares their rows the search for a slice.
+        cut_groups = ", ".join(sorted({f"{cut['_group']}L" for cut in self._cuts}))
+        self._in_cut_group = F.expr(f"{group_hash} IN ({cut_groups})" if self._cuts else "false")
 
     def numbered(self, rows: DataFrame, name: str, first: int = 1) -> DataFrame:
         """Add a bigint column that counts the rows of each group from `first`, without gaps."""
@@ -50,103 +55,92 @@ class Ordering:
     def running_totals(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Replace integer columns, which hold no nulls, by their sums up to and including each row."""
         sliced = self._sliced(rows).where(F.col(_ROLE) != _BEGINS_SLICE)
-        so_far = self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        totals = sliced.withColumns({name: F.sum(name).over(so_far) for name in columns})
-        if not self._cuts:
-            return totals.select(rows.columns)
-
-        piece = F.struct(*self._group, _SLICE).alias("_piece")
-        earlier = Window.partitionBy(*self._group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        carried = (
-            sliced.where(F.col(_SLICE) != _WHOLE)
-            .groupBy(*self._group, _SLICE)
-            .agg(*(F.sum(name).alias(name) for name in columns))
-            .select(piece, F.struct(*(F.sum(name).over(earlier).alias(name) for name in columns)).alias("_carried"))
-        )
-        # There are at most two pieces per cut, so no more than 2 * _MAX_SLICES rows are broadcast.
-        return (
-            totals.select("*", piece)
-            .join(F.broadcast(carried), "_piece", "left")
-            .withColumns({name: F.col(name) + or_zero(F.col("_carried")[name]) for name in columns})
-            .select(rows.columns)
-        )
+        return self._accumulate(sliced, columns, across_cuts=bool(self._cuts)).select(rows.columns)
 
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add `previous_<column>` from the row before in the group, null for its first row."""
-        return self._sliced_with_previous(rows, columns).drop(_SLICE, _ROLE)
+        return self._look_back(self._sliced(rows), columns).drop(_SLICE, _ROLE)
 
     def with_next(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add `next_<column>` from the row after in the group, null for its last row."""
         ahead = self._sliced(rows).withColumns({f"next_{name}": F.lead(name).over(self._window) for name in columns})
         return ahead.where(F.col(_ROLE) != _ENDS_SLICE).drop(_SLICE, _ROLE)
 
-    def sessions(
-        self,
-        rows: DataFrame,
-        previous: Sequence[str],
-        continues: Column,
-        measures: Mapping[str, tuple[Column, Callable[[str], Column]]],
-    ) -> DataFrame:
-        """Collapse each run of consecutive rows into one row of the group's columns and the `measures`.
+    def sessions(self, rows: DataFrame, previous: Sequence[str], continues: Column, *aggregates: Column) -> DataFrame:
+        """Aggregate each run of consecutive rows into one row, which also has the group's columns.
 
         A row joins the run before it where `continues` is true. That test may use `previous_<column>` for the columns
-        in `previous` and must not hold for a group's first row. A long run is totalled in pieces, so each measure is an
-        aggregate over rows and the function that combines its results, such as `(F.count("*"), F.sum)`.
+        in `previous`. The aggregates may use `POSITION`.
         """
-        opening = F.when(continues, None).otherwise(F.struct(*self._by))
-        so_far = self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        pieces = (
-            self._sliced_with_previous(rows, previous)
-            .withColumn("_run", F.last(opening, ignorenulls=True).over(so_far))
-            .groupBy(*self._group, _SLICE, "_run")
-            .agg(*(aggregate.alias(name) for name, (aggregate, _) in measures.items()), F.max(_ROLE).alias(_ROLE))
-        )
-        if not self._cuts:
-            return pieces.select(*self._group, *measures)
-
-        # A piece without `_run` carries on from an earlier slice. At most two pieces touch each cut.
-        at_cut = F.col("_run").isNull() | (F.col(_ROLE) == _ENDS_SLICE)
-        in_order = Window.partitionBy(*self._group).orderBy(_SLICE, "_run")
-        rejoined = (
-            pieces.where((F.col(_SLICE) != _WHOLE) & at_cut)
-            .withColumn("_run", F.last("_run", ignorenulls=True).over(in_order))
-            .groupBy(*self._group, "_run")
-            .agg(*(combine(name).alias(name) for name, (_, combine) in measures.items()))
-        )
-        return pieces.where(~at_cut).select(*self._group, *measures).unionByName(rejoined.drop("_run"))
+        marks = {
+            "_run": F.when(continues, 0).otherwise(1),
+            POSITION: F.shiftleft(F.col(_SLICE).cast("bigint"), 32) + F.row_number().over(self._window),
+        }
+
+        def number_runs(sliced: DataFrame, across_cuts: bool) -> DataFrame:
+            return self._accumulate(self._look_back(sliced, previous).withColumns(marks), ["_run"], across_cuts)
+
+        # Groups without a cut are aggregated where they were sorted; only the others are shuffled again.
+        whole = number_runs(_unsliced(rows.where(~self._in_cut_group)), across_cuts=False)
+        runs = whole.groupBy(*self._group, _SLICE, "_run").agg(*aggregates).drop(_SLICE)
+        if self._cuts:
+            cut = number_runs(self._sliced(rows.where(self._in_cut_group)), across_cuts=True)
+            runs = runs.unionByName(cut.groupBy(*self._group, "_run").agg(*aggregates))
+        return runs.drop("_run")
 
     @property
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self._group, _SLICE).orderBy(*self._by)
 
-    def _sliced_with_previous(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    def _look_back(self, sliced: DataFrame, columns: Sequence[str]) -> DataFrame:
         behind = {f"previous_{name}": F.lag(name).over(self._window) for name in columns}
-        return self._sliced(rows).withColumns(behind).where(F.col(_ROLE) != _BEGINS_SLICE)
+        return sliced.withColumns(behind).where(F.col(_ROLE) != _BEGINS_SLICE)
+
+    def _accumulate(self, sliced: DataFrame, columns: Sequence[str], across_cuts: bool) -> DataFrame:
+        """Running sums within each slice and, if asked, on top of the group's sums in earlier slices."""
+        so_far = self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        totals = sliced.withColumns({name: F.sum(name).over(so_far) for name in columns})
+        if not across_cuts:
+            return totals
+
+        piece = F.struct(*self._group, _SLICE).alias("_piece")
+        earlier = Window.partitionBy(*self._group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        carried = (
+            sliced.where(F.col(_SLICE) != _WHOLE)
+            .groupBy(*self._group, _SLICE)
+            .agg(*(F.sum(name).alias(name) for name in columns))
+            .select(piece, F.struct(*(F.sum(name).over(earlier).alias(name) for name in columns)).alias("_carried"))
+        )
+        # There are at most two pieces per cut, so no more than 2 * _MAX_SLICES rows are broadcast.
+        return (
+            totals.select("*", piece)
+            .join(F.broadcast(carried), "_piece", "left")
+            .withColumns({name: F.col(name) + or_zero(F.col("_carried")[name]) for name in columns})
+            .select(sliced.columns)
+        )
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Add the slice and role of every row, and the second copy of each cut row."""
         if not self._cuts:
-            return rows.withColumns({_SLICE: F.lit(_WHOLE), _ROLE: F.lit(_INNER)})
+            return _unsliced(rows)
 
         as_text = ", ".join(f"`{name}`: string" for name in self._key_type.names)
         cuts = F.from_json(F.lit(json.dumps(self._cuts)), f"array<struct<{as_text}>>").cast(ArrayType(self._key_type))
-        key = F.struct(*self._key_type.names)
-        index = F.col("_cuts_before")
+        key, index = F.col("_key"), F.col("_cuts_before")
 
-        def shares_group(cut: Column) -> Column:
-            if not self._group:
-                return F.lit(True)
-            return cut.isNotNull() & (F.struct(*self._group) == F.struct(*(cut[n].alias(n) for n in self._group)))
+        # A binary search for the number of cuts before each row, one projection per step.
+        placed = rows.withColumn("_key", F.when(self._in_cut_group, F.struct(*self._key_type.names)))
+        placed = placed.withColumn("_cuts_before", F.when(key.isNotNull(), 0))
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            further = index + (1 << bit)
+            placed = placed.withColumn("_cuts_before", F.when(F.get(cuts, further - 1) < key, further).otherwise(index))
 
         def copy(slice_index: Column, role: int) -> Column:
             return F.struct(slice_index.alias(_SLICE), F.lit(role).alias(_ROLE))
 
-        below, above = F.get(cuts, index - 1), F.get(cuts, index)
-        own_slice = F.when(shares_group(below) | shares_group(above), index).otherwise(_WHOLE)
+        once = F.array(copy(F.coalesce(index, F.lit(_WHOLE)), _INNER))
         twice = F.array(copy(index, _ENDS_SLICE), copy(index + 1, _BEGINS_SLICE))
-        return rows.withColumn("_cuts_before", _count_below(cuts, len(self._cuts), key)).select(
-            *rows.columns, F.inline(F.when(above == key, twice).otherwise(F.array(copy(own_slice, _INNER))))
-        )
+        return placed.select(*rows.columns, F.inline(F.when(F.get(cuts, index) == key, twice).otherwise(once)))
 
 
 def number_rows(rows: DataFrame, name: str, by: Sequence[str], group: Sequence[str] = (), first: int = 1) -> DataFrame:
@@ -154,8 +148,12 @@ def number_rows(rows: DataFrame, name: str, by: Sequence[str], group: Sequence[s
     return Ordering(rows, by, group).numbered(rows, name, first)
 
 
-def _choose_cuts(keys: DataFrame) -> list[dict[str, str | None]]:
-    """Keys of actual rows, in order, that divide `keys` evenly. They travel as text, which loses no precision."""
+def _unsliced(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({_SLICE: F.lit(_WHOLE), _ROLE: F.lit(_INNER)})
+
+
+def _choose_cuts(keys: DataFrame, label: Column) -> list[dict]:
+    """Actual rows, in order, that divide `keys` evenly: their `label`, and their keys as text, which is lossless."""
     spark = keys.sparkSession
     count = keys.count()
     slices = min(count // SLICE_ROWS.of(spark), _SLICES_PER_PARTITION * shuffle_partitions(spark), _MAX_SLICES)
@@ -163,16 +161,6 @@ def _choose_cuts(keys: DataFrame) -> list[dict[str, str | None]]:
         return []
     wanted = slices * _SAMPLES_PER_SLICE
     sample = keys.sample(min(1.0, wanted / count), seed=0).orderBy(*keys.columns).limit(2 * wanted)
-    found = sample.select(*(F.col(name).cast("string") for name in keys.columns)).collect()
-    step = max(1, len(found) // slices)
-    return [row.asDict() for row in found[step - 1 :: step][: slices - 1]]
-
-
-def _count_below(ascending: Column, size: int, value: Column) -> Column:
-    """How many elements of a sorted array are less than `value`, by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(size.bit_length()))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda found, stride: F.when(F.get(ascending, found + stride - 1) < value, found + stride).otherwise(found),
-    )
+    found = sample.select(label, *(F.col(name).cast("string") for name in keys.columns)).collect()
+    picks = sorted({part * len(found) // slices for part in range(1, slices)}) if found else []
+    return [found[pick].asDict() for pick in picks]

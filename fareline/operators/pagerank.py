@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fareline.operators import kernels
 from fareline.operators.components import split_networks
+from fareline.operators.joins import join_per_key
 from fareline.sources.scratch import Materialized
 
 _STEPS_PER_WRITE = 6
@@ -33,7 +34,8 @@ def pagerank(links: Materialized, damping: float = 0.85, tolerance: float = 1e-4
 
 def _walk_with_joins(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
     leaving = links.groupBy("src").agg(F.sum("weight").alias("leaving"))
-    moves = links.join(leaving, "src").select("src", "dst", (damping * F.col("weight") / F.col("leaving")).alias("onward"))
+    onward = damping * F.col("weight") / F.col("leaving")
+    moves = join_per_key(links, leaving, ["src"]).select("src", "dst", onward.alias("onward"))
     # A loop without `onward` keeps every node in each step's result and hands its `earlier` count along.
     nodes = links.select(F.explode(F.array("src", "dst")).alias("src")).distinct()
     loops = nodes.withColumn("dst", F.col("src"))
@@ -45,7 +47,7 @@ def _walk_with_joins(links: DataFrame, damping: float, tolerance: float) -> Data
             state = state.withColumn("earlier", F.col("visits"))
             for _ in range(_STEPS_PER_WRITE):
                 state = (
-                    steps.rows.join(state, "src")
+                    join_per_key(steps.rows, state, ["src"])
                     .groupBy(F.col("dst").alias("src"))
                     .agg(
                         F.sum(F.coalesce(F.col("visits") * F.col("onward"), F.lit(1.0))).alias("visits"),

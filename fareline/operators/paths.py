@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from fareline.operators import kernels
 from fareline.operators.components import split_networks
-from fareline.operators.tiling import tiled_join
+from fareline.operators.joins import tiled_join
+from fareline.settings import TASK_NODES
 from fareline.sources.scratch import Materialized
 
 _PATH_SCHEMA = "origin bigint, node bigint, cost bigint, hops int, previous bigint"
 _NO_LIMIT = 2**61
+# Only this many hubs get searches of their own. Any others stay in the graph, which is slower but just as exact.
+_MAX_HUBS = 16
 
 
 def shortest_paths(links: Materialized, origins: DataFrame) -> DataFrame:
@@ -30,6 +33,50 @@ def shortest_paths(links: Materialized, origins: DataFrame) -> DataFrame:
         return paths.unionByName(_relax_with_joins(large.rows, starts.join(large.rows, "src", "left_semi")))
 
 
+def shortest_detours(links: Materialized) -> DataFrame:
+    """For every link, the `cost` and `hops` of the best path between its ends, which may be the link itself.
+
+    A search from each `src` need not go beyond its dearest link. But a hub with more links than a task can hold
+    would still put most of the graph in reach of most nodes. So the best paths through such hubs are taken from
+    searches that start and end at them, and all other searches run on the graph without them.
+    """
+    rows = links.rows
+    ends = rows.select(F.explode(F.array("src", "dst")).alias("origin"))
+    crowded = ends.groupBy("origin").count().where(F.col("count") > 2 * TASK_NODES.of(rows.sparkSession))
+    hubs = [row.origin for row in crowded.orderBy(F.desc("count"), "origin").limit(_MAX_HUBS).collect()]
+
+    def within_reach(graph: Materialized) -> DataFrame:
+        origins = graph.rows.groupBy(F.col("src").alias("origin")).agg(F.max("cost").alias("radius"))
+        paths = shortest_paths(graph, origins).drop("previous").toDF("src", "dst", "cost", "hops")
+        return paths.join(graph.rows, ["src", "dst"], "left_semi")
+
+    if not hubs:
+        return within_reach(links)
+
+    avoiding = within_reach(Materialized(rows.where(~F.col("src").isin(hubs) & ~F.col("dst").isin(hubs))))
+    return (
+        avoiding.unionByName(_through_hubs(links, crowded.where(F.col("origin").isin(hubs)).select("origin")))
+        .groupBy("src", "dst")
+        .agg(F.min(F.struct("cost", "hops")).alias("best"))
+        .select("src", "dst", "best.*")
+    )
+
+
+def _through_hubs(links: Materialized, hubs: DataFrame) -> DataFrame:
+    """For every link and hub, the best path between the link's ends that visits the hub, if there is one."""
+
+    def legs(graph: Materialized, end: str, leg: str) -> DataFrame:
+        paths = shortest_paths(graph, hubs).drop("previous").union(hubs.select("origin", "origin", F.lit(0), F.lit(0)))
+        return paths.toDF("hub", end, f"{leg}_cost", f"{leg}_hops")
+
+    backwards = Materialized(links.rows.select("dst", "src", "cost").toDF("src", "dst", "cost"))
+    return (
+        links.rows.join(legs(backwards, "src", "inward"), "src")
+        .join(legs(links, "dst", "outward"), ["hub", "dst"])
+        .select("src", "dst", *((F.col(f"inward_{x}") + F.col(f"outward_{x}")).alias(x) for x in ("cost", "hops")))
+    )
+
+
 def _relax_with_joins(links: DataFrame, starts: DataFrame) -> DataFrame:
     """Bellman-Ford: each pass extends by one link only the paths that the pass before improved."""
     steps = links.select(F.col("src").alias("node"), "dst", F.col("cost").alias("step"))

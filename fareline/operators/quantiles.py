@@ -6,16 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def percentiles(
-    rows: DataFrame, group: Sequence[str], value: str, percents: Mapping[str, int], weight: str | None = None
-) -> DataFrame:
+def percentiles(rows: DataFrame, group: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
     """Per group, the number of `observations` and the smallest values that the given percentages don't exceed.
 
-    `percents` maps each output column to its percentage; 0 gives the minimum and 100 the maximum. A row stands for
-    `weight` observations if that column is named. Rows are counted per distinct value before anything is sorted, so
-    the work for the busiest group is bounded by the range of the values, not by its rows.
+    `percents` maps each output column to its percentage; 0 gives the minimum and 100 the maximum. Rows are counted
+    per distinct value before anything is sorted, so the work for the busiest group is bounded by the range of the
+    values, not by its rows.
     """
-    histogram = rows.groupBy(*group, value).agg((F.sum(weight) if weight else F.count("*")).alias("_count"))
+    histogram = rows.groupBy(*group, value).agg(F.count("*").alias("_count"))
     ascending = Window.partitionBy(*group).orderBy(value)
     reached = F.sum("_count").over(ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     overall = F.sum("_count").over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))

@@ -1,8 +1,8 @@
 """Steps that many plans share.
 
-Routes, stations and riders all grow with the data, so no plan forces a broadcast: Spark broadcasts a side whose size
-it has measured to be small, and otherwise shuffles and splits skewed partitions. Plans total their trips per join key
-first wherever they can, so that it is the totals that get joined.
+Routes, stations and riders all grow with the data, so no plan forces their broadcast: Spark broadcasts a side whose
+size it has measured to be small, and otherwise shuffles and splits skewed partitions. Plans total their trips before
+a join wherever that leaves far fewer rows to join.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,13 +18,21 @@ def between_stations(trips: DataFrame) -> DataFrame:
     return trips.where(F.col("start_station_id") != F.col("end_station_id"))
 
 
-def routes_with_modes(routes: DataFrame, modes: DataFrame) -> DataFrame:
-    """The routes whose mode is known, each with the name and tariff of its mode."""
-    return routes.join(modes, "mode_id")
+def with_tariffs(rows: DataFrame, modes: DataFrame, how: str = "inner") -> DataFrame:
+    """Join the name and tariff of `mode_id`. The modes are a short fixed list, the one table that never grows."""
+    return rows.join(F.broadcast(modes), "mode_id", how)
 
 
-def trip_totals(trips: DataFrame, *keys: Column | str) -> DataFrame:
-    """Totals per key that `roll_up` can combine further. Spark does not compute those that a plan leaves unused."""
+def with_modes(rows: DataFrame, routes: DataFrame, modes: DataFrame, how: str = "inner") -> DataFrame:
+    """Join the route of `route_id` and its mode. An inner join keeps the rows for which both are known."""
+    return with_tariffs(rows.join(routes, "route_id", how), modes, how)
+
+
+def trip_totals(trips: DataFrame, *keys: Column | str, **further: Column) -> DataFrame:
+    """Totals per key that `roll_up` can combine, along with any further named aggregates.
+
+    Spark does not compute the totals that a plan leaves unused.
+    """
     return trips.groupBy(*keys).agg(
         F.count("*").alias("total_trips"),
         total("fare_paid").alias("total_revenue"),
@@ -32,6 +40,7 @@ def trip_totals(trips: DataFrame, *keys: Column | str) -> DataFrame:
         F.count("distance_traveled").alias("measured_trips"),
         F.min("trip_date").alias("first_trip_date"),
         F.max("trip_date").alias("last_trip_date"),
+        *(aggregate.alias(name) for name, aggregate in further.items()),
     )
 
 

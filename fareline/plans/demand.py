@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fareline.functions.dates import DAY_TYPES, day_type, elapsed, is_recent, month_start, time_period, whole_seconds
 from fareline.functions.money import or_zero, ratio
 from fareline.operators.quantiles import percentiles
-from fareline.plans.building_blocks import STATION_PAIR, between_stations, routes_with_modes, trip_totals
+from fareline.plans.building_blocks import STATION_PAIR, between_stations, trip_totals, with_modes
 from fareline.settings import REPORT_MONTHS, RUN_DATE
 from fareline.sources.schemas import MODES, ROUTES, TRIPS
 from fareline.sources.tables import read_table, read_tables
@@ -16,18 +16,17 @@ from fareline.sources.tables import read_table, read_tables
 
 def top_routes(trips: DataFrame, routes: DataFrame, modes: DataFrame, count: int = 10) -> DataFrame:
     """The `count` most ridden routes of each mode and month; ties go to the lowest `route_id`."""
-    ridden = trip_totals(trips, month_start("trip_date").alias("month"), "route_id").join(
-        routes_with_modes(routes, modes), "route_id"
-    )
+    ridden = with_modes(trip_totals(trips, month_start("trip_date").alias("month"), "route_id"), routes, modes)
+    group = ["month", "mode_id"]
     # With the totals kept out of the window, Spark cuts each task's rows to the top few before it shuffles them.
-    mode_totals = ridden.groupBy("month", "mode_id").agg(F.sum("total_trips").alias("mode_trips"))
-    popularity = Window.partitionBy("month", "mode_id").orderBy(F.desc("total_trips"), "route_id")
+    mode_totals = ridden.groupBy(group).agg(F.sum("total_trips").alias("mode_trips"))
+    popularity = Window.partitionBy(group).orderBy(F.desc("total_trips"), "route_id")
     return (
         ridden.withColumn("route_rank", F.row_number().over(popularity))
         .where(F.col("route_rank") <= count)
-        .join(mode_totals, ["month", "mode_id"])
+        .join(mode_totals, group)
         .withColumn("mode_share", ratio("total_trips", "mode_trips"))
-        .select("month", "mode_id", "route_rank", "route_id", "route_name", "total_trips", "total_revenue", "mode_share")
+        .select(*group, "route_rank", "route_id", "route_name", "total_trips", "total_revenue", "mode_share")
     )
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from fareline.functions.dates import months_before
 from fareline.functions.money import TOTAL, mean_fare, ratio, tariff_fare, total
-from fareline.operators.tiling import tiled_join
-from fareline.plans.building_blocks import STATION_PAIR, between_stations, roll_up, routes_with_modes, trip_totals
+from fareline.operators.joins import tiled_join
+from fareline.plans.building_blocks import STATION_PAIR, between_stations, roll_up, trip_totals, with_modes
 from fareline.settings import REPORT_MONTHS, RUN_DATE
 from fareline.sources.schemas import MODES, ROUTE_STATIONS, ROUTES, TRIPS
 from fareline.sources.tables import read_table, read_tables
@@ -24,7 +24,7 @@ def price_trips(trips: DataFrame, routes: DataFrame, modes: DataFrame) -> DataFr
     length = F.col("distance_miles")
     charged_miles = F.when(length.isNotNull(), F.greatest(F.least("distance_traveled", length), F.lit(0)))
     return (
-        trips.join(routes_with_modes(routes, modes), "route_id")
+        with_modes(trips, routes, modes)
         .select("trip_id", "fare_paid", tariff_fare(charged_miles).alias("tariff_fare"))
         .withColumn("overpaid", (F.col("fare_paid") - F.col("tariff_fare")).cast(TOTAL))
     )
@@ -38,7 +38,7 @@ def price_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
 def list_offered_rides(stops: DataFrame, routes: DataFrame, modes: DataFrame) -> DataFrame:
     """The fare table: each ordered pair of stops of a route with a known mode, priced from no miles to all of them."""
     length = F.col("distance_miles")
-    starts = stops.join(routes_with_modes(routes, modes), "route_id").select(
+    starts = with_modes(stops, routes, modes).select(
         "route_id",
         F.col("station_id").alias("start_station_id"),
         tariff_fare(length * 0).alias("min_fare"),
@@ -69,8 +69,7 @@ def payment_mix(spark: SparkSession, data_dir: str, start: date = _WINDOW_START,
 
 
 def _pair_totals_with_modes(trips: DataFrame, routes: DataFrame, modes: DataFrame, *keys: str) -> DataFrame:
-    totals = trip_totals(between_stations(trips), *STATION_PAIR, "route_id", *keys)
-    return totals.join(routes_with_modes(routes, modes).select("route_id", "mode_id", "mode_name"), "route_id")
+    return with_modes(trip_totals(between_stations(trips), *STATION_PAIR, "route_id", *keys), routes, modes)
 
 
 def compare_pair_fares(trips: DataFrame, routes: DataFrame, modes: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions.dates import elapsed, exact_seconds, seconds
 from fareline.functions.money import ratio, total
-from fareline.operators.ordering import Ordering
+from fareline.operators.ordering import POSITION, Ordering
 from fareline.plans.building_blocks import STATION_PAIR
 from fareline.sources.schemas import ROUTES, TRIPS
 from fareline.sources.tables import read_table, read_tables
@@ -64,27 +64,18 @@ def link_journeys(trips: DataFrame, routes: DataFrame, max_wait_minutes: int = M
     )
     journeys = Ordering(trips, _IN_TIME_ORDER, group=["user_id"]).sessions(
         legs,
-        previous=["end_time"],
-        continues=elapsed("previous_end_time", "start_time") <= seconds(60 * max_wait_minutes),
-        measures={
-            "first": (F.min(F.struct(*_IN_TIME_ORDER, "start_station_id")), F.min),
-            "last": (F.max(F.struct(*_IN_TIME_ORDER, "end_time", "end_station_id")), F.max),
-            "legs": (F.count("*"), F.sum),
-            "total_fare": (total("fare_paid"), total),
-            "modes": (F.collect_set("mode_id"), lambda sets: F.array_distinct(F.flatten(F.collect_set(sets)))),
-        },
-    )
-    return journeys.select(
-        F.col("first.trip_id").alias("journey_id"),
-        "user_id",
-        "first.start_time",
-        "last.end_time",
-        "first.start_station_id",
-        "last.end_station_id",
-        "legs",
-        "total_fare",
-        F.size("modes").cast("bigint").alias("modes_used"),
+        ["end_time"],
+        elapsed("previous_end_time", "start_time") <= seconds(60 * max_wait_minutes),
+        F.min_by("trip_id", POSITION).alias("journey_id"),
+        F.min("start_time").alias("start_time"),
+        F.max_by("end_time", POSITION).alias("end_time"),
+        F.min_by("start_station_id", POSITION).alias("start_station_id"),
+        F.max_by("end_station_id", POSITION).alias("end_station_id"),
+        F.count("*").alias("legs"),
+        total("fare_paid").alias("total_fare"),
+        F.count_distinct("mode_id").alias("modes_used"),
     )
+    return journeys.select("journey_id", *journeys.drop("journey_id").columns)
 
 
 def linked_journeys(spark: SparkSession, data_dir: str, max_wait_minutes: int = MAX_WAIT_MINUTES) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fareline.functions.bands import usage_category, user_segment
 from fareline.functions.dates import day_name, day_of_week, day_type, is_recent, month_start, time_period
 from fareline.functions.money import or_zero, ratio
-from fareline.plans.building_blocks import roll_up, routes_with_modes, trip_totals
+from fareline.plans.building_blocks import roll_up, trip_totals, with_modes, with_tariffs
 from fareline.plans.summaries import summarize_rider_months, summarize_routes
 from fareline.settings import REPORT_MONTHS, RUN_DATE
 from fareline.sources.schemas import MODES, ROUTES, STATIONS, TRIPS, USERS
@@ -53,7 +53,7 @@ def mode_rider_totals(trips: DataFrame, routes: DataFrame) -> DataFrame:
 def report_modes(mode_totals: DataFrame, modes: DataFrame) -> DataFrame:
     """Present totals per mode, which include `unique_users`, with names and means. Most ridden first."""
     return (
-        mode_totals.join(modes, "mode_id")
+        with_tariffs(mode_totals, modes)
         .select(
             "mode_id",
             "mode_name",
@@ -84,7 +84,7 @@ def rank_routes(route_summary: DataFrame, routes: DataFrame, modes: DataFrame) -
     Revenue per mile is per mile of the route's length, not per mile ridden.
     """
     return (
-        routes_with_modes(routes, modes)
+        with_tariffs(routes, modes)
         .join(route_summary, "route_id", "left")
         .select(
             "route_id",
@@ -132,10 +132,10 @@ def peak_usage(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, month
 
 def segment_riders(users: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFrame:
     """Every rider's lifetime profile, most trips first. Without trips, counts are 0 and money is null."""
-    usage = trip_totals(trips, "user_id", "route_id", month_start("trip_date").alias("month"))
+    with_modes = trips.join(routes.select("route_id", "mode_id"), "route_id", "left")
     # The calendar and the list of modes bound these two sets, whatever a rider's number of trips.
     profiles = roll_up(
-        usage.join(routes.select("route_id", "mode_id"), "route_id", "left"),
+        trip_totals(with_modes, "user_id", "mode_id", month_start("trip_date").alias("month")),
         "user_id",
         modes_used=F.size(F.collect_set("mode_id")).cast("bigint"),
         active_months=F.size(F.collect_set("month")).cast("bigint"),
@@ -186,9 +186,9 @@ def enrich_trips(
 ) -> DataFrame:
     """One wide row per trip whose rider, route and mode are known. An unknown station only leaves its labels null."""
     places = stations.select("station_id", "station_name", "city")
+    with_riders = trips.join(users.select("user_id", "username", "preferred_payment_method"), "user_id")
     return (
-        trips.join(users.select("user_id", "username", "preferred_payment_method"), "user_id")
-        .join(routes_with_modes(routes, modes), "route_id")
+        with_modes(with_riders, routes, modes)
         .join(places.toDF("start_station_id", "start_station", "start_city"), "start_station_id", "left")
         .join(places.toDF("end_station_id", "end_station", "end_city"), "end_station_id", "left")
         .select(
@@ -225,13 +225,9 @@ def trip_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headline_figures(trips: DataFrame, users: DataFrame, routes: DataFrame, modes: DataFrame) -> DataFrame:
     """Exactly one row over the trips of `enrich_trips`. Routes that share a name count as one."""
-    known = (
-        trip_totals(trips, "user_id", "route_id")
-        .join(users, "user_id", "left_semi")
-        .join(routes_with_modes(routes, modes), "route_id")
-    )
+    of_known_riders = trip_totals(trips, "user_id", "route_id").join(users, "user_id", "left_semi")
     return roll_up(
-        known,
+        with_modes(of_known_riders, routes, modes),
         total_users=F.count_distinct("user_id"),
         active_routes=F.count_distinct("route_name"),
         active_modes=F.count_distinct("mode_name"),

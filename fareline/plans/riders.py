@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fareline.functions.dates import is_morning_rush, is_weekend, month_at, month_index
 from fareline.functions.money import TOTAL, ratio
 from fareline.operators.series import fill_gaps
-from fareline.plans.building_blocks import STATION_PAIR, between_stations, top_by, trip_totals
+from fareline.plans.building_blocks import STATION_PAIR, between_stations, top_by, trip_totals, with_tariffs
 from fareline.plans.reports import mode_rider_totals
 from fareline.sources.schemas import MODES, ROUTES, TRIPS, USERS
 from fareline.sources.tables import read_table, read_tables
@@ -52,18 +52,14 @@ def rank_rider_modes(trips: DataFrame, routes: DataFrame, modes: DataFrame) -> D
     """One row per rider and known mode that they rode, ranked by trips; ties go to the lowest name."""
     preference = Window.partitionBy("user_id").orderBy(F.desc("total_trips"), "mode_name", "mode_id")
     all_modes = preference.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        mode_rider_totals(trips, routes)
-        .join(modes, "mode_id")
-        .select(
-            "user_id",
-            "mode_id",
-            "mode_name",
-            "total_trips",
-            F.col("total_revenue").alias("total_spent"),
-            ratio("total_trips", F.sum("total_trips").over(all_modes)).alias("trip_share"),
-            F.row_number().over(preference).alias("preference_rank"),
-        )
+    return with_tariffs(mode_rider_totals(trips, routes), modes).select(
+        "user_id",
+        "mode_id",
+        "mode_name",
+        "total_trips",
+        F.col("total_revenue").alias("total_spent"),
+        ratio("total_trips", F.sum("total_trips").over(all_modes)).alias("trip_share"),
+        F.row_number().over(preference).alias("preference_rank"),
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions.dates import month_start
 from fareline.operators.quantiles import percentiles
-from fareline.plans.building_blocks import routes_with_modes, trip_totals
+from fareline.plans.building_blocks import with_modes
 from fareline.sources.schemas import MODES, ROUTES, TRIPS
 from fareline.sources.scratch import Materialized
 from fareline.sources.tables import read_tables
@@ -14,17 +14,16 @@ from fareline.sources.tables import read_tables
 _SKETCH_BITS = 14
 
 
-def _monthly_mode_totals(trips: DataFrame, routes: DataFrame, modes: DataFrame, detail: str) -> DataFrame:
-    totals = trip_totals(trips, month_start("trip_date").alias("month"), "route_id", detail)
-    return totals.join(routes_with_modes(routes, modes).select("route_id", "mode_id"), "route_id")
+def _with_month_and_mode(trips: DataFrame, routes: DataFrame, modes: DataFrame) -> DataFrame:
+    return with_modes(trips, routes, modes).withColumn("month", month_start("trip_date"))
 
 
 def sketch_riders(trips: DataFrame, routes: DataFrame, modes: DataFrame) -> DataFrame:
     """Per month and known mode: the trip count and a HyperLogLog sketch of the riders, to be stored."""
     return (
-        _monthly_mode_totals(trips, routes, modes, "user_id")
+        _with_month_and_mode(trips, routes, modes)
         .groupBy("month", "mode_id")
-        .agg(F.sum("total_trips").alias("total_trips"), F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("riders"))
+        .agg(F.count("*").alias("total_trips"), F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("riders"))
     )
 
 
@@ -47,9 +46,8 @@ def fare_distribution(trips: DataFrame, routes: DataFrame, modes: DataFrame) ->
 
     Fares are whole cents within a fixed range, so a histogram is as bounded as a sketch and has no error.
     """
-    fares = _monthly_mode_totals(trips, routes, modes, "fare_paid")
     percents = {"min_fare": 0, "p50_fare": 50, "p90_fare": 90, "p99_fare": 99, "max_fare": 100}
-    measured = percentiles(fares, ["month", "mode_id"], "fare_paid", percents, weight="total_trips")
+    measured = percentiles(_with_month_and_mode(trips, routes, modes), ["month", "mode_id"], "fare_paid", percents)
     return measured.withColumnRenamed("observations", "total_trips")
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
+from itertools import combinations
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from fareline.functions.bands import user_segment
 from fareline.functions.dates import month_start
 from fareline.functions.money import or_zero, ratio, total
-from fareline.plans.building_blocks import roll_up, routes_with_modes, trip_totals
+from fareline.operators.joins import join_per_key
+from fareline.plans.building_blocks import roll_up, trip_totals, with_modes
 from fareline.plans.reports import headline_figures
 from fareline.sources.schemas import MODES, ROUTES, TRIPS, USERS
 from fareline.sources.tables import read_tables
@@ -87,16 +89,27 @@ def build_cube(trips: DataFrame, users: DataFrame, routes: DataFrame, modes: Dat
     A dimension that is left out is null, and `rolled_up` adds 8, 4, 2 or 1 for it, in that order. That tells a
     left-out payment method from one that is null in the trips.
     """
-    cells = (
-        trip_totals(trips, "user_id", "route_id", month_start("trip_date").alias("month"), "payment_method")
-        .join(routes_with_modes(routes, modes).select("route_id", "mode_name"), "route_id")
-        .join(rider_segments(users, trips).select("user_id", "user_segment"), "user_id")
-    )
+    rides = with_modes(trips, routes, modes).withColumn("month", month_start("trip_date"))
+    overlapping = ("month", "mode_name", "payment_method")
+    segments = rider_segments(users, trips).select("user_id", "user_segment")
+    cells = join_per_key(trip_totals(rides, "user_id", *overlapping), segments, ["user_id"])
     sums = [F.sum("total_trips").alias("total_trips"), total("total_revenue").alias("total_revenue")]
-    dimensions = ["month", "mode_name", "user_segment", "payment_method"]
-    return cells.cube(*dimensions).agg(
+    dimensions = ("month", "mode_name", "user_segment", "payment_method")
+
+    # A rider has one segment, so rider counts add up across segments: only 8 of the 16 subsets need a distinct count.
+    subsets = [["user_segment", *kept] for size in range(4) for kept in combinations(overlapping, size)]
+    per_segment = cells.groupingSets(subsets, *dimensions).agg(
         F.grouping_id().cast("int").alias("rolled_up"), *sums, F.count_distinct("user_id").alias("unique_users")
-    ).select("rolled_up", *dimensions, "total_trips", "total_revenue", "unique_users")
+    )
+    with_and_without = F.create_map("rolled_up", "user_segment", F.col("rolled_up") + 2, F.lit(None))
+    return (
+        per_segment.select(
+            F.explode(with_and_without).alias("rolled_up", "user_segment"),
+            *per_segment.drop("rolled_up", "user_segment").columns,
+        )
+        .groupBy("rolled_up", *dimensions)
+        .agg(*sums, F.sum("unique_users").alias("unique_users"))
+    )
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:

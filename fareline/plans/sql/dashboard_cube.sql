@@ -3,3 +3,5 @@ SELECT grouping(trip_month, mode_name, user_segment, payment_method)::INT AS rol
        count(DISTINCT user_id) AS unique_users
 FROM ({plans/trips_with_modes}) JOIN ({plans/user_segmentation}) USING (user_id)
 GROUP BY CUBE (trip_month, mode_name, user_segment, payment_method)
+-- Only combinations that occur have a row, so no trips give no grand total either.
+HAVING count(*) > 0

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fareline.functions.money import TOTAL, mean_fare, or_zero
 from fareline.functions.tallies import add_tallies, most_frequent, tally
 from fareline.operators.merging import add, merge_totals, newest
-from fareline.plans.building_blocks import roll_up, routes_with_modes, trip_totals
+from fareline.plans.building_blocks import trip_totals, with_modes
 
 RIDER_MONTH = ("user_id", "year", "month")
 
@@ -47,23 +47,20 @@ def rider_month_keys() -> list[Column]:
     return [F.col("user_id"), F.year("trip_date").alias("year"), F.month("trip_date").alias("month")]
 
 
-def _as_rider_months(totals: DataFrame, *further: str) -> DataFrame:
+def rider_month_totals(trips: DataFrame, **further: Column) -> DataFrame:
+    """Trips, spending, miles (null as 0) and mean cost per rider and month. Trips of every status count."""
+    totals = trip_totals(trips, *rider_month_keys(), **further)
     spent, miles = F.col("total_revenue").alias("total_spent"), or_zero("total_distance").alias("total_distance")
     return _derive(totals.select(*RIDER_MONTH, "total_trips", spent, miles, *further), "avg_trip_cost")
 
 
-def rider_month_totals(trips: DataFrame) -> DataFrame:
-    """Trips, spending, miles (null as 0) and mean cost per rider and month. Trips of every status count."""
-    return _as_rider_months(trip_totals(trips, *rider_month_keys()))
-
-
 def summarize_rider_months(trips: DataFrame, routes: DataFrame, modes: DataFrame) -> DataFrame:
     """`rider_month_totals` plus the most used mode. Trips without a known mode count in the totals only."""
-    mode_names = routes_with_modes(routes, modes).select("route_id", "mode_name")
-    per_route = trip_totals(trips, *rider_month_keys(), "route_id").join(mode_names, "route_id", "left")
-    per_mode = roll_up(per_route, *RIDER_MONTH, "mode_name")
-    totals = roll_up(per_mode, *RIDER_MONTH, trips_by_mode=tally("mode_name", "total_trips"))
-    return _derive(_as_rider_months(totals, "trips_by_mode"), "most_used_mode")
+    # The modes are the tariff list: a handful of rows, however large the network.
+    names = sorted({row.mode_name for row in modes.select("mode_name").dropna().collect()})
+    named = with_modes(trips, routes, modes, "left")
+    totals = rider_month_totals(named, trips_by_mode=tally(F.col("mode_name"), names, "string"))
+    return _derive(totals, "most_used_mode")
 
 
 def route_totals(trips: DataFrame) -> DataFrame:
@@ -73,8 +70,8 @@ def route_totals(trips: DataFrame) -> DataFrame:
 
 def summarize_routes(trips: DataFrame) -> DataFrame:
     """Per ridden route: trips, revenue, trips per day from its first to its last trip, and the busiest start hour."""
-    per_hour = trip_totals(trips, "route_id", F.hour("start_time").alias("hour"))
-    totals = roll_up(per_hour, "route_id", trips_by_hour=tally("hour", "total_trips"))
+    timed = trips.withColumn("hour", F.hour("start_time"))
+    totals = trip_totals(timed, "route_id", trips_by_hour=tally(F.col("hour"), range(24), "int"))
     return _derive(totals.drop("total_distance", "measured_trips"), "avg_trips_per_day", "peak_usage_hour")
 
 

@@ -9,9 +9,10 @@ from fareline.functions.dates import elapsed, seconds, whole_seconds
 from fareline.functions.money import FARE_CAP
 from fareline.network.stops import off_route_calls
 from fareline.operators.ordering import Ordering
-from fareline.plans.building_blocks import STATION_PAIR, routes_with_modes
+from fareline.plans.building_blocks import STATION_PAIR, with_modes
 from fareline.settings import RUN_DATE
 from fareline.sources.schemas import MODES, ROUTE_STATIONS, ROUTES, TRIPS
+from fareline.sources.scratch import Materialized
 from fareline.sources.tables import read_table, read_tables
 
 DOUBLE_TAP_SECONDS = 120
@@ -42,18 +43,19 @@ def find_implausible(trips: DataFrame, stops: DataFrame, routes: DataFrame, mode
         "ends_before_start": F.col("end_time") < F.col("start_time"),
         "date_mismatch": F.abs(F.datediff("trip_date", F.col("start_time").cast("date"))) > 1,
         "future_date": F.col("trip_date") > as_of,
+        "off_route": F.isnotnull("stray"),
     }
+    # The few rides that leave their route are found first, so that trips are joined to those and not to all stops.
+    ride = ["route_id", *STATION_PAIR]
+    calls = trips.select(ride).distinct().withColumn("station_id", F.explode(F.array(*STATION_PAIR)))
+    strays = off_route_calls(calls.dropna(subset="station_id"), stops).select(F.struct(ride).alias("stray")).distinct()
     issues = F.array(*(F.when(test, issue) for issue, test in tests.items()))
-    contradictions = (
-        trips.join(routes_with_modes(routes, modes), "route_id", "left")
+    return (
+        with_modes(trips, routes, modes, "left")
+        .join(Materialized(strays).rows, F.struct(ride) == F.col("stray"), "left")
         .select("trip_id", F.explode(issues).alias("issue"))
         .dropna()
     )
-    # The few wrong pairs of route and station are found first, so that trips are joined to those and not to all stops.
-    calls = trips.select("trip_id", "route_id", F.explode(F.array(*STATION_PAIR)).alias("station_id")).dropna()
-    wrong = off_route_calls(calls.drop("trip_id").distinct(), stops)
-    off_route = calls.join(wrong, ["route_id", "station_id"], "left_semi").select("trip_id").distinct()
-    return contradictions.unionByName(off_route.withColumn("issue", F.lit("off_route")))
 
 
 def implausible_trips(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:

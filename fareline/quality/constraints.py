@@ -61,7 +61,7 @@ def apply_defaults(
 
 
 def value_breaches(fields: Iterable[Field]) -> Breaches:
-    """The tests that need only the row itself. An amount is judged after rounding it to the stored scale."""
+    """The tests that need only the row itself. An amount is tested after rounding it to the stored scale."""
     breaches = {}
     for field in fields:
         value = F.col(field.name)
@@ -88,16 +88,16 @@ def check_rows(rows: DataFrame, fields: Sequence[Field], read: TableReader) -> D
     return flag(joined, breaches).drop(*(f"_known_{field.name}" for field in fields))
 
 
-def check_unique(checked: DataFrame, in_use: Sequence[DataFrame]) -> DataFrame:
-    """Flag the valid messages whose key is stored or belongs to a valid message with a lower `feed_id`.
+def check_unique(checked: DataFrame, in_use: Sequence[DataFrame], order: str = "feed_id") -> DataFrame:
+    """Flag the valid rows whose key is stored, or belongs to a valid row that is earlier by the unique `order`.
 
     `in_use` has one DataFrame for each unique key, with that key's columns and its stored values.
     """
     joined, breaches = checked, {}
     for taken in in_use:
         name = "+".join(taken.columns)
-        first = first_claims(checked.where(is_valid()), taken, taken.columns, "feed_id")
-        joined = joined.join(first.withColumn(f"_first_{name}", F.lit(True)), "feed_id", "left")
+        first = first_claims(checked.where(is_valid()), taken, taken.columns, order)
+        joined = joined.join(first.withColumn(f"_first_{name}", F.lit(True)), order, "left")
         breaches["unique", name] = is_valid() & F.col(f"_first_{name}").isNull()
     return flag(joined, breaches).select(checked.columns)
 

@@ -6,7 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.functions.money import or_zero
 from fareline.operators.claims import keys_in_use
+from fareline.operators.joins import join_per_key
 from fareline.quality.constraints import apply_defaults, check_rows, flag, list_reasons, value_breaches
 from fareline.sources.schemas import BASE_TABLES, TRIP_FEED, TRIPS, Schema
 from fareline.sources.tables import TableReader, read_table, table_reader
@@ -21,7 +23,7 @@ def list_trip_violations(feed: DataFrame, read: TableReader) -> DataFrame:
     """One row per message, broken rule and column. All messages that share a `trip_id` are listed, valid or not."""
     offers = feed.select("feed_id", "trip_id").distinct()
     uses = offers.select("trip_id").unionByName(keys_in_use(feed, read(TRIPS.name), TRIPS.key))
-    repeated = offers.join(uses.groupBy("trip_id").count().where(F.col("count") > 1), "trip_id", "left_semi")
+    repeated = join_per_key(offers, uses.groupBy("trip_id").count().where(F.col("count") > 1), TRIPS.key, "left_semi")
     return (
         list_reasons(check_trips(feed, read), "feed_id")
         .distinct()
@@ -42,6 +44,28 @@ def audit_tables(read: TableReader, schemas: Iterable[Schema] = BASE_TABLES) ->
     return reduce(DataFrame.union, (found for schema in schemas for found in _audit_table(schema, read)))
 
 
+def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every declared constraint of the six base tables, with the number of rows that break it."""
+    constraint = ["table_name", "rule", "column_name"]
+    declared = [F.struct(*map(F.lit, names)) for schema in BASE_TABLES for names in _declared_constraints(schema)]
+    checklist = spark.range(1).select(F.inline(F.array(*declared))).toDF(*constraint)
+    return (
+        audit_tables(table_reader(spark, data_dir))
+        .unionByName(checklist, allowMissingColumns=True)
+        .groupBy(constraint)
+        .agg(or_zero(F.sum("row_count")).alias("violating_rows"))
+    )
+
+
+def _declared_constraints(schema: Schema) -> list[tuple[str, str, str]]:
+    rules = [
+        *value_breaches(schema.fields),
+        *(("unique", "+".join(key)) for key in schema.unique_keys),
+        *(("foreign_key", field.name) for field in schema.fields if field.references),
+    ]
+    return [(schema.name, rule, column) for rule, column in rules]
+
+
 def _audit_table(schema: Schema, read: TableReader) -> Iterable[DataFrame]:
     rows = read(schema.name)
 
@@ -52,7 +76,7 @@ def _audit_table(schema: Schema, read: TableReader) -> Iterable[DataFrame]:
     bad_values = list_reasons(flag(rows, value_breaches(schema.fields)), *schema.key)
     yield report(bad_values, F.col("rule"), F.col("column_name"), schema.key, F.lit(1))
 
-    for key in (schema.key, *((name,) for name in schema.unique)):
+    for key in schema.unique_keys:
         repeated = rows.dropna(subset=key).groupBy(*key).count().where(F.col("count") > 1)
         yield report(repeated, F.lit("unique"), F.lit("+".join(key)), key, F.col("count"))
 

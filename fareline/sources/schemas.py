@@ -36,6 +36,14 @@ class Schema:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def required(self) -> list[str]:
+        return [field.name for field in self.fields if field.required]
+
+    @property
+    def unique_keys(self) -> list[tuple[str, ...]]:
+        return [self.key, *((name,) for name in self.unique)]
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)

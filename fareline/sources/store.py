@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 from typing import NamedTuple
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,7 +56,10 @@ class Table:
 
 
 class Segment(NamedTuple):
-    """A directory of a table, the first day of its rows' month (None: any month) and the version that added it."""
+    """A directory of a table, the first day of its rows' month (None: any month) and the version that added it.
+
+    The path is relative to the store, which can therefore be moved, except that attached files have a full URI.
+    """
 
     path: str
     month: str | None
@@ -64,6 +68,9 @@ class Segment(NamedTuple):
     def may_hold(self, months: MonthFilter | None) -> bool:
         return months is None or self.month is None or months(date.fromisoformat(self.month))
 
+    def uri(self, root: Location) -> str:
+        return self.path if urlsplit(self.path).scheme else f"{root.uri}/{self.path}"
+
 
 class Snapshot:
     """All tables of a store as of one version. Version 0 is empty."""
@@ -83,7 +90,7 @@ class Snapshot:
         """Read a table, skipping the directories that cannot hold `months` or are not newer than a version."""
         if name not in self:
             raise LookupError(f"{self.store.root.uri} has no table {name}")
-        paths = [s.path for s in self.segments[name] if s.may_hold(months) and s.version > added_after]
+        paths = [s.uri(self.store.root) for s in self.segments[name] if s.may_hold(months) and s.version > added_after]
         return self.store.spark.read.schema(StructType.fromJson(self.schemas[name])).parquet(*paths)
 
     def has_batch(self, writer: str, batch_id: int) -> bool:
@@ -101,7 +108,9 @@ class Transaction(Snapshot):
         self._pending: list[tuple[Table, DataFrame]] = []
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table, creating it if need be."""
+        """Add rows to a table, creating it if need be. A transaction writes to each table at most once."""
+        if any(table.name == other.name for other, _ in self._pending):
+            raise ValueError(f"{table.name} already has a write in this transaction")
         stored = StructType.fromJson(self.schemas.setdefault(table.name, rows.schema.jsonValue()))
         if stored.simpleString() != rows.schema.simpleString():
             raise ValueError(f"{table.name} holds {stored.simpleString()}, not {rows.schema.simpleString()}")
@@ -142,10 +151,11 @@ class Transaction(Snapshot):
         return json.dumps({"schemas": self.schemas, "segments": self.segments, "last_batches": self.last_batches})
 
     def _write(self, table: Table, rows: DataFrame) -> list[Segment]:
-        folder = self.store.root / f"{table.name}/{uuid4().hex}"
+        path = f"{table.name}/{uuid4().hex}"
+        folder = self.store.root / path
         if table.dated_by is None:
             rows.write.parquet(folder.uri)
-            return [Segment(folder.uri, None, self.version + 1)]
+            return [Segment(path, None, self.version + 1)]
 
         undated = F.raise_error(f"{table.name} cannot store a row whose {table.dated_by} is null")
         dated = rows.withColumn(_PERIOD, F.coalesce(table.month(), undated))
@@ -159,7 +169,7 @@ class Transaction(Snapshot):
         writer = dated.sortWithinPartitions(_PERIOD, *table.sort_by).write.options(**options)
         writer.partitionBy(_PERIOD).parquet(folder.uri)
         months = [name.removeprefix(f"{_PERIOD}=") for name in folder.children() if name.startswith(_PERIOD)]
-        return [Segment(f"{folder.uri}/{_PERIOD}={month}", month, self.version + 1) for month in months]
+        return [Segment(f"{path}/{_PERIOD}={month}", month, self.version + 1) for month in months]
 
 
 class Store:
@@ -205,9 +215,9 @@ class Store:
         live = {segment.path for segments in tables.values() for segment in segments}
         partly_live = {path.rpartition("/")[0] for path in live}
         found = []
-        for write in (self.root / f"{table}/{name}" for table in tables for name in (self.root / table).children()):
-            if write.uri in partly_live:
-                found += [f"{write.uri}/{name}" for name in write.children() if name.startswith(_PERIOD)]
+        for write in (f"{table}/{name}" for table in tables for name in (self.root / table).children()):
+            if write in partly_live:
+                found += [f"{write}/{name}" for name in (self.root / write).children() if name.startswith(_PERIOD)]
             else:
-                found.append(write.uri)
-        return [path for path in found if path not in live]
+                found.append(write)
+        return [f"{self.root.uri}/{path}" for path in found if path not in live]

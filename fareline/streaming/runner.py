@@ -1,15 +1,17 @@
 """Connecting a stream of files to a store, so that every micro-batch takes effect exactly once."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fareline.sources.files import Location
 from fareline.sources.schemas import Schema
 from fareline.sources.scratch import scratch_folder
 from fareline.sources.store import Store, Transaction
-from fareline.sources.tables import read_table
+from fareline.sources.tables import read_table, table_path
 
 REPLAY_BATCHES = 3
 
@@ -59,26 +61,35 @@ def replay(
     data_dir: str,
     schema: Schema,
     start: Callable[[DataFrame], StreamingQuery],
+    in_key_order: bool = False,
     batches: int = REPLAY_BATCHES,
 ) -> None:
-    """Feed a whole source table to a streaming job, to backfill its tables or to rehearse it.
+    """Feed a whole source table to a streaming job in a few batches, to backfill its tables or to rehearse it.
 
-    The rows arrive in key order as about equal deliveries. The job is started anew for each, as a scheduler would.
+    A table of many files is streamed where it lies. If it has too few, or the order matters, it is copied into
+    ranges of its key, and the job is started anew for each delivery, as a scheduler would do.
     """
     rows = read_table(spark, data_dir, schema)
-    (key,) = schema.key
-    bounds = rows.approxQuantile(key, [part / batches for part in range(1, batches)], 0.01)
-    delivery = sum(((F.col(key) > bound).cast("int") for bound in bounds), F.lit(0))
+    files = len(rows.inputFiles())
+    if files >= batches and not in_key_order:
+        start(watch_folder(spark, table_path(data_dir, schema), schema, math.ceil(files / batches))).awaitTermination()
+        return
+
     folder = scratch_folder(spark, "replay")
-    waiting, landing = folder / "waiting", folder / "landing"
-    if bounds:
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.uri)
-    else:
-        rows.write.parquet(f"{waiting.uri}/delivery=0")
-    stream = None
-    for number in range(batches):
-        if f"delivery={number}" in waiting.children():
-            (waiting / f"delivery={number}").move_to(landing / str(number))
-            stream = stream or watch_folder(spark, landing.uri, schema)
-            start(stream).awaitTermination()
+    landing = folder / "landing"
+    for number, delivery in enumerate(_split_by_key(rows, schema.key[0], folder / "waiting", batches)):
+        delivery.move_to(landing / str(number))
+        start(watch_folder(spark, landing.uri, schema)).awaitTermination()
     folder.discard()
+
+
+def _split_by_key(rows: DataFrame, key: str, folder: Location, parts: int) -> list[Location]:
+    """Write all rows as up to `parts` folders of rising, about equally full key ranges."""
+    bounds = rows.approxQuantile(key, [part / parts for part in range(1, parts)], 0.01)
+    if not bounds:
+        rows.write.parquet(folder.uri)
+        return [folder]
+    part = sum((F.col(key) > bound).cast("int") for bound in bounds)
+    rows.withColumn("part", part).write.partitionBy("part").parquet(folder.uri)
+    written = folder.children()
+    return [folder / name for number in range(parts) if (name := f"part={number}") in written]

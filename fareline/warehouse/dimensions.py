@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions.records import csv_fields, decimal_number, iso_date, json_fields
 from fareline.operators.claims import keys_in_use
-from fareline.quality.constraints import apply_defaults, breaks, check_rows, check_unique, flag, is_valid
+from fareline.quality.constraints import apply_defaults, breaks, check_rows, check_unique, flag
 from fareline.sources.schemas import (
     MODES,
     ROUTE_FEED,
@@ -21,13 +21,11 @@ from fareline.sources.schemas import (
     USER_FEED,
     USERS,
     Field,
-    Schema,
 )
-from fareline.sources.store import Store, Transaction
+from fareline.sources.store import Store
 from fareline.sources.tables import read_table
 from fareline.warehouse.build import open_warehouse
-from fareline.warehouse.intake import LoadReport, new_messages, read_accepted, settle
-from fareline.warehouse.layout import quarantine
+from fareline.warehouse.intake import LoadReport, decide, new_messages, read_accepted, read_rejected, settle
 
 
 def _from_text(records: DataFrame, texts: dict[Field, Column]) -> DataFrame:
@@ -46,10 +44,6 @@ def _unless_malformed(checked: DataFrame, well_formed: Column) -> DataFrame:
     return checked.withColumn("reasons", F.when(well_formed, F.col("reasons")).otherwise(F.lit(["format:payload"])))
 
 
-def _settle(transaction: Transaction, feed: Schema, target: Schema, judged: DataFrame) -> LoadReport:
-    return settle(transaction, feed, target, transaction.materialize(judged, accepted=F.count_if(is_valid())))
-
-
 def add_users(store: Store, messages: DataFrame) -> LoadReport:
     """Load JSON sign-ups. Absent fields take their defaults; unknown fields, and any `user_id`, are ignored.
 
@@ -62,7 +56,7 @@ def add_users(store: Store, messages: DataFrame) -> LoadReport:
         checked = _unless_malformed(check_rows(completed, USERS.attributes, transaction.read), F.isnotnull("record"))
         parsed_once = transaction.materialize(checked.drop("record")).rows
         in_use = [keys_in_use(parsed_once, transaction.read(USERS.name), [name]) for name in USERS.unique]
-        return _settle(transaction, USER_FEED, USERS, check_unique(parsed_once, in_use))
+        return settle(transaction, USER_FEED, USERS, decide(transaction, check_unique(parsed_once, in_use)))
 
 
 def load_users(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -79,7 +73,7 @@ def add_stations(store: Store, messages: DataFrame) -> LoadReport:
         records = new_messages(messages, STATION_FEED, transaction).withColumn("record", csv_fields(F.col("payload")))
         typed = _from_text(records, {field: F.get("record", index) for index, field in enumerate(fields)})
         checked = _unless_malformed(check_rows(typed, fields, transaction.read), F.size("record") == len(fields))
-        return _settle(transaction, STATION_FEED, STATIONS, checked.drop("record"))
+        return settle(transaction, STATION_FEED, STATIONS, decide(transaction, checked.drop("record")))
 
 
 def load_stations(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -93,7 +87,8 @@ def add_routes(store: Store, messages: DataFrame) -> LoadReport:
     """Load new routes. Names may repeat."""
     with store.transaction() as transaction:
         completed = apply_defaults(new_messages(messages, ROUTE_FEED, transaction), ROUTES.attributes)
-        return _settle(transaction, ROUTE_FEED, ROUTES, check_rows(completed, ROUTES.attributes, transaction.read))
+        checked = check_rows(completed, ROUTES.attributes, transaction.read)
+        return settle(transaction, ROUTE_FEED, ROUTES, decide(transaction, checked))
 
 
 def load_routes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -108,7 +103,7 @@ def add_stops(store: Store, messages: DataFrame) -> LoadReport:
     with store.transaction() as transaction:
         checked = check_rows(new_messages(messages, STOP_FEED, transaction), ROUTE_STATIONS.fields, transaction.read)
         in_use = keys_in_use(messages, transaction.read(ROUTE_STATIONS.name), ROUTE_STATIONS.key)
-        return _settle(transaction, STOP_FEED, ROUTE_STATIONS, check_unique(checked, [in_use]))
+        return settle(transaction, STOP_FEED, ROUTE_STATIONS, decide(transaction, check_unique(checked, [in_use])))
 
 
 def load_route_stops(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -122,6 +117,6 @@ def load_route_stops(spark: SparkSession, data_dir: str, store_dir: str | None =
         .when(breaks("foreign_key", "station_id"), "unknown_station")
         .otherwise("duplicate")
     )
-    rejected = loaded.read(quarantine(STOP_FEED).name, added_after=report.added_after)
+    rejected = read_rejected(loaded, STOP_FEED, report)
     accepted = read_accepted(loaded, STOP_FEED, ROUTE_STATIONS, report).withColumn("outcome", F.lit("accepted"))
     return accepted.unionByName(rejected.select(*STOP_FEED.columns, first_reason.alias("outcome")))

@@ -9,23 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.functions.dates import month_start
-from fareline.operators.claims import keys_in_use, refused_claimants
-from fareline.quality.constraints import as_stored, check_unique, flag, is_valid
+from fareline.operators.claims import keys_in_use
+from fareline.quality.constraints import as_stored, check_unique, is_valid
 from fareline.quality.violations import check_trips
 from fareline.sources.schemas import TRIP_FEED, TRIPS
 from fareline.sources.store import Store, Transaction
 from fareline.sources.tables import read_table
 from fareline.warehouse.build import TRIP_ACCOUNTS, open_warehouse
-from fareline.warehouse.intake import LoadReport, new_messages, settle
+from fareline.warehouse.intake import LoadReport, decide, new_messages, settle
 from fareline.warehouse.layout import ROUTE_SUMMARY, quarantine, receipts
 from fareline.warehouse.summaries import add_to_summaries
 
 
-def _record(transaction: Transaction, judged: DataFrame) -> LoadReport:
-    """Store the outcome of judged messages. Summary rows are stamped with the arrival of the last of them."""
-    decided = transaction.materialize(
-        judged,
-        accepted=F.count_if(is_valid()),
+def store_checked_trips(transaction: Transaction, checked: DataFrame) -> LoadReport:
+    """Store the outcome of fully checked messages. Summary rows are stamped with the arrival of the last of them."""
+    decided = decide(
+        transaction,
+        checked,
         months=F.collect_set(F.when(is_valid(), month_start("trip_date").cast("string"))),
         now=F.max("received_at").cast("string"),
     )
@@ -45,7 +45,7 @@ def record_trips(transaction: Transaction, messages: DataFrame) -> LoadReport:
     """The work of `add_trips`, as part of a larger transaction."""
     checked = check_trips(new_messages(messages, TRIP_FEED, transaction), transaction.read)
     in_use = keys_in_use(messages, transaction.read(TRIPS.name), TRIPS.key)
-    return _record(transaction, check_unique(checked, [in_use]))
+    return store_checked_trips(transaction, check_unique(checked, [in_use]))
 
 
 def add_trips(store: Store, messages: DataFrame) -> LoadReport:
@@ -79,54 +79,3 @@ def replace_trips(spark: SparkSession, data_dir: str, store_dir: str | None = No
     store = open_warehouse(spark, data_dir, store_dir)
     reload_trips(store, read_table(spark, data_dir, TRIP_FEED))
     return store.read(ROUTE_SUMMARY.name).select("route_id", "total_trips", "total_revenue")
-
-
-def add_trip_batches(store: Store, messages: DataFrame) -> LoadReport:
-    """Apply batches in `batch_id` order, each wholly or not at all. A call must hold all messages of its batches.
-
-    A batch fails if a row is invalid, or a `trip_id` of it is used twice in it, stored, or in an earlier batch that
-    did not fail. All its rows are quarantined: offenders with their reasons, the others with 'batch:batch_id'.
-    """
-    with store.transaction() as transaction:
-        fresh = new_messages(messages, TRIP_FEED, transaction)
-        checked = transaction.materialize(_flag_repeats(check_trips(fresh, transaction.read), fresh, transaction)).rows
-        unsound = checked.where(~is_valid()).select("batch_id").distinct()
-        claims = checked.join(unsound, "batch_id", "left_anti").select("batch_id", "trip_id")
-        refused = transaction.materialize(refused_claimants(claims.toDF("claimant", "item")).toDF("batch_id")).rows
-
-        refused_claims = claims.join(refused, "batch_id", "left_semi")
-        owners = claims.join(refused, "batch_id", "left_anti").join(refused_claims, "trip_id", "left_semi")
-        failed = unsound.union(refused).withColumn("failed", F.lit(True))
-        judged = checked.join(owners.withColumnRenamed("batch_id", "owner"), "trip_id", "left")
-        judged = flag(judged, {("unique", "trip_id"): is_valid() & (F.col("owner") < F.col("batch_id"))})
-        judged = flag(judged.join(failed, "batch_id", "left"), {("batch", "batch_id"): is_valid() & F.col("failed")})
-        return _record(transaction, judged.select(checked.columns))
-
-
-def _flag_repeats(checked: DataFrame, messages: DataFrame, transaction: Transaction) -> DataFrame:
-    """Flag the rows whose `trip_id` is stored or occurs twice in their batch."""
-    stored = keys_in_use(messages, transaction.read(TRIPS.name), TRIPS.key).withColumn("stored", F.lit(True))
-    doubled = messages.groupBy("batch_id", "trip_id").agg((F.count("*") > 1).alias("doubled")).where("doubled")
-    marked = checked.join(stored, "trip_id", "left").join(doubled, ["batch_id", "trip_id"], "left")
-    return flag(marked, {("unique", "trip_id"): F.col("stored") | F.col("doubled")}).select(checked.columns)
-
-
-def ingest_trip_batches(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Load trips in all-or-nothing batches, and return whether each was 'committed', 'invalid' or 'duplicate'."""
-    store = open_warehouse(spark, data_dir, store_dir)
-    feed = read_table(spark, data_dir, TRIP_FEED)
-    report = add_trip_batches(store, feed)
-    loaded = store.snapshot()
-    accepted, rejected = (
-        loaded.read(table(TRIP_FEED).name, added_after=report.added_after) for table in (receipts, quarantine)
-    )
-    committed = feed.select("feed_id", "batch_id").distinct().join(accepted, "feed_id", "left_semi")
-    own_faults = F.array_except("reasons", F.lit(["unique:trip_id", "batch:batch_id"]))
-    stored_trips = F.count_if(F.isnull("reasons"))
-    outcome = F.when(stored_trips > 0, "committed").when(F.bool_or(F.size(own_faults) > 0), "invalid")
-    return (
-        rejected.unionByName(committed, allowMissingColumns=True)
-        .groupBy("batch_id")
-        .agg(F.count("*"), outcome.otherwise("duplicate"), stored_trips)
-        .toDF("batch_id", "row_count", "outcome", "stored_trips")
-    )

@@ -7,10 +7,11 @@ therefore change nothing, even after retention has deleted the rows that they on
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.operators.claims import keys_in_use
+from fareline.operators.joins import join_per_key
 from fareline.operators.ordering import number_rows
 from fareline.quality.constraints import as_stored, is_valid
 from fareline.sources.schemas import Schema
@@ -20,7 +21,7 @@ from fareline.warehouse.layout import base_table, quarantine, receipts
 
 logger = logging.getLogger(__name__)
 
-_MESSAGE_KEY = ["feed_id", "fingerprint"]
+_MESSAGE_KEY = ("feed_id", "fingerprint")
 
 
 @dataclass(frozen=True)
@@ -37,35 +38,57 @@ def new_messages(messages: DataFrame, feed: Schema, warehouse: Snapshot) -> Data
     # A hash skips nulls, so which columns are null is hashed as well.
     fingerprint = F.xxhash64(*feed.columns, *(F.isnull(name) for name in feed.columns))
     offered = messages.select(feed.columns).withColumn("fingerprint", fingerprint)
-    if receipts(feed).name in warehouse:
-        accepted, rejected = (warehouse.read(table(feed).name).select(_MESSAGE_KEY) for table in (receipts, quarantine))
-        offered = offered.join(keys_in_use(offered, accepted.union(rejected), _MESSAGE_KEY), _MESSAGE_KEY, "left_anti")
-    return offered.distinct()
+    if receipts(feed).name not in warehouse:
+        return offered.distinct()
 
+    # Feed ids rise with time, so this bound lets the scan skip nearly all earlier loads.
+    (lowest,) = messages.agg(F.min("feed_id")).first()
+    accepted, rejected = (warehouse.read(table(feed).name).select(*_MESSAGE_KEY) for table in (receipts, quarantine))
+    decided = keys_in_use(offered, accepted.union(rejected).where(F.col("feed_id") >= lowest), _MESSAGE_KEY)
+    return join_per_key(offered, decided, _MESSAGE_KEY, "left_anti").distinct()
 
-def settle(transaction: Transaction, feed: Schema, target: Schema, judged: Materialized) -> LoadReport:
-    """Append the valid messages to their table, with receipts, and quarantine the others.
 
-    Messages that bring no key get gapless ids, in `feed_id` order, after the largest one stored. `judged` must have
-    the measure `accepted`.
-    """
-    report = LoadReport(judged.measures["accepted"], judged.count - judged.measures["accepted"], transaction.version)
+def with_ids(rows: DataFrame, target: Schema, warehouse: Snapshot, order: str) -> DataFrame:
+    """Give rows that bring no key gapless ids after the largest one stored, by the unique column `order`."""
+    if set(target.key) <= set(rows.columns):
+        return rows
+    (key,) = target.key
+    (largest,) = warehouse.read(target.name).agg(F.max(key)).first()
+    return number_rows(rows, key, by=[order], first=(largest or 0) + 1)
+
+
+def decide(transaction: Transaction, checked: DataFrame, **measures: Column) -> Materialized:
+    """Run the checks once, for all the tables that their outcome goes to."""
+    return transaction.materialize(checked, accepted=F.count_if(is_valid()), **measures)
+
+
+def settle(transaction: Transaction, feed: Schema, target: Schema, decided: Materialized) -> LoadReport:
+    """Append the valid messages to their table, with receipts, and quarantine the others."""
+    valid = decided.measures["accepted"]
+    report = LoadReport(accepted=valid, rejected=decided.count - valid, added_after=transaction.version)
     logger.info("%s: %d accepted, %d rejected", feed.name, report.accepted, report.rejected)
-    if judged.count == 0 and receipts(feed).name in transaction:
+    if decided.count == 0 and receipts(feed).name in transaction:
         return report
 
-    accepted = judged.rows.where(is_valid())
-    if not set(target.key) <= set(accepted.columns):
-        (key,) = target.key
-        largest = transaction.read(target.name).agg(F.max(key)).first()[0] or 0
-        accepted = number_rows(accepted, key, by=["feed_id"], first=largest + 1)
+    accepted = with_ids(decided.rows.where(is_valid()), target, transaction, order="feed_id")
+    rejected = decided.rows.where(~is_valid())
     transaction.append(base_table(target), as_stored(accepted, target))
-    transaction.append(receipts(feed), accepted.select(*_MESSAGE_KEY, *target.key))
-    transaction.append(quarantine(feed), judged.rows.where(~is_valid()).select(*feed.columns, "reasons", "fingerprint"))
+    transaction.append(receipts(feed), accepted.select(*feed.required, "fingerprint", *target.key))
+    transaction.append(quarantine(feed), rejected.select(*feed.columns, "fingerprint", "reasons"))
     return report
 
 
+def read_receipts(warehouse: Snapshot, feed: Schema, report: LoadReport) -> DataFrame:
+    """The receipts of the messages that a load accepted."""
+    return warehouse.read(receipts(feed).name, added_after=report.added_after)
+
+
+def read_rejected(warehouse: Snapshot, feed: Schema, report: LoadReport) -> DataFrame:
+    """The messages that a load quarantined."""
+    return warehouse.read(quarantine(feed).name, added_after=report.added_after)
+
+
 def read_accepted(warehouse: Snapshot, feed: Schema, target: Schema, report: LoadReport) -> DataFrame:
     """The rows that a load added, as stored, each after the `feed_id` that it came from."""
-    rows, sources = (warehouse.read(name, added_after=report.added_after) for name in (target.name, receipts(feed).name))
-    return sources.join(rows, list(target.key)).select("feed_id", *target.columns)
+    rows = warehouse.read(target.name, added_after=report.added_after)
+    return read_receipts(warehouse, feed, report).join(rows, list(target.key)).select("feed_id", *target.columns)

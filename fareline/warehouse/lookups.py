@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fareline.functions.dates import month_start
 from fareline.functions.money import total
 from fareline.sources.schemas import TRIPS
-from fareline.sources.store import Snapshot, Store
+from fareline.sources.store import Snapshot, Store, Transaction
 from fareline.sources.tables import read_table
 from fareline.warehouse.layout import ROW_GROUP_ROWS, trips_table
 
@@ -17,14 +17,21 @@ _MIN_ROW_GROUPS = 200
 _MIN_ROW_GROUP_ROWS = 100
 
 
+def _lay_out(transaction: Transaction, trips: DataFrame, lookup_column: str) -> None:
+    rows_per_group = min(max(trips.count() // _MIN_ROW_GROUPS, _MIN_ROW_GROUP_ROWS), ROW_GROUP_ROWS)
+    transaction.replace(trips_table(lookup_column, rows_per_group), trips)
+
+
 def write_clustered(store: Store, trips: DataFrame, lookup_column: str = "user_id") -> None:
-    """Make `trips` the stored trips, one directory per month, in narrow ranges of `lookup_column`.
+    """Make `trips` the stored trips, one directory per month, in narrow ranges of `lookup_column`."""
+    with store.transaction() as transaction:
+        _lay_out(transaction, trips, lookup_column)
 
-    Passing a warehouse's own trips compacts the many small files that loads leave behind.
-    """
-    rows_per_group = min(max(trips.count() // _MIN_ROW_GROUPS, _MIN_ROW_GROUP_ROWS), ROW_GROUP_ROWS)
+
+def compact_trips(store: Store, lookup_column: str = "user_id") -> None:
+    """Lay out the stored trips anew. That merges the small files of many loads, and takes over attached history."""
     with store.transaction() as transaction:
-        transaction.replace(trips_table(lookup_column, rows_per_group), trips)
+        _lay_out(transaction, transaction.read(TRIPS.name), lookup_column)
 
 
 def look_up_trips(snapshot: Snapshot, start: date = date.min, end: date = date.max, **equal_to: object) -> DataFrame:
