@@ -17,18 +17,19 @@ from fareline.quality.reconciliation import find_stale_summaries
 from fareline.quality.violations import audit_tables
 from fareline.session import build_session
 from fareline.settings import MONTHS_TO_KEEP
-from fareline.sources.schemas import ROUTE_FEED, STATION_FEED, STOP_FEED, TRIP_FEED, TRIPS, USER_FEED, Schema
+from fareline.sources.schemas import FEEDS, ROUTE_FEED, STATION_FEED, STOP_FEED, TRIP_FEED, TRIPS, USER_FEED, Schema
 from fareline.sources.store import Store
+from fareline.sources.tables import table_reader
+from fareline.streaming import totals
 from fareline.streaming.runner import watch_folder
-from fareline.streaming.trips import ingest_continuously
+from fareline.streaming.trips import ingest_continuously, maintain_trip_master
 from fareline.warehouse.batches import add_trip_batches
 from fareline.warehouse.dimensions import add_routes, add_stations, add_stops, add_users
 from fareline.warehouse.ingest import add_trips, reload_trips
-from fareline.warehouse.intake import LoadReport
+from fareline.warehouse.intake import LoadReport, release_quarantine
 from fareline.warehouse.layout import RIDER_MONTHS, ROUTE_SUMMARY
-from fareline.warehouse.lookups import compact_trips
 from fareline.warehouse.publishing import export_reports, register_reports
-from fareline.warehouse.upkeep import purge_expired, refresh
+from fareline.warehouse.upkeep import compact, purge_expired, refresh
 
 Arguments = argparse.Namespace
 
@@ -41,6 +42,16 @@ _LOADS: dict[str, tuple[Schema, Callable[[Store, DataFrame], LoadReport]]] = {
     "trip-batches": (TRIP_FEED, add_trip_batches),
     "replacement-trips": (TRIP_FEED, reload_trips),
 }
+_FEEDS = {feed.name: feed for feed in FEEDS}
+
+# How to start the stream for each table, from the trips, a reader of the other tables, the store and the interval.
+_STREAMS = {
+    "rider_month_totals": lambda trips, _, store, interval: totals.maintain_rider_months(trips, store, interval),
+    "route_totals": lambda trips, _, store, interval: totals.maintain_route_totals(trips, store, interval),
+    "hourly_demand": totals.maintain_hourly_demand,
+    "mode_comparison": totals.maintain_mode_comparison,
+    "trip_master": maintain_trip_master,
+}
 
 
 def _load(store: Store, args: Arguments) -> dict:
@@ -49,6 +60,12 @@ def _load(store: Store, args: Arguments) -> dict:
     return asdict(add(store, store.spark.read.schema(feed.ddl).parquet(args.feed)))
 
 
+def _release(store: Store, args: Arguments) -> dict:
+    """Move a feed's quarantined messages to a new folder, to be loaded again."""
+    release_quarantine(store, _FEEDS[args.feed_name], args.target_dir)
+    return {"version": store.version()}
+
+
 def _refresh(store: Store, args: Arguments) -> dict:
     """Ingest a trip feed, then apply retention."""
     messages = store.spark.read.schema(TRIP_FEED.ddl).parquet(args.feed)
@@ -66,12 +83,20 @@ def _watch(store: Store, args: Arguments) -> dict:
     return {"version": store.version()}
 
 
+def _follow(store: Store, args: Arguments) -> dict:
+    """Keep one table current from the files of checked trips that arrive in a folder."""
+    trips, read = watch_folder(store.spark, args.trips_dir, TRIPS), table_reader(store.spark, args.data_dir)
+    _STREAMS[args.table](trips, read, store, args.interval).awaitTermination()
+    return {"version": store.version()}
+
+
 def _sql(store: Store, args: Arguments) -> DataFrame:
     """Run a SQL statement over the warehouse's tables and reports."""
     snapshot = store.snapshot()
     for name in snapshot.schemas:
         snapshot.read(name).createOrReplaceTempView(name)
-    register_reports(snapshot, args.as_of)
+    if TRIPS.name in snapshot:
+        register_reports(snapshot, args.as_of)
     return store.spark.sql(args.statement)
 
 
@@ -91,8 +116,8 @@ def _reconcile(store: Store, args: Arguments) -> DataFrame:
 
 
 def _compact(store: Store, args: Arguments) -> dict:
-    """Rewrite the stored trips into few files, laid out for lookups."""
-    compact_trips(store, args.lookup_column)
+    """Merge small files, and lay out the trips for lookups."""
+    compact(store, args.lookup_column)
     return {"version": store.version()}
 
 
@@ -104,6 +129,10 @@ def _unreferenced(store: Store, args: Arguments) -> list[str]:
 _OPTIONS: dict[str, dict] = {
     "kind": {"choices": list(_LOADS)},
     "feed": {"help": "Parquet file or folder of feed messages"},
+    "feed_name": {"choices": list(_FEEDS)},
+    "table": {"choices": list(_STREAMS)},
+    "trips_dir": {"help": "folder in which Parquet files of trips arrive"},
+    "data_dir": {"help": "folder with one NAME.parquet per table"},
     "statement": {},
     "target_dir": {},
     "--as-of": {"type": date.fromisoformat, "required": True, "help": "the run date, YYYY-MM-DD"},
@@ -114,9 +143,11 @@ _OPTIONS: dict[str, dict] = {
 
 _STORE_COMMANDS = {
     "load": (_load, "kind", "feed"),
+    "release": (_release, "feed_name", "target_dir"),
     "refresh": (_refresh, "feed", "--as-of", "--months-to-keep"),
     "purge": (_purge, "--as-of", "--months-to-keep"),
     "watch": (_watch, "feed", "--interval"),
+    "follow": (_follow, "table", "trips_dir", "data_dir", "--interval"),
     "sql": (_sql, "statement", "--as-of"),
     "export": (_export, "target_dir", "--as-of"),
     "audit": (_audit,),
@@ -138,14 +169,18 @@ def _converter(annotation: object) -> Callable[[str], object]:
 
 def _add_query(parser: argparse.ArgumentParser, query: Query) -> None:
     """Offer each parameter of a query as an option."""
-    parameters = list(inspect.signature(query).parameters.values())[2:]
-    parser.add_argument("data_dir", help="folder with one NAME.parquet per table")
+    _, _, *parameters = inspect.signature(query).parameters.values()
+    parser.add_argument("data_dir", **_OPTIONS["data_dir"])
     for parameter in parameters:
-        option = "--" + parameter.name.replace("_", "-")
-        parser.add_argument(option, type=_converter(parameter.annotation), default=parameter.default, help="%(default)s")
+        parser.add_argument(
+            "--" + parameter.name.replace("_", "-"),
+            type=_converter(parameter.annotation),
+            default=parameter.default,
+            help="default: %(default)s",
+        )
 
     def run(spark: SparkSession, args: Arguments) -> DataFrame:
-        return query(spark, args.data_dir, **{parameter.name: getattr(args, parameter.name) for parameter in parameters})
+        return query(spark, args.data_dir, *(getattr(args, parameter.name) for parameter in parameters))
 
     parser.set_defaults(run=run)
 

@@ -1,24 +1,25 @@
 """Usage bands of riders and routes."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The trip count that must be exceeded to earn each label, highest first.
-RIDER_SEGMENTS = ((100, "Heavy User"), (50, "Regular User"), (10, "Occasional User"))
-ROUTE_USAGE = ((1000, "High Usage"), (500, "Medium Usage"))
+# The label of each band and the number of lifetime trips that must be exceeded for it. The last takes the rest.
+RIDER_SEGMENTS = {"Heavy User": 100, "Regular User": 50, "Occasional User": 10, "Light User": None}
+ROUTE_USAGE = {"High Usage": 1000, "Medium Usage": 500, "Low Usage": None}
 
 
-def _band(trips: Column, bands: Sequence[tuple[int, str]], lowest: str) -> Column:
-    return F.coalesce(*(F.when(trips > floor, label) for floor, label in bands), F.lit(lowest))
+def _band(trips: Column, bands: Mapping[str, int | None]) -> Column:
+    *higher, lowest = bands
+    return F.coalesce(*(F.when(trips > bands[label], label) for label in higher), F.lit(lowest))
 
 
 def user_segment(trips: Column) -> Column:
     """A rider's segment by lifetime trips; a null count is a light user."""
-    return _band(trips, RIDER_SEGMENTS, "Light User")
+    return _band(trips, RIDER_SEGMENTS)
 
 
 def usage_category(trips: Column) -> Column:
     """A route's band by lifetime trips; a null count is low usage."""
-    return _band(trips, ROUTE_USAGE, "Low Usage")
+    return _band(trips, ROUTE_USAGE)

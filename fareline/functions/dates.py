@@ -10,6 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Weekday names in `day_of_week` order, and the two kinds of day.
 DAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
 DAY_TYPES = ("Weekday", "Weekend")
 # First and last clock hour of each rush, both included.

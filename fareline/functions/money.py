@@ -5,8 +5,10 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The types of one fare and of a sum of fares or miles.
 FARE = "decimal(6,2)"
 TOTAL = "decimal(18,2)"
+# The most that the tariff charges for one ride.
 FARE_CAP = Decimal("15.00")
 
 

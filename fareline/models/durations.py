@@ -19,41 +19,50 @@ _PRIOR_RIDES = 1.0
 _LOG_LIMIT = 20.0
 
 
-def _route_features() -> dict[str, Column]:
-    """Distance and scheduled pace as logarithms, which are null for zero as for missing values."""
-    length, schedule = F.log("distance_miles"), F.log("estimated_duration_minutes")
+def _log_miles() -> Column:
+    """The logarithm of the distance ridden; null if that is missing, not positive or longer than the route."""
     recorded = F.log("distance_traveled")
-    logs = {"miles": F.when(recorded > length, None).otherwise(recorded), "pace": schedule - length}
-    return {
-        **{name: or_zero(value) for name, value in logs.items()},
-        **{f"no_{name}": value.isNull() for name, value in logs.items()},
-        "length_if_no_miles": or_zero(F.when(logs["miles"].isNull(), length)),
-    }
+    return F.when(recorded > F.log("distance_miles"), None).otherwise(recorded)
 
 
-def _time_features() -> dict[str, Column]:
+def _features(log_miles: Column) -> dict[str, Column]:
+    log_length = F.log("distance_miles")
+    log_pace = F.log("estimated_duration_minutes") - log_length
     rush, weekend = is_morning_rush("start_time") | is_evening_rush("start_time"), is_weekend("trip_date")
-    return {"weekday_rush": rush & ~weekend, "weekend": weekend}
+    return {
+        "miles": or_zero(log_miles),
+        "no_miles": log_miles.isNull(),
+        "length_if_no_miles": or_zero(F.when(log_miles.isNull(), log_length)),
+        "scheduled_pace": or_zero(log_pace),
+        "no_schedule": log_pace.isNull(),
+        "weekday_rush": rush & ~weekend,
+        "weekend": weekend,
+    }
 
 
 def predict_durations(history: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFrame:
     """Add `predicted_minutes` to `trips`, learned from the `actual_minutes` of `history`.
 
     A regression estimates any ride from its distance, the route's schedule and the time of day. Where the route has
-    been ridden between the same two stations, those rides take over. Both work on log minutes, so that a forgotten
-    tap-out hours later moves them little.
+    been ridden between the same two stations, those rides stand in for a missing distance and correct the estimate by
+    their mean error. All of this works on log minutes, so that a forgotten tap-out hours later moves it little.
     """
     stretch = {"one_end": F.least(*STATION_PAIR), "other_end": F.greatest(*STATION_PAIR)}
-    log_minutes, by_route, by_time = F.log("actual_minutes"), _route_features(), _time_features()
-    model = fit_linear(history.join(routes, "route_id", "left"), by_route | by_time, log_minutes, "gaussian")
+    log_minutes, log_miles = F.log("actual_minutes"), _log_miles()
+    examples = history.join(routes, "route_id", "left")
+    model = fit_linear(examples, _features(log_miles), log_minutes, "gaussian")
     observed = (
-        between_stations(history)
+        between_stations(examples)
+        .where(log_miles.isNotNull())
         .withColumns(stretch)
         .groupBy("route_id", *stretch)
-        .agg(F.count("*").alias("rides"), F.sum(log_minutes - model.effect(by_time)).alias("log_sum"))
+        .agg(
+            F.avg(log_miles).alias("usual_log_miles"),
+            (F.sum(log_minutes - model.score(_features(log_miles))) / (F.count("*") + _PRIOR_RIDES)).alias("error"),
+        )
     )
-    usual = (or_zero("log_sum") + _PRIOR_RIDES * model.score(by_route)) / (or_zero("rides") + _PRIOR_RIDES)
-    minutes = F.exp(F.greatest(F.least(usual + model.effect(by_time), F.lit(_LOG_LIMIT)), F.lit(-_LOG_LIMIT)))
+    estimate = model.score(_features(F.coalesce(log_miles, "usual_log_miles"))) + or_zero("error")
+    minutes = F.exp(F.greatest(F.least(estimate, F.lit(_LOG_LIMIT)), F.lit(-_LOG_LIMIT)))
     with_history = join_per_key(trips.withColumns(stretch), observed, ["route_id", *stretch], "left")
     return with_history.join(routes, "route_id", "left").select(*trips.columns, minutes.alias("predicted_minutes"))
 

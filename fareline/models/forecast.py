@@ -23,7 +23,7 @@ def _by_weekday(trips: Column) -> Column:
     return F.array(*(or_zero(F.sum(F.when(F.weekday("trip_date") == day, trips))) for day in range(7)))
 
 
-def _project(daily: DataFrame, start: date, days: int, half_lives: Sequence[int], network: Sequence[float]) -> DataFrame:
+def _project(daily: DataFrame, start: date, days: int, half_lives: Sequence[int], network: list[float]) -> DataFrame:
     """From the counts before `start`: a row per route and day, with a column `half_life_<n>` for each forecast."""
     age = F.datediff(F.lit(start), "trip_date")
 
@@ -45,7 +45,7 @@ def _project(daily: DataFrame, start: date, days: int, half_lives: Sequence[int]
         )
     )
     weekday = F.weekday("trip_date")
-    share = (F.get("weekday_trips", weekday) + _PRIOR_TRIPS * F.get(F.lit(list(network)), weekday)) / (
+    share = (F.get("weekday_trips", weekday) + _PRIOR_TRIPS * F.get(F.lit(network), weekday)) / (
         F.col("all_trips") + _PRIOR_TRIPS
     )
     return (

@@ -24,12 +24,14 @@ def _ranked_lists(ridden: DataFrame, riders: DataFrame) -> DataFrame:
     Related routes score above 1 and merely popular ones below. A rider's vote shrinks with their number of routes.
     """
     home, route = F.col("home"), F.col("route_id")
+    # Decimal votes add up to the same total in any order, so ties fall the same way in every run.
+    vote = (1 / F.sqrt("routes")).cast("decimal(9,8)")
     related = (
         join_per_key(ridden, riders, ["user_id"])
         .where(home != route)
         .select(F.explode(F.create_map(home, route, route, home)).alias("home", "route_id"), "routes")
         .groupBy("home", "route_id")
-        .agg((1 + F.sum(1 / F.sqrt("routes"))).cast("float").cast("double").alias("score"))
+        .agg((1 + F.sum(vote)).cast("double").alias("score"))
     )
     popular = ridden.groupBy("route_id").agg((1 - 1 / (F.count("*") + 1)).alias("score"))
     scored = Materialized(related.unionByName(popular, allowMissingColumns=True)).rows

@@ -14,16 +14,15 @@ _RIDGE = 1e-3
 
 @dataclass(frozen=True)
 class LinearModel:
+    """An intercept and one weight per named feature."""
+
     intercept: float
     weights: Mapping[str, float]
 
-    def effect(self, features: Mapping[str, Column]) -> Column:
-        """What some of the features add to the score."""
-        return sum((value.cast("double") * self.weights[name] for name, value in features.items()), F.lit(0.0))
-
     def score(self, features: Mapping[str, Column]) -> Column:
         """The prediction of a gaussian model, or the log-odds of a binomial one."""
-        return self.effect(features) + self.intercept
+        terms = (features[name].cast("double") * weight for name, weight in self.weights.items())
+        return sum(terms, F.lit(self.intercept))
 
 
 def fit_linear(examples: DataFrame, features: Mapping[str, Column], label: Column, family: str) -> LinearModel:

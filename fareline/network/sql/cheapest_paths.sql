@@ -1,6 +1,6 @@
 WITH links AS (
-    SELECT start_station_id AS src, end_station_id AS dst, list_sort(list(fare_paid))[(count(*) + 1) // 2] AS direct_fare,
-           (direct_fare * 100)::BIGINT AS step
+    SELECT start_station_id AS src, end_station_id AS dst,
+           list_sort(list(fare_paid))[(count(*) + 1) // 2] AS direct_fare, (direct_fare * 100)::BIGINT AS step
     FROM trips
     WHERE start_station_id <> end_station_id AND fare_paid > 0
     GROUP BY 1, 2

@@ -6,7 +6,8 @@ WITH points AS (
     WINDOW along AS (PARTITION BY route_id ORDER BY stop_order, station_id)
 ), lines AS (
     SELECT route_id, list(station_id ORDER BY place) AS ids, list(latitude ORDER BY place) AS lats,
-           list(longitude ORDER BY place) AS lons, sum(2 * 3958.8 * asin(sqrt(least(coalesce(haversine, 0), 1)))) AS miles
+           list(longitude ORDER BY place) AS lons,
+           sum(2 * 3958.8 * asin(sqrt(least(coalesce(haversine, 0), 1)))) AS miles
     FROM points
     GROUP BY route_id
 )

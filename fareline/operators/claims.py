@@ -13,12 +13,15 @@ from fareline.settings import TASK_LINKS
 from fareline.sources.scratch import Materialized
 
 
-def keys_in_use(offers: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+def keys_in_use(offers: DataFrame, stored: DataFrame, key: Sequence[str], rising: bool = False) -> DataFrame:
     """The stored keys that are offered again.
 
     The offers are the build side of the join. When Spark finds them small enough to broadcast, the stored table,
-    however large, is scanned for its key but not shuffled.
+    however large, is scanned for its key but not shuffled. If the key's first column is `rising` with time, Parquet
+    statistics also let that scan skip everything older than the lowest offer.
     """
+    if rising:
+        stored = stored.where(F.col(key[0]) >= offers.agg(F.min(key[0])).first()[0])
     return stored.select(*key).join(offers.select(*key), list(key), "left_semi")
 
 

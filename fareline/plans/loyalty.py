@@ -6,7 +6,7 @@ including those without a partition, which only see one row per period.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.dates import month_at, month_index
@@ -94,16 +94,18 @@ def count_active_riders(trips: DataFrame, spans: Sequence[int] = (1, 7, 30)) ->
         .agg(F.count("*").alias("riders"), F.sum("total_trips").alias("trips"), total("total_revenue").alias("revenue"))
     )
     later, same_day = F.col("later"), F.col("later") == 0
+
+    def riders_in(span: int) -> Column:
+        first_in_span = later.between(span - F.col("away"), span - 1)
+        return F.sum(F.when(first_in_span, F.col("riders")).otherwise(0)).alias(f"riders_{span}d")
+
     daily = (
         returns.withColumn("later", F.explode(F.sequence(F.lit(0), F.lit(longest - 1))))
         .groupBy((F.col("day") + later).alias("day"))
         .agg(
             F.sum(F.when(same_day, F.col("trips")).otherwise(0)).alias("total_trips"),
             total(F.when(same_day, F.col("revenue")).otherwise(0)).alias("total_revenue"),
-            *(
-                F.sum(F.when(later.between(n - F.col("away"), n - 1), F.col("riders")).otherwise(0)).alias(f"riders_{n}d")
-                for n in spans
-            ),
+            *map(riders_in, spans),
         )
     )
     last_ridden = F.max(F.when(F.col("total_trips") > 0, F.col("day"))).over(Window.partitionBy())

@@ -5,25 +5,27 @@ from pyspark.sql import functions as F
 
 from fareline.functions.dates import month_start
 from fareline.operators.quantiles import percentiles
-from fareline.plans.building_blocks import with_modes
+from fareline.plans.building_blocks import trip_totals, with_modes
 from fareline.sources.schemas import MODES, ROUTES, TRIPS
-from fareline.sources.scratch import Materialized
+from fareline.sources.store import Table, store_table
 from fareline.sources.tables import read_tables
 
 # 2 ** 14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
 _SKETCH_BITS = 14
 
+RIDER_SKETCHES = Table("rider_sketches")
 
-def _with_month_and_mode(trips: DataFrame, routes: DataFrame, modes: DataFrame) -> DataFrame:
-    return with_modes(trips, routes, modes).withColumn("month", month_start("trip_date"))
+
+def _monthly_totals(trips: DataFrame, routes: DataFrame, modes: DataFrame, detail: str) -> DataFrame:
+    return with_modes(trip_totals(trips, month_start("trip_date").alias("month"), "route_id", detail), routes, modes)
 
 
 def sketch_riders(trips: DataFrame, routes: DataFrame, modes: DataFrame) -> DataFrame:
     """Per month and known mode: the trip count and a HyperLogLog sketch of the riders, to be stored."""
     return (
-        _with_month_and_mode(trips, routes, modes)
+        _monthly_totals(trips, routes, modes, "user_id")
         .groupBy("month", "mode_id")
-        .agg(F.count("*").alias("total_trips"), F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("riders"))
+        .agg(F.sum("total_trips").alias("total_trips"), F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("riders"))
     )
 
 
@@ -35,10 +37,10 @@ def combine_rider_sketches(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_unique_riders(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_unique_riders(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Estimated distinct riders per month and mode, combined from small stored sketches."""
-    stored = Materialized(sketch_riders(*read_tables(spark, data_dir, TRIPS, ROUTES, MODES)))
-    return combine_rider_sketches(stored.rows)
+    sketches = sketch_riders(*read_tables(spark, data_dir, TRIPS, ROUTES, MODES))
+    return combine_rider_sketches(store_table(sketches, RIDER_SKETCHES, target_dir))
 
 
 def fare_distribution(trips: DataFrame, routes: DataFrame, modes: DataFrame) -> DataFrame:
@@ -47,7 +49,8 @@ def fare_distribution(trips: DataFrame, routes: DataFrame, modes: DataFrame) ->
     Fares are whole cents within a fixed range, so a histogram is as bounded as a sketch and has no error.
     """
     percents = {"min_fare": 0, "p50_fare": 50, "p90_fare": 90, "p99_fare": 99, "max_fare": 100}
-    measured = percentiles(_with_month_and_mode(trips, routes, modes), ["month", "mode_id"], "fare_paid", percents)
+    fares = _monthly_totals(trips, routes, modes, "fare_paid")
+    measured = percentiles(fares, ["month", "mode_id"], "fare_paid", percents, weight="total_trips")
     return measured.withColumnRenamed("observations", "total_trips")
 
 

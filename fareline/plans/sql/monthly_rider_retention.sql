@@ -3,7 +3,8 @@ WITH riders AS (
 ), calendar AS (
     SELECT generate_series(date_trunc('month', min(trip_date)), max(trip_date), INTERVAL 1 MONTH) FROM trips
 ), states AS (
-    SELECT month, list_contains(ridden, month) AS now, list_contains(ridden, (month - INTERVAL 1 MONTH)::DATE) AS before,
+    SELECT month, list_contains(ridden, month) AS now,
+           list_contains(ridden, (month - INTERVAL 1 MONTH)::DATE) AS before,
            list_min(ridden) = month AS is_first
     FROM (SELECT ridden, unnest((FROM calendar))::DATE AS month FROM riders)
 )

@@ -24,11 +24,8 @@ def list_trip_violations(feed: DataFrame, read: TableReader) -> DataFrame:
     offers = feed.select("feed_id", "trip_id").distinct()
     uses = offers.select("trip_id").unionByName(keys_in_use(feed, read(TRIPS.name), TRIPS.key))
     repeated = join_per_key(offers, uses.groupBy("trip_id").count().where(F.col("count") > 1), TRIPS.key, "left_semi")
-    return (
-        list_reasons(check_trips(feed, read), "feed_id")
-        .distinct()
-        .union(repeated.select("feed_id", F.lit("unique"), F.lit("trip_id")))
-    )
+    other_breaches = list_reasons(check_trips(feed.distinct(), read), "feed_id")
+    return other_breaches.union(repeated.select("feed_id", F.lit("unique"), F.lit("trip_id")))
 
 
 def trip_feed_violations(spark: SparkSession, data_dir: str) -> DataFrame:

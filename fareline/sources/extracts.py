@@ -35,7 +35,7 @@ def write_extracts(spark: SparkSession, reports: Mapping[str, DataFrame], target
         spark.read.schema(report.schema).parquet(parquet).write.options(**_CSV).csv(f"{draft.uri}/csv/{name}")
 
     run_side_by_side(spark, (partial(export, *named) for named in reports.items()))
-    if "current" in target.children():
+    if (target / "current").exists():
         latest = max((int(name) for name in (target / "earlier").children() if name.isdigit()), default=0)
         (target / "current").move_to(target / f"earlier/{latest + 1:08d}")
     draft.move_to(target / "current")

@@ -20,9 +20,12 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self.uri}/{name}")
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
     def children(self) -> list[str]:
         """The names inside this folder; none if it does not exist."""
-        if not self._fs.exists(self._path):
+        if not self.exists():
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
@@ -46,7 +49,7 @@ class Location:
     def move_to(self, target: Location) -> None:
         """Rename to a path that must not exist yet."""
         self._fs.mkdirs(target._path.getParent())
-        if self._fs.exists(target._path) or not self._fs.rename(self._path, target._path):
+        if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(target.uri)
 
 

@@ -13,6 +13,7 @@ A job that stops midway has published nothing, and a reader keeps the version it
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
@@ -183,9 +184,11 @@ class Store:
         return self.root / f"{_MANIFESTS}/{version:08d}.json"
 
     def version(self) -> int:
-        """The number of the latest published version."""
-        names = [name for name in (self.root / _MANIFESTS).children() if name.endswith(".json")]
-        return max((int(name.removesuffix(".json")) for name in names), default=0)
+        """The number of the latest published version. Versions have no gaps, so it is found without a listing."""
+        missing = 1
+        while self.manifest(missing).exists():
+            missing *= 2
+        return bisect_left(range(missing), True, missing // 2 + 1, key=lambda n: not self.manifest(n).exists()) - 1
 
     def snapshot(self) -> Snapshot:
         """The latest published version. Read several tables through one snapshot to see them in step."""
@@ -221,3 +224,11 @@ class Store:
             else:
                 found.append(write)
         return [f"{self.root.uri}/{path}" for path in found if path not in live]
+
+
+def store_table(rows: DataFrame, table: Table, root: str | None = None) -> DataFrame:
+    """Make `rows` the content of one table of the store at `root`, and return them as stored."""
+    store = Store(rows.sparkSession, root)
+    with store.transaction() as transaction:
+        transaction.replace(table, rows)
+    return store.read(table.name)

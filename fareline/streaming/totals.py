@@ -3,8 +3,8 @@
 No trip is too late, so there is no watermark. State that would then grow without end, per rider or per hour, is not
 held in Spark's state store but in the result tables, of which a batch rewrites only the months it touches.
 
-Each `maintain_*` function starts a job on any stream of trips. The query after it replays a folder's trips through
-that job and returns the final table.
+Each `maintain_*` function starts a job on any stream of trips; `read` gives it the other tables anew for every batch.
+The query after it replays a folder's trips through that job and returns the final table.
 """
 
 from functools import partial
@@ -21,7 +21,7 @@ from fareline.plans.reports import mode_rider_totals, report_modes
 from fareline.plans.summaries import rider_month_totals, route_totals
 from fareline.sources.schemas import MODES, ROUTES, TRIPS
 from fareline.sources.store import Store, Table, Transaction
-from fareline.sources.tables import read_table, read_tables
+from fareline.sources.tables import TableReader, table_reader
 from fareline.streaming.runner import replay, start_stream
 from fareline.warehouse.layout import RIDER_TOTALS, ROUTE_TOTALS
 from fareline.warehouse.summaries import fold_into
@@ -65,15 +65,16 @@ def stream_route_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def maintain_hourly_demand(
-    trips: DataFrame, routes: DataFrame, store: Store, interval: str | None = None
+    trips: DataFrame, read: TableReader, store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Keep `hourly_demand` current: boardings and revenue per clock hour of the ride's start and mode of its route."""
-    mode_ids = routes.select("route_id", "mode_id").dropna()
     window = ["window_start", "mode_id"]
     merge = partial(merge_totals, keys=window, measures={"boardings": add, "total_revenue": add})
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        hourly = trip_totals(batch.join(mode_ids, "route_id"), hour_start("start_time").alias("window_start"), "mode_id")
+        mode_ids = read(ROUTES.name).select("route_id", "mode_id").dropna()
+        per_route = trip_totals(batch, hour_start("start_time").alias("window_start"), "route_id")
+        hourly = roll_up(per_route.join(mode_ids, "route_id"), *window)
         demand = hourly.select(*window, F.col("total_trips").alias("boardings"), "total_revenue")
         fold_into(transaction, HOURLY_DEMAND, demand, merge=merge)
 
@@ -82,13 +83,13 @@ def maintain_hourly_demand(
 
 def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boardings and revenue per mode in hourly windows of ride time, kept current as trips arrive."""
-    store, routes = Store(spark), read_table(spark, data_dir, ROUTES)
-    replay(spark, data_dir, TRIPS, lambda trips: maintain_hourly_demand(trips, routes, store))
+    store, read = Store(spark), table_reader(spark, data_dir)
+    replay(spark, data_dir, TRIPS, lambda trips: maintain_hourly_demand(trips, read, store))
     return store.read(HOURLY_DEMAND.name)
 
 
 def maintain_mode_comparison(
-    trips: DataFrame, routes: DataFrame, modes: DataFrame, store: Store, interval: str | None = None
+    trips: DataFrame, read: TableReader, store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Keep `mode_comparison` current, with exact rider counts.
 
@@ -99,7 +100,7 @@ def maintain_mode_comparison(
     measures = {**sums, "last_trip_date": F.greatest}
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        riders = mode_rider_totals(batch, routes).withColumn("first_time", F.lit(True))
+        riders = mode_rider_totals(batch, read(ROUTES.name)).withColumn("first_time", F.lit(True))
         if MODE_RIDERS.name in transaction:
             known = keys_in_use(riders, transaction.read(MODE_RIDERS.name), rider).withColumn("known", F.lit(True))
             riders = riders.join(known, rider, "left").withColumn("first_time", F.isnull("known"))
@@ -109,13 +110,13 @@ def maintain_mode_comparison(
             totals = merge_totals(transaction.read(MODE_TOTALS.name), totals, ["mode_id"], measures)
         transaction.append(MODE_RIDERS, riders.where("first_time").select(rider))
         transaction.replace(MODE_TOTALS, totals)
-        transaction.replace(MODE_COMPARISON, report_modes(totals, modes))
+        transaction.replace(MODE_COMPARISON, report_modes(totals, read(MODES.name)))
 
     return start_stream(trips, store, MODE_COMPARISON.name, apply, interval)
 
 
 def stream_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comparison of modes, with exact rider counts, kept current as trips arrive."""
-    store, (routes, modes) = Store(spark), read_tables(spark, data_dir, ROUTES, MODES)
-    replay(spark, data_dir, TRIPS, lambda trips: maintain_mode_comparison(trips, routes, modes, store))
+    store, read = Store(spark), table_reader(spark, data_dir)
+    replay(spark, data_dir, TRIPS, lambda trips: maintain_mode_comparison(trips, read, store))
     return store.read(MODE_COMPARISON.name)

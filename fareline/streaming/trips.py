@@ -31,7 +31,9 @@ def stream_ingest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(RIDER_MONTHS.name).select(*RIDER_MONTH, "total_trips", "total_spent", "total_distance")
 
 
-def maintain_trip_master(trips: DataFrame, read: TableReader, store: Store, interval: str | None = None) -> StreamingQuery:
+def maintain_trip_master(
+    trips: DataFrame, read: TableReader, store: Store, interval: str | None = None
+) -> StreamingQuery:
     """Append each arriving trip to `trip_master`, labelled from the tables as `read` gives them for that batch."""
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:

@@ -38,7 +38,8 @@ def add_trip_batches(store: Store, messages: DataFrame) -> LoadReport:
 def _check_each_batch_alone(messages: DataFrame, warehouse: Snapshot) -> DataFrame:
     """Flag invalid rows, and those whose `trip_id` is stored or occurs twice in their batch."""
     checked = check_trips(messages, warehouse.read)
-    stored = keys_in_use(messages, warehouse.read(TRIPS.name), TRIPS.key).withColumn("stored", F.lit(True))
+    in_use = keys_in_use(messages, warehouse.read(TRIPS.name), TRIPS.key, rising=True)
+    stored = in_use.withColumn("stored", F.lit(True))
     doubled = messages.groupBy("batch_id", "trip_id").agg((F.count("*") > 1).alias("doubled")).where("doubled")
     marked = join_per_key(join_per_key(checked, stored, TRIPS.key, "left"), doubled, ["batch_id", "trip_id"], "left")
     return flag(marked, {_REPEATED_ID: F.col("stored") | F.col("doubled")}).select(checked.columns)

@@ -14,7 +14,7 @@ from fareline.settings import RUN_DATE
 from fareline.sources.schemas import BASE_TABLES, FEEDS, TRIPS, Schema
 from fareline.sources.store import Snapshot, Store
 from fareline.sources.tables import table_path, table_reader
-from fareline.warehouse.layout import RIDER_MONTHS, ROUTE_SUMMARY, VIOLATIONS, base_table, quarantine, receipts
+from fareline.warehouse.layout import RIDER_MONTHS, ROUTE_SUMMARY, VIOLATIONS, base_table, load_history
 from fareline.warehouse.publishing import register_reports
 from fareline.warehouse.summaries import add_to_summaries
 
@@ -42,7 +42,9 @@ def take_inventory(snapshot: Snapshot, names: Iterable[str]) -> DataFrame:
     return reduce(DataFrame.union, map(describe, names))
 
 
-def build_warehouse(spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: date = RUN_DATE) -> DataFrame:
+def build_warehouse(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: date = RUN_DATE
+) -> DataFrame:
     """Set up the whole fare database from source files, name its reports in SQL, and list its eight tables.
 
     No source row is dropped or changed; breaches of constraints go to the table `source_violations`. Everything is
@@ -50,8 +52,7 @@ def build_warehouse(spark: SparkSession, data_dir: str, store_dir: str | None =
     """
     store, read = Store(spark, store_dir), table_reader(spark, data_dir)
     with store.transaction() as transaction:
-        load_history = [table(feed).name for feed in FEEDS for table in (receipts, quarantine)]
-        transaction.truncate(RIDER_MONTHS.name, ROUTE_SUMMARY.name, *load_history)
+        transaction.truncate(RIDER_MONTHS.name, ROUTE_SUMMARY.name, *load_history(*FEEDS))
         transaction.replace(VIOLATIONS, audit_tables(read))
         for schema in BASE_TABLES:
             transaction.replace(base_table(schema), read(schema.name))

@@ -17,7 +17,7 @@ from fareline.sources.store import Store, Transaction
 from fareline.sources.tables import read_table
 from fareline.warehouse.build import TRIP_ACCOUNTS, open_warehouse
 from fareline.warehouse.intake import LoadReport, decide, new_messages, settle
-from fareline.warehouse.layout import ROUTE_SUMMARY, quarantine, receipts
+from fareline.warehouse.layout import ROUTE_SUMMARY, load_history
 from fareline.warehouse.summaries import add_to_summaries
 
 
@@ -44,7 +44,7 @@ def store_checked_trips(transaction: Transaction, checked: DataFrame) -> LoadRep
 def record_trips(transaction: Transaction, messages: DataFrame) -> LoadReport:
     """The work of `add_trips`, as part of a larger transaction."""
     checked = check_trips(new_messages(messages, TRIP_FEED, transaction), transaction.read)
-    in_use = keys_in_use(messages, transaction.read(TRIPS.name), TRIPS.key)
+    in_use = keys_in_use(messages, transaction.read(TRIPS.name), TRIPS.key, rising=True)
     return store_checked_trips(transaction, check_unique(checked, [in_use]))
 
 
@@ -70,7 +70,7 @@ def reload_trips(store: Store, messages: DataFrame) -> LoadReport:
     Readers see the old data until the new is complete.
     """
     with store.transaction() as transaction:
-        transaction.truncate(*TRIP_ACCOUNTS, receipts(TRIP_FEED).name, quarantine(TRIP_FEED).name)
+        transaction.truncate(*TRIP_ACCOUNTS, *load_history(TRIP_FEED))
         return record_trips(transaction, messages)
 
 

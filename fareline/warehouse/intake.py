@@ -16,8 +16,8 @@ from fareline.operators.ordering import number_rows
 from fareline.quality.constraints import as_stored, is_valid
 from fareline.sources.schemas import Schema
 from fareline.sources.scratch import Materialized
-from fareline.sources.store import Snapshot, Transaction
-from fareline.warehouse.layout import base_table, quarantine, receipts
+from fareline.sources.store import Snapshot, Store, Transaction
+from fareline.warehouse.layout import base_table, load_history, quarantine, receipts
 
 logger = logging.getLogger(__name__)
 
@@ -41,10 +41,8 @@ def new_messages(messages: DataFrame, feed: Schema, warehouse: Snapshot) -> Data
     if receipts(feed).name not in warehouse:
         return offered.distinct()
 
-    # Feed ids rise with time, so this bound lets the scan skip nearly all earlier loads.
-    (lowest,) = messages.agg(F.min("feed_id")).first()
-    accepted, rejected = (warehouse.read(table(feed).name).select(*_MESSAGE_KEY) for table in (receipts, quarantine))
-    decided = keys_in_use(offered, accepted.union(rejected).where(F.col("feed_id") >= lowest), _MESSAGE_KEY)
+    accepted, rejected = (warehouse.read(name).select(*_MESSAGE_KEY) for name in load_history(feed))
+    decided = keys_in_use(offered, accepted.union(rejected), _MESSAGE_KEY, rising=True)
     return join_per_key(offered, decided, _MESSAGE_KEY, "left_anti").distinct()
 
 
@@ -78,6 +76,16 @@ def settle(transaction: Transaction, feed: Schema, target: Schema, decided: Mate
     return report
 
 
+def release_quarantine(store: Store, feed: Schema, target_dir: str) -> None:
+    """Move a feed's rejected messages to a new Parquet folder, from which they can be loaded again.
+
+    That is the way back for messages that were sound but early, such as trips of a rider who was loaded later.
+    """
+    with store.transaction() as transaction:
+        transaction.read(quarantine(feed).name).write.parquet(target_dir)
+        transaction.truncate(quarantine(feed).name)
+
+
 def read_receipts(warehouse: Snapshot, feed: Schema, report: LoadReport) -> DataFrame:
     """The receipts of the messages that a load accepted."""
     return warehouse.read(receipts(feed).name, added_after=report.added_after)

@@ -33,3 +33,8 @@ def quarantine(feed: Schema) -> Table:
 def receipts(feed: Schema) -> Table:
     """For each accepted message of a feed, the key of the row that it became."""
     return Table(f"{feed.name}_receipts")
+
+
+def load_history(*feeds: Schema) -> list[str]:
+    """The names of the tables that remember which messages of these feeds have been decided."""
+    return [table(feed).name for feed in feeds for table in (receipts, quarantine)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fareline.functions.dates import month_start
 from fareline.functions.money import total
 from fareline.sources.schemas import TRIPS
-from fareline.sources.store import Snapshot, Store, Transaction
+from fareline.sources.store import Snapshot, Table, store_table
 from fareline.sources.tables import read_table
 from fareline.warehouse.layout import ROW_GROUP_ROWS, trips_table
 
@@ -17,21 +17,10 @@ _MIN_ROW_GROUPS = 200
 _MIN_ROW_GROUP_ROWS = 100
 
 
-def _lay_out(transaction: Transaction, trips: DataFrame, lookup_column: str) -> None:
+def lookup_layout(trips: DataFrame, lookup_column: str = "user_id") -> Table:
+    """The layout for storing these trips: one directory per month, in narrow ranges of `lookup_column`."""
     rows_per_group = min(max(trips.count() // _MIN_ROW_GROUPS, _MIN_ROW_GROUP_ROWS), ROW_GROUP_ROWS)
-    transaction.replace(trips_table(lookup_column, rows_per_group), trips)
-
-
-def write_clustered(store: Store, trips: DataFrame, lookup_column: str = "user_id") -> None:
-    """Make `trips` the stored trips, one directory per month, in narrow ranges of `lookup_column`."""
-    with store.transaction() as transaction:
-        _lay_out(transaction, trips, lookup_column)
-
-
-def compact_trips(store: Store, lookup_column: str = "user_id") -> None:
-    """Lay out the stored trips anew. That merges the small files of many loads, and takes over attached history."""
-    with store.transaction() as transaction:
-        _lay_out(transaction, transaction.read(TRIPS.name), lookup_column)
+    return trips_table(lookup_column, rows_per_group)
 
 
 def look_up_trips(snapshot: Snapshot, start: date = date.min, end: date = date.max, **equal_to: object) -> DataFrame:
@@ -49,10 +38,9 @@ def cluster_trips(
     spark: SparkSession, data_dir: str, target_dir: str | None = None, lookup_column: str = "user_id"
 ) -> DataFrame:
     """Store trips for lookups by date and by rider or route, and describe each stored month."""
-    store = Store(spark, target_dir)
-    write_clustered(store, read_table(spark, data_dir, TRIPS), lookup_column)
+    trips = read_table(spark, data_dir, TRIPS)
     return (
-        store.read(TRIPS.name)
+        store_table(trips, lookup_layout(trips, lookup_column), target_dir)
         .groupBy(month_start("trip_date").alias("trip_month"))
         .agg(
             F.count("*").alias("total_trips"),

@@ -65,7 +65,9 @@ def export_reports(spark: SparkSession, views: dict[str, DataFrame], target_dir:
     return reduce(DataFrame.union, (describe(name, file_format) for name in views for file_format in FORMATS))
 
 
-def publish_reports(spark: SparkSession, data_dir: str, target_dir: str | None = None, as_of: date = RUN_DATE) -> DataFrame:
+def publish_reports(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, as_of: date = RUN_DATE
+) -> DataFrame:
     """Name the eight reports in SQL, export them as Parquet and CSV, and list what the extracts hold."""
     read = table_reader(spark, data_dir)
     trips = read(TRIPS.name)

@@ -17,7 +17,8 @@ batches AS (
 ), served (turn, batch_id, refused, taken) AS (
     SELECT 0::BIGINT, NULL::BIGINT, false, []::BIGINT[]
     UNION ALL
-    SELECT queue.turn, queue.batch_id, list_has_any(taken, wanted), if(list_has_any(taken, wanted), taken, taken || wanted)
+    SELECT queue.turn, queue.batch_id, list_has_any(taken, wanted),
+           if(list_has_any(taken, wanted), taken, taken || wanted)
     FROM served JOIN queue ON queue.turn = served.turn + 1
 )
 SELECT batch_id, row_count, if(NOT valid, 'invalid', if(NOT fresh OR refused, 'duplicate', 'committed')) AS outcome,

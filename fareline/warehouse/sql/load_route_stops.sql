@@ -10,6 +10,6 @@ WITH checked AS (
     FROM (SELECT DISTINCT * FROM stop_feed) o
 )
 SELECT * EXCLUDE (fault),
-       coalesce(fault, if(feed_id = min(feed_id) OVER (PARTITION BY route_id, station_id, fault), 'accepted', 'duplicate'))
-           AS outcome
+       coalesce(fault, if(feed_id = min(feed_id) OVER rivals, 'accepted', 'duplicate')) AS outcome
 FROM checked
+WINDOW rivals AS (PARTITION BY route_id, station_id, fault)

@@ -9,7 +9,8 @@ WITH matched AS (
 ), typed AS (
     SELECT *, TRY_CAST(lat AS DECIMAL(10, 8)) AS latitude, TRY_CAST(lon AS DECIMAL(11, 8)) AS longitude FROM texts
 )
-SELECT feed_id, (SELECT coalesce(max(station_id), 0) FROM stations) + row_number() OVER (ORDER BY feed_id) AS station_id,
+SELECT feed_id,
+       (SELECT coalesce(max(station_id), 0) FROM stations) + row_number() OVER (ORDER BY feed_id) AS station_id,
        station_name, latitude, longitude, address, city, state, zip_code
 FROM typed
 WHERE length(station_name) <= 100 AND coalesce(length(city), 0) <= 50 AND coalesce(length(state), 0) <= 20

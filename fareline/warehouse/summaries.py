@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fareline.functions.dates import wall_clock
 from fareline.plans.summaries import merge_summaries, summarize_rider_months, summarize_routes
 from fareline.sources.schemas import MODES, ROUTES, TRIPS
-from fareline.sources.store import Store, Table, Transaction
+from fareline.sources.store import Store, Table, Transaction, store_table
 from fareline.sources.tables import TableReader, read_table, read_tables
 from fareline.warehouse.layout import RIDER_MONTHS, ROUTE_SUMMARY
 
@@ -28,7 +28,7 @@ def fold_into(
         transaction.append(table, totals)
         return
     if table.dated_by and months is None:
-        months = {month for month, in totals.select(table.month()).distinct().collect()}
+        months = {month for (month,) in totals.select(table.month()).distinct().collect()}
     touched = months.__contains__ if table.dated_by else None
     transaction.replace(table, merge(transaction.read(table.name, touched), totals), touched)
 
@@ -56,20 +56,13 @@ def merge_batch(store: Store, table: Table, totals: DataFrame, batch_id: int, no
     return True
 
 
-def _store_alone(summary: DataFrame, table: Table, target_dir: str | None) -> DataFrame:
-    store = Store(summary.sparkSession, target_dir)
-    with store.transaction() as transaction:
-        transaction.replace(table, summary)
-    return store.read(table.name)
-
-
 def monthly_summaries(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Store and return the summary of trips, spending, miles, mean cost and main mode per rider and month."""
     summary = summarize_rider_months(*read_tables(spark, data_dir, TRIPS, ROUTES, MODES))
-    return _store_alone(summary, RIDER_MONTHS, target_dir).drop("trips_by_mode")
+    return store_table(summary, RIDER_MONTHS, target_dir).drop("trips_by_mode")
 
 
 def route_analytics(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Store and return the all-time summary per route: trips, revenue, daily average and peak hour."""
-    stored = _store_alone(summarize_routes(read_table(spark, data_dir, TRIPS)), ROUTE_SUMMARY, target_dir)
+    stored = store_table(summarize_routes(read_table(spark, data_dir, TRIPS)), ROUTE_SUMMARY, target_dir)
     return stored.select("route_id", "total_trips", "total_revenue", "avg_trips_per_day", "peak_usage_hour")

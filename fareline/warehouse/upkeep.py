@@ -1,4 +1,4 @@
-"""Retention, and the scheduled run that combines it with ingest."""
+"""Retention, compaction, and the scheduled run that combines ingest and retention."""
 
 import logging
 from dataclasses import dataclass
@@ -12,11 +12,12 @@ from fareline.functions.dates import months_before
 from fareline.functions.money import or_zero
 from fareline.settings import MONTHS_TO_KEEP, RUN_DATE
 from fareline.sources.schemas import TRIP_FEED, TRIPS
-from fareline.sources.store import Snapshot, Store
+from fareline.sources.store import Snapshot, Store, Table
 from fareline.sources.tables import read_table
 from fareline.warehouse.build import TRIP_ACCOUNTS, open_warehouse, take_inventory
 from fareline.warehouse.ingest import add_trips
 from fareline.warehouse.layout import RIDER_MONTHS, trips_table
+from fareline.warehouse.lookups import lookup_layout
 
 logger = logging.getLogger(__name__)
 
@@ -83,6 +84,17 @@ def apply_retention(
     return describe_purge(before, store.snapshot())
 
 
+def compact(store: Store, lookup_column: str = "user_id") -> None:
+    """Merge the small files that many loads leave behind, and lay out all trips, attached ones too, for lookups."""
+    with store.transaction() as transaction:
+        for name, segments in list(transaction.segments.items()):
+            rows = transaction.read(name)
+            if name == TRIPS.name:
+                transaction.replace(lookup_layout(rows, lookup_column), rows)
+            elif sum(segment.month is None for segment in segments) > 1:
+                transaction.replace(Table(name), rows.hint("rebalance"))
+
+
 @dataclass(frozen=True)
 class RefreshReport:
     """The trips that one scheduled run accepted, rejected and deleted."""

@@ -74,7 +74,8 @@ def awkward_tables(seed: int) -> Tables:
     """
     chance = random.Random(seed)
     tables = _awkward_network(chance)
-    tables[USERS] = [rider | {"preferred_payment_method": chance.choice(_PAYMENTS)} for rider in _riders(_RIDERS + [12345])]
+    riders = _riders([*_RIDERS, 12345])
+    tables[USERS] = [rider | {"preferred_payment_method": chance.choice(_PAYMENTS)} for rider in riders]
     tables[TRIPS] = _awkward_trips(chance, chance.sample(range(-50, 2000), 900))
     feeds = {TRIP_FEED: _awkward_trip_feed(chance), **_awkward_dimension_feeds(chance)}
     for feed, messages in feeds.items():
@@ -214,7 +215,8 @@ def _awkward_trip_feed(chance: random.Random) -> list[dict]:
     messages = []
     for number, offered in enumerate(_awkward_trips(chance, [3000 + n // 2 + pick(range(8)) for n in range(240)])):
         known = {"user_id": pick(_RIDERS), "route_id": pick(_ROUTES), "start_station_id": 0, "end_station_id": None}
-        arrival = {"batch_id": number // 2 + pick([0, 0, 0, -9]), "received_at": pick(["2024-03-10 02:30", "2024-09-30"])}
+        received = pick(["2024-03-10 02:30", "2024-09-30"])
+        arrival = {"batch_id": number // 2 + pick([0, 0, 0, -9]), "received_at": received}
         del offered["created_at"]
         messages.append(offered | known | arrival | (oddities[number // 5 % len(oddities)] if number % 5 == 0 else {}))
     return messages

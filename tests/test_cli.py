@@ -7,8 +7,8 @@ import pytest
 
 from fareline.catalog import QUERIES
 from fareline.cli import main
-from fareline.sources.schemas import TRIP_FEED
-from tests.builders import message, to_arrow, values
+from fareline.sources.schemas import TRIP_FEED, TRIPS
+from tests.builders import message, to_arrow, trip, values
 
 
 @pytest.fixture
@@ -27,7 +27,7 @@ def test_help_lists_every_query(capsys):
 
 
 def test_query_parameters_are_options(spark, run, small_dir, tmp_path):
-    switched_off = [word for name in ("end", "segments", "route-words", "payment-methods") for word in (f"--{name}", "none")]
+    switched_off = [f"--{name}=none" for name in ("end", "segments", "route-words", "payment-methods")]
     chosen = ["--start", "2024-02-29", "--mode-names", "Tram,Boat"]
     run("query", "filtered_kpis", small_dir, *chosen, *switched_off, "--output", tmp_path / "out")
     assert values(spark.read.parquet(str(tmp_path / "out")), "total_trips", "total_revenue") == [(2, "4.50")]
@@ -42,6 +42,7 @@ def test_a_warehouse_from_build_to_export(run, small_dir, tmp_path):
     assert json.loads(run("warehouse", "refresh", store, feed, *as_of)) == {"accepted": 1, "rejected": 1, "deleted": 2}
     assert json.loads(run("warehouse", "load", store, "trips", feed))["accepted"] == 0
     assert json.loads(run("warehouse", "purge", store, *as_of, "--months-to-keep", 6)) == {"deleted": 1}
+    run("warehouse", "release", store, "trip_feed", tmp_path / "rejected")
     run("warehouse", "watch", store, feed)
     run("warehouse", "compact", store)
     assert "16.50" in run("warehouse", "sql", store, "SELECT total_lifetime_spending FROM user_dashboard(1)", *as_of)
@@ -50,3 +51,11 @@ def test_a_warehouse_from_build_to_export(run, small_dir, tmp_path):
     assert json.loads(run("warehouse", "unreferenced", store))
     run("warehouse", "export", store, tmp_path / "extracts", *as_of)
     assert pq.read_table(tmp_path / "extracts/current/parquet/kpi_summary")["total_trips"].to_pylist() == [5]
+
+
+def test_a_followed_table_can_be_queried(run, small_dir, tmp_path):
+    store, landing = tmp_path / "store", tmp_path / "landing"
+    landing.mkdir()
+    pq.write_table(to_arrow(TRIPS, [trip(1), trip(2, fare_paid="1.25")]), landing / "day.parquet")
+    run("warehouse", "follow", store, "route_totals", landing, small_dir)
+    assert "3.25" in run("warehouse", "sql", store, "SELECT * FROM route_totals", "--as-of", "2024-08-31")

@@ -23,6 +23,7 @@ from fareline.sources.tables import read_table
 from tests.builders import sorted_values, values
 
 Graph = dict[tuple[int, int], int]
+NODES = st.integers(-4, 6)
 
 
 def stored(spark, graph: Graph, measure: str = "cost") -> Materialized:
@@ -83,9 +84,9 @@ def test_shortest_paths(spark, configure, task_nodes):
 
 
 @settings(deadline=None, database=None)
-@given(st.dictionaries(st.tuples(st.integers(-4, 6), st.integers(-4, 6)), st.integers(1, 4), min_size=1), st.integers(0, 12))
+@given(graph=st.dictionaries(st.tuples(NODES, NODES), st.integers(1, 4), min_size=1), radius=st.integers(0, 12))
 def test_in_task_search_on_any_graph(graph, radius):
-    links = pa.Table.from_pylist([{"src": s, "dst": d, "cost": cost, "radius": radius} for (s, d), cost in graph.items()])
+    links = pa.Table.from_pylist([{"src": s, "dst": d, "cost": c, "radius": radius} for (s, d), c in graph.items()])
     expected = [path for origin in sorted({src for src, _ in graph}) for path in dijkstra(graph, origin, radius)]
     assert sorted(tuple(path.values()) for path in kernels.shortest_paths(links).to_pylist()) == expected
 
@@ -93,7 +94,8 @@ def test_in_task_search_on_any_graph(graph, radius):
 def test_detours_through_hubs_that_touch_everything(spark, configure):
     configure({TASK_NODES.key: 6})
     chance = random.Random(5)
-    graph = {(town + a, town + b): chance.randint(2, 9) for town in range(10, 70, 10) for a, b in ((0, 1), (1, 2), (0, 2))}
+    triangle = ((0, 1), (1, 2), (0, 2))
+    graph = {(town + a, town + b): chance.randint(2, 9) for town in range(10, 70, 10) for a, b in triangle}
     for node in sorted({node for link in graph for node in link}):
         graph |= {link: chance.randint(2, 5) for link in ((0, node), (node, 0), (1, node))}
     best = {path[:2]: path[:4] for origin in {src for src, _ in graph} for path in dijkstra(graph, origin)}
@@ -111,5 +113,6 @@ def test_station_importance_follows_the_trips(spark, awkward_dir):
     pairs = values(read_table(spark, awkward_dir, TRIPS), *STATION_PAIR)
     rides = [pair for pair in pairs if None not in pair and pair[0] != pair[1]]
     ranked = station_importance(spark, awkward_dir).collect()
-    assert {row.station_id: row.importance for row in ranked} == pytest.approx(stationary_ranks(Counter(rides)), rel=2e-4)
+    importance = {row.station_id: row.importance for row in ranked}
+    assert importance == pytest.approx(stationary_ranks(Counter(rides)), rel=2e-4)
     assert Counter({row.station_id: row.arrivals for row in ranked}) == Counter(end for _, end in rides)

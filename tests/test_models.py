@@ -92,7 +92,8 @@ def test_forecast_facts_are_exact_and_forecasts_valid(spark, any_dir):
 
 def test_forecast_beats_last_week_and_zero(spark, region_dir):
     days = demand_forecast(spark, region_dir).toPandas()
-    learned, naive, zero = (((guess - days.actual_trips) ** 2).sum() for guess in (days.forecast_trips, days.naive_trips, 0))
+    guesses = (days.forecast_trips, days.naive_trips, 0)
+    learned, naive, zero = (((guess - days.actual_trips) ** 2).sum() for guess in guesses)
     assert learned < min(0.8 * naive, zero)
 
 
@@ -113,7 +114,8 @@ TIMED = """
 
 def test_every_later_trip_gets_a_positive_duration(spark, any_dir):
     predicted = trip_duration_model(spark, any_dir).toArrow()
-    assert_same_result(predicted.drop_columns("predicted_minutes"), run_sql(any_dir, f"{TIMED} AND trip_date >= '2024-06-01'"))
+    held_out = run_sql(any_dir, f"{TIMED} AND trip_date >= '2024-06-01'")
+    assert_same_result(predicted.drop_columns("predicted_minutes"), held_out)
     assert predicted.to_pandas().predicted_minutes.between(0, np.inf, inclusive="neither").all()
 
 
@@ -163,7 +165,8 @@ def test_suggestions_are_ridden_more_than_popular_routes(spark, region_dir):
     later = routes_by_rider(region_dir, "trip_date >= '2024-05-01'")
     riders_of = Counter(route for ridden in history.values() for route in ridden)
     popular = sorted(riders_of, key=lambda route: (-riders_of[route], route))
-    baseline = sum(not later[rider].isdisjoint([r for r in popular if r not in own][:3]) for rider, own in history.items())
+    most_popular = {rider: [route for route in popular if route not in own][:3] for rider, own in history.items()}
+    baseline = sum(not later[rider].isdisjoint(routes) for rider, routes in most_popular.items())
     suggestions = route_recommendations(spark, region_dir).collect()
     assert len({row.user_id for row in suggestions if row.route_id in later[row.user_id]}) > 1.5 * baseline
 

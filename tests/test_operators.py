@@ -72,7 +72,8 @@ def test_sessions_are_whole_however_many_cuts_they_span(spark, configure, run_le
         F.min_by("id", POSITION).alias("first"),
         F.max_by("id", POSITION).alias("last"),
     )
-    assert sorted_values(runs) == [(1, first, min(first + run_length, 2000) - 1) for first in range(0, 2000, run_length)]
+    firsts = range(0, 2000, run_length)
+    assert sorted_values(runs) == [(1, first, min(first + run_length, 2000) - 1) for first in firsts]
 
 
 def test_tiled_join_equals_a_join_and_spreads_a_hot_key(spark, configure):

@@ -18,7 +18,7 @@ TEXT = st.text(alphabet='a é🚋,"\\\r\n#\t{}', max_size=6)
 
 def read(spark, reader, texts):
     rows = frame(spark, STATION_FEED, [{"payload": text} for text in texts])
-    return [value for value, in values(rows.select(reader(F.col("payload"))))]
+    return [value for (value,) in values(rows.select(reader(F.col("payload"))))]
 
 
 @settings(max_examples=15, deadline=None, database=None)
@@ -46,7 +46,8 @@ def test_a_very_long_field_is_read_whole(spark):
     ("reader", "malformed"),
     [
         (csv_fields, ['a"b,c', '"a,b', '"a"b', ' "a"', "a\nb", "a\n\n", None]),
-        (json_fields, ['{"a": 1} x', '{"a": 1}]', "{}{}", "{},{}", "[{}]", "{'a': 1}", '{"a": 1,}', "null", "7", "", None]),
+        (json_fields, ['{"a": 1} x', '{"a": 1}]', "{}{}", "{},{}", "[{}]"]),
+        (json_fields, ["{'a': 1}", '{"a": 1,}', "null", "7", "", None]),
         (iso_date, ["2023-02-29", "2024-1-01", "20240101", "2024", " 2024-01-01", "2024-01-01\n", "0000-01-01", ""]),
         (lambda text: decimal_number(text, "decimal(4,2)"), ["99.995", "1,5", " 1", "1e1", "NaN", ".", "-", "１"]),
     ],

@@ -1,4 +1,4 @@
-"""Proposals for the route plan: on a network drawn by hand, and judged by later demand."""
+"""Proposals for the route plan: on a network drawn by hand, and measured against later demand."""
 
 from collections import defaultdict
 from datetime import date
@@ -28,11 +28,13 @@ def test_each_kind_of_proposal(spark):
     lone_commute = [(2, 5, 3, 0), (1, 3, 2, 15)]
     trips += [ride(r, a, b, 30, f"2024-02-0{day}", minute) for day in range(1, 6) for r, a, b, minute in lone_commute]
     lines = {1: [1, 2, 3, 4], 2: [3, 5], 3: [7, 8], 4: [7, 8], 5: [1, 5]}
+    routes = [{"route_id": r, "mode_id": r, "status": "discontinued" if r == 5 else None} for r in lines]
+    stops = [{"route_id": r, "station_id": s, "stop_order": s} for r in lines for s in lines[r]]
 
     proposals = propose_changes(
         frame(spark, TRIPS, trips),
-        frame(spark, ROUTES, [{"route_id": r, "mode_id": r, "status": "discontinued" if r == 5 else None} for r in lines]),
-        frame(spark, ROUTE_STATIONS, [{"route_id": r, "station_id": s, "stop_order": s} for r in lines for s in lines[r]]),
+        frame(spark, ROUTES, routes),
+        frame(spark, ROUTE_STATIONS, stops),
         frame(spark, STATIONS, [{"station_id": s, "latitude": f"0.0{s}", "longitude": "0"} for s in range(1, 9)]),
         frame(spark, MODES, records("mode_id mode_name", (1, "Tram"), (2, "Metro"))),
         date(2024, 8, 24),
@@ -48,7 +50,7 @@ def test_each_kind_of_proposal(spark):
 
 
 def test_a_plan_made_from_one_year_serves_more_of_the_next_directly(spark, region_dir):
-    trips, routes, stops, stations, modes = read_tables(spark, region_dir, TRIPS, ROUTES, ROUTE_STATIONS, STATIONS, MODES)
+    trips, routes, stops, *labels = read_tables(spark, region_dir, TRIPS, ROUTES, ROUTE_STATIONS, STATIONS, MODES)
     known = F.col("trip_date") < date(2024, 1, 1)
     later_journeys = values(link_journeys(trips.where(~known), routes).dropna(), *STATION_PAIR)
     lines = defaultdict(set)
@@ -59,7 +61,7 @@ def test_a_plan_made_from_one_year_serves_more_of_the_next_directly(spark, regio
         return sum(any(start in line and end in line for line in lines.values()) for start, end in later_journeys)
 
     before = served_directly()
-    for change in propose_changes(trips.where(known), routes, stops, stations, modes, date(2023, 12, 31)).collect():
+    for change in propose_changes(trips.where(known), routes, stops, *labels, date(2023, 12, 31)).collect():
         match change.action:
             case "add_route":
                 lines[change.station_id, change.other_station_id] = {change.station_id, change.other_station_id}

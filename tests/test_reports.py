@@ -10,6 +10,7 @@ from fareline.functions.dates import months_before
 from fareline.plans import reports
 from fareline.plans.dashboards import user_dashboard
 from fareline.plans.fares import journey_candidates, price_journeys
+from fareline.plans.journeys import link_journeys
 from fareline.plans.loyalty import count_active_riders
 from fareline.plans.slicing import filter_headline_figures
 from fareline.plans.summaries import rider_month_totals
@@ -77,7 +78,8 @@ def test_revenue_window_starts_on_the_last_day_of_a_shorter_month(spark, small_d
 
 
 def test_trip_master_labels_the_edges_of_the_rush_hours(spark, small_dir):
-    assert sorted_values(reports.trip_master(spark, small_dir), "trip_id", "start_station", "day_type", "time_period") == [
+    master = reports.trip_master(spark, small_dir)
+    assert sorted_values(master, "trip_id", "start_station", "day_type", "time_period") == [
         (1, "Quay", "Weekend", "Morning Rush"),
         (2, "Market", "Weekday", "Morning Rush"),
         (3, "Quay", "Weekend", "Off Peak"),
@@ -156,6 +158,13 @@ def test_a_band_begins_above_its_threshold(spark, band, labels):
     assert [label.split()[0] for label in found] == list(labels.values())
 
 
+@pytest.mark.parametrize("modes", [64, 65])
+def test_a_journey_can_use_any_number_of_modes(spark, modes):
+    routes = frame(spark, ROUTES, [{"route_id": route, "mode_id": -route} for route in range(modes)])
+    trips = frame(spark, TRIPS, [trip(leg, route_id=leg // 2) for leg in range(200)])
+    assert values(link_journeys(trips, routes), "legs", "modes_used") == [(200, modes)]
+
+
 def test_rolling_spans_can_be_chosen(spark):
     days = [(1, "2024-01-01"), (1, "2024-01-02"), (2, "2024-01-02"), (1, "2024-01-06")]
     trips = frame(spark, TRIPS, [trip(i, day, user_id=rider) for i, (rider, day) in enumerate(days)])

@@ -14,7 +14,7 @@ from fareline.sources.schemas import TRIPS
 from fareline.sources.scratch import Materialized
 from fareline.sources.store import Store, Table
 from fareline.sources.tables import read_table
-from fareline.warehouse.lookups import look_up_trips, write_clustered
+from fareline.warehouse.lookups import cluster_trips, look_up_trips
 from fareline.warehouse.publishing import publish_reports
 from tests.builders import sorted_values
 from tests.comparison import assert_same_result
@@ -84,6 +84,13 @@ def test_replacing_a_month_leaves_the_other_months_files_alone(spark, store):
     assert february.exists()
 
 
+def test_the_latest_version_is_found_among_many(store):
+    for batch in range(2, 20):
+        with store.transaction() as transaction:
+            transaction.record_batch("job", batch)
+        assert store.version() == batch
+
+
 def test_a_store_can_be_moved(spark, store, tmp_path):
     moved = local(store.root.uri).rename(tmp_path / "new place")
     assert sorted_values(Store(spark, str(moved)).read("numbers")) == [(0,), (1,)]
@@ -104,7 +111,8 @@ def test_extracts_keep_every_character_and_tell_null_from_empty(spark, tmp_path)
     report = spark.createDataFrame([(text, n, text) for n, text in enumerate(texts)], "a string, n int, z string")
     write_extracts(spark, {"texts": report.coalesce(1)}, str(tmp_path))
     for file_format in FORMATS:
-        assert_same_result(read_extract(spark, str(tmp_path), "texts", file_format, report.schema.toDDL()), report.toArrow())
+        extract = read_extract(spark, str(tmp_path), "texts", file_format, report.schema.toDDL())
+        assert_same_result(extract, report.toArrow())
     with next(tmp_path.glob("current/csv/texts/*.csv")).open(newline="", encoding="utf-8") as file:
         assert [row["a"] for row in csv.DictReader(file)] == [text or "" for text in texts]
 
@@ -132,7 +140,7 @@ def test_published_extracts_hold_the_rows_of_the_named_reports(spark, awkward_di
 @pytest.mark.parametrize("column", ["user_id", "route_id"])
 def test_clustered_trips_are_complete_and_lookups_skip_most_of_them(spark, region_dir, tmp_path, column):
     trips, store = read_table(spark, region_dir, TRIPS), Store(spark, str(tmp_path))
-    write_clustered(store, trips, column)
+    cluster_trips(spark, region_dir, str(tmp_path), column)
     assert_same_result(store.read("trips"), trips.toArrow())
 
     start, end = date(2024, 2, 10), date(2024, 3, 1)

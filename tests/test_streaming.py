@@ -32,18 +32,23 @@ JOBS = {
         [(1, "6.00")],
     ),
     "hourly_demand": (
-        lambda trips, read, store: totals.maintain_hourly_demand(trips, read("routes"), store),
+        totals.maintain_hourly_demand,
         "window_start boardings",
         [("2024-08-05 08:00:00", 1)],
         [("2020-03-08 02:00:00", 1), ("2024-08-05 08:00:00", 2)],
     ),
     "mode_comparison": (
-        lambda trips, read, store: totals.maintain_mode_comparison(trips, read("routes"), read("transportation_modes"), store),
+        totals.maintain_mode_comparison,
         "mode_name total_trips unique_users",
         [("Tram", 1, 1)],
         [("Tram", 3, 2)],
     ),
-    "trip_master": (maintain_trip_master, "trip_id username", [(1, "rider1")], [(1, "rider1"), (2, "rider1"), (3, "rider2")]),
+    "trip_master": (
+        maintain_trip_master,
+        "trip_id username",
+        [(1, "rider1")],
+        [(1, "rider1"), (2, "rider1"), (3, "rider2")],
+    ),
 }
 
 

@@ -28,9 +28,10 @@ from fareline.warehouse.build import TRIP_ACCOUNTS, build_warehouse, open_wareho
 from fareline.warehouse.dimensions import add_routes, add_stations, add_stops, add_users
 from fareline.warehouse.ingest import add_trips, reload_trips
 from fareline.warehouse.inserts import ConstraintError, insert_rows
+from fareline.warehouse.intake import release_quarantine
 from fareline.warehouse.layout import ROUTE_TOTALS
 from fareline.warehouse.summaries import merge_batch
-from fareline.warehouse.upkeep import RefreshReport, purge_expired, refresh
+from fareline.warehouse.upkeep import RefreshReport, compact, purge_expired, refresh
 from tests.builders import frame, message, records, sorted_values, trip, values, write_source
 from tests.comparison import assert_same_result
 from tests.datasets import small_tables
@@ -139,6 +140,20 @@ def test_only_new_messages_count_when_a_feed_is_loaded_again(spark, warehouse):
     assert counts(add_trips(warehouse, frame(spark, TRIP_FEED, [*feed, message(1, 21)]))) == (1, 0)
 
 
+def test_a_released_trip_is_accepted_once_its_rider_exists(spark, warehouse, tmp_path_factory):
+    released = str(tmp_path_factory.mktemp("released") / "trips")
+    assert counts(add_trips(warehouse, frame(spark, TRIP_FEED, [message(1, 20, user_id=5)]))) == (0, 1)
+    insert_rows(warehouse, USERS, spark.createDataFrame([SIGN_UP]), datetime(2024, 9, 3))
+    release_quarantine(warehouse, TRIP_FEED, released)
+    assert counts(add_trips(warehouse, spark.read.parquet(released))) == (1, 0)
+
+    before = warehouse.snapshot()
+    compact(warehouse)
+    assert len(warehouse.read("users").inputFiles()) == 1
+    for name in ("users", "trips", "trip_feed_receipts"):
+        assert_same_result(warehouse.read(name), before.read(name).toArrow())
+
+
 def test_a_failed_batch_leaves_no_trace_and_blocks_no_later_one(spark, warehouse):
     batches = {1: [20, 21], 2: [21, 22], 3: [22, 23], 4: [24, None], 5: [24], 6: [25, 25], 7: [26, 8]}
     feed = [message(10 * b + n, trip_id, batch_id=b) for b, ids in batches.items() for n, trip_id in enumerate(ids)]
