@@ -23,6 +23,7 @@ from fareline.network.stops import link_loads, route_itineraries
 from fareline.plans.dashboards import all_user_dashboards, user_dashboard
 from fareline.plans.demand import popular_routes, route_heatmap, travel_times
 from fareline.plans.fares import journey_candidates, mode_savings, payment_mix, price_journeys, rider_savings
+from fareline.plans.filters import dashboard_cube, filtered_kpis, segment_mix
 from fareline.plans.journeys import linked_journeys, route_transfers
 from fareline.plans.loyalty import monthly_rider_retention, retention_cohorts, rolling_active_riders
 from fareline.plans.reports import (
@@ -37,7 +38,6 @@ from fareline.plans.reports import (
 )
 from fareline.plans.riders import commute_habits, mode_preferences, rider_identifiers, spending_trends
 from fareline.plans.sketches import approx_fare_quantiles, approx_unique_riders
-from fareline.plans.slicing import dashboard_cube, filtered_kpis, segment_mix
 from fareline.plans.trips import assign_trip_numbers, estimate_end_times, sample_trips
 from fareline.quality.anomalies import duplicate_trips, implausible_trips
 from fareline.quality.reconciliation import lagged_trip_cost

@@ -54,10 +54,17 @@ _STREAMS = {
 }
 
 
+def _read_feed(spark: SparkSession, path: str, feed: Schema) -> DataFrame:
+    """Refuse the wrong kind of file, which would otherwise be read as rows of nulls."""
+    if missing := set(feed.columns) - set(spark.read.parquet(path).columns):
+        raise SystemExit(f"{path} is not a {feed.name}: it lacks {', '.join(sorted(missing))}")
+    return spark.read.schema(feed.ddl).parquet(path)
+
+
 def _load(store: Store, args: Arguments) -> dict:
     """Load Parquet feed messages into the warehouse."""
     feed, add = _LOADS[args.kind]
-    return asdict(add(store, store.spark.read.schema(feed.ddl).parquet(args.feed)))
+    return asdict(add(store, _read_feed(store.spark, args.feed, feed)))
 
 
 def _release(store: Store, args: Arguments) -> dict:
@@ -68,7 +75,7 @@ def _release(store: Store, args: Arguments) -> dict:
 
 def _refresh(store: Store, args: Arguments) -> dict:
     """Ingest a trip feed, then apply retention."""
-    messages = store.spark.read.schema(TRIP_FEED.ddl).parquet(args.feed)
+    messages = _read_feed(store.spark, args.feed, TRIP_FEED)
     return asdict(refresh(store, messages, args.as_of, args.months_to_keep))
 
 
@@ -186,6 +193,7 @@ def _add_query(parser: argparse.ArgumentParser, query: Query) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands. Each sets `run`, a function of the session and the parsed arguments."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="Spark master, such as 'local[*]'")
     common.add_argument("--output", help="write resulting rows to this new Parquet folder instead of showing the first")
@@ -213,6 +221,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and show or write its rows, or print its outcome as JSON."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("fareline").setLevel(logging.INFO)

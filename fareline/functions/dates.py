@@ -65,6 +65,7 @@ def day_name(weekday: Column | str) -> Column:
 
 
 def is_weekend(day: Column | str) -> Column:
+    """True on Saturday and Sunday."""
     return F.weekday(day) >= 5
 
 
@@ -75,10 +76,12 @@ def day_type(day: Column | str) -> Column:
 
 
 def is_morning_rush(moment: Column | str) -> Column:
+    """True in the hours of `MORNING_RUSH`, on any day."""
     return F.hour(moment).between(*MORNING_RUSH)
 
 
 def is_evening_rush(moment: Column | str) -> Column:
+    """True in the hours of `EVENING_RUSH`, on any day."""
     return F.hour(moment).between(*EVENING_RUSH)
 
 

@@ -1,10 +1,10 @@
-"""Tallies: small maps from a value to its count, such as trips per mode or per hour.
+"""Tallies: small maps from a value to its count, in ascending order of value, such as trips per mode or per hour.
 
 A most frequent value cannot be updated from a batch of new rows, but its tally can. Summaries therefore store the
 tally and derive the winner.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,22 +12,28 @@ from pyspark.sql import functions as F
 from fareline.functions.money import or_zero
 
 
-def tally(value: Column, candidates: Sequence[object], value_type: str) -> Column:
+def tally(value: Column, candidates: Iterable[int | str], value_type: str) -> Column:
     """Aggregate: how many rows hold each of a short list of values. Those that do not occur are left out.
 
     As in a pivot, each candidate gets a plain counter, which keeps Spark on its fast hash aggregation.
     """
-    keys = F.lit(list(candidates)).cast(f"array<{value_type}>")
-    counts = F.array(*(F.count_if(value == candidate) for candidate in candidates)).cast("array<bigint>")
-    return F.map_filter(F.map_from_arrays(keys, counts), lambda _, count: count > 0)
+    nothing = F.array().cast(f"array<struct<key: {value_type}, value: bigint>>")
+
+    def entry(candidate: int | str) -> Column:
+        count = F.count_if(value == candidate)
+        found = F.array(F.struct(F.lit(candidate).alias("key"), count.alias("value")))
+        return F.when(count > 0, found).otherwise(nothing)
+
+    return F.map_from_entries(F.concat(nothing, *map(entry, sorted(set(candidates)))))
 
 
 def add_tallies(one: Column, other: Column) -> Column:
     """The sum of two tallies, either of which may be null."""
-    return F.coalesce(F.map_zip_with(one, other, lambda _, a, b: or_zero(a) + or_zero(b)), one, other)
+    added = F.map_zip_with(one, other, lambda _, a, b: or_zero(a) + or_zero(b))
+    return F.coalesce(F.map_from_entries(F.sort_array(F.map_entries(added))), one, other)
 
 
-def most_frequent(counts: Column | str) -> Column:
+def most_frequent(tallied: Column | str) -> Column:
     """The value with the highest count, the lowest such value on a tie; null for an empty tally."""
-    ranked = F.transform(F.map_entries(counts), lambda e: F.struct((-e["value"]).alias("rank"), e["key"].alias("key")))
-    return F.array_min(ranked)["key"]
+    counts = F.map_values(tallied)
+    return F.get(F.map_keys(tallied), F.array_position(counts, F.array_max(counts)).cast("int") - 1)

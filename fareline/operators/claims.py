@@ -22,7 +22,7 @@ def keys_in_use(offers: DataFrame, stored: DataFrame, key: Sequence[str], rising
     """
     if rising:
         stored = stored.where(F.col(key[0]) >= offers.agg(F.min(key[0])).first()[0])
-    return stored.select(*key).join(offers.select(*key), list(key), "left_semi")
+    return stored.select(*key).join(offers.select(*key).distinct(), list(key), "left_semi")
 
 
 def first_claims(offers: DataFrame, in_use: DataFrame, key: Sequence[str], order: str) -> DataFrame:

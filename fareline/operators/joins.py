@@ -26,15 +26,11 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     bytes, does not see. Here the rows of such a key are hashed into blocks of about `TILE_ROWS`, and each pair of
     blocks, a tile, is joined on its own. Ordinary keys form a single tile and are not copied.
     """
-    spark = left.sparkSession
+    tile_rows, partitions = TILE_ROWS.of(left.sparkSession), shuffle_partitions(left.sparkSession)
     sides = {"_left": left, "_right": right}
     keys = [rows.select(*on, F.lit(side).alias("_side")) for side, rows in sides.items()]
-    crowded = (
-        DataFrame.union(*keys)
-        .groupBy(*on)
-        .agg(*(F.ceil(F.count_if(F.col("_side") == side) / TILE_ROWS.of(spark)).alias(side) for side in sides))
-        .where(F.greatest(*sides) > 1)
-    )
+    block_counts = [(F.floor(F.count_if(F.col("_side") == side) / tile_rows) + 1).alias(side) for side in sides]
+    crowded = DataFrame.union(*keys).groupBy(*on).agg(*block_counts).where(F.greatest(*sides) > 1)
 
     def spread(own: str, other: str) -> DataFrame:
         rows = sides[own]
@@ -45,6 +41,6 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
             F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
         )
         # A stated partition count stops Spark from merging tiles because their input is small.
-        return placed.repartition(shuffle_partitions(spark), *on, *sides)
+        return placed.repartition(partitions, *on, *sides)
 
     return spread("_left", "_right").join(spread("_right", "_left"), [*on, *sides]).drop(*sides)

@@ -32,6 +32,16 @@ def _chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _lowest_connected(size: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """For each position, the lowest one connected to it: hook higher roots under lower ones, flatten, and repeat."""
+    root = np.arange(size)
+    while (root[src] != root[dst]).any():
+        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def elect_leaders(batches: Iterator[pa.RecordBatch], chunk_rows: int) -> Iterator[pa.RecordBatch]:
     """Within each chunk of links, give every node the connected node with the lowest lot."""
     for links in _chunks(batches, chunk_rows):
@@ -40,41 +50,51 @@ def elect_leaders(batches: Iterator[pa.RecordBatch], chunk_rows: int) -> Iterato
         lots[src], lots[dst] = links["src_lot"].to_numpy(), links["dst_lot"].to_numpy()
         by_lot = np.argsort(lots)
         rank = np.argsort(by_lot)
-        src, dst, root = rank[src], rank[dst], np.arange(len(nodes))
-        while (root[src] != root[dst]).any():
-            np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes[by_lot], "leader": nodes[by_lot[root]], "lot": lots[by_lot[root]]})
+        leader = by_lot[_lowest_connected(len(nodes), rank[src], rank[dst])]
+        yield pa.record_batch({"node": nodes[by_lot], "leader": nodes[leader], "lot": lots[leader]})
+
+
+def _relax(
+    size: int, src: np.ndarray, dst: np.ndarray, cost: np.ndarray, origins: np.ndarray, radii: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bellman-Ford over links sorted by `dst`: matrices of cost, hops and previous node, by node and origin.
+
+    All links are relaxed at once, so the pass in which a node last improves is its fewest hops at that cost.
+    """
+    targets, first_link = np.unique(dst, return_index=True)
+    best = np.full((size, len(origins)), _UNREACHED)
+    best[origins, np.arange(len(origins))] = 0
+    hops, previous = np.zeros(best.shape, np.int32), np.zeros(best.shape, np.int64)
+    for hop in range(1, size):
+        offers = best[src] + cost[:, None]
+        lowest = np.full_like(best, _UNREACHED)
+        lowest[targets] = np.minimum.reduceat(offers, first_link)
+        better = (lowest < best) & (lowest <= radii)
+        if not better.any():
+            break
+        best[better], hops[better] = lowest[better], hop
+        # Of the links that make a winning offer, the lowest `src` becomes the previous node.
+        link, origin = np.nonzero(better[dst] & (offers == lowest[dst]))
+        previous[better] = size
+        np.minimum.at(previous, (dst[link], origin), src[link])
+    return best, hops, previous
 
 
 def shortest_paths(links: pa.Table) -> pa.Table:
-    """Bellman-Ford over one network, from every `src` that has a `radius`, many origins at a time."""
+    """The best paths within one network from every `src` that has a `radius`."""
     links = links.sort_by("dst")
     nodes, src, dst = _indexed(links)
-    cost = links["cost"].to_numpy()[:, None]
-    targets, first_link = np.unique(dst, return_index=True)
     is_origin = links["radius"].is_valid().to_numpy()
-    origins, sample_link = np.unique(src[is_origin], return_index=True)
-    radii = links["radius"].drop_null().to_numpy()[sample_link]
+    origins, first_link = np.unique(src[is_origin], return_index=True)
+    radii = links["radius"].drop_null().to_numpy()[first_link]
 
+    # Origins are taken in blocks, so that a matrix of links by origins stays within `_MATRIX_CELLS`.
+    blocks = 1 + len(origins) * len(links) // _MATRIX_CELLS
     found = []
-    for block in np.array_split(np.arange(len(origins)), 1 + len(origins) * len(links) // _MATRIX_CELLS):
-        best = np.full((len(nodes), len(block)), _UNREACHED)
-        best[origins[block], np.arange(len(block))] = 0
-        hops, previous = np.zeros(best.shape, np.int32), np.zeros(best.shape, np.int64)
-        for hop in range(1, len(nodes)):
-            offers = best[src] + cost
-            lowest = np.full_like(best, _UNREACHED)
-            lowest[targets] = np.minimum.reduceat(offers, first_link)
-            better = (lowest < best) & (lowest <= radii[block])
-            if not better.any():
-                break
-            link, column = np.nonzero(better[dst] & (offers == lowest[dst]))
-            best[better], hops[better], previous[better] = lowest[better], hop, len(nodes)
-            np.minimum.at(previous, (dst[link], column), src[link])
-        node, column = reached = np.nonzero(hops)
-        paths = [nodes[origins[block][column]], nodes[node], best[reached], hops[reached], nodes[previous[reached]]]
+    for starts, limits in zip(np.array_split(origins, blocks), np.array_split(radii, blocks)):
+        best, hops, previous = _relax(len(nodes), src, dst, links["cost"].to_numpy(), starts, limits)
+        node, origin = reached = np.nonzero(hops)
+        paths = [nodes[starts[origin]], nodes[node], best[reached], hops[reached], nodes[previous[reached]]]
         found.append(pa.table(paths, names=["origin", "node", "cost", "hops", "previous"]))
     return pa.concat_tables(found)
 

@@ -30,7 +30,8 @@ def shortest_paths(links: Materialized, origins: DataFrame) -> DataFrame:
     if networks.large is None:
         return paths
     with Materialized(networks.large) as large:
-        return paths.unionByName(_relax_with_joins(large.rows, starts.join(large.rows, "src", "left_semi")))
+        remaining = starts.join(large.rows.select("src").distinct(), "src", "left_semi")
+        return paths.unionByName(_relax_with_joins(large.rows, remaining))
 
 
 def shortest_detours(links: Materialized) -> DataFrame:

@@ -57,7 +57,7 @@ def rider_month_totals(trips: DataFrame, **further: Column) -> DataFrame:
 def summarize_rider_months(trips: DataFrame, routes: DataFrame, modes: DataFrame) -> DataFrame:
     """`rider_month_totals` plus the most used mode. Trips without a known mode count in the totals only."""
     # The modes are the tariff list: a handful of rows, however large the network.
-    names = sorted({row.mode_name for row in modes.select("mode_name").dropna().collect()})
+    names = [row.mode_name for row in modes.select("mode_name").dropna().collect()]
     named = with_modes(trips, routes, modes, "left")
     totals = rider_month_totals(named, trips_by_mode=tally(F.col("mode_name"), names, "string"))
     return _derive(totals, "most_used_mode")

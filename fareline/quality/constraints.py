@@ -18,10 +18,12 @@ Breaches = Mapping[tuple[str, str], Column]
 
 
 def is_valid() -> Column:
+    """True for a checked row without reasons."""
     return F.size("reasons") == 0
 
 
 def breaks(rule: str, column: str) -> Column:
+    """True for a checked row that has this reason."""
     return F.array_contains("reasons", f"{rule}:{column}")
 
 
@@ -43,6 +45,7 @@ def list_reasons(checked: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def named_in_omitted(name: str) -> Column:
+    """True where a message lists the column in its `omitted` array."""
     return F.array_contains("omitted", name)
 
 
@@ -103,5 +106,5 @@ def check_unique(checked: DataFrame, in_use: Sequence[DataFrame], order: str = "
 
 
 def as_stored(valid: DataFrame, schema: Schema) -> DataFrame:
-    """The table's columns in its types. Amounts round to the stored scale, halves away from zero."""
+    """The table's columns in its types. Amounts are rounded to the stored scale, halves away from zero."""
     return valid.select(*(F.col(field.name).cast(field.type) for field in schema.fields))

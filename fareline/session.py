@@ -14,6 +14,8 @@ RECOMMENDED_CONF = {
     # A shared account or a trunk route overloads one join partition: split it even if that costs a shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One load compiles more classes than the default cache holds, so a stream would compile them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes building wide plans slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -44,6 +44,11 @@ class Schema:
     def unique_keys(self) -> list[tuple[str, ...]]:
         return [self.key, *((name,) for name in self.unique)]
 
+    @property
+    def with_parents(self) -> list[Schema]:
+        """This table and those it refers to: what a load of it needs."""
+        return [self, *dict.fromkeys(field.references for field in self.fields if field.references)]
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)

@@ -36,6 +36,8 @@ MonthFilter = Callable[[date], bool]
 
 _MANIFESTS = "_manifests"
 _PERIOD = "period"
+# What Spark names the directory of rows without a date.
+_NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -53,6 +55,7 @@ class Table:
     lookup_rows: int | None = None
 
     def month(self) -> Column:
+        """The first day of the month that a row belongs to."""
         return month_start(F.expr(self.dated_by))
 
 
@@ -128,10 +131,10 @@ class Transaction(Snapshot):
         for name in self.segments.keys() & names:
             self.segments[name] = [segment for segment in self.segments[name] if not segment.may_hold(months)]
 
-    def attach(self, name: str, path: str, ddl: str) -> None:
-        """Make existing Parquet files a table without copying them. They are only ever read."""
-        self.schemas[name] = self.store.spark.read.schema(ddl).parquet(path).schema.jsonValue()
-        self.segments[name] = [Segment(Location(self.store.spark, path).uri, None, self.version + 1)]
+    def attach(self, name: str, ddl: str, *paths: str) -> None:
+        """Make existing Parquet files, or none, a table without copying them. They are only ever read."""
+        self.schemas[name] = self.store.spark.read.schema(ddl).parquet(*paths).schema.jsonValue()
+        self.segments[name] = [Segment(Location(self.store.spark, path).uri, None, self.version + 1) for path in paths]
 
     def record_batch(self, writer: str, batch_id: int) -> None:
         """Publish, together with the data, that this batch is applied. See `has_batch`."""
@@ -142,6 +145,7 @@ class Transaction(Snapshot):
         return self._cleanup.enter_context(Materialized(rows, **measures))
 
     def commit(self) -> None:
+        """Write all new rows side by side, then the manifest, unless nothing has changed."""
         written = run_side_by_side(self.store.spark, (partial(self._write, *change) for change in self._pending))
         for (table, _), segments in zip(self._pending, written):
             self.segments[table.name] += segments
@@ -158,8 +162,7 @@ class Transaction(Snapshot):
             rows.write.parquet(folder.uri)
             return [Segment(path, None, self.version + 1)]
 
-        undated = F.raise_error(f"{table.name} cannot store a row whose {table.dated_by} is null")
-        dated = rows.withColumn(_PERIOD, F.coalesce(table.month(), undated))
+        dated = rows.withColumn(_PERIOD, table.month())
         # Both kinds of shuffle spread a large month over many tasks.
         if table.lookup_rows:
             dated = dated.repartitionByRange(_PERIOD, *table.sort_by)
@@ -169,8 +172,8 @@ class Transaction(Snapshot):
             options = {}
         writer = dated.sortWithinPartitions(_PERIOD, *table.sort_by).write.options(**options)
         writer.partitionBy(_PERIOD).parquet(folder.uri)
-        months = [name.removeprefix(f"{_PERIOD}=") for name in folder.children() if name.startswith(_PERIOD)]
-        return [Segment(f"{path}/{_PERIOD}={month}", month, self.version + 1) for month in months]
+        periods = [name.removeprefix(f"{_PERIOD}=") for name in folder.children() if name.startswith(_PERIOD)]
+        return [Segment(f"{path}/{_PERIOD}={p}", None if p == _NO_PERIOD else p, self.version + 1) for p in periods]
 
 
 class Store:

@@ -10,6 +10,7 @@ TableReader = Callable[[str], DataFrame]
 
 
 def table_path(data_dir: str, schema: Schema) -> str:
+    """Where a table lies in a source folder."""
     return f"{data_dir}/{schema.name}.parquet"
 
 

@@ -18,7 +18,8 @@ REPLAY_BATCHES = 3
 
 def watch_folder(spark: SparkSession, folder: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files that appear in a folder or below it, oldest first, with their declared types."""
-    reader = spark.readStream.schema(schema.ddl).option("recursiveFileLookup", True)
+    # By default Spark would pass over a file that is moved in more than a week after it was written.
+    reader = spark.readStream.schema(schema.ddl).options(recursiveFileLookup=True, maxFileAge="36500d")
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
@@ -28,7 +29,6 @@ def start_stream(
     name: str,
     apply: Callable[[Transaction, DataFrame], object],
     interval: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Apply each micro-batch to the store in a transaction of its own.
 
@@ -40,16 +40,12 @@ def start_stream(
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         with store.transaction() as transaction:
-            if transaction.has_batch(writer, batch_id):
-                # A stateful query saves its state only when its output is consumed.
-                batch.write.format("noop").mode("append").save()
-            else:
+            if not transaction.has_batch(writer, batch_id):
                 apply(transaction, batch)
                 transaction.record_batch(writer, batch_id)
 
     return (
         stream.writeStream.foreachBatch(apply_once)
-        .outputMode(output_mode)
         .option("checkpointLocation", f"{store.root.uri}/_checkpoints/{name}")
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .start()

@@ -1,7 +1,7 @@
 """Totals that follow a stream of trips.
 
-No trip is too late, so there is no watermark. State that would then grow without end, per rider or per hour, is not
-held in Spark's state store but in the result tables, of which a batch rewrites only the months it touches.
+No trip is too late, so there is no watermark, and Spark's state store could never let go of a key. The state is
+therefore kept in the result tables themselves, of which a batch rewrites only the months that it touches.
 
 Each `maintain_*` function starts a job on any stream of trips; `read` gives it the other tables anew for every batch.
 The query after it replays a folder's trips through that job and returns the final table.
@@ -49,12 +49,12 @@ def stream_monthly_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def maintain_route_totals(trips: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Keep `route_totals` current. One row per route does not grow with time, so Spark's state store holds it."""
+    """Keep `route_totals` current."""
 
-    def apply(transaction: Transaction, totals: DataFrame) -> None:
-        transaction.replace(ROUTE_TOTALS, totals)
+    def apply(transaction: Transaction, batch: DataFrame) -> None:
+        fold_into(transaction, ROUTE_TOTALS, route_totals(batch))
 
-    return start_stream(route_totals(trips), store, ROUTE_TOTALS.name, apply, interval, output_mode="complete")
+    return start_stream(trips, store, ROUTE_TOTALS.name, apply, interval)
 
 
 def stream_route_totals(spark: SparkSession, data_dir: str) -> DataFrame:

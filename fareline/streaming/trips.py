@@ -26,7 +26,7 @@ def ingest_continuously(messages: DataFrame, store: Store, interval: str | None
 
 def stream_ingest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the trip feed as a stream into a warehouse, and return its rider-month summary afterwards."""
-    store = open_warehouse(spark, data_dir)
+    store = open_warehouse(spark, data_dir, needs=TRIPS.with_parents)
     replay(spark, data_dir, TRIP_FEED, lambda messages: ingest_continuously(messages, store), in_key_order=True)
     return store.read(RIDER_MONTHS.name).select(*RIDER_MONTH, "total_trips", "total_spent", "total_distance")
 

@@ -69,6 +69,6 @@ def describe_batches(warehouse: Snapshot, report: LoadReport) -> DataFrame:
 
 def ingest_trip_batches(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load trips in all-or-nothing batches, and return the outcome of each batch."""
-    store = open_warehouse(spark, data_dir, store_dir)
+    store = open_warehouse(spark, data_dir, store_dir, needs=TRIPS.with_parents)
     report = add_trip_batches(store, read_table(spark, data_dir, TRIP_FEED))
     return describe_batches(store.snapshot(), report)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fareline.functions.money import TOTAL, or_zero, total
 from fareline.quality.violations import audit_tables
 from fareline.settings import RUN_DATE
+from fareline.sources.files import Location
 from fareline.sources.schemas import BASE_TABLES, FEEDS, TRIPS, Schema
 from fareline.sources.store import Snapshot, Store
 from fareline.sources.tables import table_path, table_reader
@@ -70,13 +71,18 @@ def open_warehouse(
 ) -> Store:
     """The warehouse in `store_dir`, or a scratch one, after attaching from `data_dir` the needed tables that it lacks.
 
-    Attached files are used where they lie, so a job can start on existing history without first copying it.
+    Attached files are used where they lie, so a job can start on existing history without first copying it. With the
+    trips come their summaries and all other base tables, which start empty if they are neither needed nor there.
     """
     store = Store(spark, store_dir)
     with store.transaction() as transaction:
-        missing = [schema for schema in needs if schema.name not in transaction]
+        missing = [schema for schema in (BASE_TABLES if TRIPS in needs else needs) if schema.name not in transaction]
         for schema in missing:
-            transaction.attach(schema.name, table_path(data_dir, schema), schema.ddl)
+            path = table_path(data_dir, schema)
+            if schema in needs or Location(spark, path).exists():
+                transaction.attach(schema.name, schema.ddl, path)
+            else:
+                transaction.attach(schema.name, schema.ddl)
         if TRIPS in missing:
             history = transaction.read(TRIPS.name)
             add_to_summaries(transaction, history, transaction.read, datetime.combine(RUN_DATE, time()))

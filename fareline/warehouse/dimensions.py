@@ -11,7 +11,6 @@ from fareline.functions.records import csv_fields, decimal_number, iso_date, jso
 from fareline.operators.claims import keys_in_use
 from fareline.quality.constraints import apply_defaults, breaks, check_rows, check_unique, flag
 from fareline.sources.schemas import (
-    MODES,
     ROUTE_FEED,
     ROUTE_STATIONS,
     ROUTES,
@@ -61,7 +60,7 @@ def add_users(store: Store, messages: DataFrame) -> LoadReport:
 
 def load_users(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load raw JSON sign-ups into the rider table, and return the accepted riders with their new ids."""
-    store = open_warehouse(spark, data_dir, store_dir, needs=[USERS])
+    store = open_warehouse(spark, data_dir, store_dir, needs=USERS.with_parents)
     report = add_users(store, read_table(spark, data_dir, USER_FEED))
     return read_accepted(store.snapshot(), USER_FEED, USERS, report)
 
@@ -78,7 +77,7 @@ def add_stations(store: Store, messages: DataFrame) -> LoadReport:
 
 def load_stations(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load raw CSV records into the station table, and return the accepted stations with their new ids."""
-    store = open_warehouse(spark, data_dir, store_dir, needs=[STATIONS])
+    store = open_warehouse(spark, data_dir, store_dir, needs=STATIONS.with_parents)
     report = add_stations(store, read_table(spark, data_dir, STATION_FEED))
     return read_accepted(store.snapshot(), STATION_FEED, STATIONS, report)
 
@@ -93,7 +92,7 @@ def add_routes(store: Store, messages: DataFrame) -> LoadReport:
 
 def load_routes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load new routes into the route table, and return the accepted routes with their new ids."""
-    store = open_warehouse(spark, data_dir, store_dir, needs=[ROUTES, MODES])
+    store = open_warehouse(spark, data_dir, store_dir, needs=ROUTES.with_parents)
     report = add_routes(store, read_table(spark, data_dir, ROUTE_FEED))
     return read_accepted(store.snapshot(), ROUTE_FEED, ROUTES, report)
 
@@ -108,7 +107,7 @@ def add_stops(store: Store, messages: DataFrame) -> LoadReport:
 
 def load_route_stops(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Add stops to routes, and return each message with 'accepted' or the first reason why it was not."""
-    store = open_warehouse(spark, data_dir, store_dir, needs=[ROUTE_STATIONS, ROUTES, STATIONS])
+    store = open_warehouse(spark, data_dir, store_dir, needs=ROUTE_STATIONS.with_parents)
     report = add_stops(store, read_table(spark, data_dir, STOP_FEED))
     loaded = store.snapshot()
     first_reason = (

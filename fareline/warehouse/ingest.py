@@ -59,7 +59,7 @@ def add_trips(store: Store, messages: DataFrame) -> LoadReport:
 
 def ingest_trips(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Complete, check and store new trips, update both summaries, and return the accepted trips."""
-    store = open_warehouse(spark, data_dir, store_dir)
+    store = open_warehouse(spark, data_dir, store_dir, needs=TRIPS.with_parents)
     report = add_trips(store, read_table(spark, data_dir, TRIP_FEED))
     return store.snapshot().read(TRIPS.name, added_after=report.added_after)
 
@@ -76,6 +76,6 @@ def reload_trips(store: Store, messages: DataFrame) -> LoadReport:
 
 def replace_trips(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Replace all stored trips by those of the feed, rebuild the summaries, and return the route totals."""
-    store = open_warehouse(spark, data_dir, store_dir)
+    store = open_warehouse(spark, data_dir, store_dir, needs=TRIPS.with_parents)
     reload_trips(store, read_table(spark, data_dir, TRIP_FEED))
     return store.read(ROUTE_SUMMARY.name).select("route_id", "total_trips", "total_revenue")

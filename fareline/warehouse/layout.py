@@ -22,6 +22,7 @@ def trips_table(lookup_column: str = "user_id", lookup_rows: int = ROW_GROUP_ROW
 
 
 def base_table(schema: Schema) -> Table:
+    """The layout of a base table. Only trips are divided by month."""
     return trips_table() if schema is TRIPS else Table(schema.name)
 
 

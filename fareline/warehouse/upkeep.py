@@ -38,9 +38,10 @@ def purge_expired(store: Store, as_of: date, months_to_keep: int = MONTHS_TO_KEE
 
     with store.transaction() as transaction:
         oldest = transaction.read(TRIPS.name, starts_too_early)
-        deleted = oldest.where(F.col("trip_date") < cutoff).count()
+        expired = F.isnotnull("trip_date") & (F.col("trip_date") < cutoff)
+        deleted = oldest.where(expired).count()
         if deleted:
-            transaction.replace(trips_table(), oldest.where(F.col("trip_date") >= cutoff), starts_too_early)
+            transaction.replace(trips_table(), oldest.where(~expired), starts_too_early)
         transaction.truncate(RIDER_MONTHS.name, months=lambda month: month < first_month)
     logger.info("%d trips before %s deleted", deleted, cutoff)
     return deleted
@@ -78,7 +79,7 @@ def apply_retention(
     months_to_keep: int = MONTHS_TO_KEEP,
 ) -> DataFrame:
     """Delete expired trips and monthly summaries, and report per month what went and what stayed."""
-    store = open_warehouse(spark, data_dir, store_dir)
+    store = open_warehouse(spark, data_dir, store_dir, needs=[TRIPS])
     before = store.snapshot()
     purge_expired(store, as_of, months_to_keep)
     return describe_purge(before, store.snapshot())
@@ -118,6 +119,6 @@ def refresh_warehouse(
     months_to_keep: int = MONTHS_TO_KEEP,
 ) -> DataFrame:
     """Run the scheduled upkeep on the trip feed, and list what trips and both summaries hold afterwards."""
-    store = open_warehouse(spark, data_dir, store_dir)
+    store = open_warehouse(spark, data_dir, store_dir, needs=TRIPS.with_parents)
     refresh(store, read_table(spark, data_dir, TRIP_FEED), as_of, months_to_keep)
     return take_inventory(store.snapshot(), TRIP_ACCOUNTS)

@@ -59,3 +59,8 @@ def test_a_followed_table_can_be_queried(run, small_dir, tmp_path):
     pq.write_table(to_arrow(TRIPS, [trip(1), trip(2, fare_paid="1.25")]), landing / "day.parquet")
     run("warehouse", "follow", store, "route_totals", landing, small_dir)
     assert "3.25" in run("warehouse", "sql", store, "SELECT * FROM route_totals", "--as-of", "2024-08-31")
+
+
+def test_the_wrong_feed_is_refused(run, small_dir, tmp_path):
+    with pytest.raises(SystemExit, match="not a trip_feed"):
+        run("warehouse", "load", tmp_path, "replacement-trips", f"{small_dir}/user_feed.parquet")

@@ -10,9 +10,9 @@ from fareline.functions.dates import months_before
 from fareline.plans import reports
 from fareline.plans.dashboards import user_dashboard
 from fareline.plans.fares import journey_candidates, price_journeys
+from fareline.plans.filters import filter_headline_figures
 from fareline.plans.journeys import link_journeys
 from fareline.plans.loyalty import count_active_riders
-from fareline.plans.slicing import filter_headline_figures
 from fareline.plans.summaries import rider_month_totals
 from fareline.quality.reconciliation import lagged_trip_cost
 from fareline.sources.schemas import MODES, ROUTES, TRIPS, USERS

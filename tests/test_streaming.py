@@ -1,5 +1,7 @@
 """Streams are current after every batch, and survive stops on either side of a commit."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,6 +18,7 @@ from tests.builders import message, sorted_values, to_arrow, trip
 
 FIRST = [trip(1, "2024-08-05 08:10")]
 SECOND = [trip(2, "2024-08-05 08:59"), trip(3, "2020-03-08 02:30", user_id=2)]
+LONG_AGO = 1_000_000_000
 
 # For each stored table: how to start its job, the columns to look at, and their values after each delivery.
 JOBS = {
@@ -85,6 +88,7 @@ def test_each_trip_counts_once_through_late_rides_stops_and_replays(spark, monke
     pq.write_table(to_arrow(TRIPS, FIRST), landing / "first.parquet")
     assert run() == after_first
     pq.write_table(to_arrow(TRIPS, SECOND), landing / "second.parquet")
+    os.utime(landing / "second.parquet", (LONG_AGO, LONG_AGO))
     stop_at_commit(monkeypatch, run, published=False)
     assert store.version() == 1
     stop_at_commit(monkeypatch, run, published=True)

@@ -68,7 +68,7 @@ def stopped(*_):
 def test_a_build_reports_violations_and_keeps_every_row(spark, tmp_path):
     tables = small_tables()
     tables[USERS].append(tables[USERS][0] | {"user_id": 5, "username": "x" * 51, "status": "lost"})
-    tables[TRIPS] += [trip(8, user_id=77), trip(9, user_id=77, fare_paid=None)]
+    tables[TRIPS] += [trip(8, user_id=77), trip(9, user_id=77, fare_paid=None), trip(10, trip_date=None)]
     source, target = write_source(tmp_path, tables), str(tmp_path / "warehouse")
     first = sorted_values(build_warehouse(spark, source, target, AS_OF))
 
@@ -76,6 +76,7 @@ def test_a_build_reports_violations_and_keeps_every_row(spark, tmp_path):
     assert sorted_values(store.read("source_violations")) == [
         ("trips", "foreign_key", "user_id", "77", 2),
         ("trips", "not_null", "fare_paid", "9", 1),
+        ("trips", "not_null", "trip_date", "10", 1),
         ("trips", "unique", "trip_id", "8", 2),
         ("users", "bounds", "username", "5", 1),
         ("users", "domain", "status", "5", 1),
@@ -83,7 +84,7 @@ def test_a_build_reports_violations_and_keeps_every_row(spark, tmp_path):
     ]
     checklist = {row[:3]: row.violating_rows for row in constraint_audit(spark, source).collect()}
     assert (checklist["trips", "unique", "trip_id"], checklist["routes", "foreign_key", "mode_id"]) == (2, 0)
-    assert sum(checklist.values()) == 9
+    assert sum(checklist.values()) == 10
     for schema in BASE_TABLES:
         assert_same_result(store.read(schema.name), read_table(spark, source, schema).toArrow())
     assert values(spark.sql("SELECT month, total_trips FROM revenue_trends")) == [("2024-02-01", 1), ("2024-08-01", 6)]
