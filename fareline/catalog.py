@@ -41,6 +41,7 @@ from fareline.plans.sketches import approx_fare_quantiles, approx_unique_riders
 from fareline.plans.trips import assign_trip_numbers, estimate_end_times, sample_trips
 from fareline.quality.anomalies import duplicate_trips, implausible_trips
 from fareline.quality.reconciliation import lagged_trip_cost
+from fareline.quality.recording import recording_delays, unfinished_trips
 from fareline.quality.violations import constraint_audit, trip_feed_violations
 from fareline.streaming.totals import (
     stream_hourly_demand,
@@ -113,6 +114,8 @@ _ALL: tuple[Query, ...] = (
     lagged_trip_cost,
     trip_feed_violations,
     constraint_audit,
+    unfinished_trips,
+    recording_delays,
     build_warehouse,
     load_users,
     load_stations,

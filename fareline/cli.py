@@ -55,10 +55,10 @@ _STREAMS = {
 
 
 def _read_feed(spark: SparkSession, path: str, feed: Schema) -> DataFrame:
-    """Refuse the wrong kind of file, which would otherwise be read as rows of nulls."""
+    """Read new or released messages. Refuse the wrong kind of file, which would be read as rows of nulls."""
     if missing := set(feed.columns) - set(spark.read.parquet(path).columns):
         raise SystemExit(f"{path} is not a {feed.name}: it lacks {', '.join(sorted(missing))}")
-    return spark.read.schema(feed.ddl).parquet(path)
+    return spark.read.schema(f"{feed.ddl}, fingerprint bigint").parquet(path)
 
 
 def _load(store: Store, args: Arguments) -> dict:

@@ -10,8 +10,7 @@ from pyspark import cloudpickle
 # Ship these functions with the tasks, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_UNREACHED = np.iinfo(np.int64).max // 2
-_MATRIX_CELLS = 4_000_000
+_OFFERS_PER_PASS = 4_000_000
 
 
 def _indexed(links: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -57,43 +56,47 @@ def elect_leaders(batches: Iterator[pa.RecordBatch], chunk_rows: int) -> Iterato
 def _relax(
     size: int, src: np.ndarray, dst: np.ndarray, cost: np.ndarray, origins: np.ndarray, radii: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bellman-Ford over links sorted by `dst`: matrices of cost, hops and previous node, by node and origin.
+    """Bellman-Ford over links sorted by `src`: cost, hops and previous node in the cell `origin * size + node`.
 
-    All links are relaxed at once, so the pass in which a node last improves is its fewest hops at that cost.
+    Each pass extends by one link all paths that the last one improved, so a path's pass is its number of hops.
     """
-    targets, first_link = np.unique(dst, return_index=True)
-    best = np.full((size, len(origins)), _UNREACHED)
-    best[origins, np.arange(len(origins))] = 0
-    hops, previous = np.zeros(best.shape, np.int32), np.zeros(best.shape, np.int64)
-    for hop in range(1, size):
-        offers = best[src] + cost[:, None]
-        lowest = np.full_like(best, _UNREACHED)
-        lowest[targets] = np.minimum.reduceat(offers, first_link)
-        better = (lowest < best) & (lowest <= radii)
-        if not better.any():
-            break
-        best[better], hops[better] = lowest[better], hop
-        # Of the links that make a winning offer, the lowest `src` becomes the previous node.
-        link, origin = np.nonzero(better[dst] & (offers == lowest[dst]))
-        previous[better] = size
-        np.minimum.at(previous, (dst[link], origin), src[link])
+    first_link = np.searchsorted(src, np.arange(size + 1))
+    best = np.repeat(radii + 1, size)
+    hops, previous = np.zeros(len(best), np.int32), np.zeros(len(best), np.int64)
+    improved, hop = np.arange(len(origins)) * size + origins, 0
+    best[improved] = 0
+    while len(improved):
+        ends = improved % size
+        fan_out = first_link[ends + 1] - first_link[ends]
+        extended = np.repeat(improved, fan_out)
+        link = np.arange(len(extended)) + np.repeat(first_link[ends + 1] - fan_out.cumsum(), fan_out)
+        cell, offer = extended - src[link] + dst[link], best[extended] + cost[link]
+
+        better = offer < best[cell]
+        cell, offer, link = cell[better], offer[better], link[better]
+        np.minimum.at(best, cell, offer)
+        improved, hop = np.unique(cell), hop + 1
+        hops[improved], previous[improved] = hop, size
+        winning = offer == best[cell]
+        np.minimum.at(previous, cell[winning], src[link[winning]])
     return best, hops, previous
 
 
 def shortest_paths(links: pa.Table) -> pa.Table:
     """The best paths within one network from every `src` that has a `radius`."""
-    links = links.sort_by("dst")
+    links = links.sort_by("src")
     nodes, src, dst = _indexed(links)
     is_origin = links["radius"].is_valid().to_numpy()
     origins, first_link = np.unique(src[is_origin], return_index=True)
     radii = links["radius"].drop_null().to_numpy()[first_link]
 
-    # Origins are taken in blocks, so that a matrix of links by origins stays within `_MATRIX_CELLS`.
-    blocks = 1 + len(origins) * len(links) // _MATRIX_CELLS
+    # Origins are taken in blocks, because in one pass every origin may try every link.
+    blocks = 1 + len(origins) * len(links) // _OFFERS_PER_PASS
     found = []
     for starts, limits in zip(np.array_split(origins, blocks), np.array_split(radii, blocks)):
         best, hops, previous = _relax(len(nodes), src, dst, links["cost"].to_numpy(), starts, limits)
-        node, origin = reached = np.nonzero(hops)
+        reached = np.flatnonzero(hops)
+        origin, node = np.divmod(reached, len(nodes))
         paths = [nodes[starts[origin]], nodes[node], best[reached], hops[reached], nodes[previous[reached]]]
         found.append(pa.table(paths, names=["origin", "node", "cost", "hops", "previous"]))
     return pa.concat_tables(found)

@@ -23,7 +23,7 @@ def shortest_paths(links: Materialized, origins: DataFrame) -> DataFrame:
     the fewest links, and `previous` the lowest node that such a path visits last before its end.
     """
     radius = F.col("radius") if "radius" in origins.columns else F.lit(_NO_LIMIT)
-    starts = origins.select(F.col("origin").alias("src"), radius.alias("radius"))
+    starts = origins.select(F.col("origin").alias("src"), radius.cast("bigint").alias("radius"))
     networks = split_networks(links)
     in_tasks = networks.small.join(starts, "src", "left").groupBy("component")
     paths = in_tasks.applyInArrow(kernels.shortest_paths, _PATH_SCHEMA)

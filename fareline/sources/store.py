@@ -132,7 +132,7 @@ class Transaction(Snapshot):
             self.segments[name] = [segment for segment in self.segments[name] if not segment.may_hold(months)]
 
     def attach(self, name: str, ddl: str, *paths: str) -> None:
-        """Make existing Parquet files, or none, a table without copying them. They are only ever read."""
+        """Make existing Parquet files, or none, a table without copying them. They must not change afterwards."""
         self.schemas[name] = self.store.spark.read.schema(ddl).parquet(*paths).schema.jsonValue()
         self.segments[name] = [Segment(Location(self.store.spark, path).uri, None, self.version + 1) for path in paths]
 

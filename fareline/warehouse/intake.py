@@ -37,7 +37,10 @@ def new_messages(messages: DataFrame, feed: Schema, warehouse: Snapshot) -> Data
     """One copy, with its `fingerprint`, of each message that the warehouse has not decided yet."""
     # A hash skips nulls, so which columns are null is hashed as well.
     fingerprint = F.xxhash64(*feed.columns, *(F.isnull(name) for name in feed.columns))
-    offered = messages.select(feed.columns).withColumn("fingerprint", fingerprint)
+    if "fingerprint" in messages.columns:
+        # A message released from quarantine stays the same message, even if it has been corrected.
+        fingerprint = F.coalesce("fingerprint", fingerprint)
+    offered = messages.select(*feed.columns, fingerprint.alias("fingerprint"))
     if receipts(feed).name not in warehouse:
         return offered.distinct()
 

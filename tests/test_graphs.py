@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fareline.network.connections import count_fewest_transfers
 from fareline.network.flows import station_importance
 from fareline.operators import kernels
 from fareline.operators.components import connected_components
@@ -17,10 +18,10 @@ from fareline.operators.pagerank import pagerank
 from fareline.operators.paths import shortest_detours, shortest_paths
 from fareline.plans.building_blocks import STATION_PAIR
 from fareline.settings import TASK_LINKS, TASK_NODES
-from fareline.sources.schemas import TRIPS
+from fareline.sources.schemas import ROUTE_STATIONS, TRIPS
 from fareline.sources.scratch import Materialized
 from fareline.sources.tables import read_table
-from tests.builders import sorted_values, values
+from tests.builders import frame, sorted_values, values
 
 Graph = dict[tuple[int, int], int]
 NODES = st.integers(-4, 6)
@@ -91,6 +92,12 @@ def test_in_task_search_on_any_graph(graph, radius):
     assert sorted(tuple(path.values()) for path in kernels.shortest_paths(links).to_pylist()) == expected
 
 
+def test_a_long_chain_of_routes_is_followed_to_its_end(spark):
+    stops = [{"route_id": r, "station_id": r + end, "stop_order": end} for r in range(400) for end in (0, 1)]
+    changes = count_fewest_transfers(frame(spark, ROUTE_STATIONS, stops))
+    assert changes.where("transfers = abs(from_route_id - to_route_id)").count() == changes.count() == 400 * 399
+
+
 def test_detours_through_hubs_that_touch_everything(spark, configure):
     configure({TASK_NODES.key: 6})
     chance = random.Random(5)

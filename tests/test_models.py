@@ -55,15 +55,16 @@ def test_churn_ignores_trips_after_the_cutoff(spark, town_dir):
     assert seen == pytest.approx(blind)
 
 
-def test_clusters_are_tight_and_settled(spark, region_dir):
-    clustered = rider_clusters(spark, region_dir).toArrow()
+@pytest.mark.parametrize("any_dir", ["region_dir", "awkward_dir"], indirect=True)
+def test_clusters_are_tight_and_settled(spark, any_dir):
+    clustered = rider_clusters(spark, any_dir).toArrow()
     shares = """
         SELECT user_id, avg((hour(start_time) IN (7, 8, 9))::INT) AS morning_share,
                avg((hour(start_time) IN (17, 18, 19))::INT) AS evening_share,
                avg((isodow(trip_date) > 5)::INT) AS weekend_share
         FROM trips GROUP BY user_id
     """
-    assert_same_result(clustered.drop_columns("cluster"), run_sql(region_dir, shares))
+    assert_same_result(clustered.drop_columns("cluster"), run_sql(any_dir, shares))
     riders = clustered.to_pandas()
     points, labels = riders.filter(like="_share").to_numpy(), riders.cluster.to_numpy()
     assert set(labels) == {0, 1, 2, 3}
@@ -191,3 +192,10 @@ def test_sampled_trips_resemble_all_trips(spark, region_dir):
     for trait in (trips.user_id, trips.trip_date.astype(str).str[:7], pd.qcut(trips.trip_id, 10, labels=False)):
         drift = trait[drawn].value_counts(normalize=True).sub(trait.value_counts(normalize=True), fill_value=0)
         assert drift.abs().max() < 0.02
+
+
+def test_a_sample_of_fewer_trips_than_asked_holds_them_all(spark, awkward_dir):
+    sample = sample_trips(spark, awkward_dir).toArrow()
+    everything = run_sql(awkward_dir, "SELECT trip_id, user_id, route_id, trip_date, fare_paid FROM trips")
+    assert_same_result(sample.drop_columns("sample_rank"), everything)
+    assert sorted(sample["sample_rank"].to_pylist()) == list(range(1, len(everything) + 1))

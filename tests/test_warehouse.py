@@ -132,6 +132,14 @@ def test_a_load_that_stops_changes_nothing_and_can_be_repeated(spark, monkeypatc
     assert stale_rows(warehouse) == []
 
 
+def test_every_message_is_either_accepted_or_quarantined(spark, awkward_dir):
+    store, feed = open_warehouse(spark, awkward_dir), read_table(spark, awkward_dir, TRIP_FEED)
+    add_trips(store, feed)
+    accepted, rejected = (values(store.read(f"trip_feed_{name}"), "feed_id") for name in ("receipts", "quarantine"))
+    assert sorted(accepted + rejected) == sorted(set(values(feed, "feed_id")))
+    assert stale_rows(store) == []
+
+
 def test_only_new_messages_count_when_a_feed_is_loaded_again(spark, warehouse):
     feed = [message(1, 20), message(2, None)]
     add_trips(warehouse, frame(spark, TRIP_FEED, feed))
@@ -143,10 +151,12 @@ def test_only_new_messages_count_when_a_feed_is_loaded_again(spark, warehouse):
 
 def test_a_released_trip_is_accepted_once_its_rider_exists(spark, warehouse, tmp_path_factory):
     released = str(tmp_path_factory.mktemp("released") / "trips")
-    assert counts(add_trips(warehouse, frame(spark, TRIP_FEED, [message(1, 20, user_id=5)]))) == (0, 1)
+    feed = frame(spark, TRIP_FEED, [message(1, 20, user_id=5, omitted="payment_method")])
+    assert counts(add_trips(warehouse, feed)) == (0, 1)
     insert_rows(warehouse, USERS, spark.createDataFrame([SIGN_UP]), datetime(2024, 9, 3))
     release_quarantine(warehouse, TRIP_FEED, released)
     assert counts(add_trips(warehouse, spark.read.parquet(released))) == (1, 0)
+    assert counts(add_trips(warehouse, feed)) == (0, 0)
 
     before = warehouse.snapshot()
     compact(warehouse)
