@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from fareline.functions.dates import elapsed, exact_seconds, is_evening_rush, is_morning_rush, is_weekend
 from fareline.functions.money import or_zero
 from fareline.models.regression import fit_linear
-from fareline.operators.joins import join_per_key
-from fareline.plans.building_blocks import STATION_PAIR, between_stations
+from fareline.operators.joins import Lookup, look_up
+from fareline.plans.building_blocks import STATION_PAIR, between_stations, with_routes
 from fareline.sources.schemas import ROUTES, TRIPS
 from fareline.sources.tables import read_tables
 
@@ -47,15 +47,14 @@ def predict_durations(history: DataFrame, trips: DataFrame, routes: DataFrame) -
     been ridden between the same two stations, those rides stand in for a missing distance and correct the estimate by
     their mean error. All of this works on log minutes, so that a forgotten tap-out hours later moves it little.
     """
-    stretch = {"one_end": F.least(*STATION_PAIR), "other_end": F.greatest(*STATION_PAIR)}
+    stretch = F.struct("route_id", F.least(*STATION_PAIR), F.greatest(*STATION_PAIR)).alias("stretch")
     log_minutes, log_miles = F.log("actual_minutes"), _log_miles()
-    examples = history.join(routes, "route_id", "left")
+    examples = with_routes(history, routes, "left")
     model = fit_linear(examples, _features(log_miles), log_minutes, "gaussian")
     observed = (
         between_stations(examples)
         .where(log_miles.isNotNull())
-        .withColumns(stretch)
-        .groupBy("route_id", *stretch)
+        .groupBy(stretch)
         .agg(
             F.avg(log_miles).alias("usual_log_miles"),
             (F.sum(log_minutes - model.score(_features(log_miles))) / (F.count("*") + _PRIOR_RIDES)).alias("error"),
@@ -63,8 +62,9 @@ def predict_durations(history: DataFrame, trips: DataFrame, routes: DataFrame) -
     )
     estimate = model.score(_features(F.coalesce(log_miles, "usual_log_miles"))) + or_zero("error")
     minutes = F.exp(F.greatest(F.least(estimate, F.lit(_LOG_LIMIT)), F.lit(-_LOG_LIMIT)))
-    with_history = join_per_key(trips.withColumns(stretch), observed, ["route_id", *stretch], "left")
-    return with_history.join(routes, "route_id", "left").select(*trips.columns, minutes.alias("predicted_minutes"))
+    known = (Lookup(routes, "route_id", "left"), Lookup(observed, "stretch", "left"))
+    with_history = look_up(trips.select("*", stretch), *known, spread_by=["trip_id"])
+    return with_history.select(*trips.columns, minutes.alias("predicted_minutes"))
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str, test_from: date = date(2024, 6, 1)) -> DataFrame:

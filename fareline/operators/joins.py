@@ -1,15 +1,64 @@
-"""Joins for the two kinds of skew that Spark's adaptive execution does not split by itself."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.settings import TILE_ROWS, shuffle_partitions
 
+_SAMPLE_SHARE = 0.01
+_SALTED_KEYS = 32
+_SALTS_PER_PARTITION = 4
+
+
+class Lookup(NamedTuple):
+    """A table that has one row per value of the column `key`, and how to join it: inner or any kind of left."""
+
+    table: DataFrame
+    key: str
+    how: str = "inner"
+
+
+def look_up(rows: DataFrame, *lookups: Lookup, spread_by: Sequence[str], like: DataFrame | None = None) -> DataFrame:
+    """Join rows to each of several tables in turn, salting the busiest keys of those too large to broadcast.
+
+    Adaptive execution splits a partition only once its bytes stand out, and the rows of one key compress so well that
+    a third of a table can pass unnoticed. So the rows of the keys that are most frequent in a sample, and of null
+    keys, are scattered by their `spread_by` columns, and only those keys' table rows are copied to meet them. If
+    `rows` are costly to compute, name the rows they derive from as `like`, to be sampled instead. The sampled rows
+    must be the same each time they are computed.
+    """
+    sampled = rows if like is None else like
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    for table, key, how in lookups:
+        if _will_be_broadcast(table):
+            rows = rows.join(table, key, how)
+            continue
+        is_busy = F.array_contains(_busiest_values(sampled, key, spread_by), F.col(key))
+        scatter = F.when(F.isnull(key) | is_busy, F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)
+        last_salt = table.withColumn("_salt", F.when(is_busy, salts - 1).otherwise(0))
+        copies = last_salt.withColumn("_salt", F.explode(F.sequence(F.lit(0), "_salt")))
+        rows = rows.withColumn("_salt", scatter).join(copies, [key, "_salt"], how).drop("_salt")
+    return rows
+
+
+def _will_be_broadcast(table: DataFrame) -> bool:
+    """Whether the size that `explain("cost")` shows is within `spark.sql.autoBroadcastJoinThreshold`."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _busiest_values(rows: DataFrame, key: str, spread_by: Sequence[str]) -> Column:
+    """A subquery for the most frequent keys of a sample. Both sides of a join use it, so nothing in it is random."""
+    in_sample = F.shiftrightunsigned(F.xxhash64(key, *spread_by), 1) < int(_SAMPLE_SHARE * 2**63)
+    counts = rows.where(in_sample & F.isnotnull(key)).groupBy(key).count()
+    return counts.orderBy(F.desc("count"), key).limit(_SALTED_KEYS).agg(F.collect_list(key)).scalar()
+
 
 def join_per_key(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to an aggregate by the same key, in such a way that a hot key is split over many tasks.
+    """Join rows to an aggregate by the same key, so that Spark can split a hot key without a sample being taken.
 
     Spark splits a skewed partition only if both inputs come straight from a shuffle, and an aggregate is already
     partitioned by its key. Joining on a hash of the key as well has it shuffled once more. That also shows Spark its

@@ -1,14 +1,15 @@
 """Steps that many plans share.
 
-Routes, stations and riders all grow with the data, so no plan forces their broadcast: Spark broadcasts a side whose
-size it has measured to be small, and otherwise shuffles and splits skewed partitions. Plans total their trips before
-a join wherever that leaves far fewer rows to join.
+Routes, stations and riders all grow with the data, so no plan forces their broadcast: Spark broadcasts them while
+they are small, and beyond that `look_up` salts their busiest keys. Plans total their trips before a join wherever that
+leaves far fewer rows to join.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions.money import total
+from fareline.operators.joins import Lookup, look_up
 
 STATION_PAIR = ("start_station_id", "end_station_id")
 
@@ -23,9 +24,14 @@ def with_tariffs(rows: DataFrame, modes: DataFrame, how: str = "inner") -> DataF
     return rows.join(F.broadcast(modes), "mode_id", how)
 
 
-def with_modes(rows: DataFrame, routes: DataFrame, modes: DataFrame, how: str = "inner") -> DataFrame:
-    """Join the route of `route_id` and its mode. An inner join keeps the rows for which both are known."""
-    return with_tariffs(rows.join(routes, "route_id", how), modes, how)
+def with_routes(trips: DataFrame, routes: DataFrame, how: str = "inner") -> DataFrame:
+    """Join each trip's route."""
+    return look_up(trips, Lookup(routes, "route_id", how), spread_by=["trip_id"])
+
+
+def with_modes(trips: DataFrame, routes: DataFrame, modes: DataFrame, how: str = "inner") -> DataFrame:
+    """Join each trip's route and its mode. An inner join keeps the trips for which both are known."""
+    return with_tariffs(with_routes(trips, routes, how), modes, how)
 
 
 def trip_totals(trips: DataFrame, *keys: Column | str, **further: Column) -> DataFrame:
@@ -44,6 +50,11 @@ def trip_totals(trips: DataFrame, *keys: Column | str, **further: Column) -> Dat
     )
 
 
+def totals_with_routes(trips: DataFrame, routes: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """`trip_totals` per route and further keys, each joined to its route."""
+    return look_up(trip_totals(trips, "route_id", *keys), Lookup(routes, "route_id", how), spread_by=keys, like=trips)
+
+
 def roll_up(totals: DataFrame, *keys: Column | str, **further: Column) -> DataFrame:
     """Combine `trip_totals` to coarser keys, along with any further named aggregates."""
     return totals.groupBy(*keys).agg(

@@ -24,10 +24,11 @@ def rider_dashboards(rider_months: DataFrame, trips: DataFrame, routes: DataFram
         F.col("total_trips").alias("current_month_trips"),
         F.col("total_spent").alias("current_month_spending"),
     )
+    # A plain join of totals: salting would sample all trips even when a filter asks for one rider.
     per_route = (
         trip_totals(trips, "user_id", "route_id")
-        .join(routes.select("route_id", "route_name"), "route_id", "left")
-        .withColumn("known_trips", F.when(F.col("route_name").isNotNull(), F.col("total_trips")).otherwise(0))
+        .join(routes, "route_id", "left")
+        .withColumn("known_trips", F.when(F.isnotnull("route_name"), F.col("total_trips")).otherwise(0))
     )
     lifetime = roll_up(per_route, "user_id", favorite=top_by("known_trips", "route_id", "route_name")).select(
         "user_id",

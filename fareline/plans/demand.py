@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fareline.functions.dates import DAY_TYPES, day_type, elapsed, is_recent, month_start, time_period, whole_seconds
 from fareline.functions.money import or_zero, ratio
 from fareline.operators.quantiles import percentiles
-from fareline.plans.building_blocks import STATION_PAIR, between_stations, trip_totals, with_modes
+from fareline.plans.building_blocks import STATION_PAIR, between_stations, totals_with_routes, trip_totals, with_tariffs
 from fareline.settings import REPORT_MONTHS, RUN_DATE
 from fareline.sources.schemas import MODES, ROUTES, TRIPS
 from fareline.sources.tables import read_table, read_tables
@@ -16,7 +16,8 @@ from fareline.sources.tables import read_table, read_tables
 
 def top_routes(trips: DataFrame, routes: DataFrame, modes: DataFrame, count: int = 10) -> DataFrame:
     """The `count` most ridden routes of each mode and month; ties go to the lowest `route_id`."""
-    ridden = with_modes(trip_totals(trips, month_start("trip_date").alias("month"), "route_id"), routes, modes)
+    dated = trips.withColumn("month", month_start("trip_date"))
+    ridden = with_tariffs(totals_with_routes(dated, routes, "month"), modes)
     group = ["month", "mode_id"]
     # With the totals kept out of the window, Spark cuts each task's rows to the top few before it shuffles them.
     mode_totals = ridden.groupBy(group).agg(F.sum("total_trips").alias("mode_trips"))

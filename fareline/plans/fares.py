@@ -7,8 +7,16 @@ from pyspark.sql import functions as F
 
 from fareline.functions.dates import months_before
 from fareline.functions.money import TOTAL, mean_fare, ratio, tariff_fare, total
-from fareline.operators.joins import tiled_join
-from fareline.plans.building_blocks import STATION_PAIR, between_stations, roll_up, trip_totals, with_modes
+from fareline.operators.joins import Lookup, look_up, tiled_join
+from fareline.plans.building_blocks import (
+    STATION_PAIR,
+    between_stations,
+    roll_up,
+    totals_with_routes,
+    trip_totals,
+    with_modes,
+    with_tariffs,
+)
 from fareline.settings import REPORT_MONTHS, RUN_DATE
 from fareline.sources.schemas import MODES, ROUTE_STATIONS, ROUTES, TRIPS
 from fareline.sources.tables import read_table, read_tables
@@ -38,7 +46,7 @@ def price_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
 def list_offered_rides(stops: DataFrame, routes: DataFrame, modes: DataFrame) -> DataFrame:
     """The fare table: each ordered pair of stops of a route with a known mode, priced from no miles to all of them."""
     length = F.col("distance_miles")
-    starts = with_modes(stops, routes, modes).select(
+    starts = with_tariffs(look_up(stops, Lookup(routes, "route_id"), spread_by=["station_id"]), modes).select(
         "route_id",
         F.col("station_id").alias("start_station_id"),
         tariff_fare(length * 0).alias("min_fare"),
@@ -69,7 +77,7 @@ def payment_mix(spark: SparkSession, data_dir: str, start: date = _WINDOW_START,
 
 
 def _pair_totals_with_modes(trips: DataFrame, routes: DataFrame, modes: DataFrame, *keys: str) -> DataFrame:
-    return with_modes(trip_totals(between_stations(trips), *STATION_PAIR, "route_id", *keys), routes, modes)
+    return with_tariffs(totals_with_routes(between_stations(trips), routes, *STATION_PAIR, *keys), modes)
 
 
 def compare_pair_fares(trips: DataFrame, routes: DataFrame, modes: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fareline.functions.dates import elapsed, exact_seconds, seconds
 from fareline.functions.money import or_zero, ratio, total
 from fareline.operators.ordering import POSITION, Ordering
-from fareline.plans.building_blocks import STATION_PAIR
+from fareline.plans.building_blocks import STATION_PAIR, with_routes
 from fareline.sources.schemas import ROUTES, TRIPS
 from fareline.sources.tables import read_table, read_tables
 
@@ -69,9 +69,7 @@ def link_journeys(trips: DataFrame, routes: DataFrame, max_wait_minutes: int = M
     A trip whose end time is missing or before its start is taken to end when it starts. A journey has the id of its
     first trip, and every trip is in exactly one journey.
     """
-    legs = trips.join(routes.select("route_id", "mode_id"), "route_id", "left").withColumn(
-        "end_time", F.greatest("start_time", "end_time")
-    )
+    legs = with_routes(trips, routes, "left").withColumn("end_time", F.greatest("start_time", "end_time"))
     journeys = Ordering(trips, _IN_TIME_ORDER, group=["user_id"]).sessions(
         legs,
         ["end_time"],

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from fareline.functions.bands import usage_category, user_segment
 from fareline.functions.dates import day_name, day_of_week, day_type, is_recent, month_start, time_period
 from fareline.functions.money import or_zero, ratio
-from fareline.plans.building_blocks import roll_up, trip_totals, with_modes, with_tariffs
+from fareline.operators.joins import Lookup, look_up
+from fareline.plans.building_blocks import roll_up, totals_with_routes, trip_totals, with_routes, with_tariffs
 from fareline.plans.summaries import summarize_rider_months, summarize_routes
 from fareline.settings import REPORT_MONTHS, RUN_DATE
 from fareline.sources.schemas import MODES, ROUTES, STATIONS, TRIPS, USERS
@@ -47,7 +48,7 @@ def monthly_user_spending(spark: SparkSession, data_dir: str) -> DataFrame:
 def mode_rider_totals(trips: DataFrame, routes: DataFrame) -> DataFrame:
     """`trip_totals` per mode and rider. Counting these rows counts a mode's distinct riders."""
     mode_ids = routes.select("route_id", "mode_id").where(F.col("mode_id").isNotNull())
-    return roll_up(trip_totals(trips, "route_id", "user_id").join(mode_ids, "route_id"), "mode_id", "user_id")
+    return roll_up(totals_with_routes(trips, mode_ids, "user_id"), "mode_id", "user_id")
 
 
 def report_modes(mode_totals: DataFrame, modes: DataFrame) -> DataFrame:
@@ -132,10 +133,10 @@ def peak_usage(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, month
 
 def segment_riders(users: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFrame:
     """Every rider's lifetime profile, most trips first. Without trips, counts are 0 and money is null."""
-    with_modes = trips.join(routes.select("route_id", "mode_id"), "route_id", "left")
+    rides = with_routes(trips, routes, "left")
     # The calendar and the list of modes bound these two sets, whatever a rider's number of trips.
     profiles = roll_up(
-        trip_totals(with_modes, "user_id", "mode_id", month_start("trip_date").alias("month")),
+        trip_totals(rides, "user_id", "mode_id", month_start("trip_date").alias("month")),
         "user_id",
         modes_used=F.size(F.collect_set("mode_id")).cast("bigint"),
         active_months=F.size(F.collect_set("month")).cast("bigint"),
@@ -186,35 +187,37 @@ def enrich_trips(
 ) -> DataFrame:
     """One wide row per trip whose rider, route and mode are known. An unknown station only leaves its labels null."""
     places = stations.select("station_id", "station_name", "city")
-    with_riders = trips.join(users.select("user_id", "username", "preferred_payment_method"), "user_id")
-    return (
-        with_modes(with_riders, routes, modes)
-        .join(places.toDF("start_station_id", "start_station", "start_city"), "start_station_id", "left")
-        .join(places.toDF("end_station_id", "end_station", "end_city"), "end_station_id", "left")
-        .select(
-            "trip_id",
-            "user_id",
-            "username",
-            "preferred_payment_method",
-            "route_name",
-            F.col("mode_name").alias("transportation_mode"),
-            "start_station",
-            "end_station",
-            "start_city",
-            "end_city",
-            "trip_date",
-            F.year("trip_date").alias("year"),
-            F.month("trip_date").alias("month"),
-            day_of_week("trip_date").alias("day_of_week"),
-            F.hour("start_time").alias("hour"),
-            "fare_paid",
-            "distance_traveled",
-            "payment_method",
-            F.col("distance_miles").alias("route_distance"),
-            "estimated_duration_minutes",
-            day_type("trip_date").alias("day_type"),
-            time_period("start_time").alias("time_period"),
-        )
+    joined = look_up(
+        trips,
+        Lookup(users.select("user_id", "username", "preferred_payment_method"), "user_id"),
+        Lookup(routes, "route_id"),
+        Lookup(places.toDF("start_station_id", "start_station", "start_city"), "start_station_id", "left"),
+        Lookup(places.toDF("end_station_id", "end_station", "end_city"), "end_station_id", "left"),
+        spread_by=["trip_id"],
+    )
+    return with_tariffs(joined, modes).select(
+        "trip_id",
+        "user_id",
+        "username",
+        "preferred_payment_method",
+        "route_name",
+        F.col("mode_name").alias("transportation_mode"),
+        "start_station",
+        "end_station",
+        "start_city",
+        "end_city",
+        "trip_date",
+        F.year("trip_date").alias("year"),
+        F.month("trip_date").alias("month"),
+        day_of_week("trip_date").alias("day_of_week"),
+        F.hour("start_time").alias("hour"),
+        "fare_paid",
+        "distance_traveled",
+        "payment_method",
+        F.col("distance_miles").alias("route_distance"),
+        "estimated_duration_minutes",
+        day_type("trip_date").alias("day_type"),
+        time_period("start_time").alias("time_period"),
     )
 
 
@@ -225,9 +228,10 @@ def trip_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headline_figures(trips: DataFrame, users: DataFrame, routes: DataFrame, modes: DataFrame) -> DataFrame:
     """Exactly one row over the trips of `enrich_trips`. Routes that share a name count as one."""
-    of_known_riders = trip_totals(trips, "user_id", "route_id").join(users, "user_id", "left_semi")
+    key = ("user_id", "route_id")
+    known = (Lookup(users.select("user_id"), "user_id", "left_semi"), Lookup(routes, "route_id"))
     return roll_up(
-        with_modes(of_known_riders, routes, modes),
+        with_tariffs(look_up(trip_totals(trips, *key), *known, spread_by=key, like=trips), modes),
         total_users=F.count_distinct("user_id"),
         active_routes=F.count_distinct("route_name"),
         active_modes=F.count_distinct("mode_name"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions.dates import month_start
 from fareline.operators.quantiles import percentiles
-from fareline.plans.building_blocks import trip_totals, with_modes
+from fareline.plans.building_blocks import totals_with_routes, with_tariffs
 from fareline.sources.schemas import MODES, ROUTES, TRIPS
 from fareline.sources.store import Table, store_table
 from fareline.sources.tables import read_tables
@@ -17,7 +17,8 @@ RIDER_SKETCHES = Table("rider_sketches")
 
 
 def _monthly_totals(trips: DataFrame, routes: DataFrame, modes: DataFrame, detail: str) -> DataFrame:
-    return with_modes(trip_totals(trips, month_start("trip_date").alias("month"), "route_id", detail), routes, modes)
+    dated = trips.withColumn("month", month_start("trip_date"))
+    return with_tariffs(totals_with_routes(dated, routes, "month", detail), modes)
 
 
 def sketch_riders(trips: DataFrame, routes: DataFrame, modes: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fareline.operators.ordering import number_rows
 from fareline.operators.sampling import sample_exact
+from fareline.plans.building_blocks import with_routes
 from fareline.sources.schemas import ROUTES, TRIPS
 from fareline.sources.tables import read_table, read_tables
 
@@ -31,9 +32,7 @@ def fill_end_times(trips: DataFrame, routes: DataFrame) -> DataFrame:
         .otherwise("unknown")
     )
     # Most trips have an end time and need no route, so they stay out of the join.
-    unfinished = trips.where(F.col("end_time").isNull()).join(
-        routes.select("route_id", "estimated_duration_minutes"), "route_id", "left"
-    )
+    unfinished = with_routes(trips.where(F.col("end_time").isNull()), routes, "left")
     return (
         trips.where(F.col("end_time").isNotNull())
         .unionByName(unfinished, allowMissingColumns=True)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from fareline.functions.dates import elapsed, seconds, whole_seconds
 from fareline.functions.money import FARE_CAP
 from fareline.network.stops import off_route_calls
+from fareline.operators.joins import Lookup, look_up
 from fareline.operators.ordering import Ordering
-from fareline.plans.building_blocks import STATION_PAIR, with_modes
+from fareline.plans.building_blocks import STATION_PAIR, with_tariffs
 from fareline.settings import RUN_DATE
 from fareline.sources.schemas import MODES, ROUTE_STATIONS, ROUTES, TRIPS
 from fareline.sources.scratch import Materialized
@@ -43,19 +44,20 @@ def find_implausible(trips: DataFrame, stops: DataFrame, routes: DataFrame, mode
         "ends_before_start": F.col("end_time") < F.col("start_time"),
         "date_mismatch": F.abs(F.datediff("trip_date", F.col("start_time").cast("date"))) > 1,
         "future_date": F.col("trip_date") > as_of,
-        "off_route": F.isnotnull("stray"),
+        "off_route": F.col("strays"),
     }
     # The few rides that leave their route are found first, so that trips are joined to those and not to all stops.
     ride = ["route_id", *STATION_PAIR]
     calls = trips.select(ride).distinct().withColumn("station_id", F.explode(F.array(*STATION_PAIR)))
-    strays = off_route_calls(calls.dropna(subset="station_id"), stops).select(F.struct(ride).alias("stray")).distinct()
-    issues = F.array(*(F.when(test, issue) for issue, test in tests.items()))
-    return (
-        with_modes(trips, routes, modes, "left")
-        .join(Materialized(strays).rows, F.struct(ride) == F.col("stray"), "left")
-        .select("trip_id", F.explode(issues).alias("issue"))
-        .dropna()
+    strays = off_route_calls(calls.dropna(subset="station_id"), stops).select(F.struct(ride), F.lit(True)).distinct()
+    marked = look_up(
+        trips.withColumn("ride", F.struct(ride)),
+        Lookup(routes, "route_id", "left"),
+        Lookup(Materialized(strays.toDF("ride", "strays")).rows, "ride", "left"),
+        spread_by=["trip_id"],
     )
+    issues = F.array(*(F.when(test, issue) for issue, test in tests.items()))
+    return with_tariffs(marked, modes, "left").select("trip_id", F.explode(issues).alias("issue")).dropna()
 
 
 def implausible_trips(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.operators.claims import first_claims
+from fareline.operators.joins import Lookup, look_up
 from fareline.sources.schemas import Field, Schema
 from fareline.sources.tables import TableReader
 
@@ -79,28 +80,28 @@ def value_breaches(fields: Iterable[Field]) -> Breaches:
     return breaches
 
 
-def check_rows(rows: DataFrame, fields: Sequence[Field], read: TableReader) -> DataFrame:
+def check_rows(rows: DataFrame, fields: Sequence[Field], read: TableReader, row_id: str = "feed_id") -> DataFrame:
     """Flag every breach of the fields' constraints but uniqueness. `read` gives the tables that they refer to."""
-    joined, breaches = rows, dict(value_breaches(fields))
+    parents, breaches = {}, dict(value_breaches(fields))
     for field in fields:
         if field.references:
             known = f"_known_{field.name}"
-            parents = read(field.references.name).select(*field.references.key).toDF(known)
-            joined = joined.join(parents, F.col(field.name) == F.col(known), "left")
-            breaches["foreign_key", field.name] = F.col(field.name).isNotNull() & F.col(known).isNull()
-    return flag(joined, breaches).drop(*(f"_known_{field.name}" for field in fields))
+            keys = read(field.references.name).select(*field.references.key, F.lit(True)).toDF(field.name, known)
+            parents[known] = Lookup(keys, field.name, "left")
+            breaches["foreign_key", field.name] = F.isnotnull(field.name) & F.isnull(known)
+    return flag(look_up(rows, *parents.values(), spread_by=[row_id]), breaches).drop(*parents)
 
 
-def check_unique(checked: DataFrame, in_use: Sequence[DataFrame], order: str = "feed_id") -> DataFrame:
-    """Flag the valid rows whose key is stored, or belongs to a valid row that is earlier by the unique `order`.
+def check_unique(checked: DataFrame, in_use: Sequence[DataFrame], row_id: str = "feed_id") -> DataFrame:
+    """Flag the valid rows whose key is stored, or belongs to a valid row with a lower `row_id`.
 
     `in_use` has one DataFrame for each unique key, with that key's columns and its stored values.
     """
     joined, breaches = checked, {}
     for taken in in_use:
         name = "+".join(taken.columns)
-        first = first_claims(checked.where(is_valid()), taken, taken.columns, order)
-        joined = joined.join(first.withColumn(f"_first_{name}", F.lit(True)), order, "left")
+        first = first_claims(checked.where(is_valid()), taken, taken.columns, row_id)
+        joined = joined.join(first.withColumn(f"_first_{name}", F.lit(True)), row_id, "left")
         breaches["unique", name] = is_valid() & F.col(f"_first_{name}").isNull()
     return flag(joined, breaches).select(checked.columns)
 

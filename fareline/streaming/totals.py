@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fareline.functions.dates import hour_start
 from fareline.operators.claims import keys_in_use
 from fareline.operators.merging import add, merge_totals
-from fareline.plans.building_blocks import roll_up, trip_totals
+from fareline.plans.building_blocks import roll_up, totals_with_routes
 from fareline.plans.reports import mode_rider_totals, report_modes
 from fareline.plans.summaries import rider_month_totals, route_totals
 from fareline.sources.schemas import MODES, ROUTES, TRIPS
@@ -73,8 +73,8 @@ def maintain_hourly_demand(
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
         mode_ids = read(ROUTES.name).select("route_id", "mode_id").dropna()
-        per_route = trip_totals(batch, hour_start("start_time").alias("window_start"), "route_id")
-        hourly = roll_up(per_route.join(mode_ids, "route_id"), *window)
+        timed = batch.withColumn("window_start", hour_start("start_time"))
+        hourly = roll_up(totals_with_routes(timed, mode_ids, "window_start"), *window)
         demand = hourly.select(*window, F.col("total_trips").alias("boardings"), "total_revenue")
         fold_into(transaction, HOURLY_DEMAND, demand, merge=merge)
 

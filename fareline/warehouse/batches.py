@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.operators.claims import keys_in_use, lost_claims
-from fareline.operators.joins import join_per_key
+from fareline.operators.joins import Lookup, look_up
 from fareline.quality.constraints import flag, is_valid
 from fareline.quality.violations import check_trips
 from fareline.sources.schemas import TRIP_FEED, TRIPS
@@ -14,6 +14,7 @@ from fareline.warehouse.build import open_warehouse
 from fareline.warehouse.ingest import store_checked_trips
 from fareline.warehouse.intake import LoadReport, new_messages, read_receipts, read_rejected
 
+_CLAIM = ("batch_id", "trip_id")
 _REPEATED_ID = ("unique", "trip_id")
 _FAILED_BATCH = ("batch", "batch_id")
 
@@ -26,31 +27,38 @@ def add_trip_batches(store: Store, messages: DataFrame) -> LoadReport:
     """
     with store.transaction() as transaction:
         fresh = new_messages(messages, TRIP_FEED, transaction)
-        checked = transaction.materialize(_check_each_batch_alone(fresh, transaction)).rows
+        each_row = transaction.materialize(check_trips(fresh, transaction.read))
+        checked = transaction.materialize(_flag_repeats(each_row.rows, transaction)).rows
 
         # Batches that are sound by themselves then compete for the trip ids that they share.
         unsound = checked.where(~is_valid()).select("batch_id").distinct()
-        claims = join_per_key(checked, unsound, ["batch_id"], "left_anti").select("batch_id", "trip_id")
-        with lost_claims(claims.toDF("claimant", "item")) as lost:
-            return store_checked_trips(transaction, _fail_batches(checked, unsound, lost.rows.toDF(*claims.columns)))
+        sound = look_up(checked, Lookup(unsound, "batch_id", "left_anti"), spread_by=TRIP_FEED.key)
+        with lost_claims(sound.select(*_CLAIM).toDF("claimant", "item")) as lost:
+            return store_checked_trips(transaction, _fail_batches(checked, unsound, lost.rows.toDF(*_CLAIM)))
 
 
-def _check_each_batch_alone(messages: DataFrame, warehouse: Snapshot) -> DataFrame:
-    """Flag invalid rows, and those whose `trip_id` is stored or occurs twice in their batch."""
-    checked = check_trips(messages, warehouse.read)
-    in_use = keys_in_use(messages, warehouse.read(TRIPS.name), TRIPS.key, rising=True)
-    stored = in_use.withColumn("stored", F.lit(True))
-    doubled = messages.groupBy("batch_id", "trip_id").agg((F.count("*") > 1).alias("doubled")).where("doubled")
-    marked = join_per_key(join_per_key(checked, stored, TRIPS.key, "left"), doubled, ["batch_id", "trip_id"], "left")
-    return flag(marked, {_REPEATED_ID: F.col("stored") | F.col("doubled")}).select(checked.columns)
+def _flag_repeats(messages: DataFrame, warehouse: Snapshot) -> DataFrame:
+    """Flag the rows whose `trip_id` is stored or occurs twice in their batch."""
+    stored = keys_in_use(messages, warehouse.read(TRIPS.name), TRIPS.key, rising=True)
+    doubled = messages.dropna(subset=_CLAIM).groupBy(*_CLAIM).count().where(F.col("count") > 1).drop("count")
+    marked = _mark(messages, stored=stored, doubled=doubled)
+    return flag(marked, {_REPEATED_ID: F.col("stored") | F.col("doubled")}).drop("stored", "doubled")
 
 
 def _fail_batches(checked: DataFrame, unsound: DataFrame, lost: DataFrame) -> DataFrame:
     """Flag the rows whose `trip_id` went to an earlier batch, and then the innocent rows of every failed batch."""
-    failed = unsound.union(lost.select("batch_id").distinct()).withColumn("failed", F.lit(True))
-    marked = checked.join(lost.withColumn("lost", F.lit(True)), ["batch_id", "trip_id"], "left")
-    offenders = flag(join_per_key(marked, failed, ["batch_id"], "left"), {_REPEATED_ID: F.col("lost")})
-    return flag(offenders, {_FAILED_BATCH: is_valid() & F.col("failed")}).select(checked.columns)
+    marked = _mark(checked, lost=lost, failed=unsound.union(lost.select("batch_id").distinct()))
+    return flag(flag(marked, {_REPEATED_ID: F.col("lost")}), {_FAILED_BATCH: is_valid() & F.col("failed")})
+
+
+def _mark(messages: DataFrame, **key_sets: DataFrame) -> DataFrame:
+    """Add a column for each set of distinct keys, true where a message has one of them and otherwise null."""
+    keys = {f"_{name}": F.struct(*listed.columns) for name, listed in key_sets.items()}
+    lookups = [
+        Lookup(listed.select(keys[f"_{name}"], F.lit(True)).toDF(f"_{name}", name), f"_{name}", "left")
+        for name, listed in key_sets.items()
+    ]
+    return look_up(messages.withColumns(keys), *lookups, spread_by=TRIP_FEED.key).drop(*keys)
 
 
 def describe_batches(warehouse: Snapshot, report: LoadReport) -> DataFrame:

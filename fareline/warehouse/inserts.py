@@ -41,7 +41,7 @@ def insert_rows(store: Store, table: Schema, rows: DataFrame, now: datetime) ->
         received = offered.rows.withColumn("received_at", wall_clock(now))
         completed = apply_defaults(received, fields, is_omitted=lambda _: F.lit(False))
         in_use = [keys_in_use(completed, transaction.read(table.name), key) for key in unique_keys]
-        checked = check_unique(check_rows(completed, fields, transaction.read), in_use, order="position")
+        checked = check_unique(check_rows(completed, fields, transaction.read, "position"), in_use, "position")
         if reasons := checked.where(~is_valid()).select(F.explode("reasons")).groupBy("col").count().collect():
             raise ConstraintError(table.name, dict(reasons))
 

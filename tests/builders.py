@@ -1,6 +1,7 @@
 """Building small tables from dicts. Dates, times and amounts may be given as text; missing columns are null."""
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 from decimal import Decimal
@@ -9,6 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fareline.sources.schemas import BASE_TABLES, FEEDS, Field, Schema
 from fareline.sources.tables import table_path
@@ -70,3 +72,9 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
 def sorted_values(rows: DataFrame, *columns: str) -> list[tuple]:
     chosen = rows.select(*columns) if columns else rows
     return values(chosen.coalesce(1).sortWithinPartitions(chosen.columns))
+
+
+def busiest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that come out of the fullest task. All columns are fetched, so no step is pruned."""
+    loads = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
+    return max(loads.values()) / loads.total()

@@ -1,28 +1,22 @@
 """The skew-proof operators against the plain, single-task way of computing the same thing."""
 
 import random
-from collections import Counter
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fareline.operators.claims import lost_claims
-from fareline.operators.joins import tiled_join
+from fareline.operators.joins import Lookup, look_up, tiled_join
 from fareline.operators.ordering import POSITION, Ordering, number_rows
 from fareline.operators.quantiles import percentiles
 from fareline.operators.sampling import sample_exact
 from fareline.settings import SLICE_ROWS, TASK_LINKS, TILE_ROWS
-from tests.builders import sorted_values
+from tests.builders import busiest_task_share, sorted_values
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
-def busiest_task_share(rows) -> float:
-    loads = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
-    return max(loads.values()) / loads.total()
-
-
 @pytest.fixture
 def skewed(spark):
     """A third of the rows have the key 'hot' and one single time, another third have a null key."""
@@ -76,6 +70,16 @@ def test_sessions_are_whole_however_many_cuts_they_span(spark, configure, run_le
     assert sorted_values(runs) == [(1, first, min(first + run_length, 2000) - 1) for first in firsts]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_salted_lookup_equals_a_join_and_spreads_hot_and_null_keys(spark, configure, how):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(9000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 500 END AS key")
+    table = spark.range(400).selectExpr("id AS key", "id * 2 AS label")
+    salted = look_up(rows, Lookup(table, "key", how), spread_by=["id"])
+    assert sorted_values(salted) == sorted_values(rows.join(table, "key", how))
+    assert busiest_task_share(salted) < 0.25
+
+
 def test_tiled_join_equals_a_join_and_spreads_a_hot_key(spark, configure):
     configure({TILE_ROWS.key: 10})
     left = spark.range(300).selectExpr("IF(id < 100, 0, id % 70) AS key", "id AS a")

@@ -3,11 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from fareline.catalog import QUERIES
+from fareline.operators.joins import join_per_key
 from fareline.plans.reports import enrich_trips
 from fareline.sources.schemas import MODES, ROUTES, STATIONS, TRIPS, USERS
 from fareline.sources.tables import read_tables
+from tests.builders import busiest_task_share
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 LAZY_QUERIES = [name for name, query in QUERIES.items() if query.__module__.split(".")[1] in ("plans", "quality")]
@@ -51,17 +54,24 @@ def test_top_routes_are_cut_before_the_shuffle(spark, explain, town_dir):
     assert re.search("WindowGroupLimit.*Partial", explain(QUERIES["popular_routes"](spark, town_dir)))
 
 
-def test_the_shared_account_is_split_when_riders_are_too_many_to_broadcast(spark, configure, explain, region_dir):
+def test_a_hot_station_is_spread_when_stations_are_too_many_to_broadcast(spark, configure, region_dir):
+    configure({**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"})
+    trips, *labels = read_tables(spark, region_dir, TRIPS, USERS, ROUTES, MODES, STATIONS)
+    crowded = trips.withColumn("end_station_id", F.expr("IF(trip_id % 3 = 0, 1, end_station_id)"))
+    assert busiest_task_share(enrich_trips(crowded, *labels)) < 0.25
+
+
+def test_spark_can_split_a_hot_key_in_a_join_to_its_own_totals(spark, configure, explain):
     configure(
         {
             **NO_BROADCASTS,
-            "spark.sql.shuffle.partitions": 64,
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         }
     )
-    trips, *labels = read_tables(spark, region_dir, TRIPS, USERS, ROUTES, MODES, STATIONS)
-    master = enrich_trips(trips.repartition(8), *labels)
-    master.collect()
-    assert re.search(r"SortMergeJoin\(skew=true\) \[user_id", explain(master))
+    rows = spark.range(0, 20_000, numPartitions=8).selectExpr("IF(id % 20 = 0, id, 0) AS key", "xxhash64(id) AS value")
+    totals = rows.groupBy("key").count()
+    for joined, is_split in ((rows.join(totals, "key"), False), (join_per_key(rows, totals, ["key"]), True)):
+        assert len(joined.collect()) == 20_000
+        assert ("skew=true" in explain(joined)) == is_split
