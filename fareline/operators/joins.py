@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fareline.settings import TILE_ROWS, shuffle_partitions
 
+# A lookup samples this share of the rows, salts this many keys, and copies each of them this often per partition.
 _SAMPLE_SHARE = 0.01
 _SALTED_KEYS = 32
 _SALTS_PER_PARTITION = 4

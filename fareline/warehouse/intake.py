@@ -40,13 +40,13 @@ def new_messages(messages: DataFrame, feed: Schema, warehouse: Snapshot) -> Data
     if "fingerprint" in messages.columns:
         # A message released from quarantine stays the same message, even if it has been corrected.
         fingerprint = F.coalesce("fingerprint", fingerprint)
-    offered = messages.select(*feed.columns, fingerprint.alias("fingerprint"))
+    offered = messages.select(*feed.columns, fingerprint.alias("fingerprint")).distinct()
     if receipts(feed).name not in warehouse:
-        return offered.distinct()
+        return offered
 
     accepted, rejected = (warehouse.read(name).select(*_MESSAGE_KEY) for name in load_history(feed))
     decided = keys_in_use(offered, accepted.union(rejected), _MESSAGE_KEY, rising=True)
-    return join_per_key(offered, decided, _MESSAGE_KEY, "left_anti").distinct()
+    return join_per_key(offered, decided, _MESSAGE_KEY, "left_anti")
 
 
 def with_ids(rows: DataFrame, target: Schema, warehouse: Snapshot, order: str) -> DataFrame:
