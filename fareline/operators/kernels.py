@@ -31,7 +31,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _lowest_connected(size: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+def lowest_connected(size: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
     """For each position, the lowest one connected to it: hook higher roots under lower ones, flatten, and repeat."""
     root = np.arange(size)
     while (root[src] != root[dst]).any():
@@ -49,7 +49,7 @@ def elect_leaders(batches: Iterator[pa.RecordBatch], chunk_rows: int) -> Iterato
         lots[src], lots[dst] = links["src_lot"].to_numpy(), links["dst_lot"].to_numpy()
         by_lot = np.argsort(lots)
         rank = np.argsort(by_lot)
-        leader = by_lot[_lowest_connected(len(nodes), rank[src], rank[dst])]
+        leader = by_lot[lowest_connected(len(nodes), rank[src], rank[dst])]
         yield pa.record_batch({"node": nodes[by_lot], "leader": nodes[leader], "lot": lots[leader]})
 
 

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.sources.files import TemporaryLocation
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -25,6 +29,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryLocation:
     return TemporaryLocation(spark, _shared_folder(spark), f"fareline-{purpose}")
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, have Spark remove a query's shuffle files when it ends, not at some later garbage collection.
+
+    A job of several large steps, each written to a scratch table, then needs the disk of its largest step only.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 class Materialized:
     """A DataFrame computed once into a scratch table, to cut its lineage or to share it between several plans.
 
