@@ -23,7 +23,7 @@ from fareline.sources.scratch import Materialized
 
 THRESHOLD = 0.7
 MAX_EXAMPLES = 40_000
-MAX_WORDS = 1_000
+MAX_TERMS = 1_000
 
 # Neutral names of groups. The words of one line can stand in each other's place.
 IDENTITY_TERMS = (
@@ -39,18 +39,22 @@ IDENTITY_TERMS = (
 )
 
 _WORD = re.compile(r"\w+")
-# The likelihood-ratio statistic that chance exceeds for one word in a thousand.
-_SIGNIFICANT = 10.83
+# A longer word also counts as its first letters, so that an insult is recognised in inflections not seen before.
+_STEM_LETTERS = 5
+# The evidence that one text gives for a term's place in the vocabulary, however often it repeats the term.
+_MAX_MENTIONS = 3
+# The likelihood-ratio statistic that chance exceeds for one term in ten thousand.
+_SIGNIFICANT = 15.14
 # Added to a text's length, so that one word does not decide a very short text by its share alone.
 _LENGTH_PRIOR = 50
-# A weight's prior standard deviation per unit of its word's log frequency ratio (after Wang and Manning, 2012).
-_WEIGHT_SCALE = 10.0
+# A weight's prior standard deviation per unit of its term's log frequency ratio (after Wang and Manning, 2012).
+_WEIGHT_SCALE = 15.0
 _ENTRIES = "array<struct<feature: int, value: float>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The logit of a text is `intercept` plus each word's weight times the square root of its share of the text."""
+    """The logit of a text is `intercept` plus each term's weight times the square root of its share of the words."""
 
     weights: Mapping[str, float]
     intercept: float
@@ -62,23 +66,24 @@ def train_toxicity(
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     pairing: float = 1.0,
     max_examples: int = MAX_EXAMPLES,
-    max_words: int = MAX_WORDS,
+    max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
     """Fit a model to the `docs` whose `doc_id` has a `toxic` label, 0 or 1, in `labels`.
 
     At most `max_examples` labelled documents, chosen by a hash of their id, are used. The vocabulary is the identity
-    terms and the `max_words` words that lean most significantly towards toxic texts. `pairing` is the cost of a squared
-    change of logit when identity terms are swapped; 0 gives a plain classifier.
+    terms and the `max_terms` words or stems that lean most significantly towards toxic texts. `pairing` is the cost of
+    a squared change of logit when identity terms are swapped; 0 gives a plain classifier.
 
     Null ids and labels are ignored, a null text is empty, and copies of a text count once. Where labels disagree, toxic
     wins. Without any labelled document every text scores 0.5.
     """
-    verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")))
+    is_toxic = F.col("toxic").cast("boolean").cast("int")
+    verdicts = labels.select("doc_id", is_toxic).dropna().groupBy("doc_id").max("toxic")
     chosen = verdicts.toDF("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     labelled = docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(chosen), "doc_id")
     with Materialized(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")), toxic=F.sum("toxic")) as examples:
         leanings = dict.fromkeys((term for terms in identity_terms for term in terms), 1.0)
-        leanings |= _telling_words(examples, max_words)
+        leanings |= _telling_terms(examples, max_terms)
         sample = _encode(examples.rows, list(leanings), identity_terms).orderBy("lot").limit(max_examples).toArrow()
 
     weights, intercept = fit_paired_logistic(
@@ -88,7 +93,7 @@ def train_toxicity(
         _WEIGHT_SCALE * np.array(list(leanings.values())),
         pairing,
     )
-    return ToxicityModel({word: float(weight) for word, weight in zip(leanings, weights) if weight}, intercept)
+    return ToxicityModel({term: float(weight) for term, weight in zip(leanings, weights) if weight}, intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -116,53 +121,59 @@ def _words(text: bytes) -> list[str]:
     return _WORD.findall(text.decode(errors="replace").lower())
 
 
-def _features(words: Sequence[str], vocabulary: Container[str]) -> dict[str, float]:
-    counts = Counter(filter(vocabulary.__contains__, words))
-    return {word: math.sqrt(count / (len(words) + _LENGTH_PRIOR)) for word, count in counts.items()}
+def _terms(words: list[str]) -> list[str]:
+    return words + [word[:_STEM_LETTERS] for word in words if len(word) > _STEM_LETTERS]
+
+
+def _features(words: list[str], vocabulary: Container[str]) -> dict[str, float]:
+    counts = Counter(filter(vocabulary.__contains__, _terms(words)))
+    return {term: math.sqrt(count / (len(words) + _LENGTH_PRIOR)) for term, count in counts.items()}
 
 
 def _score(model: ToxicityModel) -> Column:
     weights, intercept = dict(model.weights), model.intercept
 
     def score(text: bytes) -> float:
-        evidence = sum(weights[word] * value for word, value in _features(_words(text), weights).items())
+        evidence = sum(weights[term] * value for term, value in _features(_words(text), weights).items())
         return float(sigmoid(intercept + evidence))
 
     return per_text(score, "double")(text_bytes())
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts, toxic = Counter(), Counter()
-        for text, label in zip(batch["text"], batch["toxic"].to_pylist()):
-            present = set(_words(text.as_py()))
-            texts.update(present)
-            toxic.update(present if label else ())
-        counts = [pa.array(column, pa.int64()) for column in (texts.values(), [toxic[word] for word in texts])]
-        yield pa.record_batch([pa.array(list(texts), pa.string()), *counts], names=["word", "texts", "toxic"])
-
-
-def _telling_words(examples: Materialized, max_words: int) -> dict[str, float]:
-    """The words that most significantly prefer toxic texts, each with the log of how much more often they hold it."""
+        for label in (0, 1):
+            mentions = Counter()
+            for text in batch["text"].filter(batch["toxic"].to_numpy() == label):
+                for term, count in Counter(_terms(_words(text.as_py()))).items():
+                    mentions[term] += min(count, _MAX_MENTIONS)
+            if mentions:
+                labels = np.full(len(mentions), label)
+                yield pa.record_batch({"term": list(mentions), "toxic": labels, "mentions": list(mentions.values())})
+
+
+def _telling_terms(examples: Materialized, max_terms: int) -> dict[str, float]:
+    """The terms that most significantly prefer toxic texts, each with the log of how much more often they have it."""
     toxic_share = ((examples.measures["toxic"] or 0) + 0.5) / (examples.count + 1)
-    counts = examples.rows.mapInArrow(_count_words, "word string, texts bigint, toxic bigint")
-    totals = counts.groupBy("word").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-    toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
+    counts = examples.rows.mapInArrow(_count_terms, "term string, toxic bigint, mentions bigint")
+    mentions, toxic = F.col("mentions"), F.col("toxic")
+    totals = counts.groupBy("term").agg(F.sum(mentions).alias("mentions"), F.sum(mentions * toxic).alias("toxic"))
+    clean = mentions - toxic
 
     def surprise(seen: Column, share: float) -> Column:
-        return F.when(seen > 0, 2 * seen * F.log(seen / (F.col("texts") * share))).otherwise(0)
+        return F.when(seen > 0, 2 * seen * F.log(seen / (mentions * share))).otherwise(0)
 
     leaning = F.log((toxic + toxic_share) / toxic_share) - F.log((clean + 1 - toxic_share) / (1 - toxic_share))
     rated = totals.select(
-        "word", leaning.alias("leaning"), (surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share)).alias("g")
+        "term", leaning.alias("leaning"), (surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share)).alias("g")
     )
     telling = rated.where((F.col("leaning") > 0) & (F.col("g") >= _SIGNIFICANT))
-    return dict(telling.orderBy(F.desc("g"), "word").limit(max_words).select("word", "leaning").collect())
+    return dict(telling.orderBy(F.desc("g"), "term").limit(max_terms).select("term", "leaning").collect())
 
 
 def _encode(examples: DataFrame, vocabulary: Sequence[str], identity_terms: Sequence[Sequence[str]]) -> DataFrame:
     """Each example's `features`, and their `changes` under each swap of the identity terms that it mentions."""
-    numbers = {word: number for number, word in enumerate(vocabulary)}
+    numbers = {term: number for number, term in enumerate(vocabulary)}
     swaps = identity_swaps(identity_terms)
 
     def encode(text: bytes) -> tuple[list, list]:
@@ -172,8 +183,8 @@ def _encode(examples: DataFrame, vocabulary: Sequence[str], identity_terms: Sequ
             if not swap.keys().isdisjoint(features):
                 change = Counter(_features([swap.get(word, word) for word in words], numbers))
                 change.subtract(features)
-                changes.append([(numbers[word], value) for word, value in change.items() if value])
-        return [(numbers[word], value) for word, value in features.items()], changes
+                changes.append([(numbers[term], value) for term, value in change.items() if value])
+        return [(numbers[term], value) for term, value in features.items()], changes
 
     encoded = per_text(encode, f"features {_ENTRIES}, changes array<{_ENTRIES}>")("text").alias("encoded")
     return examples.select(F.xxhash64("text").alias("lot"), "toxic", encoded).select("lot", "toxic", "encoded.*")
