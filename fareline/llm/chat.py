@@ -138,7 +138,7 @@ def format_conversations(
 
 def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
     """Add `part`, `parts` and, on the first turn of a later part, the `entry_state` in which the machine reaches it."""
-    whole = {"parts": F.lit(1).cast("bigint"), "part": F.lit(0).cast("bigint"), "entry_state": F.lit(None).cast("string")}
+    whole = {"parts": F.expr("1L"), "part": F.expr("0L"), "entry_state": F.lit(None).cast("string")}
     sizes = turns.groupBy("conversation").agg(F.ceil(F.count("*") / part_turns).alias("parts"))
     long = Materialized(sizes.where(F.col("parts") > 1))
     if long.count == 0:
@@ -150,9 +150,8 @@ def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
     placed = Materialized(order.numbered(divided, "position", first=0)).rows
     position = F.col("position")
     followed = Ordering(placed, by=["position"], group=["conv_id"]).with_previous(placed, "role")
-    parted = followed.withColumns(
-        {"part": F.floor(position / part_turns), "entry_state": F.when(position % part_turns == 0, F.col("previous_role"))}
-    )
+    entry_state = F.when(position % part_turns == 0, F.col("previous_role"))
+    parted = followed.withColumns({"part": F.floor(position / part_turns), "entry_state": entry_state})
     return short.withColumns(whole).unionByName(parted.drop("conv_id", "position", "previous_role"))
 
 
@@ -165,8 +164,8 @@ def parse_turns(text: Column, template: ChatTemplate = ChatTemplate()) -> Column
     def read(fields: Column) -> Column:
         return F.struct(template.unescape(fields[0]).alias("role"), template.unescape(fields[1]).alias("text"))
 
-    turns = F.filter(split(text, template.turn_start), lambda _, index: index > 0)
-    return F.transform(turns, lambda turn: bind(split(F.replace(turn, F.lit(template.turn_end)), template.text_start), read))
+    turns = F.filter(split(F.replace(text, F.lit(template.turn_end)), template.turn_start), lambda _, index: index > 0)
+    return F.transform(turns, lambda turn: bind(split(turn, template.text_start), read))
 
 
 def learned_text(segments: Column, template: ChatTemplate = ChatTemplate()) -> Column:

@@ -27,7 +27,8 @@ def align(text: Sequence[str], template: Sequence[str]) -> list[Pair]:
             pairs.append((right, bottom))
 
         in_text, in_template = _unique(text, left + 1, right), _unique(template, top + 1, bottom)
-        if anchors := longest_increasing([(at, in_template[word]) for word, at in in_text.items() if word in in_template]):
+        shared = [(at, in_template[word]) for word, at in in_text.items() if word in in_template]
+        if anchors := longest_increasing(shared):
             pairs += anchors
             gaps += pairwise([(left, top), *anchors, (right, bottom)])
     return sorted(pairs)

@@ -86,7 +86,8 @@ def _words_in_repeats(windows: Column) -> Column:
         return F.size(F.array_distinct(F.flatten(positions)))
 
     placed = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("at")))
-    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(bind(F.sort_array(placed), covered))
+    all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
+    return F.when(all_differ, 0).otherwise(bind(F.sort_array(placed), covered))
 
 
 def fit_prior(hosts: DataFrame) -> BetaPrior:

@@ -100,7 +100,8 @@ def _groups(prints: DataFrame, max_distance: int) -> Materialized:
         Materialized(prints.groupBy("fingerprint").agg(F.min("document").alias("document"))) as distinct,
         link_fingerprints(distinct, max_distance) as links,
     ):
-        labelled = distinct.rows.join(connected_components(links).toDF("fingerprint", "component"), "fingerprint", "left")
+        components = connected_components(links).toDF("fingerprint", "component")
+        labelled = distinct.rows.join(components, "fingerprint", "left")
         return Materialized(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
 
 
@@ -167,8 +168,8 @@ def _meet_probes(forest: DataFrame, broadcast: bool) -> DataFrame:
 
 def _build_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        nodes, edges = zip(*(build_tree(block.values.to_numpy()) for block in batch["nodes"]))
-        yield batch.drop_columns("nodes").append_column("nodes", pa.array(nodes)).append_column("edges", pa.array(edges))
+        nodes, edges = map(pa.array, zip(*(build_tree(block.values.to_numpy()) for block in batch["nodes"])))
+        yield batch.drop_columns("nodes").append_column("nodes", nodes).append_column("edges", edges)
 
 
 def _probe_trees(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:

@@ -43,6 +43,7 @@ ANCHOR_EXCERPTS = Limit("spark.fareline.llm.anchorExcerpts", 20_000)
 _SHARDS_AT_ONCE = 8
 _WINDOWS_AT_ONCE = 32_768
 _BLOCK = "doc_ids array<bigint>, text_hashes array<bigint>, sizes array<bigint>, data binary"
+_ANCHOR_COUNT = "anchor bigint, block bigint, runs int, in_two_texts boolean"
 _SPAN = "block bigint, start int, size int"
 _EXCERPT = f"{_SPAN}, anchor bigint, doc_id bigint, text binary"
 _SPAN_LIST = "array<struct<start: bigint, end: bigint>>"
@@ -108,14 +109,13 @@ def _spans_of_first_copies(docs: DataFrame, length: int) -> DataFrame:
 
 def _shared_anchors(blocks: DataFrame, length: int) -> DataFrame:
     """Per block, its anchors that are `shared` by two texts anywhere, and those of them that are `crowded`."""
-    counts = blocks.mapInArrow(partial(_count_anchors, length=length), "anchor bigint, block bigint, runs int, twice boolean")
-    same_anchor = Window.partitionBy("anchor")
-    totals = counts.withColumn("all_runs", F.sum("runs").over(same_anchor))
-    is_crowded = F.col("all_runs") > ANCHOR_EXCERPTS.of(blocks.sparkSession)
+    crowded = F.when(F.col("all_runs") > ANCHOR_EXCERPTS.of(blocks.sparkSession), F.col("anchor"))
     return (
-        totals.where(F.col("twice") | (F.col("all_runs") > F.col("runs")))
+        blocks.mapInArrow(partial(_count_anchors, length=length), _ANCHOR_COUNT)
+        .withColumn("all_runs", F.sum("runs").over(Window.partitionBy("anchor")))
+        .where(F.col("in_two_texts") | (F.col("all_runs") > F.col("runs")))
         .groupBy("block")
-        .agg(F.collect_list("anchor").alias("shared"), F.collect_list(F.when(is_crowded, F.col("anchor"))).alias("crowded"))
+        .agg(F.collect_list("anchor").alias("shared"), F.collect_list(crowded).alias("crowded"))
     )
 
 
@@ -157,7 +157,7 @@ def _count_anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
             "anchor": runs.anchors[heads],
             "block": np.full(len(heads), block.number),
             "runs": np.diff(heads, append=len(runs.anchors)).astype(np.int32),
-            "twice": np.minimum.reduceat(runs.texts, heads) < np.maximum.reduceat(runs.texts, heads),
+            "in_two_texts": np.minimum.reduceat(runs.texts, heads) < np.maximum.reduceat(runs.texts, heads),
         }
         yield pa.record_batch(counts)
 
@@ -205,7 +205,8 @@ def _settled_excerpts(block: _Block, spans: pa.RecordBatch) -> pa.RecordBatch:
     """Spans that need no search, joined up, as excerpts without text whose anchors only spread them over the tasks."""
     starts = spans["start"].to_numpy().astype(np.int64)
     starts, ends = merge_spans(starts, starts + spans["size"].to_numpy())
-    return _excerpts(block, None, Runs(starts, ends - starts, starts + block.number, block.ends.searchsorted(starts)), 1)
+    runs = Runs(starts, ends - starts, starts + block.number, block.ends.searchsorted(starts))
+    return _excerpts(block, None, runs, length=1)
 
 
 def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
