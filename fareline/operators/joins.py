@@ -1,6 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,47 +17,70 @@ _SALTS_PER_PARTITION = 4
 
 
 class Lookup(NamedTuple):
-    """A table that has one row per value of the column `key`, and how to join it: inner or any kind of left."""
+    """A table with one row per value of its `key` column or columns, and how to join it: inner or any kind of left."""
 
     table: DataFrame
-    key: str
+    key: str | Sequence[str]
     how: str = "inner"
 
+    @property
+    def columns(self) -> list[str]:
+        return [self.key] if isinstance(self.key, str) else list(self.key)
+
+    def key_hash(self) -> Column:
+        """The same for equal keys on both sides of the join, whatever their types, and apart from other lookups'."""
+        types = self.table.schema.toNullable()
+        values = (F.col(name).try_cast(types[name].dataType) for name in self.columns)
+        return F.xxhash64(F.lit(",".join(self.columns)), *values)
+
+    def key_is_null(self) -> Column:
+        return reduce(or_, map(F.isnull, self.columns))
+
 
 def look_up(rows: DataFrame, *lookups: Lookup, spread_by: Sequence[str], like: DataFrame | None = None) -> DataFrame:
     """Join rows to each of several tables in turn, salting the busiest keys of those too large to broadcast.
 
     Adaptive execution splits a partition only once its bytes stand out, and the rows of one key compress so well that
     a third of a table can pass unnoticed. So the rows of the keys that are most frequent in a sample, and of null
-    keys, are scattered by their `spread_by` columns, and only those keys' table rows are copied to meet them. If
-    `rows` are costly to compute, name the rows they derive from as `like`, to be sampled instead. The sampled rows
-    must be the same each time they are computed.
+    keys, are scattered by their `spread_by` columns, and only those keys' table rows are copied to meet them. One
+    sample serves all the lookups. If `rows` are costly to compute, name the rows they derive from as `like`, to be
+    sampled instead. The sampled rows must be the same each time they are computed.
     """
-    sampled = rows if like is None else like
-    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    for table, key, how in lookups:
-        if _will_be_broadcast(table):
-            rows = rows.join(table, key, how)
+    spark = rows.sparkSession
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(spark)
+    is_small = [will_be_broadcast(lookup.table) for lookup in lookups]
+    large = [lookup for lookup, small in zip(lookups, is_small) if not small]
+    busiest = _busiest_keys(rows if like is None else like, large, spread_by) if large else None
+    for lookup, small in zip(lookups, is_small):
+        if small:
+            rows = rows.join(lookup.table, lookup.columns, lookup.how)
             continue
-        is_busy = F.array_contains(_busiest_values(sampled, key, spread_by), F.col(key))
-        scatter = F.when(F.isnull(key) | is_busy, F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)
-        last_salt = table.withColumn("_salt", F.when(is_busy, salts - 1).otherwise(0))
+        is_busy = F.array_contains(busiest, lookup.key_hash())
+        scatter = F.when(lookup.key_is_null() | is_busy, F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)
+        last_salt = lookup.table.withColumn("_salt", F.when(is_busy, salts - 1).otherwise(0))
         copies = last_salt.withColumn("_salt", F.explode(F.sequence(F.lit(0), "_salt")))
-        rows = rows.withColumn("_salt", scatter).join(copies, [key, "_salt"], how).drop("_salt")
+        rows = rows.withColumn("_salt", scatter).join(copies, [*lookup.columns, "_salt"], lookup.how).drop("_salt")
     return rows
 
 
-def _will_be_broadcast(table: DataFrame) -> bool:
-    """Whether the size that `explain("cost")` shows is within `spark.sql.autoBroadcastJoinThreshold`."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+def estimated_bytes(table: DataFrame) -> int:
+    """The size that `explain("cost")` shows."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def will_be_broadcast(table: DataFrame) -> bool:
+    """Whether the table is known to be within `spark.sql.autoBroadcastJoinThreshold`."""
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _busiest_values(rows: DataFrame, key: str, spread_by: Sequence[str]) -> Column:
-    """A subquery for the most frequent keys of a sample. Both sides of a join use it, so nothing in it is random."""
-    in_sample = F.shiftrightunsigned(F.xxhash64(key, *spread_by), 1) < int(_SAMPLE_SHARE * 2**63)
-    counts = rows.where(in_sample & F.isnotnull(key)).groupBy(key).count()
-    return counts.orderBy(F.desc("count"), key).limit(_SALTED_KEYS).agg(F.collect_list(key)).scalar()
+def _busiest_keys(rows: DataFrame, lookups: Sequence[Lookup], spread_by: Sequence[str]) -> Column:
+    """A subquery for the hashes of a sample's most frequent keys. Both sides of a join use it, so it is not random."""
+    keys = [name for lookup in lookups for name in lookup.columns]
+    sample = rows.where(F.shiftrightunsigned(F.xxhash64(*keys, *spread_by), 1) < int(_SAMPLE_SHARE * 2**63))
+    hashes = F.array(*(F.when(~lookup.key_is_null(), lookup.key_hash()) for lookup in lookups))
+    counts = sample.select(F.explode(hashes).alias("key")).dropna().groupBy("key").count()
+    busiest = counts.orderBy(F.desc("count"), "key").limit(_SALTED_KEYS * len(lookups))
+    return busiest.agg(F.collect_list("key")).scalar()
 
 
 def join_per_key(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -9,6 +9,7 @@ never the result.
 import json
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -32,9 +33,10 @@ _INNER, _ENDS_SLICE, _BEGINS_SLICE = 0, 1, 2
 
 
 class Ordering:
-    """The ascending order of `rows` by the columns `by` within each `group`. Together they must identify a row.
+    """The ascending order of `rows` by the columns `by` within each `group`.
 
-    The methods take these same rows, with any other columns.
+    Rows that tie take any order among themselves, so they should be equal in all that matters. The methods take these
+    same rows, with any other columns.
     """
 
     def __init__(self, rows: DataFrame, by: Sequence[str], group: Sequence[str] = ()):
@@ -125,7 +127,9 @@ class Ordering:
             return _unsliced(rows)
 
         as_text = ", ".join(f"`{name}`: string" for name in self._key_type.names)
-        cuts = F.from_json(F.lit(json.dumps(self._cuts)), f"array<struct<{as_text}>>").cast(ArrayType(self._key_type))
+        # As a subquery over a local table, the cuts are data that the plan refers to, not text repeated inside it.
+        listed = rows.sparkSession.createDataFrame(pa.table({"cuts": [json.dumps(self._cuts)]}))
+        cuts = listed.select(F.from_json("cuts", f"array<struct<{as_text}>>").cast(ArrayType(self._key_type))).scalar()
         key, index = F.col("_key"), F.col("_cuts_before")
 
         # A binary search for the number of cuts before each row, one projection per step.
