@@ -28,9 +28,12 @@ def csv_fields(record: Column) -> Column:
 
 def json_fields(record: Column) -> Column:
     """One JSON object as a map of text values, in which an absent field differs from an explicit null."""
-    # Inside an array the parser has to read on after the object, so it notices anything that follows.
-    objects = F.from_json(F.concat(F.lit("["), record, F.lit(",{}]")), "array<map<string,string>>", _STRICT_JSON)
-    return F.when(F.size(objects) == 2, F.get(objects, 0))
+    # Inside an array the parser has to read on after the object, so it notices anything that follows. The element that
+    # must come next holds the record's own digest, which a record that closes the array early cannot contain.
+    digest = F.sha2(record, 256)
+    wrapped = F.concat(F.lit("["), record, F.lit(',{"end":"'), digest, F.lit('"}]'))
+    objects = F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON)
+    return F.when(F.get(objects, 1)["end"] == digest, F.get(objects, 0))
 
 
 def decimal_number(text: Column, decimal_type: str) -> Column:

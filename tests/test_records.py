@@ -47,6 +47,7 @@ def test_a_very_long_field_is_read_whole(spark):
     [
         (csv_fields, ['a"b,c', '"a,b', '"a"b', ' "a"', "a\nb", "a\n\n", None]),
         (json_fields, ['{"a": 1} x', '{"a": 1}]', "{}{}", "{},{}", "[{}]"]),
+        (json_fields, ['{"username":"a","email":"b"},{}] junk', '{},{"end":""}]', '{},{"end":null}] [{}']),
         (json_fields, ["{'a': 1}", '{"a": 1,}', "null", "7", "", None]),
         (iso_date, ["2023-02-29", "2024-1-01", "20240101", "2024", " 2024-01-01", "2024-01-01\n", "0000-01-01", ""]),
         (lambda text: decimal_number(text, "decimal(4,2)"), ["99.995", "1,5", " 1", "1e1", "NaN", ".", "-", "１"]),
