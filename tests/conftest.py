@@ -13,8 +13,9 @@ from tests.datasets import awkward_tables, small_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     conf = {
+        "spark.checkpoint.dir": tmp_path_factory.mktemp("checkpoints").as_uri(),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         # A zone with daylight saving exposes any wall-clock time that passes through a zoned timestamp.
