@@ -11,19 +11,16 @@ from fareline.sources.scratch import Materialized
 from fareline.sources.tables import read_table
 
 _SHARES = ("morning_share", "evening_share", "weekend_share")
-_GRID_STEPS = 100
 
 
 def _find_centres(riders: DataFrame, clusters: int, seed: int) -> list[list[float]]:
-    """k-means over the cells of a fine grid, weighted by their riders. It costs the same for any number of riders."""
-    pooled = riders.groupBy(*(F.floor(F.col(name) * _GRID_STEPS) for name in _SHARES)).agg(
-        F.array(*map(F.avg, _SHARES)).alias("mean"), F.count("*").alias("riders")
-    )
-    with Materialized(pooled.select("mean", "riders")) as cells:
-        if cells.count <= clusters:
-            return [cell.mean for cell in cells.rows.collect()]
-        means = KMeans(weightCol="riders", k=clusters, maxIter=100, tol=1e-3, seed=seed)
-        fitted = means.fit(cells.rows.withColumn("features", array_to_vector(F.col("mean"))))
+    """k-means over all distinct points, each weighted by its riders, to a tolerance that follows their spread."""
+    spread = F.greatest(*map(F.stddev_pop, _SHARES))
+    with Materialized(riders.groupBy(*_SHARES).agg(F.count("*").alias("riders")), spread=spread) as points:
+        if points.count == 0:
+            return []
+        means = KMeans(weightCol="riders", k=clusters, maxIter=100, tol=1e-3 * points.measures["spread"], seed=seed)
+        fitted = means.fit(points.rows.withColumn("features", array_to_vector(F.array(*_SHARES))))
         return [centre.tolist() for centre in fitted.clusterCenters()]
 
 

@@ -1,10 +1,10 @@
 """How a rider's consecutive trips connect. A shared account counts as one rider, however many trips it holds."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.functions.dates import elapsed, exact_seconds, seconds
-from fareline.functions.money import or_zero, ratio, total
+from fareline.functions.money import ratio, total
 from fareline.operators.ordering import POSITION, Ordering
 from fareline.plans.building_blocks import STATION_PAIR, with_routes
 from fareline.sources.schemas import ROUTES, TRIPS
@@ -12,7 +12,6 @@ from fareline.sources.tables import read_table, read_tables
 
 MAX_WAIT_MINUTES = 30
 _IN_TIME_ORDER = ("start_time", "trip_id")
-_WORD_BITS = 64
 
 
 def find_transfers(trips: DataFrame, max_wait_minutes: int = MAX_WAIT_MINUTES) -> DataFrame:
@@ -54,15 +53,6 @@ def route_transfers(spark: SparkSession, data_dir: str, max_wait_minutes: int =
     return count_transfers(read_table(spark, data_dir, TRIPS), max_wait_minutes)
 
 
-def _count_modes(routes: DataFrame) -> Column:
-    """Aggregate: the number of distinct `mode_id`s. One bit per mode, if they fit a word, saves two aggregations."""
-    ids = [row.mode_id for row in routes.select("mode_id").dropna().distinct().take(_WORD_BITS + 1)]
-    if len(ids) > _WORD_BITS:
-        return F.count_distinct("mode_id")
-    bit = F.array_position(F.lit(ids).cast("array<bigint>"), F.col("mode_id")).cast("int") - 1
-    return or_zero(F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)))).cast("bigint")
-
-
 def link_journeys(trips: DataFrame, routes: DataFrame, max_wait_minutes: int = MAX_WAIT_MINUTES) -> DataFrame:
     """One row per chain of trips in which each starts at most `max_wait_minutes` after the one before it ended.
 
@@ -81,7 +71,7 @@ def link_journeys(trips: DataFrame, routes: DataFrame, max_wait_minutes: int = M
         F.max_by("end_station_id", POSITION).alias("end_station_id"),
         F.count("*").alias("legs"),
         total("fare_paid").alias("total_fare"),
-        _count_modes(routes).alias("modes_used"),
+        F.size(F.collect_set("mode_id")).cast("bigint").alias("modes_used"),
     )
     return journeys.select("journey_id", *journeys.drop("journey_id").columns)
 

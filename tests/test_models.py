@@ -55,6 +55,18 @@ def test_churn_ignores_trips_after_the_cutoff(spark, town_dir):
     assert seen == pytest.approx(blind)
 
 
+def test_riders_whose_habits_differ_by_a_thousandth_fill_all_clusters(spark):
+    trips = spark.range(64_000).selectExpr(
+        "id div 1000 AS user_id",
+        "DATE '2024-08-05' AS trip_date",
+        """make_timestamp_ntz(2024, 8, 5, CASE WHEN id % 1000 <= 300 + user_id % 8 THEN 8
+                                               WHEN id % 1000 >= 699 - user_id div 8 THEN 18 ELSE 12 END, 0, 0)
+           AS start_time""",
+    )
+    sizes = Counter(row.cluster for row in cluster_riders(trips).collect())
+    assert sizes.keys() == {0, 1, 2, 3} and min(sizes.values()) >= 8
+
+
 @pytest.mark.parametrize("any_dir", ["region_dir", "awkward_dir"], indirect=True)
 def test_clusters_are_tight_and_settled(spark, any_dir):
     clustered = rider_clusters(spark, any_dir).toArrow()
