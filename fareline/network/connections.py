@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions.money import FARE, TOTAL
 from fareline.operators.components import connected_components
-from fareline.operators.joins import join_per_key
+from fareline.operators.joins import Lookup, join_per_key, look_up
 from fareline.operators.paths import shortest_detours, shortest_paths
 from fareline.operators.quantiles import percentiles
 from fareline.plans.building_blocks import STATION_PAIR, between_stations
@@ -19,7 +19,7 @@ HUB_ROUTES = 5
 
 def group_into_networks(stations: DataFrame, stops: DataFrame) -> DataFrame:
     """Every station's network, named after its lowest station id, and the size of it. An unserved station is alone."""
-    served = stops.join(stations, "station_id", "left_semi")
+    served = look_up(stops, Lookup(stations, "station_id", "left_semi"), spread_by=["route_id"])
     # Linking each stop to one stop of its route connects the same stations as linking all pairs would.
     anchors = served.groupBy("route_id").agg(F.min("station_id").alias("src"))
     spokes = join_per_key(served, anchors, ["route_id"]).select("src", F.col("station_id").alias("dst"))
@@ -41,21 +41,24 @@ def network_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_fewest_transfers(stops: DataFrame) -> DataFrame:
     """The fewest changes for each ordered pair of different routes that a chain of shared stations joins.
 
-    The search alternates between routes, numbered evenly, and stations, numbered oddly. A hub of k routes then has
+    The search alternates between routes and stations, which get node numbers of their own. A hub of k routes then has
     k links instead of the k * k that linking routes directly would give it.
     """
-    interchanges = stops.groupBy("station_id").count().where(F.col("count") > 1)
-    route, station = F.col("route_id") * 2, F.col("station_id") * 2 + 1
-    links = join_per_key(stops, interchanges, ["station_id"], "left_semi").select(
-        F.explode(F.create_map(route, station, station, route)).alias("src", "dst"),
+    interchanges = stops.groupBy("station_id").count().where(F.col("count") > 1).select("station_id")
+    both_kinds = stops.select("route_id").distinct().unionByName(interchanges, allowMissingColumns=True)
+    nodes = Materialized(both_kinds.withColumn("node", F.monotonically_increasing_id())).rows
+    routes, stations = (nodes.select(name, "node").dropna() for name in ("route_id", "station_id"))
+
+    numbers = (Lookup(routes.toDF("route_id", "route"), "route_id"), Lookup(stations, "station_id"))
+    links = look_up(stops, *numbers, spread_by=ROUTE_STATIONS.key).select(
+        F.explode(F.create_map("route", "node", "node", "route")).alias("src", "dst"),
         F.lit(1).cast("bigint").alias("cost"),
     )
-    paths = shortest_paths(Materialized(links), stops.select(route.alias("origin")).distinct())
-    ends_on_route = F.bit_get("node", F.lit(0)) == 0
-    return paths.where(ends_on_route).select(
-        F.shiftright("origin", 1).alias("from_route_id"),
-        F.shiftright("node", 1).alias("to_route_id"),
-        F.shiftright("hops", 1).alias("transfers"),
+    return (
+        shortest_paths(Materialized(links), routes.select(F.col("node").alias("origin")))
+        .join(routes.toDF("to_route_id", "node"), "node")
+        .join(routes.toDF("from_route_id", "origin"), "origin")
+        .select("from_route_id", "to_route_id", F.shiftright("hops", 1).alias("transfers"))
     )
 
 

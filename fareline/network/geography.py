@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fareline.functions.geo import AXES, great_circle_miles, is_placed, position
 from fareline.functions.money import or_zero
 from fareline.network.stops import STOP_ORDER
-from fareline.operators.joins import tiled_join
+from fareline.operators.joins import Lookup, look_up, tiled_join
 from fareline.plans.building_blocks import trip_totals
 from fareline.sources.schemas import ROUTE_STATIONS, ROUTES, STATIONS, TRIPS
 from fareline.sources.tables import read_table, read_tables
@@ -44,7 +44,7 @@ def draw_routes(routes: DataFrame, stops: DataFrame, stations: DataFrame, trips:
     """Every route's line through those of its stops that have a real position, its length, and the route's trips."""
     points = F.struct(*STOP_ORDER, "latitude", "longitude", position().alias("position"))
     lines = (
-        stops.join(stations.where(is_placed()), "station_id")
+        look_up(stops, Lookup(stations.where(is_placed()), "station_id"), spread_by=["route_id"])
         .groupBy("route_id")
         .agg(F.sort_array(F.collect_list(points)).alias("line"))
     )

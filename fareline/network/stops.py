@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from fareline.functions.dates import is_evening_rush, is_morning_rush
 from fareline.functions.money import or_zero
-from fareline.operators.joins import join_per_key
+from fareline.operators.joins import Lookup, join_per_key, look_up, tiled_join
 from fareline.operators.ordering import Ordering
 from fareline.plans.building_blocks import STATION_PAIR, between_stations
 from fareline.sources.schemas import ROUTE_STATIONS, STATIONS, TRIPS
+from fareline.sources.scratch import Materialized
 from fareline.sources.tables import read_tables
 
 # `stop_order` has gaps and ties, so the station id completes the order.
@@ -20,18 +21,34 @@ def along_routes(stops: DataFrame) -> Ordering:
     return Ordering(stops, STOP_ORDER, group=["route_id"])
 
 
+def common_routes(pairs: DataFrame, stops: DataFrame) -> DataFrame:
+    """Each of the distinct pairs of stations with every `route_id` that lists both.
+
+    The search starts at the end with fewer routes, so a hub is fanned out only for a pair of two hubs.
+    """
+    one, other = pairs.columns
+    served = stops.select("route_id", "station_id")
+    degrees = Materialized(served.groupBy("station_id").count()).rows
+    ends = (Lookup(degrees.toDF(one, "routes"), one), Lookup(degrees.toDF(other, "other_routes"), other))
+    swap = F.col("routes") > F.col("other_routes")
+    near, far = (F.when(swap, F.col(a)).otherwise(F.col(b)) for a, b in ((other, one), (one, other)))
+    turned = Materialized(look_up(pairs, *ends, spread_by=pairs.columns).withColumns({"near": near, "far": far})).rows
+    tried = tiled_join(turned, served.toDF("route_id", "near"), ["near"])
+    return tried.join(served.toDF("route_id", "far"), ["route_id", "far"], "left_semi").select(one, other, "route_id")
+
+
 def off_route_calls(calls: DataFrame, stops: DataFrame) -> DataFrame:
     """The rows, each naming a `route_id` and `station_id`, whose route has stops but not that one."""
-    unlisted = calls.join(stops, ["route_id", "station_id"], "left_anti")
+    unlisted = look_up(calls, Lookup(stops, ROUTE_STATIONS.key, "left_anti"), spread_by=calls.columns)
     return join_per_key(unlisted, stops.select("route_id").distinct(), ["route_id"], "left_semi")
 
 
 def list_itineraries(stops: DataFrame, stations: DataFrame) -> DataFrame:
     """Every stop with its number on the route, its station's name and place if known, and the next station."""
     order = along_routes(stops)
+    followed = order.with_next(order.numbered(stops, "stop_number"), "station_id")
     return (
-        order.with_next(order.numbered(stops, "stop_number"), "station_id")
-        .join(stations, "station_id", "left")
+        look_up(followed, Lookup(stations, "station_id", "left"), spread_by=["route_id"], like=stops)
         .select(
             "route_id",
             "station_id",
@@ -58,13 +75,13 @@ def count_link_loads(trips: DataFrame, stops: DataFrame) -> DataFrame:
     """
     in_rush = is_morning_rush("start_time") | is_evening_rush("start_time")
     places = stops.select("route_id", "station_id", F.struct(*STOP_ORDER))
-    rides = (
-        between_stations(trips)
-        .groupBy("route_id", *STATION_PAIR)
-        .agg(F.count("*").alias("all"), F.count_if(in_rush).alias("rush"))
-        .join(places.toDF("route_id", "start_station_id", "start"), ["route_id", "start_station_id"])
-        .join(places.toDF("route_id", "end_station_id", "end"), ["route_id", "end_station_id"])
+    by_ride = between_stations(trips).groupBy("route_id", *STATION_PAIR)
+    counts = by_ride.agg(F.count("*").alias("all"), F.count_if(in_rush).alias("rush"))
+    on_route = (
+        Lookup(places.toDF("route_id", f"{end}_station_id", end), ["route_id", f"{end}_station_id"])
+        for end in ("start", "end")
     )
+    rides = look_up(counts, *on_route, spread_by=STATION_PAIR, like=trips)
     directions = {"up": F.col("start") < F.col("end"), "down": F.col("start") > F.col("end")}
     loads = {
         f"{direction}_{kind}": F.sum(F.when(applies, F.col("sign") * F.col(kind)))

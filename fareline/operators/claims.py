@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.operators import kernels
-from fareline.operators.joins import join_per_key
+from fareline.operators.joins import Lookup, join_per_key, look_up
 from fareline.settings import TASK_LINKS
 from fareline.sources.scratch import Materialized
 
@@ -16,13 +16,18 @@ from fareline.sources.scratch import Materialized
 def keys_in_use(offers: DataFrame, stored: DataFrame, key: Sequence[str], rising: bool = False) -> DataFrame:
     """The stored keys that are offered again.
 
-    The offers are the build side of the join. When Spark finds them small enough to broadcast, the stored table,
-    however large, is scanned for its key but not shuffled. If the key's first column is `rising` with time, Parquet
-    statistics also let that scan skip everything older than the lowest offer.
+    The offers are the build side of the join. When they are few enough to broadcast, the stored table, however large,
+    is scanned for its key but not shuffled. If the key's first column is `rising` with time, that holds for a batch of
+    any size: offers above the highest stored key need no lookup, which leaves only the few old ones to probe with.
     """
-    if rising:
-        stored = stored.where(F.col(key[0]) >= offers.agg(F.min(key[0])).first()[0])
-    return stored.select(*key).join(offers.select(*key).distinct(), list(key), "left_semi")
+    stored, offered = stored.select(*key), offers.select(*key)
+    if not rising:
+        return stored.join(offered.distinct(), list(key), "left_semi")
+
+    stored = stored.where(F.col(key[0]) >= offered.agg(F.min(key[0])).first()[0])
+    old = offered.where(F.col(key[0]) <= stored.agg(F.max(key[0])).first()[0])
+    are_few = old.count() <= TASK_LINKS.of(offers.sparkSession)
+    return stored.join(F.broadcast(old) if are_few else old.distinct(), list(key), "left_semi")
 
 
 def first_claims(offers: DataFrame, in_use: DataFrame, key: Sequence[str], order: str) -> DataFrame:
@@ -35,23 +40,31 @@ def first_claims(offers: DataFrame, in_use: DataFrame, key: Sequence[str], order
 def lost_claims(claims: DataFrame) -> Materialized:
     """Serve each `claimant` in rising order with every `item` it asks for, or with none if one is already given away.
 
-    Returns the claims that were lost that way; a claimant is served if it has none. Claims are distinct bigint pairs.
+    Returns the claims that were lost that way; a claimant is served if it has none. Claims are distinct pairs.
 
     A refused claimant blocks nobody, so decisions form chains. Each pass serves all who come first on every item of
-    theirs and refuses their rivals. Uncontested claims drop out at once, and the last `TASK_LINKS` contested ones
-    are settled in a single task, which also makes short work of long chains.
+    theirs and refuses their rivals, and one task settles the earliest `TASK_LINKS` claims in order, which makes short
+    work of long chains. Uncontested claims drop out at once.
     """
+    task_claims = TASK_LINKS.of(claims.sparkSession)
+
+    def refused_in_one_task(bounded: DataFrame) -> DataFrame:
+        return bounded.groupBy().applyInArrow(kernels.refused_claimants, claims.select("claimant").schema.toNullable())
+
     with ExitStack() as scratch:
         contested = undecided = scratch.enter_context(Materialized(_contested(claims)))
         refusals = []
-        while undecided.count > TASK_LINKS.of(claims.sparkSession):
-            refusals.append(scratch.enter_context(Materialized(_rivals_of_leaders(undecided.rows))).rows)
-            remaining = undecided.rows.join(refusals[-1], "claimant", "left_anti")
+        while undecided.count > task_claims:
+            earliest = undecided.rows.orderBy("claimant", "item").limit(task_claims)
+            refused = _rivals_of_leaders(undecided.rows).union(refused_in_one_task(earliest)).distinct()
+            refusals.append(scratch.enter_context(Materialized(refused)).rows)
+            remaining = look_up(undecided.rows, Lookup(refusals[-1], "claimant", "left_anti"), spread_by=["item"])
             undecided = scratch.enter_context(Materialized(_contested(remaining)))
-        refusals.append(undecided.rows.groupBy().applyInArrow(kernels.refused_claimants, "claimant bigint"))
+        refusals.append(scratch.enter_context(Materialized(refused_in_one_task(undecided.rows))).rows)
 
-        granted = contested.rows.join(reduce(DataFrame.union, refusals), "claimant", "left_anti")
-        beside_owner = contested.rows.join(granted.select("item", F.col("claimant").alias("owner")), "item")
+        all_refused = Lookup(reduce(DataFrame.union, refusals), "claimant", "left_anti")
+        owners = look_up(contested.rows, all_refused, spread_by=["item"]).select("item", "claimant")
+        beside_owner = look_up(contested.rows, Lookup(owners.toDF("item", "owner"), "item"), spread_by=["claimant"])
         return Materialized(beside_owner.where(F.col("owner") < F.col("claimant")).select("claimant", "item"))
 
 
@@ -66,4 +79,4 @@ def _rivals_of_leaders(contested: DataFrame) -> DataFrame:
     leads = F.col("claimant") == F.col("first")
     leaders = contested.groupBy("claimant").agg(F.every(leads).alias("sure")).where("sure").select("claimant")
     behind = join_per_key(contested.where(~leads), leaders.toDF("first"), ["first"], "left_semi")
-    return behind.select("claimant").distinct()
+    return behind.select("claimant")

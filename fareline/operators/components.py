@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.operators import kernels
-from fareline.operators.joins import join_per_key
-from fareline.settings import TASK_LINKS, TASK_NODES, shuffle_partitions
+from fareline.operators.joins import Lookup, look_up
+from fareline.settings import NETWORK_LINKS, TASK_LINKS, shuffle_partitions
 from fareline.sources.scratch import Materialized
 
 
@@ -32,7 +32,7 @@ def connected_components(links: Materialized) -> DataFrame:
 
     labels = passes.pop().toDF("node", "component")
     for leaders in reversed(passes):
-        merged = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
+        merged = look_up(leaders, Lookup(labels.toDF("leader", "component"), "leader", "left"), spread_by=["node"])
         labels = merged.select("node", F.coalesce("component", "leader").alias("component"))
     return labels
 
@@ -54,9 +54,9 @@ def _leaders(graph: Materialized, chunk_rows: int, seed: int) -> DataFrame:
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    ends = (Lookup(leaders.toDF("src", "one"), "src"), Lookup(leaders.toDF("dst", "other"), "dst"))
     return (
-        links.join(leaders.toDF("src", "one"), "src")
-        .join(leaders.toDF("dst", "other"), "dst")
+        look_up(links.select("src", "dst"), *ends, spread_by=["src", "dst"])
         .where(F.col("one") != F.col("other"))
         .select(F.least("one", "other").alias("src"), F.greatest("one", "other").alias("dst"))
         .distinct()
@@ -67,8 +67,8 @@ def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
 class Networks:
     """A graph's links divided by the size of their component.
 
-    `small` has a `component` column and is partitioned by it; each such component has at most `TASK_NODES` nodes.
-    `large` holds all other links, or is None if there are none.
+    Both have a `component` column. Those in `small` have at most `NETWORK_LINKS` links each, and `senders` counts
+    their nodes that a link leaves. `large` holds all other links, or is None if there are none.
     """
 
     small: DataFrame
@@ -81,12 +81,13 @@ def split_networks(links: Materialized) -> Networks:
     Transit data is mostly many regional networks. Solving each inside a task costs one shuffle, where iterating with
     joins costs one per step.
     """
-    spark = links.rows.sparkSession
-    labels = connected_components(links)
-    oversized = labels.groupBy("component").count().where(F.col("count") > TASK_NODES.of(spark))
-    labelled = join_per_key(links.rows, labels.withColumnRenamed("node", "src"), ["src"])
-    small, large = labelled, None
-    if not oversized.isEmpty():
-        small = join_per_key(labelled, oversized, ["component"], "left_anti")
-        large = join_per_key(labelled, oversized, ["component"], "left_semi").drop("component")
-    return Networks(small.repartition(shuffle_partitions(spark), "component"), large)
+    labels = connected_components(links).toDF("src", "component")
+    per_sender = links.rows.groupBy("src").count().join(labels, "src")
+    is_large = F.sum("count") > NETWORK_LINKS.of(links.rows.sparkSession)
+    measured = per_sender.groupBy("component").agg(F.count("*").alias("senders"), is_large.alias("is_large"))
+    sizes = Materialized(measured, any_large=F.bool_or("is_large"))
+
+    labelled = look_up(links.rows, Lookup(labels, "src"), spread_by=["dst"])
+    sized = look_up(labelled, Lookup(sizes.rows, "component"), spread_by=["src", "dst"])
+    small, large = (sized.where(F.col("is_large") == wanted).drop("is_large") for wanted in (False, True))
+    return Networks(small, large if sizes.measures["any_large"] else None)

@@ -82,9 +82,9 @@ def _relax(
     return best, hops, previous
 
 
-def shortest_paths(links: pa.Table) -> pa.Table:
+def shortest_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The best paths within one network from every `src` that has a `radius`."""
-    links = links.sort_by("src")
+    links = pa.Table.from_batches(batches).sort_by("src")
     nodes, src, dst = _indexed(links)
     is_origin = links["radius"].is_valid().to_numpy()
     origins, first_link = np.unique(src[is_origin], return_index=True)
@@ -92,25 +92,24 @@ def shortest_paths(links: pa.Table) -> pa.Table:
 
     # Origins are taken in blocks, because in one pass every origin may try every link.
     blocks = 1 + len(origins) * len(links) // _OFFERS_PER_PASS
-    found = []
     for starts, limits in zip(np.array_split(origins, blocks), np.array_split(radii, blocks)):
         best, hops, previous = _relax(len(nodes), src, dst, links["cost"].to_numpy(), starts, limits)
         reached = np.flatnonzero(hops)
         origin, node = np.divmod(reached, len(nodes))
         paths = [nodes[starts[origin]], nodes[node], best[reached], hops[reached], nodes[previous[reached]]]
-        found.append(pa.table(paths, names=["origin", "node", "cost", "hops", "previous"]))
-    return pa.concat_tables(found)
+        yield pa.record_batch(paths, names=["origin", "node", "cost", "hops", "previous"])
 
 
-def expected_visits(links: pa.Table, damping: float, tolerance: float) -> pa.Table:
+def expected_visits(links: pa.Table, damping: float, tolerance: float, steps_per_check: int) -> pa.Table:
     """Power iteration over one network; see `fareline.operators.pagerank`."""
     nodes, src, dst = _indexed(links)
     weight = links["weight"].to_numpy()
     onward = damping * weight / np.bincount(src, weight)[src]
-    visits, walkers = np.zeros(len(nodes)), np.ones(len(nodes))
-    while walkers.max() > tolerance:
-        visits += walkers
-        walkers = np.bincount(dst, walkers[src] * onward, len(nodes))
+    visits, earlier = np.ones(len(nodes)), -np.inf
+    while (visits - earlier).max() > tolerance:
+        earlier = visits
+        for _ in range(steps_per_check):
+            visits = 1 + np.bincount(dst, visits[src] * onward, len(nodes))
     return pa.table({"node": nodes, "visits": visits})
 
 
@@ -123,4 +122,4 @@ def refused_claimants(claims: pa.Table) -> pa.Table:
             taken.update(items)
         else:
             refused.append(claimant)
-    return pa.table({"claimant": pa.array(refused, pa.int64())})
+    return pa.table({"claimant": pa.array(refused, claims["claimant"].type)})

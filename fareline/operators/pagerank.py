@@ -4,17 +4,22 @@ Start one walker at every node and let each go on with probability `damping`, st
 expected visits are proportional to its PageRank with uniform jumps. In this form components are independent, no step
 needs a global sum, and once at most `tolerance` walkers are left on every node, every node's count is within that
 fraction of its limit.
+
+Each component stops at the first check, one every few steps, since which none of its counts grew by more than
+`tolerance`. That rule is the same inside a task and with joins, so the values do not depend on which is used.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.operators import kernels
 from fareline.operators.components import split_networks
-from fareline.operators.joins import join_per_key
+from fareline.operators.joins import Lookup, join_per_key, look_up
 from fareline.sources.scratch import Materialized
 
-_STEPS_PER_WRITE = 6
+_STEPS_PER_CHECK = 6
 
 
 def pagerank(links: Materialized, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
@@ -22,9 +27,9 @@ def pagerank(links: Materialized, damping: float = 0.85, tolerance: float = 1e-4
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be from 0 to below 1, and tolerance positive")
     networks = split_networks(links)
-    walk = kernels.expected_visits
+    walk, steps = kernels.expected_visits, _STEPS_PER_CHECK
     visits = networks.small.groupBy("component").applyInArrow(
-        lambda network: walk(network, damping, tolerance), "node bigint, visits double"
+        lambda network: walk(network, damping, tolerance, steps), "node bigint, visits double"
     )
     if networks.large is not None:
         visits = visits.unionByName(_walk_with_joins(networks.large, damping, tolerance))
@@ -37,25 +42,35 @@ def _walk_with_joins(links: DataFrame, damping: float, tolerance: float) -> Data
     onward = damping * F.col("weight") / F.col("leaving")
     moves = join_per_key(links, leaving, ["src"]).select("src", "dst", onward.alias("onward"))
     # A loop without `onward` keeps every node in each step's result and hands its `earlier` count along.
-    nodes = links.select(F.explode(F.array("src", "dst")).alias("src")).distinct()
+    nodes = links.select(F.explode(F.array("src", "dst")).alias("src"), "component").distinct()
     loops = nodes.withColumn("dst", F.col("src"))
     is_loop = F.col("onward").isNull()
 
+    finished = []
     with Materialized(moves.unionByName(loops, allowMissingColumns=True)) as steps:
         state, stored = steps.rows.where(is_loop).select("src", F.lit(1.0).alias("visits")), None
-        while stored is None or stored.measures["growth"] > tolerance:
-            state = state.withColumn("earlier", F.col("visits"))
-            for _ in range(_STEPS_PER_WRITE):
+        while True:
+            state = state.select("src", "visits", F.col("visits").alias("earlier"))
+            for _ in range(_STEPS_PER_CHECK):
                 state = (
-                    join_per_key(steps.rows, state, ["src"])
+                    join_per_key(steps.rows, state.drop("component"), ["src"])
                     .groupBy(F.col("dst").alias("src"))
                     .agg(
                         F.sum(F.coalesce(F.col("visits") * F.col("onward"), F.lit(1.0))).alias("visits"),
                         F.max(F.when(is_loop, F.col("earlier"))).alias("earlier"),
+                        F.max("component").alias("component"),
                     )
                 )
-            superseded, stored = stored, Materialized(state, growth=F.max(F.col("visits") - F.col("earlier")))
-            state = stored.rows
+            superseded, stored = stored, Materialized(state)
             if superseded:
                 superseded.discard()
-    return state.select(F.col("src").alias("node"), "visits")
+
+            settled = (F.max(F.col("visits") - F.col("earlier")) <= tolerance).alias("settled")
+            checks = Materialized(stored.rows.groupBy("component").agg(settled), settled=F.count_if("settled"))
+            if checks.measures["settled"] == checks.count:
+                return reduce(DataFrame.union, finished, stored.rows.select("src", "visits")).toDF("node", "visits")
+            state = stored.rows
+            if checks.measures["settled"]:
+                checked = look_up(state, Lookup(checks.rows, "component"), spread_by=["src"])
+                finished.append(Materialized(checked.where("settled").select("src", "visits")).rows)
+                state = checked.where(~F.col("settled"))

@@ -1,18 +1,20 @@
 """Shortest paths of any length from many origins at once."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.operators import kernels
 from fareline.operators.components import split_networks
-from fareline.operators.joins import tiled_join
-from fareline.settings import TASK_NODES
+from fareline.operators.joins import Lookup, join_per_key, look_up, tiled_join
+from fareline.settings import HUB_LINKS, TASK_ORIGINS, TILE_ROWS, shuffle_partitions
 from fareline.sources.scratch import Materialized
 
 _PATH_SCHEMA = "origin bigint, node bigint, cost bigint, hops int, previous bigint"
 _NO_LIMIT = 2**61
-# Only this many hubs get searches of their own. Any others stay in the graph, which is slower but just as exact.
-_MAX_HUBS = 16
+# The paths of so many passes are merged into one table, which keeps each pass's plan small.
+_PASSES_PER_MERGE = 16
 
 
 def shortest_paths(links: Materialized, origins: DataFrame) -> DataFrame:
@@ -21,42 +23,50 @@ def shortest_paths(links: Materialized, origins: DataFrame) -> DataFrame:
     `links` are distinct, directed (`src`, `dst`) pairs with a positive bigint `cost`. `origins` lists distinct
     `origin` nodes, optionally with a `radius`, the highest cost of interest. Among paths of the lowest cost, `hops` is
     the fewest links, and `previous` the lowest node that such a path visits last before its end.
+
+    A network whose links fit a task is copied to one task per block of origins, so its paths cost a single shuffle
+    whatever their length. Only larger networks take one Spark pass per hop.
     """
+    spark = links.rows.sparkSession
     radius = F.col("radius") if "radius" in origins.columns else F.lit(_NO_LIMIT)
     starts = origins.select(F.col("origin").alias("src"), radius.cast("bigint").alias("radius"))
     networks = split_networks(links)
-    in_tasks = networks.small.join(starts, "src", "left").groupBy("component")
-    paths = in_tasks.applyInArrow(kernels.shortest_paths, _PATH_SCHEMA)
-    if networks.large is None:
-        return paths
-    with Materialized(networks.large) as large:
-        remaining = starts.join(large.rows.select("src").distinct(), "src", "left_semi")
-        return paths.unionByName(_relax_with_joins(large.rows, remaining))
+
+    blocks = F.ceil(F.col("senders") / TASK_ORIGINS.of(spark))
+    paths = (
+        join_per_key(networks.small, starts, ["src"], "left")
+        .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("radius", F.when(F.pmod(F.xxhash64("src"), blocks) == F.col("block"), F.col("radius")))
+        .repartition(shuffle_partitions(spark), "component", "block")
+        .groupBy("component", "block")
+        .applyInArrow(kernels.shortest_paths, _PATH_SCHEMA)
+    )
+    return paths if networks.large is None else paths.unionByName(_relax_with_joins(networks.large, starts))
 
 
 def shortest_detours(links: Materialized) -> DataFrame:
     """For every link, the `cost` and `hops` of the best path between its ends, which may be the link itself.
 
-    A search from each `src` need not go beyond its dearest link. But a hub with more links than a task can hold
-    would still put most of the graph in reach of most nodes. So the best paths through such hubs are taken from
-    searches that start and end at them, and all other searches run on the graph without them.
+    A search from each `src` need not go beyond its dearest link. But a hub would still put most of the graph in reach
+    of most nodes. So the best paths through hubs are taken from searches that start and end at them, and all other
+    searches run on the graph without them.
     """
     rows = links.rows
-    ends = rows.select(F.explode(F.array("src", "dst")).alias("origin"))
-    crowded = ends.groupBy("origin").count().where(F.col("count") > 2 * TASK_NODES.of(rows.sparkSession))
-    hubs = [row.origin for row in crowded.orderBy(F.desc("count"), "origin").limit(_MAX_HUBS).collect()]
+    degrees = rows.select(F.explode(F.array("src", "dst")).alias("origin")).groupBy("origin").count()
+    hubs = Materialized(degrees.where(F.col("count") > HUB_LINKS.of(rows.sparkSession)).select("origin"))
 
     def within_reach(graph: Materialized) -> DataFrame:
         origins = graph.rows.groupBy(F.col("src").alias("origin")).agg(F.max("cost").alias("radius"))
         paths = shortest_paths(graph, origins).drop("previous").toDF("src", "dst", "cost", "hops")
         return paths.join(graph.rows, ["src", "dst"], "left_semi")
 
-    if not hubs:
+    if hubs.count == 0:
         return within_reach(links)
 
-    avoiding = within_reach(Materialized(rows.where(~F.col("src").isin(hubs) & ~F.col("dst").isin(hubs))))
+    not_hubs = (Lookup(hubs.rows.toDF(end), end, "left_anti") for end in ("src", "dst"))
     return (
-        avoiding.unionByName(_through_hubs(links, crowded.where(F.col("origin").isin(hubs)).select("origin")))
+        within_reach(Materialized(look_up(rows, *not_hubs, spread_by=["src", "dst"])))
+        .unionByName(_through_hubs(links, hubs.rows))
         .groupBy("src", "dst")
         .agg(F.min(F.struct("cost", "hops")).alias("best"))
         .select("src", "dst", "best.*")
@@ -68,44 +78,66 @@ def _through_hubs(links: Materialized, hubs: DataFrame) -> DataFrame:
 
     def legs(graph: Materialized, end: str, leg: str) -> DataFrame:
         paths = shortest_paths(graph, hubs).drop("previous").union(hubs.select("origin", "origin", F.lit(0), F.lit(0)))
-        return paths.toDF("hub", end, f"{leg}_cost", f"{leg}_hops")
+        return Materialized(paths.toDF("hub", end, f"{leg}_cost", f"{leg}_hops")).rows
 
     backwards = Materialized(links.rows.select("dst", "src", "cost").toDF("src", "dst", "cost"))
-    return (
-        links.rows.join(legs(backwards, "src", "inward"), "src")
-        .join(legs(links, "dst", "outward"), ["hub", "dst"])
-        .select("src", "dst", *((F.col(f"inward_{x}") + F.col(f"outward_{x}")).alias(x) for x in ("cost", "hops")))
-    )
+    to_hubs = tiled_join(links.rows, legs(backwards, "src", "inward"), ["src"])
+    through = look_up(to_hubs, Lookup(legs(links, "dst", "outward"), ["hub", "dst"]), spread_by=["src"])
+    sums = ((F.col(f"inward_{name}") + F.col(f"outward_{name}")).alias(name) for name in ("cost", "hops"))
+    return through.select("src", "dst", *sums)
 
 
 def _relax_with_joins(links: DataFrame, starts: DataFrame) -> DataFrame:
-    """Bellman-Ford: each pass extends by one link only the paths that the pass before improved."""
-    steps = links.select(F.col("src").alias("node"), "dst", F.col("cost").alias("step"))
-    best = starts.select(
-        F.col("src").alias("origin"),
-        "radius",
-        F.col("src").alias("node"),
-        F.lit(0).cast("bigint").alias("cost"),
-        F.lit(0).alias("hops"),
-        F.col("src").alias("previous"),
-    )
-    stored, hops = None, 0
-    while stored is None or stored.measures["improved"]:
-        offers = (
-            tiled_join(best.where(F.col("hops") == hops), steps, ["node"])
-            .withColumns({"previous": F.col("node"), "node": F.col("dst"), "cost": F.col("cost") + F.col("step")})
-            .withColumn("hops", F.lit(hops + 1))
-            .where(F.col("cost") <= F.col("radius"))
-        )
-        hops += 1
-        lowest = (
-            best.unionByName(offers.select(best.columns))
-            .groupBy("origin", "radius", "node")
-            .agg(F.min(F.struct("cost", "hops", "previous")).alias("path"))
-            .select("origin", "radius", "node", "path.*")
+    """Bellman-Ford: each pass extends the paths that the one before improved, and writes only those that it improves.
+
+    With equal costs no path is ever improved twice, which makes it a plain breadth-first search.
+    """
+    degrees = links.groupBy("src").agg(F.ceil(F.count("*") / TILE_ROWS.of(links.sparkSession)).alias("tiles"))
+    with Materialized(degrees) as fan_outs, Materialized(_tiled_steps(links, fan_outs.rows)) as steps:
+        at_home = starts.join(fan_outs.rows, "src", "left_semi").selectExpr(
+            "src AS origin", "radius", "src AS node", "0L AS cost", "0 AS hops", "src AS previous"
         )
-        superseded, stored = stored, Materialized(lowest, improved=F.count_if(F.col("hops") == hops))
-        best = stored.rows
-        if superseded:
-            superseded.discard()
-    return best.where(F.col("hops") > 0).drop("radius")
+        found = [Materialized(at_home)]
+        while found[-1].count:
+            with Materialized(_lowest(_extend(found[-1].rows, fan_outs.rows, steps.rows))) as offers:
+                found.append(Materialized(_improvements(offers.rows, _union(found))))
+            if len(found) > _PASSES_PER_MERGE:
+                *earlier, frontier = found
+                found = [Materialized(_lowest(_union(earlier))), frontier]
+                for table in earlier:
+                    table.discard()
+    return _lowest(_union(found)).where(F.col("hops") > 0).drop("radius")
+
+
+def _tiled_steps(links: DataFrame, fan_outs: DataFrame) -> DataFrame:
+    """The links that leave each node, in lists of bounded length."""
+    tiled = look_up(links, Lookup(fan_outs, "src"), spread_by=["dst"])
+    by_tile = tiled.groupBy("src", F.pmod(F.xxhash64("dst"), "tiles").alias("tile"))
+    return by_tile.agg(F.collect_list(F.struct("dst", F.col("cost").alias("step"))).alias("steps"))
+
+
+def _extend(paths: DataFrame, fan_outs: DataFrame, steps: DataFrame) -> DataFrame:
+    ends = look_up(paths.withColumnRenamed("node", "src"), Lookup(fan_outs, "src"), spread_by=["origin"])
+    tiles = ends.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    return (
+        look_up(tiles, Lookup(steps, ["src", "tile"]), spread_by=["origin"])
+        .select("*", F.inline("steps"))
+        .selectExpr("origin", "radius", "dst AS node", "cost + step AS cost", "hops + 1 AS hops", "src AS previous")
+        .where(F.col("cost") <= F.col("radius"))
+    )
+
+
+def _improvements(offers: DataFrame, known: DataFrame) -> DataFrame:
+    """The offers that are cheaper than any known path. Known paths are only scanned while the offers are few."""
+    key = ["origin", "node"]
+    rivals = known.select(*key, F.col("cost").alias("known_cost")).join(offers, key)
+    return offers.join(rivals.where(F.col("known_cost") <= F.col("cost")).select(key), key, "left_anti")
+
+
+def _lowest(paths: DataFrame) -> DataFrame:
+    best = paths.groupBy("origin", "radius", "node").agg(F.min(F.struct("cost", "hops", "previous")).alias("path"))
+    return best.select("origin", "radius", "node", "path.*")
+
+
+def _union(tables: list[Materialized]) -> DataFrame:
+    return reduce(DataFrame.unionByName, (table.rows for table in tables))

@@ -5,7 +5,8 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-# No job reads the clock, so that a rerun gives the same answer. This is "today" unless a caller passes `as_of`.
+# The day that the named queries on a source folder report on unless they are given `as_of`, so that they are
+# repeatable. The command line and the functions that work on a store take today instead.
 RUN_DATE = date(2024, 8, 24)
 REPORT_MONTHS = 6
 MONTHS_TO_KEEP = 12
@@ -26,10 +27,15 @@ class Limit:
 SLICE_ROWS = Limit("spark.fareline.sliceRows", 50_000)
 # Rows per side of one tile of a many-to-many join.
 TILE_ROWS = Limit("spark.fareline.tileRows", 500)
-# Most nodes of a connected network that a single task may solve.
-TASK_NODES = Limit("spark.fareline.taskNodes", 1_000)
-# Most links, or contested claims, that a single task may hold in memory at once.
+# Most links, claims or keys that a single task may hold in memory at once.
 TASK_LINKS = Limit("spark.fareline.taskLinks", 200_000)
+# Most links of a connected network that is searched inside tasks, and most origins that one of those tasks takes.
+NETWORK_LINKS = Limit("spark.fareline.networkLinks", 200_000)
+TASK_ORIGINS = Limit("spark.fareline.taskOrigins", 500)
+# A node with more links than this is a hub, which gets searches of its own.
+HUB_LINKS = Limit("spark.fareline.hubLinks", 2_000)
+# About the most rows in one batch when a table is replayed as a stream.
+REPLAY_ROWS = Limit("spark.fareline.replayRows", 1_000_000_000)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -80,6 +80,15 @@ def test_a_salted_lookup_equals_a_join_and_spreads_hot_and_null_keys(spark, conf
     assert busiest_task_share(salted) < 0.25
 
 
+def test_a_salted_lookup_on_two_columns_whose_types_differ_between_the_sides(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(9000).selectExpr("id", "int(IF(id % 3 = 0, 7, id % 50)) AS a", "IF(id % 3 = 0, 1, id % 7) AS b")
+    table = spark.range(400).selectExpr("id div 8 AS a", "int(id % 8) AS b", "id AS label")
+    salted = look_up(rows, Lookup(table, ["a", "b"]), spread_by=["id"])
+    assert sorted_values(salted) == sorted_values(rows.join(table, ["a", "b"]))
+    assert busiest_task_share(salted) < 0.25
+
+
 def test_tiled_join_equals_a_join_and_spreads_a_hot_key(spark, configure):
     configure({TILE_ROWS.key: 10})
     left = spark.range(300).selectExpr("IF(id < 100, 0, id % 70) AS key", "id AS a")
@@ -110,7 +119,7 @@ def test_a_sample_is_exact_repeatable_and_seeded(spark):
     assert sorted_values(sample_exact(rows, 9000, "id", seed=4))[:300] == sample
 
 
-@pytest.mark.parametrize("task_links", [0, 1000])
+@pytest.mark.parametrize("task_links", [0, 20, 1000])
 def test_claimants_are_served_as_if_one_by_one(spark, configure, task_links):
     configure({TASK_LINKS.key: task_links})
     chance = random.Random(3)
