@@ -29,9 +29,9 @@ def is_recent(day: str, as_of: date, months: int) -> Column:
     return F.col(day) >= F.lit(months_before(as_of, months))
 
 
-def wall_clock(moment: datetime) -> Column:
+def wall_clock(moment: datetime | None) -> Column:
     """A `timestamp_ntz` literal."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
 
 
 def month_start(day: Column | str) -> Column:

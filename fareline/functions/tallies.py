@@ -27,10 +27,20 @@ def tally(value: Column, candidates: Iterable[int | str], value_type: str) -> Co
     return F.map_from_entries(F.concat(nothing, *map(entry, sorted(set(candidates)))))
 
 
-def add_tallies(one: Column, other: Column) -> Column:
-    """The sum of two tallies, either of which may be null."""
-    added = F.map_zip_with(one, other, lambda _, a, b: or_zero(a) + or_zero(b))
-    return F.coalesce(F.map_from_entries(F.sort_array(F.map_entries(added))), one, other)
+def tally_of_counts(value: str, count: str) -> Column:
+    """Aggregate: the tally of rows that each hold a different `value` and its `count`. A null value is left out."""
+    return F.map_from_entries(F.sort_array(F.collect_list(F.when(F.isnotnull(value), F.struct(value, count)))))
+
+
+def sum_of_tallies(tallied: str) -> Column:
+    """Aggregate: the sum of a few tallies. Values whose counts cancel out are left out."""
+
+    def add(one: Column, other: Column) -> Column:
+        return F.map_zip_with(one, other, lambda _, a, b: or_zero(a) + or_zero(b))
+
+    tallies = F.collect_list(tallied)
+    added = F.aggregate(F.slice(tallies, 2, F.size(tallies)), F.get(tallies, 0), add)
+    return F.map_from_entries(F.sort_array(F.map_entries(F.map_filter(added, lambda _, count: count != 0))))
 
 
 def most_frequent(tallied: Column | str) -> Column:

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareline.operators.joins import join_per_key
+from fareline.operators.joins import Lookup, look_up
 from fareline.operators.ordering import number_rows
 from fareline.plans.building_blocks import top_by
 from fareline.settings import SLICE_ROWS, shuffle_partitions
@@ -27,7 +27,7 @@ def _ranked_lists(ridden: DataFrame, riders: DataFrame) -> DataFrame:
     # Decimal votes add up to the same total in any order, so ties fall the same way in every run.
     vote = (1 / F.sqrt("routes")).cast("decimal(9,8)")
     related = (
-        join_per_key(ridden, riders, ["user_id"])
+        look_up(ridden, Lookup(riders, "user_id"), spread_by=["route_id"])
         .where(home != route)
         .select(F.explode(F.create_map(home, route, route, home)).alias("home", "route_id"), "routes")
         .groupBy("home", "route_id")
@@ -35,7 +35,8 @@ def _ranked_lists(ridden: DataFrame, riders: DataFrame) -> DataFrame:
     )
     popular = ridden.groupBy("route_id").agg((1 - 1 / (F.count("*") + 1)).alias("score"))
     scored = Materialized(related.unionByName(popular, allowMissingColumns=True)).rows
-    return number_rows(scored.withColumn("loss", -F.col("score")), "position", by=["loss", "route_id"], group=["home"])
+    ranked = number_rows(scored.withColumn("loss", -F.col("score")), "position", ["loss", "route_id"], group=["home"])
+    return Materialized(ranked.drop("loss")).rows
 
 
 def _positions_to_read(riders: DataFrame, count: int) -> DataFrame:
@@ -51,15 +52,19 @@ def _positions_to_read(riders: DataFrame, count: int) -> DataFrame:
     )
 
 
+def read_lists(wanted: DataFrame, lists: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The related and the popular routes at the `wanted` positions. All riders want the first few, so it salts."""
+    related = Lookup(lists, ["home", "position"])
+    popular = Lookup(lists.where(F.isnull("home")).drop("home"), "position")
+    return look_up(wanted, related, spread_by=["user_id"]), look_up(wanted, popular, spread_by=["user_id"])
+
+
 def recommend_routes(history: DataFrame, count: int = 3) -> DataFrame:
     """For each rider, the `count` new routes most related to their most ridden one, filled up with popular routes."""
     ridden = Materialized(history.groupBy("user_id", "route_id").count()).rows
-    riders = ridden.groupBy("user_id").agg(
-        top_by("count", "route_id")["route_id"].alias("home"), F.count("*").alias("routes")
-    )
-    lists, wanted = _ranked_lists(ridden, riders), _positions_to_read(riders, count)
-    related = wanted.join(lists, ["home", "position"])
-    popular = wanted.join(lists.where(F.isnull("home")).drop("home"), "position")
+    home = top_by("count", "route_id")["route_id"].alias("home")
+    riders = Materialized(ridden.groupBy("user_id").agg(home, F.count("*").alias("routes"))).rows
+    related, popular = read_lists(_positions_to_read(riders, count), _ranked_lists(ridden, riders))
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "route_id")
     return (
         related.unionByName(popular)

@@ -13,11 +13,6 @@ def add(stored: Column, new: Column) -> Column:
     return F.coalesce(stored + new, stored, new)
 
 
-def newest(stored: Column, new: Column) -> Column:
-    """The batch's value if it has one."""
-    return F.coalesce(new, stored)
-
-
 def merge_totals(stored: DataFrame, new: DataFrame, keys: Sequence[str], measures: Mapping[str, Combiner]) -> DataFrame:
     """Upsert: one row per key of either side, with each measure combined and kept in its stored type.
 

@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions.money import total
-from fareline.operators.joins import Lookup, look_up
+from fareline.operators.joins import Lookup, estimated_bytes, look_up, will_be_broadcast
 
 STATION_PAIR = ("start_station_id", "end_station_id")
 
+_MAX_TARIFF_BYTES = 8 << 20
+
 
 def between_stations(trips: DataFrame) -> DataFrame:
     """The trips whose start and end stations are both recorded and differ."""
@@ -20,8 +22,8 @@ def between_stations(trips: DataFrame) -> DataFrame:
 
 
 def with_tariffs(rows: DataFrame, modes: DataFrame, how: str = "inner") -> DataFrame:
-    """Join the name and tariff of `mode_id`. The modes are a short fixed list, the one table that never grows."""
-    return rows.join(F.broadcast(modes), "mode_id", how)
+    """Join the name and tariff of `mode_id`. The modes are a short list, too short to shuffle on, and are broadcast."""
+    return rows.join(F.broadcast(modes) if estimated_bytes(modes) <= _MAX_TARIFF_BYTES else modes, "mode_id", how)
 
 
 def with_routes(trips: DataFrame, routes: DataFrame, how: str = "inner") -> DataFrame:
@@ -55,6 +57,23 @@ def totals_with_routes(trips: DataFrame, routes: DataFrame, *keys: str, how: str
     return look_up(trip_totals(trips, "route_id", *keys), Lookup(routes, "route_id", how), spread_by=keys, like=trips)
 
 
+def partial_totals(trips: DataFrame, routes: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Like `totals_with_routes`, for a `roll_up` that drops the route, so a route and key may have several rows.
+
+    Routes that are broadcast cost no shuffle, and then each trip stands as a total of its own.
+    """
+    if not will_be_broadcast(routes):
+        return totals_with_routes(trips, routes, *keys, how=how)
+    own_totals = {
+        "total_trips": F.lit(1).cast("bigint"),
+        "total_revenue": F.col("fare_paid"),
+        "total_distance": F.col("distance_traveled"),
+        "measured_trips": F.isnotnull("distance_traveled").cast("bigint"),
+        **dict.fromkeys(("first_trip_date", "last_trip_date"), F.col("trip_date")),
+    }
+    return trips.withColumns(own_totals).select("route_id", *keys, *own_totals).join(routes, "route_id", how)
+
+
 def roll_up(totals: DataFrame, *keys: Column | str, **further: Column) -> DataFrame:
     """Combine `trip_totals` to coarser keys, along with any further named aggregates."""
     return totals.groupBy(*keys).agg(

@@ -6,30 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.functions.dates import month_start
-from fareline.plans.building_blocks import roll_up, top_by, trip_totals
+from fareline.plans.building_blocks import roll_up, top_by, totals_with_routes, trip_totals
 from fareline.plans.summaries import rider_month_totals
 from fareline.settings import RUN_DATE
 from fareline.sources.schemas import ROUTES, TRIPS
 from fareline.sources.tables import read_tables
 
 
-def rider_dashboards(rider_months: DataFrame, trips: DataFrame, routes: DataFrame, as_of: date) -> DataFrame:
+def rider_dashboards(
+    rider_months: DataFrame, trips: DataFrame, routes: DataFrame, as_of: date, for_one_rider: bool = False
+) -> DataFrame:
     """One row per rider who rode in the month of `as_of` and has ever ridden a known route.
 
     The month comes from the summary and lifetime figures from `trips`, so retention shrinks the latter. The favourite
-    is the known route with most trips, the lowest `route_id` on a tie.
+    is the known route with most trips, the lowest `route_id` on a tie. Set `for_one_rider` if the result will be
+    filtered to one: no route is busy then, so the sample of all trips that finds busy routes is not taken.
     """
     this_month = rider_months.where((F.col("year") == as_of.year) & (F.col("month") == as_of.month)).select(
         "user_id",
         F.col("total_trips").alias("current_month_trips"),
         F.col("total_spent").alias("current_month_spending"),
     )
-    # A plain join of totals: salting would sample all trips even when a filter asks for one rider.
-    per_route = (
-        trip_totals(trips, "user_id", "route_id")
-        .join(routes, "route_id", "left")
-        .withColumn("known_trips", F.when(F.isnotnull("route_name"), F.col("total_trips")).otherwise(0))
-    )
+    if for_one_rider:
+        totals = trip_totals(trips, "user_id", "route_id").join(routes, "route_id", "left")
+    else:
+        totals = totals_with_routes(trips, routes, "user_id", how="left")
+    per_route = totals.withColumn("known_trips", F.when(F.isnotnull("route_name"), F.col("total_trips")).otherwise(0))
     lifetime = roll_up(per_route, "user_id", favorite=top_by("known_trips", "route_id", "route_name")).select(
         "user_id",
         F.col("favorite.route_name").alias("favorite_route"),
@@ -39,16 +41,17 @@ def rider_dashboards(rider_months: DataFrame, trips: DataFrame, routes: DataFram
     return this_month.join(lifetime.where(F.col("favorite_route").isNotNull()), "user_id")
 
 
-def register_dashboard_function(dashboards: DataFrame) -> None:
+def register_dashboard_function(rider_months: DataFrame, trips: DataFrame, routes: DataFrame, as_of: date) -> None:
     """Offer `rider_dashboards` to SQL, as the view `all_user_dashboards` and as `SELECT * FROM user_dashboard(42)`.
 
     Spark inlines the function, so the rider id reaches the Parquet scans.
     """
-    dashboards.createOrReplaceTempView("all_user_dashboards")
-    dashboards.sparkSession.sql(
+    for view, for_one_rider in (("all_user_dashboards", False), ("_single_dashboards", True)):
+        rider_dashboards(rider_months, trips, routes, as_of, for_one_rider).createOrReplaceTempView(view)
+    trips.sparkSession.sql(
         """
         CREATE OR REPLACE TEMPORARY FUNCTION user_dashboard(rider_id BIGINT) RETURNS TABLE
-        RETURN SELECT * FROM all_user_dashboards WHERE user_id = rider_id
+        RETURN SELECT * FROM _single_dashboards WHERE user_id = rider_id
         """
     )
 
@@ -65,7 +68,7 @@ def user_dashboard(spark: SparkSession, data_dir: str, user_id: int | None = Non
     Without `user_id` it shows the newest account, the one with the highest id, that is active this month.
     """
     trips, routes = read_tables(spark, data_dir, TRIPS, ROUTES)
-    register_dashboard_function(rider_dashboards(rider_month_totals(trips), trips, routes, as_of))
+    register_dashboard_function(rider_month_totals(trips), trips, routes, as_of)
     if user_id is None:
         user_id = trips.where(month_start("trip_date") == as_of.replace(day=1)).agg(F.max("user_id")).first()[0]
     return spark.sql("SELECT * FROM user_dashboard(CAST(:rider AS BIGINT))", args={"rider": user_id})

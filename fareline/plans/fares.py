@@ -21,8 +21,6 @@ from fareline.settings import REPORT_MONTHS, RUN_DATE
 from fareline.sources.schemas import MODES, ROUTE_STATIONS, ROUTES, TRIPS
 from fareline.sources.tables import read_table, read_tables
 
-_WINDOW_START = months_before(RUN_DATE, REPORT_MONTHS)
-
 
 def price_trips(trips: DataFrame, routes: DataFrame, modes: DataFrame) -> DataFrame:
     """The tariff fare of each trip with a known mode, and what was paid beyond it.
@@ -71,9 +69,10 @@ def share_by_payment_method(trips: DataFrame, start: date, end: date) -> DataFra
     )
 
 
-def payment_mix(spark: SparkSession, data_dir: str, start: date = _WINDOW_START, end: date = RUN_DATE) -> DataFrame:
-    """Trips and revenue by payment method within a date range."""
-    return share_by_payment_method(read_table(spark, data_dir, TRIPS), start, end)
+def payment_mix(spark: SparkSession, data_dir: str, start: date | None = None, as_of: date = RUN_DATE) -> DataFrame:
+    """Trips and revenue by payment method from `start`, by default six months earlier, to `as_of`."""
+    start = start or months_before(as_of, REPORT_MONTHS)
+    return share_by_payment_method(read_table(spark, data_dir, TRIPS), start, as_of)
 
 
 def _pair_totals_with_modes(trips: DataFrame, routes: DataFrame, modes: DataFrame, *keys: str) -> DataFrame:
@@ -98,11 +97,12 @@ def mode_savings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def total_possible_savings(trips: DataFrame, routes: DataFrame, modes: DataFrame) -> DataFrame:
     """Per rider, the savings of `compare_pair_fares` added up over their trips."""
-    ride = [*STATION_PAIR, "mode_id"]
-    savings = compare_pair_fares(trips, routes, modes).where(F.col("saving") > 0).select(*ride, "saving")
+    dearer = compare_pair_fares(trips, routes, modes).where(F.col("saving") > 0)
+    by_mode = F.map_from_entries(F.collect_list(F.struct("mode_id", "saving"))).alias("savings")
+    savings = Lookup(dearer.groupBy(*STATION_PAIR).agg(by_mode), STATION_PAIR, "left")
     return (
-        _pair_totals_with_modes(trips, routes, modes, "user_id")
-        .join(savings, ride, "left")
+        look_up(_pair_totals_with_modes(trips, routes, modes, "user_id"), savings, spread_by=["user_id"], like=trips)
+        .withColumn("saving", F.col("savings")[F.col("mode_id")])
         .groupBy("user_id")
         .agg(
             F.sum("total_trips").alias("compared_trips"),

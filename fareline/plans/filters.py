@@ -13,7 +13,7 @@ from fareline.functions.bands import user_segment
 from fareline.functions.dates import month_start
 from fareline.functions.money import or_zero, ratio, total
 from fareline.operators.joins import join_per_key
-from fareline.plans.building_blocks import roll_up, trip_totals, with_modes
+from fareline.plans.building_blocks import partial_totals, roll_up, trip_totals, with_tariffs
 from fareline.plans.reports import headline_figures
 from fareline.sources.schemas import MODES, ROUTES, TRIPS, USERS
 from fareline.sources.tables import read_tables
@@ -89,10 +89,11 @@ def build_cube(trips: DataFrame, users: DataFrame, routes: DataFrame, modes: Dat
     A dimension that is left out is null, and `rolled_up` adds 8, 4, 2 or 1 for it, in that order. That tells a
     left-out payment method from one that is null in the trips.
     """
-    rides = with_modes(trips, routes, modes).withColumn("month", month_start("trip_date"))
+    dated = trips.withColumn("month", month_start("trip_date"))
+    rides = with_tariffs(partial_totals(dated, routes, "user_id", "month", "payment_method"), modes)
     overlapping = ("month", "mode_name", "payment_method")
     segments = rider_segments(users, trips).select("user_id", "user_segment")
-    cells = join_per_key(trip_totals(rides, "user_id", *overlapping), segments, ["user_id"])
+    cells = join_per_key(roll_up(rides, "user_id", *overlapping), segments, ["user_id"])
     sums = [F.sum("total_trips").alias("total_trips"), total("total_revenue").alias("total_revenue")]
     dimensions = ("month", "mode_name", "user_segment", "payment_method")
 

@@ -13,10 +13,11 @@ from fareline.functions.bands import usage_category, user_segment
 from fareline.functions.dates import day_name, day_of_week, day_type, is_recent, month_start, time_period
 from fareline.functions.money import or_zero, ratio
 from fareline.operators.joins import Lookup, look_up
-from fareline.plans.building_blocks import roll_up, totals_with_routes, trip_totals, with_routes, with_tariffs
+from fareline.plans.building_blocks import partial_totals, roll_up, trip_totals, with_tariffs
 from fareline.plans.summaries import summarize_rider_months, summarize_routes
 from fareline.settings import REPORT_MONTHS, RUN_DATE
-from fareline.sources.schemas import MODES, ROUTES, STATIONS, TRIPS, USERS
+from fareline.sources.schemas import MODES, MONTHLY_SUMMARIES, ROUTE_ANALYTICS, ROUTES, STATIONS, TRIPS, USERS
+from fareline.sources.store import Store
 from fareline.sources.tables import read_table, read_tables
 
 
@@ -39,8 +40,14 @@ def report_monthly_spending(rider_months: DataFrame, users: DataFrame) -> DataFr
     )
 
 
-def monthly_user_spending(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips, spending, miles and main mode per rider and month."""
+def monthly_user_spending(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Trips, spending, miles and main mode per rider and month.
+
+    With `store_dir` it reads that warehouse's stored summary, and no trips.
+    """
+    if store_dir:
+        read = Store(spark, store_dir).snapshot().read
+        return report_monthly_spending(read(MONTHLY_SUMMARIES.name), read(USERS.name))
     trips, users, routes, modes = read_tables(spark, data_dir, TRIPS, USERS, ROUTES, MODES)
     return report_monthly_spending(summarize_rider_months(trips, routes, modes), users)
 
@@ -48,7 +55,7 @@ def monthly_user_spending(spark: SparkSession, data_dir: str) -> DataFrame:
 def mode_rider_totals(trips: DataFrame, routes: DataFrame) -> DataFrame:
     """`trip_totals` per mode and rider. Counting these rows counts a mode's distinct riders."""
     mode_ids = routes.select("route_id", "mode_id").where(F.col("mode_id").isNotNull())
-    return roll_up(totals_with_routes(trips, mode_ids, "user_id"), "mode_id", "user_id")
+    return roll_up(partial_totals(trips, mode_ids, "user_id"), "mode_id", "user_id")
 
 
 def report_modes(mode_totals: DataFrame, modes: DataFrame) -> DataFrame:
@@ -103,8 +110,14 @@ def rank_routes(route_summary: DataFrame, routes: DataFrame, modes: DataFrame) -
     )
 
 
-def route_optimization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Routes ranked by revenue, with yield per trip and per mile and a usage band."""
+def route_optimization(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Routes ranked by revenue, with yield per trip and per mile and a usage band.
+
+    With `store_dir` it reads that warehouse's stored summary, and no trips.
+    """
+    if store_dir:
+        read = Store(spark, store_dir).snapshot().read
+        return rank_routes(read(ROUTE_ANALYTICS.name), read(ROUTES.name), read(MODES.name))
     trips, routes, modes = read_tables(spark, data_dir, TRIPS, ROUTES, MODES)
     return rank_routes(summarize_routes(trips), routes, modes)
 
@@ -133,10 +146,11 @@ def peak_usage(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, month
 
 def segment_riders(users: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFrame:
     """Every rider's lifetime profile, most trips first. Without trips, counts are 0 and money is null."""
-    rides = with_routes(trips, routes, "left")
+    dated = trips.withColumn("month", month_start("trip_date"))
+    monthly = partial_totals(dated, routes, "user_id", "month", how="left")
     # The calendar and the list of modes bound these two sets, whatever a rider's number of trips.
     profiles = roll_up(
-        trip_totals(rides, "user_id", "mode_id", month_start("trip_date").alias("month")),
+        roll_up(monthly, "user_id", "mode_id", "month"),
         "user_id",
         modes_used=F.size(F.collect_set("mode_id")).cast("bigint"),
         active_months=F.size(F.collect_set("month")).cast("bigint"),

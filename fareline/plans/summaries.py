@@ -7,60 +7,36 @@ up to date without the trips behind it, which retention may have deleted.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareline.functions.money import TOTAL, mean_fare, or_zero
-from fareline.functions.tallies import add_tallies, most_frequent, tally
-from fareline.operators.merging import add, merge_totals, newest
-from fareline.plans.building_blocks import trip_totals, with_modes
+from fareline.functions.money import or_zero
+from fareline.functions.tallies import tally, tally_of_counts
+from fareline.functions.totals import add_up, derive
+from fareline.plans.building_blocks import partial_totals, roll_up, trip_totals, with_tariffs
 
 RIDER_MONTH = ("user_id", "year", "month")
 
-# How each stored column absorbs the same column of a new batch.
-_COMBINERS = {
-    "total_trips": add,
-    "total_spent": add,
-    "total_revenue": add,
-    "total_distance": add,
-    "first_trip_date": F.least,
-    "last_trip_date": F.greatest,
-    "trips_by_mode": add_tallies,
-    "trips_by_hour": add_tallies,
-    "last_updated": newest,
-}
-
-
-def _derived() -> dict[str, Column]:
-    days_ridden = F.datediff("last_trip_date", "first_trip_date") + 1
-    return {
-        "avg_trip_cost": mean_fare("total_spent", "total_trips"),
-        "most_used_mode": most_frequent("trips_by_mode"),
-        "avg_trips_per_day": (F.col("total_trips").cast(TOTAL) / days_ridden).cast(TOTAL),
-        "peak_usage_hour": most_frequent("trips_by_hour"),
-    }
-
-
-def _derive(summary: DataFrame, *names: str) -> DataFrame:
-    return summary.withColumns({name: column for name, column in _derived().items() if name in names})
-
 
 def rider_month_keys() -> list[Column]:
     """The `RIDER_MONTH` of a trip. The month is that of the service day, however late the trip was recorded."""
     return [F.col("user_id"), F.year("trip_date").alias("year"), F.month("trip_date").alias("month")]
 
 
-def rider_month_totals(trips: DataFrame, **further: Column) -> DataFrame:
-    """Trips, spending, miles (null as 0) and mean cost per rider and month. Trips of every status count."""
-    totals = trip_totals(trips, *rider_month_keys(), **further)
+def _as_spending(totals: DataFrame, *further: str) -> DataFrame:
     spent, miles = F.col("total_revenue").alias("total_spent"), or_zero("total_distance").alias("total_distance")
-    return _derive(totals.select(*RIDER_MONTH, "total_trips", spent, miles, *further), "avg_trip_cost")
+    return derive(totals.select(*RIDER_MONTH, "total_trips", spent, miles, *further), "avg_trip_cost")
+
+
+def rider_month_totals(trips: DataFrame) -> DataFrame:
+    """Trips, spending, miles (null as 0) and mean cost per rider and month. Trips of every status count."""
+    return _as_spending(trip_totals(trips, *rider_month_keys()))
 
 
 def summarize_rider_months(trips: DataFrame, routes: DataFrame, modes: DataFrame) -> DataFrame:
     """`rider_month_totals` plus the most used mode. Trips without a known mode count in the totals only."""
-    # The modes are the tariff list: a handful of rows, however large the network.
-    names = [row.mode_name for row in modes.select("mode_name").dropna().collect()]
-    named = with_modes(trips, routes, modes, "left")
-    totals = rider_month_totals(named, trips_by_mode=tally(F.col("mode_name"), names, "string"))
-    return _derive(totals, "most_used_mode")
+    keyed = trips.withColumns(dict(zip(RIDER_MONTH, rider_month_keys())))
+    named = with_tariffs(partial_totals(keyed, routes, *RIDER_MONTH, how="left"), modes, "left")
+    per_mode = roll_up(named, *RIDER_MONTH, "mode_name")
+    totals = roll_up(per_mode, *RIDER_MONTH, trips_by_mode=tally_of_counts("mode_name", "total_trips"))
+    return derive(_as_spending(totals, "trips_by_mode"), "most_used_mode")
 
 
 def route_totals(trips: DataFrame) -> DataFrame:
@@ -72,12 +48,9 @@ def summarize_routes(trips: DataFrame) -> DataFrame:
     """Per ridden route: trips, revenue, trips per day from its first to its last trip, and the busiest start hour."""
     timed = trips.withColumn("hour", F.hour("start_time"))
     totals = trip_totals(timed, "route_id", trips_by_hour=tally(F.col("hour"), range(24), "int"))
-    return _derive(totals.drop("total_distance", "measured_trips"), "avg_trips_per_day", "peak_usage_hour")
+    return derive(totals.drop("total_distance", "measured_trips"), "avg_trips_per_day", "peak_usage_hour")
 
 
 def merge_summaries(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Combine two summaries of the same kind, as if one had been built from the trips of both."""
-    measures = {name: _COMBINERS[name] for name in stored.columns if name in _COMBINERS}
-    derived = [name for name in _derived() if name in stored.columns]
-    keys = [name for name in stored.columns if name not in (*measures, *derived)]
-    return _derive(merge_totals(stored, new, keys, measures), *derived).select(stored.columns)
+    return add_up(stored.unionByName(new))

@@ -36,5 +36,5 @@ def count_by_delay(trips: DataFrame) -> DataFrame:
 
 
 def recording_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each month's totals keep changing, and so how many months a load has to rewrite."""
+    """How long each month's totals keep changing, because trips are recorded months after they were made."""
     return count_by_delay(read_table(spark, data_dir, TRIPS))

@@ -1,4 +1,4 @@
-"""The six base tables and five feeds: their types, defaults and constraints.
+"""The six base tables, the keys of the two summaries, and six feeds: their types, defaults and constraints.
 
 Parquet enforces none of the constraints. They are data here, and `fareline.quality.constraints` turns them into
 checks.
@@ -17,7 +17,7 @@ class Field:
     type: str
     required: bool = False
     max_length: int | None = None
-    allowed: tuple[str, ...] = ()
+    allowed: tuple[str | int, ...] = ()
     references: Schema | None = None
     default: str | None = None
     defaults_to_now: bool = False
@@ -156,6 +156,22 @@ TRIPS = Schema(
 
 BASE_TABLES = (MODES, STATIONS, ROUTES, ROUTE_STATIONS, USERS, TRIPS)
 
+# Only the keys of the summaries have constraints.
+MONTHLY_SUMMARIES = Schema(
+    "user_monthly_summaries",
+    key=("user_id", "year", "month"),
+    fields=(
+        Field("user_id", "bigint", required=True, references=USERS),
+        Field("year", "int", required=True),
+        Field("month", "int", required=True, allowed=tuple(range(1, 13))),
+    ),
+)
+ROUTE_ANALYTICS = Schema(
+    "route_analytics", key=("route_id",), fields=(Field("route_id", "bigint", required=True, references=ROUTES),)
+)
+
+SUMMARY_TABLES = (MONTHLY_SUMMARIES, ROUTE_ANALYTICS)
+
 
 def _feed(name: str, *fields: Field) -> Schema:
     """A feed numbers its messages in order of arrival; rows that share a `feed_id` are copies."""
@@ -164,16 +180,19 @@ def _feed(name: str, *fields: Field) -> Schema:
 
 def _unchecked(fields: tuple[Field, ...]) -> list[Field]:
     """Columns as a sender offers them: free of constraints, with amounts wider and finer than a table stores."""
-    return [Field(f.name, "decimal(12,3)" if f.type.startswith("decimal") else f.type) for f in fields]
+    widened = {f.name: "decimal(12,3)" for f in fields if f.type.startswith("decimal")}
+    widened |= dict.fromkeys(("latitude", "longitude"), "decimal(13,9)")
+    return list(dict.fromkeys(Field(f.name, widened.get(f.name, f.type)) for f in fields))
 
 
+_BATCH_ID = Field("batch_id", "bigint", required=True)
 _RECEIVED_AT = Field("received_at", "timestamp_ntz", required=True)
 _OMITTED = Field("omitted", "array<string>")
 _PAYLOAD = Field("payload", "string")
 
 TRIP_FEED = _feed(
     "trip_feed",
-    Field("batch_id", "bigint", required=True),
+    _BATCH_ID,
     _RECEIVED_AT,
     *(field for field in _unchecked(TRIPS.fields) if field.name != "created_at"),
     _OMITTED,
@@ -182,5 +201,13 @@ USER_FEED = _feed("user_feed", _RECEIVED_AT, _PAYLOAD)
 STATION_FEED = _feed("station_feed", _PAYLOAD)
 ROUTE_FEED = _feed("route_feed", *_unchecked(ROUTES.attributes), _OMITTED)
 STOP_FEED = _feed("stop_feed", *_unchecked(ROUTE_STATIONS.fields))
+INSERT_FEED = _feed(
+    "insert_feed",
+    _BATCH_ID,
+    _RECEIVED_AT,
+    Field("table_name", "string", required=True),
+    *_unchecked(tuple(f for table in BASE_TABLES for f in table.fields if f.name not in ("trip_id", "created_at"))),
+    _OMITTED,
+)
 
-FEEDS = (TRIP_FEED, USER_FEED, STATION_FEED, ROUTE_FEED, STOP_FEED)
+FEEDS = (TRIP_FEED, USER_FEED, STATION_FEED, ROUTE_FEED, STOP_FEED, INSERT_FEED)

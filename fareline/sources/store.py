@@ -8,17 +8,20 @@ a small numbered manifest, written last, lists the directories that make up each
 
 A job that stops midway has published nothing, and a reader keeps the version it opened. Nothing is ever deleted here:
 `Store.unreferenced` names what an operator may remove. There should be one writer at a time.
+
+A table that is added to again and again has its small directories merged as it goes, which keeps the manifest short.
 """
 
 from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 from urllib.parse import urlsplit
 from uuid import uuid4
@@ -28,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareline.functions.dates import month_start
+from fareline.functions.totals import add_up
 from fareline.session import run_side_by_side
 from fareline.sources.files import Location
 from fareline.sources.scratch import Materialized, scratch_folder
@@ -36,8 +40,10 @@ MonthFilter = Callable[[date], bool]
 
 _MANIFESTS = "_manifests"
 _PERIOD = "period"
-# What Spark names the directory of rows without a date.
-_NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
+# What Spark names the directory of rows whose partition column is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# So many directories of one month and tier are merged into one of the next, so a row is rewritten only a few times.
+MERGE_WIDTH = 16
 
 
 @dataclass(frozen=True)
@@ -46,13 +52,15 @@ class Table:
 
     `dated_by` is a SQL date expression: each of its months gets its own directory, sorted by `sort_by`. With
     `lookup_rows`, files also cover disjoint ranges of `sort_by` in row groups of that many rows, so that Parquet
-    statistics do the work of an index.
+    statistics do the work of an index. Rows appended to an `additive` table are totals that add to the stored ones of
+    their key; the sum is taken when the table is read or its directories are merged.
     """
 
     name: str
     dated_by: str | None = None
     sort_by: tuple[str, ...] = ()
     lookup_rows: int | None = None
+    additive: bool = False
 
     def month(self) -> Column:
         """The first day of the month that a row belongs to."""
@@ -63,18 +71,21 @@ class Segment(NamedTuple):
     """A directory of a table, the first day of its rows' month (None: any month) and the version that added it.
 
     The path is relative to the store, which can therefore be moved, except that attached files have a full URI.
+    The tier counts how often its rows have been merged.
     """
 
     path: str
     month: str | None
     version: int
+    tier: int = 0
+
+    @property
+    def is_attached(self) -> bool:
+        return bool(urlsplit(self.path).scheme)
 
     def may_hold(self, months: MonthFilter | None) -> bool:
         return months is None or self.month is None or months(date.fromisoformat(self.month))
 
-    def uri(self, root: Location) -> str:
-        return self.path if urlsplit(self.path).scheme else f"{root.uri}/{self.path}"
-
 
 class Snapshot:
     """All tables of a store as of one version. Version 0 is empty."""
@@ -86,6 +97,7 @@ class Snapshot:
         self.schemas: dict[str, dict] = manifest.get("schemas", {})
         self.segments = {name: [Segment(*s) for s in listed] for name, listed in manifest.get("segments", {}).items()}
         self.last_batches: dict[str, int] = manifest.get("last_batches", {})
+        self.additive: set[str] = set(manifest.get("additive", ()))
 
     def __contains__(self, name: str) -> bool:
         return name in self.schemas
@@ -94,8 +106,22 @@ class Snapshot:
         """Read a table, skipping the directories that cannot hold `months` or are not newer than a version."""
         if name not in self:
             raise LookupError(f"{self.store.root.uri} has no table {name}")
-        paths = [s.uri(self.store.root) for s in self.segments[name] if s.may_hold(months) and s.version > added_after]
-        return self.store.spark.read.schema(StructType.fromJson(self.schemas[name])).parquet(*paths)
+        return self._read(name, [s for s in self.segments[name] if s.may_hold(months) and s.version > added_after])
+
+    def _read(self, name: str, segments: Sequence[Segment]) -> DataFrame:
+        per_month = Counter(segment.month for segment in segments)
+        if name not in self.additive or len(per_month) == len(segments):
+            return self._scan(name, segments)
+        settled = self._scan(name, [segment for segment in segments if per_month[segment.month] == 1])
+        return settled.union(add_up(self._scan(name, [s for s in segments if per_month[s.month] > 1])))
+
+    def _scan(self, name: str, segments: Sequence[Segment]) -> DataFrame:
+        """Attached folders are read one by one: they may be partitioned, which also moves columns to the end."""
+        schema = StructType.fromJson(self.schemas[name])
+        reader = self.store.spark.read.schema(schema)
+        written = [f"{self.store.root.uri}/{segment.path}" for segment in segments if not segment.is_attached]
+        parts = [reader.parquet(segment.path).select(schema.names) for segment in segments if segment.is_attached]
+        return reduce(DataFrame.union, [*parts, reader.parquet(*written)] if written or not parts else parts)
 
     def has_batch(self, writer: str, batch_id: int) -> bool:
         """Whether a writer, which numbers its batches in rising order, has already committed this one."""
@@ -119,6 +145,8 @@ class Transaction(Snapshot):
         if stored.simpleString() != rows.schema.simpleString():
             raise ValueError(f"{table.name} holds {stored.simpleString()}, not {rows.schema.simpleString()}")
         self.segments.setdefault(table.name, [])
+        if table.additive:
+            self.additive.add(table.name)
         self._pending.append((table, rows))
 
     def replace(self, table: Table, rows: DataFrame, months: MonthFilter | None = None) -> None:
@@ -133,8 +161,11 @@ class Transaction(Snapshot):
 
     def attach(self, name: str, ddl: str, *paths: str) -> None:
         """Make existing Parquet files, or none, a table without copying them. They must not change afterwards."""
-        self.schemas[name] = self.store.spark.read.schema(ddl).parquet(*paths).schema.jsonValue()
-        self.segments[name] = [Segment(Location(self.store.spark, path).uri, None, self.version + 1) for path in paths]
+        places = [Location(self.store.spark, path) for path in paths]
+        if missing := [place.uri for place in places if not place.exists()]:
+            raise FileNotFoundError(*missing)
+        self.schemas[name] = StructType.fromDDL(ddl).jsonValue()
+        self.segments[name] = [Segment(place.uri, None, self.version + 1) for place in places]
 
     def record_batch(self, writer: str, batch_id: int) -> None:
         """Publish, together with the data, that this batch is applied. See `has_batch`."""
@@ -146,21 +177,33 @@ class Transaction(Snapshot):
 
     def commit(self) -> None:
         """Write all new rows side by side, then the manifest, unless nothing has changed."""
-        written = run_side_by_side(self.store.spark, (partial(self._write, *change) for change in self._pending))
-        for (table, _), segments in zip(self._pending, written):
+        writes = [(table, rows, self.version + 1, 0) for table, rows in self._pending]
+        writes += [merge for table, _ in self._pending for merge in self._take_crowded(table)]
+        written = run_side_by_side(self.store.spark, (partial(self._write, *write) for write in writes))
+        for (table, *_), segments in zip(writes, written):
             self.segments[table.name] += segments
         if self._to_json() != self._opened_as:
             self.store.manifest(self.version + 1).create_text(self._to_json())
 
+    def _take_crowded(self, table: Table) -> Iterator[tuple[Table, DataFrame, int, int]]:
+        """Take out the directories of each full tier, and yield their rows with the version and tier to write."""
+        own = [segment for segment in self.segments[table.name] if not segment.is_attached]
+        sizes = Counter((segment.month, segment.tier) for segment in own)
+        for tier in {tier for (_, tier), size in sizes.items() if size >= MERGE_WIDTH}:
+            merged = [segment for segment in own if segment.tier == tier and sizes[segment.month, tier] >= MERGE_WIDTH]
+            self.segments[table.name] = [segment for segment in self.segments[table.name] if segment not in merged]
+            yield table, self._read(table.name, merged), max(segment.version for segment in merged), tier + 1
+
     def _to_json(self) -> str:
-        return json.dumps({"schemas": self.schemas, "segments": self.segments, "last_batches": self.last_batches})
+        tables = {"schemas": self.schemas, "segments": self.segments, "additive": sorted(self.additive)}
+        return json.dumps({**tables, "last_batches": self.last_batches})
 
-    def _write(self, table: Table, rows: DataFrame) -> list[Segment]:
+    def _write(self, table: Table, rows: DataFrame, version: int, tier: int) -> list[Segment]:
         path = f"{table.name}/{uuid4().hex}"
         folder = self.store.root / path
         if table.dated_by is None:
             rows.write.parquet(folder.uri)
-            return [Segment(path, None, self.version + 1)]
+            return [Segment(path, None, version, tier)]
 
         dated = rows.withColumn(_PERIOD, table.month())
         # Both kinds of shuffle spread a large month over many tasks.
@@ -173,7 +216,7 @@ class Transaction(Snapshot):
         writer = dated.sortWithinPartitions(_PERIOD, *table.sort_by).write.options(**options)
         writer.partitionBy(_PERIOD).parquet(folder.uri)
         periods = [name.removeprefix(f"{_PERIOD}=") for name in folder.children() if name.startswith(_PERIOD)]
-        return [Segment(f"{path}/{_PERIOD}={p}", None if p == _NO_PERIOD else p, self.version + 1) for p in periods]
+        return [Segment(f"{path}/{_PERIOD}={p}", None if p == NULL_PARTITION else p, version, tier) for p in periods]
 
 
 class Store:

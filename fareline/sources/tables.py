@@ -15,8 +15,8 @@ def table_path(data_dir: str, schema: Schema) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, schema: Schema) -> DataFrame:
-    """Read one table with its declared types; nothing is inferred."""
-    return spark.read.schema(schema.ddl).parquet(table_path(data_dir, schema))
+    """Read one table, a file or a folder that may be partitioned, with its declared types and column order."""
+    return spark.read.schema(schema.ddl).parquet(table_path(data_dir, schema)).select(schema.columns)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *schemas: Schema) -> list[DataFrame]:

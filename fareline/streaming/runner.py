@@ -1,26 +1,43 @@
 """Connecting a stream of files to a store, so that every micro-batch takes effect exactly once."""
 
-import math
+import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fareline.settings import REPLAY_ROWS
 from fareline.sources.files import Location
-from fareline.sources.schemas import Schema
+from fareline.sources.schemas import Field, Schema
 from fareline.sources.scratch import scratch_folder
-from fareline.sources.store import Store, Transaction
-from fareline.sources.tables import read_table, table_path
+from fareline.sources.store import NULL_PARTITION, Snapshot, Store, Transaction
+from fareline.sources.tables import read_table
 
 REPLAY_BATCHES = 3
 
 
+class CheckpointMismatch(RuntimeError):
+    """A stream's checkpoint is not the one that its stored batches came from, so trips would be lost or recounted."""
+
+
 def watch_folder(spark: SparkSession, folder: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files that appear in a folder or below it, oldest first, with their declared types."""
+    """A stream of the Parquet files that appear in a folder or below it, oldest first, with their declared types.
+
+    Directories named `column=value` supply that column, also those that appear after the stream has started.
+    """
     # By default Spark would pass over a file that is moved in more than a week after it was written.
     reader = spark.readStream.schema(schema.ddl).options(recursiveFileLookup=True, maxFileAge="36500d")
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+    files = (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+    return files.select(*(F.coalesce(field.name, _partition_value(field)).alias(field.name) for field in schema.fields))
+
+
+def _partition_value(field: Field) -> Column:
+    """The value in the path of a row's file. It is escaped twice: as a directory name, and as part of a URI."""
+    path = F.col("_metadata.file_path")
+    escaped = F.replace(F.regexp_extract(path, f".*/{field.name}=([^/]*)/", 1), F.lit("+"), F.lit("%252B"))
+    value = F.nullif(F.url_decode(F.url_decode(escaped)), F.lit(NULL_PARTITION))
+    return F.when(path.contains(f"/{field.name}="), value.cast(field.type))
 
 
 def start_stream(
@@ -35,42 +52,48 @@ def start_stream(
     With an `interval` such as '1 minute' the query runs until it is stopped, otherwise until it has caught up. Its
     checkpoint lies inside the store, under `name`, so starting it again resumes it. After a stop Spark may deliver
     the last batch a second time; its number was published with its data, so it is recognised and skipped.
+    Batch numbers mean nothing without that checkpoint: if it is lost, foreign or outdated, this raises
+    `CheckpointMismatch`.
     """
-    writer = f"stream/{name}"
+    checkpoint = store.root / f"_checkpoints/{name}"
+    _check_resumable(store.snapshot(), name, checkpoint)
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         with store.transaction() as transaction:
-            if not transaction.has_batch(writer, batch_id):
+            if not transaction.has_batch(writer := _writer(name, checkpoint), batch_id):
                 apply(transaction, batch)
                 transaction.record_batch(writer, batch_id)
 
     return (
         stream.writeStream.foreachBatch(apply_once)
-        .option("checkpointLocation", f"{store.root.uri}/_checkpoints/{name}")
+        .option("checkpointLocation", checkpoint.uri)
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .start()
     )
 
 
-def replay(
-    spark: SparkSession,
-    data_dir: str,
-    schema: Schema,
-    start: Callable[[DataFrame], StreamingQuery],
-    in_key_order: bool = False,
-    batches: int = REPLAY_BATCHES,
-) -> None:
-    """Feed a whole source table to a streaming job in a few batches, to backfill its tables or to rehearse it.
+def _writer(name: str, checkpoint: Location) -> str:
+    """The stream's name with the id that Spark drew for it when it made the checkpoint."""
+    return f"stream/{name}/{json.loads((checkpoint / 'metadata').read_text())['id']}"
 
-    A table of many files is streamed where it lies. If it has too few, or the order matters, it is copied into
-    ranges of its key, and the job is started anew for each delivery, as a scheduler would do.
+
+def _check_resumable(stored: Snapshot, name: str, checkpoint: Location) -> None:
+    for writer, batch_id in stored.last_batches.items():
+        if f"{writer}/".startswith(f"stream/{name}/"):
+            is_complete = (checkpoint / "metadata").exists() and (checkpoint / f"offsets/{batch_id}").exists()
+            if not is_complete or writer != _writer(name, checkpoint):
+                raise CheckpointMismatch(f"{checkpoint.uri} does not hold batch {batch_id} of {writer}; restore it")
+
+
+def replay(spark: SparkSession, data_dir: str, schema: Schema, start: Callable[[DataFrame], StreamingQuery]) -> None:
+    """Feed a whole source table to a streaming job, to backfill its tables or to rehearse it.
+
+    Whatever its layout, the table is copied into rising ranges of its key: three, or as many as `REPLAY_ROWS` asks
+    for. The job is started anew for each delivery, as a scheduler would do. To stream files where they lie, give the
+    job `watch_folder` instead.
     """
     rows = read_table(spark, data_dir, schema)
-    files = len(rows.inputFiles())
-    if files >= batches and not in_key_order:
-        start(watch_folder(spark, table_path(data_dir, schema), schema, math.ceil(files / batches))).awaitTermination()
-        return
-
+    batches = max(REPLAY_BATCHES, 1 + rows.count() // REPLAY_ROWS.of(spark))
     folder = scratch_folder(spark, "replay")
     landing = folder / "landing"
     for number, delivery in enumerate(_split_by_key(rows, schema.key[0], folder / "waiting", batches)):
@@ -81,11 +104,11 @@ def replay(
 
 def _split_by_key(rows: DataFrame, key: str, folder: Location, parts: int) -> list[Location]:
     """Write all rows as up to `parts` folders of rising, about equally full key ranges."""
-    bounds = rows.approxQuantile(key, [part / parts for part in range(1, parts)], 0.01)
+    bounds = rows.approxQuantile(key, [part / parts for part in range(1, parts)], 0.03 / parts)
     if not bounds:
         rows.write.parquet(folder.uri)
         return [folder]
-    part = sum((F.col(key) > bound).cast("int") for bound in bounds)
+    part = F.size(F.filter(F.lit(bounds), lambda bound: F.col(key) > bound))
     rows.withColumn("part", part).write.partitionBy("part").parquet(folder.uri)
     written = folder.children()
     return [folder / name for number in range(parts) if (name := f"part={number}") in written]

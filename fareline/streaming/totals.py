@@ -1,14 +1,12 @@
 """Totals that follow a stream of trips.
 
 No trip is too late, so there is no watermark, and Spark's state store could never let go of a key. The state is
-therefore kept in the result tables themselves, of which a batch rewrites only the months that it touches.
+therefore kept in the result tables themselves, to which a batch appends only its own totals.
 
 Each `maintain_*` function starts a job on any stream of trips; `read` gives it the other tables anew for every batch.
 The query after it replays a folder's trips through that job and returns the final table.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,17 +14,15 @@ from pyspark.sql.streaming import StreamingQuery
 from fareline.functions.dates import hour_start
 from fareline.operators.claims import keys_in_use
 from fareline.operators.merging import add, merge_totals
-from fareline.plans.building_blocks import roll_up, totals_with_routes
+from fareline.plans.building_blocks import partial_totals, roll_up
 from fareline.plans.reports import mode_rider_totals, report_modes
 from fareline.plans.summaries import rider_month_totals, route_totals
 from fareline.sources.schemas import MODES, ROUTES, TRIPS
 from fareline.sources.store import Store, Table, Transaction
 from fareline.sources.tables import TableReader, table_reader
 from fareline.streaming.runner import replay, start_stream
-from fareline.warehouse.layout import RIDER_TOTALS, ROUTE_TOTALS
-from fareline.warehouse.summaries import fold_into
+from fareline.warehouse.layout import HOURLY_DEMAND, RIDER_TOTALS, ROUTE_TOTALS
 
-HOURLY_DEMAND = Table("hourly_demand", dated_by="cast(window_start as date)", sort_by=("window_start",))
 MODE_RIDERS = Table("mode_riders")
 MODE_TOTALS = Table("mode_totals")
 MODE_COMPARISON = Table("mode_comparison")
@@ -36,7 +32,7 @@ def maintain_rider_months(trips: DataFrame, store: Store, interval: str | None =
     """Keep `rider_month_totals` current. A late trip amends its own month."""
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        fold_into(transaction, RIDER_TOTALS, rider_month_totals(batch))
+        transaction.append(RIDER_TOTALS, rider_month_totals(batch))
 
     return start_stream(trips, store, RIDER_TOTALS.name, apply, interval)
 
@@ -52,7 +48,7 @@ def maintain_route_totals(trips: DataFrame, store: Store, interval: str | None =
     """Keep `route_totals` current."""
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        fold_into(transaction, ROUTE_TOTALS, route_totals(batch))
+        transaction.append(ROUTE_TOTALS, route_totals(batch))
 
     return start_stream(trips, store, ROUTE_TOTALS.name, apply, interval)
 
@@ -69,14 +65,13 @@ def maintain_hourly_demand(
 ) -> StreamingQuery:
     """Keep `hourly_demand` current: boardings and revenue per clock hour of the ride's start and mode of its route."""
     window = ["window_start", "mode_id"]
-    merge = partial(merge_totals, keys=window, measures={"boardings": add, "total_revenue": add})
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
         mode_ids = read(ROUTES.name).select("route_id", "mode_id").dropna()
         timed = batch.withColumn("window_start", hour_start("start_time"))
-        hourly = roll_up(totals_with_routes(timed, mode_ids, "window_start"), *window)
+        hourly = roll_up(partial_totals(timed, mode_ids, "window_start"), *window)
         demand = hourly.select(*window, F.col("total_trips").alias("boardings"), "total_revenue")
-        fold_into(transaction, HOURLY_DEMAND, demand, merge=merge)
+        transaction.append(HOURLY_DEMAND, demand)
 
     return start_stream(trips, store, HOURLY_DEMAND.name, apply, interval)
 

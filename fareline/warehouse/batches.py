@@ -53,12 +53,8 @@ def _fail_batches(checked: DataFrame, unsound: DataFrame, lost: DataFrame) -> Da
 
 def _mark(messages: DataFrame, **key_sets: DataFrame) -> DataFrame:
     """Add a column for each set of distinct keys, true where a message has one of them and otherwise null."""
-    keys = {f"_{name}": F.struct(*listed.columns) for name, listed in key_sets.items()}
-    lookups = [
-        Lookup(listed.select(keys[f"_{name}"], F.lit(True)).toDF(f"_{name}", name), f"_{name}", "left")
-        for name, listed in key_sets.items()
-    ]
-    return look_up(messages.withColumns(keys), *lookups, spread_by=TRIP_FEED.key).drop(*keys)
+    lookups = [Lookup(keys.withColumn(name, F.lit(True)), keys.columns, "left") for name, keys in key_sets.items()]
+    return look_up(messages, *lookups, spread_by=TRIP_FEED.key)
 
 
 def describe_batches(warehouse: Snapshot, report: LoadReport) -> DataFrame:

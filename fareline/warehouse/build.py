@@ -67,12 +67,17 @@ def build_warehouse(
 
 
 def open_warehouse(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, needs: Sequence[Schema] = BASE_TABLES
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    needs: Sequence[Schema] = BASE_TABLES,
+    as_of: date | None = None,
 ) -> Store:
     """The warehouse in `store_dir`, or a scratch one, after attaching from `data_dir` the needed tables that it lacks.
 
     Attached files are used where they lie, so a job can start on existing history without first copying it. With the
-    trips come their summaries and all other base tables, which start empty if they are neither needed nor there.
+    trips come their summaries and all other base tables, which start empty if they are neither needed nor there. The
+    summaries are stamped with `as_of`; without it, a row has no stamp until a load changes it.
     """
     store = Store(spark, store_dir)
     with store.transaction() as transaction:
@@ -84,6 +89,6 @@ def open_warehouse(
             else:
                 transaction.attach(schema.name, schema.ddl)
         if TRIPS in missing:
-            history = transaction.read(TRIPS.name)
-            add_to_summaries(transaction, history, transaction.read, datetime.combine(RUN_DATE, time()))
+            stamp = datetime.combine(as_of, time()) if as_of else None
+            add_to_summaries(transaction, transaction.read(TRIPS.name), transaction.read, stamp)
     return store

@@ -3,12 +3,11 @@
 The queries read the feed from a folder; without `store_dir` they work on a scratch warehouse, as a dry run.
 """
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.functions.dates import month_start
 from fareline.operators.claims import keys_in_use
 from fareline.quality.constraints import as_stored, check_unique, is_valid
 from fareline.quality.violations import check_trips
@@ -23,21 +22,11 @@ from fareline.warehouse.summaries import add_to_summaries
 
 def store_checked_trips(transaction: Transaction, checked: DataFrame) -> LoadReport:
     """Store the outcome of fully checked messages. Summary rows are stamped with the arrival of the last of them."""
-    decided = decide(
-        transaction,
-        checked,
-        months=F.collect_set(F.when(is_valid(), month_start("trip_date").cast("string"))),
-        now=F.max("received_at").cast("string"),
-    )
+    decided = decide(transaction, checked, now=F.max("received_at").cast("string"))
     report = settle(transaction, TRIP_FEED, TRIPS, decided)
     if report.accepted:
-        add_to_summaries(
-            transaction,
-            as_stored(decided.rows.where(is_valid()), TRIPS),
-            transaction.read,
-            datetime.fromisoformat(decided.measures["now"]),
-            {date.fromisoformat(month) for month in decided.measures["months"]},
-        )
+        accepted = as_stored(decided.rows.where(is_valid()), TRIPS)
+        add_to_summaries(transaction, accepted, transaction.read, datetime.fromisoformat(decided.measures["now"]))
     return report
 
 

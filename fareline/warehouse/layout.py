@@ -2,18 +2,19 @@
 
 from dataclasses import replace
 
-from fareline.sources.schemas import TRIPS, Schema
+from fareline.sources.schemas import FEEDS, MONTHLY_SUMMARIES, ROUTE_ANALYTICS, TRIP_FEED, TRIPS, Schema
 from fareline.sources.store import Table
 
 ROW_GROUP_ROWS = 250_000
 
-RIDER_MONTHS = Table("user_monthly_summaries", dated_by="make_date(year, month, 1)", sort_by=("user_id",))
-ROUTE_SUMMARY = Table("route_analytics")
+RIDER_MONTHS = Table(MONTHLY_SUMMARIES.name, dated_by="make_date(year, month, 1)", sort_by=("user_id",), additive=True)
+ROUTE_SUMMARY = Table(ROUTE_ANALYTICS.name, additive=True)
 VIOLATIONS = Table("source_violations")
 
-# The additive part of each summary, for jobs that keep it from trips alone.
+# The plain sums of each summary, and demand by the hour, for jobs that keep them from trips alone.
 RIDER_TOTALS = replace(RIDER_MONTHS, name="rider_month_totals")
-ROUTE_TOTALS = Table("route_totals")
+ROUTE_TOTALS = replace(ROUTE_SUMMARY, name="route_totals")
+HOURLY_DEMAND = Table("hourly_demand", dated_by="cast(window_start as date)", sort_by=("window_start",), additive=True)
 
 
 def trips_table(lookup_column: str = "user_id", lookup_rows: int = ROW_GROUP_ROWS) -> Table:
@@ -32,10 +33,16 @@ def quarantine(feed: Schema) -> Table:
 
 
 def receipts(feed: Schema) -> Table:
-    """For each accepted message of a feed, the key of the row that it became."""
-    return Table(f"{feed.name}_receipts")
+    """For each accepted message of a feed, the key of the row that it became. Those of trips expire by month."""
+    return Table(f"{feed.name}_receipts", dated_by="cast(received_at as date)" if feed is TRIP_FEED else None)
 
 
 def load_history(*feeds: Schema) -> list[str]:
     """The names of the tables that remember which messages of these feeds have been decided."""
     return [table(feed).name for feed in feeds for table in (receipts, quarantine)]
+
+
+def layout_of(name: str) -> Table:
+    """The layout of any stored table."""
+    known = (trips_table(), RIDER_MONTHS, ROUTE_SUMMARY, RIDER_TOTALS, ROUTE_TOTALS, HOURLY_DEMAND)
+    return next((table for table in (*known, *map(receipts, FEEDS)) if table.name == name), Table(name))

@@ -1,7 +1,8 @@
 """Offering the standard reports to SQL users and dashboard tools."""
 
+from collections.abc import Callable
 from datetime import date
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,41 +16,79 @@ from fareline.settings import REPORT_MONTHS, RUN_DATE
 from fareline.sources.extracts import FORMATS, read_extract, write_extracts
 from fareline.sources.schemas import MODES, ROUTES, STATIONS, TRIPS, USERS
 from fareline.sources.scratch import scratch_folder
-from fareline.sources.store import Snapshot
-from fareline.sources.tables import TableReader, table_reader
+from fareline.sources.store import Snapshot, Store
+from fareline.sources.tables import TableReader, read_table
 from fareline.warehouse.layout import RIDER_MONTHS, ROUTE_SUMMARY
 
+_RECENT_TRIPS = "recent_trips"
+_DASHBOARDS = "all_user_dashboards"
 
-def _create_views(
-    read: TableReader, recent_trips: DataFrame, rider_months: DataFrame, route_summary: DataFrame, as_of: date
-) -> dict[str, DataFrame]:
-    trips, users, routes, modes, stations = (read(schema.name) for schema in (TRIPS, USERS, ROUTES, MODES, STATIONS))
-    views = {
-        "monthly_user_spending": reports.report_monthly_spending(rider_months, users),
-        "mode_comparison": reports.compare_modes(trips, routes, modes),
-        "route_optimization": reports.rank_routes(route_summary, routes, modes),
-        "peak_usage": reports.usage_by_hour(recent_trips, as_of),
-        "user_segmentation": reports.segment_riders(users, trips, routes),
-        "revenue_trends": reports.revenue_by_month(recent_trips, as_of),
-        "trip_master": reports.enrich_trips(trips, users, routes, modes, stations),
-        "kpi_summary": reports.headline_figures(trips, users, routes, modes),
-    }
+# Each report's function and the tables that it takes. One that looks at a period also takes the run date.
+REPORTS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
+    "monthly_user_spending": (reports.report_monthly_spending, (RIDER_MONTHS.name, USERS.name)),
+    "mode_comparison": (reports.compare_modes, (TRIPS.name, ROUTES.name, MODES.name)),
+    "route_optimization": (reports.rank_routes, (ROUTE_SUMMARY.name, ROUTES.name, MODES.name)),
+    "peak_usage": (reports.usage_by_hour, (_RECENT_TRIPS,)),
+    "user_segmentation": (reports.segment_riders, (USERS.name, TRIPS.name, ROUTES.name)),
+    "revenue_trends": (reports.revenue_by_month, (_RECENT_TRIPS,)),
+    "trip_master": (reports.enrich_trips, (TRIPS.name, USERS.name, ROUTES.name, MODES.name, STATIONS.name)),
+    "kpi_summary": (reports.headline_figures, (TRIPS.name, USERS.name, ROUTES.name, MODES.name)),
+    _DASHBOARDS: (rider_dashboards, (RIDER_MONTHS.name, TRIPS.name, ROUTES.name)),
+}
+
+
+def _build_report(name: str, read: TableReader, as_of: date, **options: object) -> DataFrame:
+    build, tables = REPORTS[name]
+    if name == _DASHBOARDS or _RECENT_TRIPS in tables:
+        options["as_of"] = as_of
+    return build(*map(read, tables), **options)
+
+
+def _stored_tables(warehouse: Snapshot, as_of: date) -> TableReader:
+    first_month = months_before(as_of, REPORT_MONTHS).replace(day=1)
+
+    @cache
+    def read(name: str) -> DataFrame:
+        if name == _RECENT_TRIPS:
+            return warehouse.read(TRIPS.name, lambda month: month >= first_month)
+        return warehouse.read(name)
+
+    return read
+
+
+def _create_views(read: TableReader, as_of: date) -> dict[str, DataFrame]:
+    views = {name: _build_report(name, read, as_of) for name in REPORTS if name != _DASHBOARDS}
     for name, view in views.items():
         view.createOrReplaceTempView(name)
     return views
 
 
-def register_reports(warehouse: Snapshot, as_of: date) -> dict[str, DataFrame]:
+def serve_report(store: Store, name: str, as_of: date | None = None, user_id: int | None = None) -> DataFrame:
+    """One of the `REPORTS` from a warehouse as it stands, for `as_of` or else today. Nothing is written.
+
+    Only the tables that the report takes are opened, so spending and route rankings come from the stored summaries,
+    which still count the trips that retention has deleted. `user_id` narrows the dashboards to one rider.
+    """
+    if name not in REPORTS:
+        raise LookupError(f"there is no report {name}; choose from {', '.join(REPORTS)}")
+    as_of = as_of or date.today()
+    read = _stored_tables(store.snapshot(), as_of)
+    if user_id is None:
+        return _build_report(name, read, as_of)
+    if name != _DASHBOARDS:
+        raise ValueError(f"only {_DASHBOARDS} takes a user_id")
+    return _build_report(name, read, as_of, for_one_rider=True).where(F.col("user_id") == user_id)
+
+
+def register_reports(warehouse: Snapshot, as_of: date | None = None) -> dict[str, DataFrame]:
     """Name the eight reports, and the function `user_dashboard`, in SQL over one version of a warehouse.
 
-    Call it again after a load to move them to the newer version.
+    They report on `as_of`, by default today. Call it again after a load to move them to the newer version.
     """
-    first_month = months_before(as_of, REPORT_MONTHS).replace(day=1)
-    recent_trips = warehouse.read(TRIPS.name, lambda month: month >= first_month)
-    rider_months = warehouse.read(RIDER_MONTHS.name)
-    trips, routes = warehouse.read(TRIPS.name), warehouse.read(ROUTES.name)
-    register_dashboard_function(rider_dashboards(rider_months, trips, routes, as_of))
-    return _create_views(warehouse.read, recent_trips, rider_months, warehouse.read(ROUTE_SUMMARY.name), as_of)
+    as_of = as_of or date.today()
+    read = _stored_tables(warehouse, as_of)
+    register_dashboard_function(read(RIDER_MONTHS.name), read(TRIPS.name), read(ROUTES.name), as_of)
+    return _create_views(read, as_of)
 
 
 def export_reports(spark: SparkSession, views: dict[str, DataFrame], target_dir: str) -> DataFrame:
@@ -69,8 +108,9 @@ def publish_reports(
     spark: SparkSession, data_dir: str, target_dir: str | None = None, as_of: date = RUN_DATE
 ) -> DataFrame:
     """Name the eight reports in SQL, export them as Parquet and CSV, and list what the extracts hold."""
-    read = table_reader(spark, data_dir)
-    trips = read(TRIPS.name)
-    rider_months = summarize_rider_months(trips, read(ROUTES.name), read(MODES.name))
-    views = _create_views(read, trips, rider_months, summarize_routes(trips), as_of)
+    tables = {schema.name: read_table(spark, data_dir, schema) for schema in (TRIPS, ROUTES, MODES, USERS, STATIONS)}
+    trips = tables[_RECENT_TRIPS] = tables[TRIPS.name]
+    tables[RIDER_MONTHS.name] = summarize_rider_months(trips, tables[ROUTES.name], tables[MODES.name])
+    tables[ROUTE_SUMMARY.name] = summarize_routes(trips)
+    views = _create_views(tables.__getitem__, as_of)
     return export_reports(spark, views, target_dir or scratch_folder(spark, "extracts").uri)

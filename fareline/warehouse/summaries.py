@@ -1,45 +1,38 @@
-"""Writing the summaries, and keeping them current batch by batch."""
+"""Writing the summaries, and keeping them current batch by batch.
 
-from collections.abc import Callable, Collection
-from datetime import date, datetime
+A batch's totals are appended to a summary as a small piece, which the store adds to the others. A load therefore
+costs what its batch costs, however old the months that its late trips belong to.
+"""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.functions.dates import wall_clock
-from fareline.plans.summaries import merge_summaries, summarize_rider_months, summarize_routes
+from fareline.functions.totals import negated
+from fareline.plans.summaries import summarize_rider_months, summarize_routes
 from fareline.sources.schemas import MODES, ROUTES, TRIPS
 from fareline.sources.store import Store, Table, Transaction, store_table
 from fareline.sources.tables import TableReader, read_table, read_tables
 from fareline.warehouse.layout import RIDER_MONTHS, ROUTE_SUMMARY
 
 
-def fold_into(
-    transaction: Transaction,
-    table: Table,
-    totals: DataFrame,
-    months: Collection[date] | None = None,
-    merge: Callable[[DataFrame, DataFrame], DataFrame] = merge_summaries,
-) -> None:
-    """Upsert the totals of new trips into a stored summary, rewriting only the months that they touch.
+def _stamped_totals(trips: DataFrame, read: TableReader, now: datetime | None) -> dict[Table, DataFrame]:
+    rider_months = summarize_rider_months(trips, read(ROUTES.name), read(MODES.name))
+    totals = {RIDER_MONTHS: rider_months, ROUTE_SUMMARY: summarize_routes(trips)}
+    return {table: rows.withColumn("last_updated", wall_clock(now)) for table, rows in totals.items()}
+
 
-    A caller that already knows those `months` saves a pass over the totals.
-    """
-    if not transaction.segments.get(table.name):
+def add_to_summaries(transaction: Transaction, trips: DataFrame, read: TableReader, now: datetime | None) -> None:
+    """Count new trips in both summaries of a warehouse, stamping the rows that they change with `now`."""
+    for table, totals in _stamped_totals(trips, read, now).items():
         transaction.append(table, totals)
-        return
-    if table.dated_by and months is None:
-        months = {month for (month,) in totals.select(table.month()).distinct().collect()}
-    touched = months.__contains__ if table.dated_by else None
-    transaction.replace(table, merge(transaction.read(table.name, touched), totals), touched)
 
 
-def add_to_summaries(
-    transaction: Transaction, trips: DataFrame, read: TableReader, now: datetime, months: Collection[date] | None = None
-) -> None:
-    """Count new trips in both summaries of a warehouse, stamping the rows that they change with `now`."""
-    rider_months = summarize_rider_months(trips, read(ROUTES.name), read(MODES.name))
-    for table, totals in ((RIDER_MONTHS, rider_months), (ROUTE_SUMMARY, summarize_routes(trips))):
-        fold_into(transaction, table, totals.withColumn("last_updated", wall_clock(now)), months)
+def subtract_from_summaries(transaction: Transaction, trips: DataFrame, read: TableReader, now: datetime) -> None:
+    """Undo `add_to_summaries` for these trips. A row that loses all its trips stays, with totals of 0."""
+    for table, totals in _stamped_totals(trips, read, now).items():
+        transaction.append(table, negated(totals))
 
 
 def merge_batch(store: Store, table: Table, totals: DataFrame, batch_id: int, now: datetime) -> bool:
@@ -51,7 +44,7 @@ def merge_batch(store: Store, table: Table, totals: DataFrame, batch_id: int, no
     with store.transaction() as transaction:
         if transaction.has_batch(table.name, batch_id):
             return False
-        fold_into(transaction, table, totals.withColumn("last_updated", wall_clock(now)))
+        transaction.append(table, totals.withColumn("last_updated", wall_clock(now)))
         transaction.record_batch(table.name, batch_id)
     return True
 

@@ -1,6 +1,7 @@
 """Retention, compaction, and the scheduled run that combines ingest and retention."""
 
 import logging
+from collections import Counter
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -12,25 +13,27 @@ from fareline.functions.dates import months_before
 from fareline.functions.money import or_zero
 from fareline.settings import MONTHS_TO_KEEP, RUN_DATE
 from fareline.sources.schemas import TRIP_FEED, TRIPS
-from fareline.sources.store import Snapshot, Store, Table
+from fareline.sources.store import Snapshot, Store
 from fareline.sources.tables import read_table
 from fareline.warehouse.build import TRIP_ACCOUNTS, open_warehouse, take_inventory
 from fareline.warehouse.ingest import add_trips
-from fareline.warehouse.layout import RIDER_MONTHS, trips_table
+from fareline.warehouse.layout import RIDER_MONTHS, layout_of, receipts, trips_table
 from fareline.warehouse.lookups import lookup_layout
 
 logger = logging.getLogger(__name__)
 
 
-def purge_expired(store: Store, as_of: date, months_to_keep: int = MONTHS_TO_KEEP) -> int:
+def purge_expired(store: Store, as_of: date | None = None, months_to_keep: int = MONTHS_TO_KEEP) -> int:
     """Delete the trips dated before the cutoff and the rider summaries of months before its month, in one step.
 
     Returns the number of trips deleted. Route totals, and the summaries of the cutoff's month, go on counting them.
-    Whole months are dropped without being rewritten; see `Store.unreferenced` for reclaiming their files.
+    The cutoff is counted back from `as_of`, by default today. Trip messages that were received before its month lose
+    their receipts, so they must not be delivered again. Whole months are dropped without being rewritten; see
+    `Store.unreferenced` for reclaiming their files.
     """
     if months_to_keep < 0:
         raise ValueError("months_to_keep must not be negative")
-    cutoff = months_before(as_of, months_to_keep)
+    cutoff = months_before(as_of or date.today(), months_to_keep)
     first_month = cutoff.replace(day=1)
 
     def starts_too_early(month: date) -> bool:
@@ -42,7 +45,7 @@ def purge_expired(store: Store, as_of: date, months_to_keep: int = MONTHS_TO_KEE
         deleted = oldest.where(expired).count()
         if deleted:
             transaction.replace(trips_table(), oldest.where(~expired), starts_too_early)
-        transaction.truncate(RIDER_MONTHS.name, months=lambda month: month < first_month)
+        transaction.truncate(RIDER_MONTHS.name, receipts(TRIP_FEED).name, months=lambda month: month < first_month)
     logger.info("%d trips before %s deleted", deleted, cutoff)
     return deleted
 
@@ -79,21 +82,29 @@ def apply_retention(
     months_to_keep: int = MONTHS_TO_KEEP,
 ) -> DataFrame:
     """Delete expired trips and monthly summaries, and report per month what went and what stayed."""
-    store = open_warehouse(spark, data_dir, store_dir, needs=[TRIPS])
+    store = open_warehouse(spark, data_dir, store_dir, needs=[TRIPS], as_of=as_of)
     before = store.snapshot()
     purge_expired(store, as_of, months_to_keep)
     return describe_purge(before, store.snapshot())
 
 
 def compact(store: Store, lookup_column: str = "user_id") -> None:
-    """Merge the small files that many loads leave behind, and lay out all trips, attached ones too, for lookups."""
+    """Rewrite each month, or undated table, that lies in several directories as one, adding up pieces of summaries.
+
+    Other months keep their files. Attached trips are copied in, and rewritten trips are laid out for `lookup_column`.
+    """
     with store.transaction() as transaction:
         for name, segments in list(transaction.segments.items()):
-            rows = transaction.read(name)
-            if name == TRIPS.name:
-                transaction.replace(lookup_layout(rows, lookup_column), rows)
-            elif sum(segment.month is None for segment in segments) > 1:
-                transaction.replace(Table(name), rows.hint("rebalance"))
+            directories = Counter(segment.month for segment in segments)
+            fragmented = {month for month, count in directories.items() if count > 1}
+            if name == TRIPS.name and any(segment.is_attached for segment in segments):
+                fragmented = set(directories)
+            if not fragmented:
+                continue
+            months = {date.fromisoformat(month) for month in fragmented - {None}}.__contains__
+            rows = transaction.read(name, months)
+            table = lookup_layout(rows, lookup_column) if name == TRIPS.name else layout_of(name)
+            transaction.replace(table, rows if table.dated_by else rows.hint("rebalance"), months)
 
 
 @dataclass(frozen=True)
@@ -105,7 +116,9 @@ class RefreshReport:
     deleted: int
 
 
-def refresh(store: Store, messages: DataFrame, as_of: date, months_to_keep: int = MONTHS_TO_KEEP) -> RefreshReport:
+def refresh(
+    store: Store, messages: DataFrame, as_of: date | None = None, months_to_keep: int = MONTHS_TO_KEEP
+) -> RefreshReport:
     """Ingest trips, then apply retention. Both steps can be repeated, so a run that stopped is simply started again."""
     load = add_trips(store, messages)
     return RefreshReport(load.accepted, load.rejected, purge_expired(store, as_of, months_to_keep))

@@ -6,14 +6,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareline.catalog import QUERIES
-from fareline.operators.joins import join_per_key
+from fareline.models import recommendations
+from fareline.operators.claims import keys_in_use
+from fareline.operators.joins import join_per_key, look_up
+from fareline.operators.ordering import number_rows
+from fareline.plans import building_blocks, fares
+from fareline.plans.dashboards import rider_dashboards
 from fareline.plans.reports import enrich_trips
+from fareline.plans.summaries import rider_month_totals
+from fareline.settings import RUN_DATE, SLICE_ROWS
 from fareline.sources.schemas import MODES, ROUTES, STATIONS, TRIPS, USERS
 from fareline.sources.tables import read_tables
 from tests.builders import busiest_task_share
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
-LAZY_QUERIES = [name for name, query in QUERIES.items() if query.__module__.split(".")[1] in ("plans", "quality")]
+READING_PACKAGES = ("plans", "quality", "network", "models")
+READING_QUERIES = [name for name, query in QUERIES.items() if query.__module__.split(".")[1] in READING_PACKAGES]
+PATH_SEARCHES = ("fewest_transfers", "fastest_paths", "cheapest_paths")
 
 
 @pytest.fixture
@@ -27,11 +36,12 @@ def explain(capsys, configure):
     return plan_of
 
 
-@pytest.mark.parametrize("name", LAZY_QUERIES)
+@pytest.mark.parametrize("name", READING_QUERIES)
 def test_no_python_no_cross_join_and_only_the_modes_must_be_broadcast(spark, configure, explain, town_dir, name):
     configure(NO_BROADCASTS)
     plan = explain(QUERIES[name](spark, town_dir))
-    assert not re.findall("EvalPython|InPandas|InArrow|Cartesian|NestedLoop", plan)
+    allowed = {"InArrow"} if name in PATH_SEARCHES else set()
+    assert set(re.findall("EvalPython|InPandas|InArrow|Cartesian|NestedLoop", plan)) == allowed
     assert set(re.findall(r"BroadcastExchange.*?(\w+)\.parquet", plan, re.DOTALL)) <= {MODES.name}
 
 
@@ -75,3 +85,48 @@ def test_spark_can_split_a_hot_key_in_a_join_to_its_own_totals(spark, configure,
     for joined, is_split in ((rows.join(totals, "key"), False), (join_per_key(rows, totals, ["key"]), True)):
         assert len(joined.collect()) == 20_000
         assert ("skew=true" in explain(joined)) == is_split
+
+
+@pytest.mark.parametrize("module", [recommendations, building_blocks, fares])
+def test_joins_of_per_rider_totals_spread_a_route_and_pair_with_a_third_of_the_riders(
+    spark, configure, monkeypatch, region_dir, module
+):
+    configure({**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"})
+    trips, routes, modes = read_tables(spark, region_dir, TRIPS, ROUTES, MODES)
+    hot = {"route_id": routes.dropna().first().route_id, "start_station_id": 1, "end_station_id": 2}
+    crowded = {name: F.expr(f"IF(trip_id % 3 = 0, {value}, {name})") for name, value in hot.items()}
+    trips = trips.withColumns(crowded | {"user_id": F.col("trip_id")})
+
+    joins = []
+
+    def recorded(*arguments, **options):
+        joins.append(look_up(*arguments, **options))
+        return joins[-1]
+
+    monkeypatch.setattr(module, "look_up", recorded)
+    if module is recommendations:
+        recommendations.recommend_routes(trips.union(trips.withColumn("route_id", F.col("trip_id") % 5 + 1000)))
+    elif module is fares:
+        fares.total_possible_savings(trips, routes, modes)
+    else:
+        rider_dashboards(rider_month_totals(trips), trips, routes, RUN_DATE)
+    assert joins and max(map(busiest_task_share, joins)) < 0.25
+
+
+def test_all_lookups_of_the_trip_master_share_one_sample(spark, configure, explain, town_dir):
+    configure({**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"})
+    plan = explain(QUERIES["trip_master"](spark, town_dir))
+    assert len(set(re.findall(r"(?<!Reused)Subquery scalar-subquery#(\d+)", plan))) == 1
+
+
+def test_one_old_id_in_a_large_batch_does_not_shuffle_the_stored_keys(spark, configure, explain):
+    configure(NO_BROADCASTS)
+    offers = spark.range(1_000_000, 2_000_000).union(spark.range(5, 6))
+    in_use = keys_in_use(offers, spark.range(1_000_000), ["id"], rising=True)
+    assert "hashpartitioning" not in explain(in_use)
+    assert in_use.collect() == [(5,)]
+
+
+def test_the_plan_stays_small_with_twenty_thousand_slices(spark, configure, explain):
+    configure({SLICE_ROWS.key: 1, "spark.sql.shuffle.partitions": 8000})
+    assert len(explain(number_rows(spark.range(30_000), "number", by=["id"]))) < 100_000

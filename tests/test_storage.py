@@ -84,6 +84,17 @@ def test_replacing_a_month_leaves_the_other_months_files_alone(spark, store):
     assert february.exists()
 
 
+def test_many_small_additions_are_merged_as_they_come_and_keep_their_sum(spark, monkeypatch, store):
+    monkeypatch.setattr("fareline.sources.store.MERGE_WIDTH", 2)
+    totals = Table("totals", dated_by="day", additive=True)
+    for dates in [("2024-01-05", "2024-02-05")] + [("2024-02-05",)] * 7:
+        with store.transaction() as transaction:
+            transaction.append(totals, days(spark, *dates).withColumn("total_trips", F.lit(1)))
+    assert sorted_values(store.read("totals")) == [("2024-01-05", 1), ("2024-02-05", 8)]
+    assert sorted_values(store.snapshot().read("totals", added_after=store.version() - 1)) == [("2024-02-05", 1)]
+    assert sorted(segment.tier for segment in store.snapshot().segments["totals"]) == [0, 0, 0, 1, 2]
+
+
 def test_the_latest_version_is_found_among_many(store):
     for batch in range(2, 20):
         with store.transaction() as transaction:
@@ -99,7 +110,7 @@ def test_a_store_can_be_moved(spark, store, tmp_path):
 
 def test_scratch_tables_lie_in_the_shared_folder_until_discarded(spark):
     with Materialized(spark.range(5), highest=F.max("id")) as kept:
-        shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+        shared = spark.conf.get("spark.checkpoint.dir")
         files = list(map(local, kept.rows.inputFiles()))
         assert (kept.count, kept.measures["highest"]) == (5, 4)
         assert all(local(shared) in file.parents for file in files)

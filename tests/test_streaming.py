@@ -1,6 +1,7 @@
 """Streams are current after every batch, and survive stops on either side of a commit."""
 
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,13 +9,13 @@ from pyspark.errors import StreamingQueryException
 
 from fareline.sources.files import Location
 from fareline.sources.schemas import TRIP_FEED, TRIPS
-from fareline.sources.store import Store
+from fareline.sources.store import Store, Table
 from fareline.sources.tables import read_table, table_path, table_reader
 from fareline.streaming import totals
-from fareline.streaming.runner import replay, watch_folder
+from fareline.streaming.runner import CheckpointMismatch, replay, start_stream, watch_folder
 from fareline.streaming.trips import ingest_continuously, maintain_trip_master
 from fareline.warehouse.build import open_warehouse
-from tests.builders import message, sorted_values, to_arrow, trip
+from tests.builders import frame, message, sorted_values, to_arrow, trip
 
 FIRST = [trip(1, "2024-08-05 08:10")]
 SECOND = [trip(2, "2024-08-05 08:59"), trip(3, "2020-03-08 02:30", user_id=2)]
@@ -111,7 +112,7 @@ def test_streamed_ingest_sees_through_redelivered_messages_and_reused_ids(spark,
     assert sorted_values(store.read("route_analytics"), "route_id", "total_trips")[0] == (1, 6)
 
 
-def test_a_table_of_many_files_is_replayed_where_it_lies(spark, small_dir, tmp_path):
+def test_a_table_of_many_files_is_replayed_in_several_batches(spark, small_dir, tmp_path):
     read_table(spark, small_dir, TRIPS).write.option("maxRecordsPerFile", 1).parquet(table_path(str(tmp_path), TRIPS))
     store = Store(spark)
     replay(spark, str(tmp_path), TRIPS, lambda trips: totals.maintain_route_totals(trips, store))
@@ -119,6 +120,32 @@ def test_a_table_of_many_files_is_replayed_where_it_lies(spark, small_dir, tmp_p
     assert sorted_values(store.read("route_totals"), "route_id", "total_trips") == [(1, 4), (2, 2), (3, 1), (5, 1)]
 
 
+def test_a_watched_folder_may_be_partitioned_by_any_columns(spark, tmp_path):
+    methods = ["card", "a+b c/d=%41:", None]
+    trips = frame(spark, TRIPS, [trip(n, f"2024-0{n + 1}-05 08:00", payment_method=m) for n, m in enumerate(methods)])
+    trips.write.partitionBy("trip_date", "payment_method").parquet(str(tmp_path / "in"))
+    store = Store(spark)
+    stream = watch_folder(spark, str(tmp_path / "in"), TRIPS, files_per_batch=2)
+    start_stream(stream, store, "copy", lambda change, batch: change.append(Table("copy"), batch)).awaitTermination()
+    assert (store.version(), sorted_values(store.read("copy"))) == (2, sorted_values(trips))
+
+
+def test_a_stream_refuses_to_start_without_the_checkpoint_of_its_stored_batches(spark, landing, tmp_path):
+    def run(name):
+        store = Store(spark, str(tmp_path / name))
+        totals.maintain_route_totals(watch_folder(spark, str(landing), TRIPS), store).awaitTermination()
+
+    pq.write_table(to_arrow(TRIPS, FIRST), landing / "first.parquet")
+    run("original")
+    shutil.copytree(tmp_path / "original", tmp_path / "copy", ignore=shutil.ignore_patterns("_checkpoints"))
+    with pytest.raises(CheckpointMismatch):
+        run("copy")
+    run("stranger")
+    shutil.copytree(tmp_path / "stranger/_checkpoints", tmp_path / "copy/_checkpoints")
+    with pytest.raises(CheckpointMismatch):
+        run("copy")
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, landing):
     store = Store(spark)
     query = totals.maintain_rider_months(watch_folder(spark, str(landing), TRIPS), store, interval="100 milliseconds")
