@@ -1,23 +1,25 @@
-"""Proposals for changing the route plan, each with the historical trips that speak for and against it.
+"""Proposals for changing the route plan, each with the recent trips that speak for and against it.
 
     add_route    a direct route between two stations that riders keep connecting by a transfer
     add_stop     a station where a route's riders keep boarding or leaving, though it is not listed as a stop
     remove_stop  an end of the line that almost nobody uses
-    drop_route   a route that has had time to find riders and has not
+    drop_route   a route that has had time to find riders and has too few of late
 
-They are a shortlist for planners: the data holds no costs, vehicles or timetables to optimise against.
+Taken together, the proposals never leave a station that is in use without service. They are a shortlist for planners:
+the data holds no costs, vehicles or timetables to optimise against.
 """
 
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.functions.geo import great_circle_miles, is_placed, position
 from fareline.functions.money import or_zero
-from fareline.network.stops import STOP_ORDER, off_route_calls
+from fareline.network.stops import STOP_ORDER, along_routes, common_routes, off_route_calls
+from fareline.operators.joins import Lookup, look_up, tiled_join
 from fareline.plans.building_blocks import STATION_PAIR, top_by, trip_totals, with_tariffs
 from fareline.plans.journeys import find_transfers
 from fareline.settings import RUN_DATE
@@ -25,44 +27,95 @@ from fareline.sources.schemas import MODES, ROUTE_STATIONS, ROUTES, STATIONS, TR
 from fareline.sources.scratch import Materialized
 from fareline.sources.tables import read_tables
 
+_STOP = ["route_id", "station_id"]
+
 
 @dataclass(frozen=True)
 class Criteria:
     """How much evidence a proposal needs."""
 
-    # A new route or stop must help this many trips, and a route with fewer is dropped.
-    min_trips: int = 10
+    # Demand is measured over this many days up to the run date.
+    recent_days: int = 180
+    # A new route or stop must help this many recent trips, and a route with fewer is dropped.
+    min_trips: int = 5
     # A new route must serve this many different riders, not just one commuter.
     min_riders: int = 2
     # A route first ridden this recently is too new to assess.
     grace_days: int = 90
-    # An end stop is removed if less than this share of the route's trips use it.
+    # An end stop is removed if less than this share of the route's recent trips use it.
     min_end_share: float = 0.01
 
+    def is_recent(self, as_of: date) -> Column:
+        return F.col("trip_date").between(as_of - timedelta(days=self.recent_days - 1), as_of)
+
 
-def _routes_to_drop(trips: DataFrame, routes: DataFrame, as_of: date, criteria: Criteria) -> DataFrame:
-    """Every route that is not discontinued already, with its `route_trips` and whether to `drop` it."""
+def _assess_routes(trips: DataFrame, routes: DataFrame, as_of: date, criteria: Criteria) -> DataFrame:
+    """Every route that is not discontinued already, with its recent `route_trips` and whether it is `idle`."""
     too_new = F.col("first_trip_date") > as_of - timedelta(days=criteria.grace_days)
-    keep = too_new | (F.col("total_trips") >= criteria.min_trips)
+    keep = too_new | (F.col("route_trips") >= criteria.min_trips)
     return (
         routes.where(~F.col("status").eqNullSafe("discontinued"))
-        .join(trip_totals(trips, "route_id"), "route_id", "left")
-        .select("route_id", or_zero("total_trips").alias("route_trips"), (~keep.eqNullSafe(True)).alias("drop"))
+        .join(trip_totals(trips, "route_id", route_trips=F.count_if(criteria.is_recent(as_of))), "route_id", "left")
+        .select("route_id", or_zero("route_trips").alias("route_trips"), (~keep.eqNullSafe(True)).alias("idle"))
     )
 
 
-def _quiet_ends(calls: DataFrame, stops: DataFrame, kept: DataFrame, criteria: Criteria) -> DataFrame:
-    """First and last stops that few trips use, on routes that would keep two stops even if both ends went."""
+def _plan_cuts(stops: DataFrame, running: DataFrame, calls: DataFrame, criteria: Criteria) -> tuple[DataFrame, ...]:
+    """The routes to drop and the end stops to remove, but for those that keep a station in use served.
+
+    Where all stops at such a station would go, that of the route with most trips stays. An end is only removed from a
+    route that would keep two stops even if both ends went.
+    """
     place = F.struct(*STOP_ORDER)
+    ends = F.when(F.count("*") >= 4, F.array(F.min(place), F.max(place))["station_id"]).alias("ends")
+    lines = running.join(stops.groupBy("route_id").agg(ends), "route_id")
+    is_quiet = or_zero("trips") < criteria.min_end_share * F.col("route_trips")
+    is_quiet_end = (~F.col("idle") & F.array_contains("ends", F.col("station_id")) & is_quiet).eqNullSafe(True)
+    served = look_up(stops, Lookup(lines, "route_id"), spread_by=["station_id"]).join(calls, _STOP, "left")
+    served = Materialized(served.withColumn("quiet_end", is_quiet_end)).rows
+
+    lifelines = (
+        served.groupBy("station_id")
+        .agg(F.expr("every(idle OR quiet_end) AS stranded"), top_by("route_trips", "route_id").alias("top"))
+        .where("stranded")
+        .join(calls.select("station_id").distinct(), "station_id")
+        .select("top.route_id", "station_id")
+    )
+    dropped = running.where("idle").join(lifelines.select("route_id").distinct(), "route_id", "left_anti")
+    removed = served.where("quiet_end").join(lifelines, _STOP, "left_anti")
     return (
-        stops.groupBy("route_id")
-        .agg(F.count("*").alias("stops"), F.array(F.min(place), F.max(place)).alias("ends"))
-        .where(F.col("stops") >= 4)
-        .select("route_id", F.explode("ends.station_id").alias("station_id"))
-        .join(kept, "route_id")
-        .join(calls, ["route_id", "station_id"], "left")
-        .where(or_zero("trips") < criteria.min_end_share * F.col("route_trips"))
-        .select("route_id", "station_id", or_zero("trips").alias("trips_hurt"))
+        Materialized(dropped.select("route_id", F.col("route_trips").alias("trips_hurt"))).rows,
+        Materialized(removed.select(*_STOP, or_zero("trips").alias("trips_hurt"))).rows,
+    )
+
+
+def _place_stops(new_stops: DataFrame, stops: DataFrame, stations: DataFrame) -> DataFrame:
+    """Add the gap in the line where each new stop adds the fewest `miles`: after one station and before another.
+
+    One of the two is null at an end of the line. Without coordinates to go by, the stop is put at the far end.
+    """
+    neighbours = ["after_station_id", "before_station_id"]
+    following = along_routes(stops).with_next(stops, "station_id").select("route_id", "station_id", "next_station_id")
+    leading = stops.groupBy("route_id").agg(F.lit(None), F.min(F.struct(*STOP_ORDER))["station_id"])
+    gaps = Materialized(following.union(leading).toDF("route_id", *neighbours)).rows
+
+    places = stations.where(is_placed()).select("station_id", position())
+    points = dict(zip(["station_id", *neighbours], ("here", "after", "before")))
+    lookups = (Lookup(places.toDF(station, point), station, "left") for station, point in points.items())
+    here, after, before = map(F.col, points.values())
+    inward, outward = great_circle_miles(after, here), great_circle_miles(here, before)
+    detour = (
+        F.when(F.isnull("after_station_id"), outward)
+        .when(F.isnull("before_station_id"), inward)
+        .otherwise(inward + outward - great_circle_miles(after, before))
+    )
+    shortest = F.struct(F.isnull("miles"), "miles", "before_station_id")
+    return (
+        look_up(tiled_join(new_stops, gaps, ["route_id"]), *lookups, spread_by=[*_STOP, *neighbours])
+        .withColumn("miles", detour)
+        .groupBy(new_stops.columns)
+        .agg(F.min_by(F.struct(*neighbours, "miles"), shortest).alias("gap"))
+        .select(*new_stops.columns, "gap.*")
     )
 
 
@@ -82,28 +135,12 @@ def _missing_links(trips: DataFrame, planned_stops: DataFrame, criteria: Criteri
     )
     like = journeys.groupBy(*pair, "route_id").count().groupBy(pair).agg(top_by("count", "route_id").alias("top"))
     return (
-        wanted.join(_directly_connected(wanted.select(pair), planned_stops), pair, "left_anti")
+        wanted.join(common_routes(wanted.select(pair), planned_stops), pair, "left_anti")
         .join(like, pair)
         .select(*pair, "trips_helped", F.col("top.route_id").alias("like_route_id"))
     )
 
 
-def _directly_connected(pairs: DataFrame, stops: DataFrame) -> DataFrame:
-    """The pairs that one route serves. The search starts at the end with fewer routes, so a hub is never fanned out."""
-    one, other = pairs.columns
-    degrees = stops.groupBy("station_id").count()
-    swap = F.col("routes") > F.col("other_routes")
-    return (
-        pairs.join(degrees.toDF(one, "routes"), one)
-        .join(degrees.toDF(other, "other_routes"), other)
-        .withColumn("near", F.when(swap, F.col(other)).otherwise(F.col(one)))
-        .withColumn("far", F.when(swap, F.col(one)).otherwise(F.col(other)))
-        .join(stops.toDF("route_id", "near"), "near")
-        .join(stops.toDF("route_id", "far"), ["route_id", "far"], "left_semi")
-        .select(one, other)
-    )
-
-
 def propose_changes(
     trips: DataFrame,
     routes: DataFrame,
@@ -117,30 +154,28 @@ def propose_changes(
 
     `trips_helped` would have had a direct, listed ride; `trips_hurt` would have lost theirs. New routes are proposed
     against the network as it would be after the other changes, and come with their straight-line `miles` and the mode
-    on which most of their riders now arrive.
+    on which most of their riders now arrive. New stops come with their neighbours and the `miles` that they add.
     """
-    verdicts = Materialized(_routes_to_drop(trips, routes, as_of, criteria)).rows
-    kept = verdicts.where(~F.col("drop"))
-    trip_ends = F.explode(F.array_distinct(F.array(*STATION_PAIR))).alias("station_id")
-    calls = Materialized(
-        trips.select("route_id", trip_ends).dropna().groupBy("route_id", "station_id").agg(F.count("*").alias("trips"))
-    ).rows
-
-    stop = ["route_id", "station_id"]
-    kept_stops = stops.join(kept, "route_id", "left_semi")
-    new_stops = off_route_calls(calls.where(F.col("trips") >= criteria.min_trips), kept_stops)
-    new_stops = new_stops.join(stations, "station_id", "left_semi").withColumnRenamed("trips", "trips_helped")
-    reshaped = Materialized(_stack(add_stop=new_stops, remove_stop=_quiet_ends(calls, stops, kept, criteria))).rows
-    planned_stops = Materialized(
-        kept_stops.join(reshaped, stop, "left_anti")
-        .select(stop)
-        .union(reshaped.where(F.col("action") == "add_stop").select(stop))
-    ).rows
-    whole_routes = _stack(
-        add_route=_missing_links(trips, planned_stops, criteria),
-        drop_route=verdicts.where("drop").select("route_id", F.col("route_trips").alias("trips_hurt")),
+    recent = trips.where(criteria.is_recent(as_of))
+    running = Materialized(_assess_routes(trips, routes, as_of, criteria)).rows
+    trip_ends = recent.select("route_id", F.explode(F.array_distinct(F.array(*STATION_PAIR))).alias("station_id"))
+    calls = Materialized(trip_ends.dropna().groupBy(_STOP).agg(F.count("*").alias("trips"))).rows
+    dropped, removed = _plan_cuts(stops, running, calls, criteria)
+
+    kept = Lookup(running.join(dropped, "route_id", "left_anti"), "route_id", "left_semi")
+    kept_stops = look_up(stops, kept, spread_by=["station_id"])
+    unlisted = off_route_calls(calls.where(F.col("trips") >= criteria.min_trips), kept_stops)
+    known = look_up(unlisted, Lookup(stations, "station_id", "left_semi"), spread_by=["route_id"], like=calls)
+    added = Materialized(known.withColumnRenamed("trips", "trips_helped")).rows
+    remaining = Materialized(kept_stops.join(removed, _STOP, "left_anti")).rows
+
+    proposals = _stack(
+        drop_route=dropped,
+        remove_stop=removed,
+        add_stop=_place_stops(added, remaining, stations),
+        add_route=_missing_links(recent, remaining.select(_STOP).union(added.select(_STOP)), criteria),
     )
-    return _describe(reshaped.unionByName(whole_routes, allowMissingColumns=True), routes, stations, modes)
+    return _describe(proposals, routes, stations, modes)
 
 
 def _stack(**by_action: DataFrame) -> DataFrame:
@@ -151,10 +186,14 @@ def _stack(**by_action: DataFrame) -> DataFrame:
 def _describe(proposals: DataFrame, routes: DataFrame, stations: DataFrame, modes: DataFrame) -> DataFrame:
     places = stations.select("station_id", "station_name", F.when(is_placed(), position()).alias("here"))
     lines = with_tariffs(routes, modes, "left").select(F.col("route_id").alias("line"), "route_name", "mode_name")
+    labels = (
+        Lookup(lines, "line", "left"),
+        Lookup(places, "station_id", "left"),
+        Lookup(places.toDF("other_station_id", "other_station_name", "there"), "other_station_id", "left"),
+    )
+    listed = Materialized(proposals.withColumn("line", F.coalesce("route_id", "like_route_id"))).rows
     return (
-        proposals.join(lines, F.coalesce("route_id", "like_route_id") == F.col("line"), "left")
-        .join(places, "station_id", "left")
-        .join(places.toDF("other_station_id", "other_station_name", "there"), "other_station_id", "left")
+        look_up(listed, *labels, spread_by=[*_STOP, "other_station_id"])
         .select(
             "action",
             "route_id",
@@ -164,7 +203,9 @@ def _describe(proposals: DataFrame, routes: DataFrame, stations: DataFrame, mode
             "station_name",
             "other_station_id",
             "other_station_name",
-            great_circle_miles(F.col("here"), F.col("there")).alias("miles"),
+            "after_station_id",
+            "before_station_id",
+            F.coalesce("miles", great_circle_miles(F.col("here"), F.col("there"))).alias("miles"),
             or_zero("trips_helped").alias("trips_helped"),
             or_zero("trips_hurt").alias("trips_hurt"),
         )
@@ -172,6 +213,17 @@ def _describe(proposals: DataFrame, routes: DataFrame, stations: DataFrame, mode
     )
 
 
-def route_plan_redesign(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Which routes to add, reshape or drop so that the network serves historical demand better."""
-    return propose_changes(*read_tables(spark, data_dir, TRIPS, ROUTES, ROUTE_STATIONS, STATIONS, MODES), as_of)
+def route_plan_redesign(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = RUN_DATE,
+    recent_days: int = Criteria.recent_days,
+    min_trips: int = Criteria.min_trips,
+    min_riders: int = Criteria.min_riders,
+    grace_days: int = Criteria.grace_days,
+    min_end_share: float = Criteria.min_end_share,
+) -> DataFrame:
+    """Which routes to add, reshape or drop so that the network serves recent demand better."""
+    criteria = Criteria(recent_days, min_trips, min_riders, grace_days, min_end_share)
+    tables = read_tables(spark, data_dir, TRIPS, ROUTES, ROUTE_STATIONS, STATIONS, MODES)
+    return propose_changes(*tables, as_of, criteria)

@@ -12,7 +12,7 @@ from fareline.plans.building_blocks import STATION_PAIR
 from fareline.plans.journeys import link_journeys
 from fareline.sources.schemas import MODES, ROUTE_STATIONS, ROUTES, STATIONS, TRIPS
 from fareline.sources.tables import read_tables
-from tests.builders import frame, records, trip, values
+from tests.builders import frame, records, sorted_values, trip, values
 
 
 def test_each_kind_of_proposal(spark):
@@ -38,17 +38,54 @@ def test_each_kind_of_proposal(spark):
         frame(spark, STATIONS, [{"station_id": s, "latitude": f"0.0{s}", "longitude": "0"} for s in range(1, 9)]),
         frame(spark, MODES, records("mode_id mode_name", (1, "Tram"), (2, "Metro"))),
         date(2024, 8, 24),
-        Criteria(min_trips=3),
+        Criteria(recent_days=365, min_trips=3),
     )
     columns = ("action", "route_id", "mode_name", "station_id", "other_station_id", "trips_helped", "trips_hurt")
     assert values(proposals, *columns, "miles") == [
         ("add_route", None, "Metro", 1, 5, 4, 0, pytest.approx(2.76, abs=0.01)),
-        ("add_stop", 2, "Metro", 6, None, 3, 0, None),
+        ("add_stop", 2, "Metro", 6, None, 3, 0, pytest.approx(0.69, abs=0.01)),
         ("remove_stop", 1, "Tram", 4, None, 0, 0, None),
         ("drop_route", 3, None, None, None, 0, 1, None),
     ]
 
 
+def proposals_for(spark, lines, rides):
+    """Proposals for stations that lie in a row, and for (route, start, end, day, how many) rides."""
+    legs = records("route_id start_station_id end_station_id trip_date", *(leg for *leg, n in rides for _ in range(n)))
+    stops = [{"route_id": r, "station_id": s, "stop_order": s} for r in lines for s in lines[r]]
+    stations = [{"station_id": s, "latitude": f"0.0{s}" if s else None, "longitude": "0"} for s in range(10)]
+    proposals = propose_changes(
+        frame(spark, TRIPS, [trip(number, **leg) for number, leg in enumerate(legs)]),
+        frame(spark, ROUTES, [{"route_id": route} for route in lines]),
+        frame(spark, ROUTE_STATIONS, stops),
+        frame(spark, STATIONS, stations),
+        frame(spark, MODES, []),
+        date(2024, 8, 24),
+        Criteria(recent_days=30, min_trips=3, grace_days=10, min_end_share=0.1),
+    )
+    return sorted_values(proposals, "action", "route_id", "station_id", "after_station_id", "before_station_id")
+
+
+def test_a_route_that_died_is_dropped_unless_a_station_in_use_depends_on_it(spark):
+    lines = {1: [1, 2, 3, 4], 2: [2, 3], 3: [3, 7], 4: [3, 7], 5: [8, 9]}
+    rides = [(1, 2, 3, "2024-07-26", 20), (1, 3, 4, "2024-08-01", 1), (2, 2, 3, "2024-07-25", 50)]
+    rides += [(3, 3, 7, "2024-08-01", 1), (4, 3, 7, "2024-08-01", 2)]
+    assert [row[:3] for row in proposals_for(spark, lines, rides)] == [
+        *(("drop_route", route, None) for route in (2, 3, 5)),
+        ("remove_stop", 1, 1),
+    ]
+
+
+def test_a_new_stop_goes_where_it_adds_the_least_distance(spark):
+    rides = [(1, 4, station, "2024-08-01", 3) for station in (0, 1, 5, 9)]
+    assert [row[2:] for row in proposals_for(spark, {1: [2, 4, 6]}, rides)] == [
+        (0, 6, None),
+        (1, None, 2),
+        (5, 4, 6),
+        (9, 6, None),
+    ]
+
+
 def test_a_plan_made_from_one_year_serves_more_of_the_next_directly(spark, region_dir):
     trips, routes, stops, *labels = read_tables(spark, region_dir, TRIPS, ROUTES, ROUTE_STATIONS, STATIONS, MODES)
     known = F.col("trip_date") < date(2024, 1, 1)
@@ -71,7 +108,8 @@ def test_a_plan_made_from_one_year_serves_more_of_the_next_directly(spark, regio
                 lines[change.route_id].remove(change.station_id)
             case "drop_route":
                 lines[change.route_id].clear()
-    assert served_directly() > before
+    # Net of what the cuts cost, at least 4% of the later journeys that had no direct route must get one.
+    assert served_directly() - before >= 0.04 * (len(later_journeys) - before)
 
 
 def test_awkward_rows_give_no_proposal_twice(spark, awkward_dir):
