@@ -14,10 +14,11 @@ from fareline.network.connections import count_fewest_transfers
 from fareline.network.flows import station_importance
 from fareline.operators import kernels
 from fareline.operators.components import connected_components
+from fareline.operators.cuts import separating_groups
 from fareline.operators.pagerank import pagerank
 from fareline.operators.paths import shortest_detours, shortest_paths
 from fareline.plans.building_blocks import STATION_PAIR
-from fareline.settings import TASK_LINKS, TASK_NODES
+from fareline.settings import HUB_LINKS, NETWORK_LINKS, TASK_LINKS, TASK_ORIGINS, TILE_ROWS
 from fareline.sources.schemas import ROUTE_STATIONS, TRIPS
 from fareline.sources.scratch import Materialized
 from fareline.sources.tables import read_table
@@ -40,14 +41,15 @@ def two_networks() -> Graph:
 
 
 def dijkstra(graph: Graph, origin: int, radius: float = float("inf")) -> list[tuple]:
-    best, queue = {}, [(0, 0, origin, origin)]
+    best, queue, onward = {}, [(0, 0, origin, origin)], defaultdict(list)
+    for (src, dst), step in graph.items():
+        onward[src].append((dst, step))
     while queue:
         cost, hops, previous, node = heapq.heappop(queue)
         if node not in best and cost <= radius:
             best[node] = (origin, node, cost, hops, previous)
-            for (src, dst), step in graph.items():
-                if src == node:
-                    heapq.heappush(queue, (cost + step, hops + 1, node, dst))
+            for dst, step in onward[node]:
+                heapq.heappush(queue, (cost + step, hops + 1, node, dst))
     return sorted(path for node, path in best.items() if node != origin)
 
 
@@ -75,9 +77,10 @@ def test_components_of_long_chains_a_star_and_a_loop(spark, configure, task_link
     assert all(component in nodes for component, nodes in members.items())
 
 
-@pytest.mark.parametrize("task_nodes", [5, 1000])
-def test_shortest_paths(spark, configure, task_nodes):
-    configure({TASK_NODES.key: task_nodes})
+@pytest.mark.parametrize("limits", [{}, {TASK_ORIGINS.key: 2}, {NETWORK_LINKS.key: 5, TILE_ROWS.key: 2}])
+def test_shortest_paths(spark, configure, monkeypatch, limits):
+    configure(limits)
+    monkeypatch.setattr("fareline.operators.paths._PASSES_PER_MERGE", 3)
     graph, radii = two_networks(), {-3: 1000, 4: 3, 100: 1000, 101: 4, 103: 9, 999: 9}
     origins = spark.createDataFrame(list(radii.items()), "origin bigint, radius bigint")
     expected = [path for origin, radius in radii.items() for path in dijkstra(graph, origin, radius)]
@@ -89,17 +92,48 @@ def test_shortest_paths(spark, configure, task_nodes):
 def test_in_task_search_on_any_graph(graph, radius):
     links = pa.Table.from_pylist([{"src": s, "dst": d, "cost": c, "radius": radius} for (s, d), c in graph.items()])
     expected = [path for origin in sorted({src for src, _ in graph}) for path in dijkstra(graph, origin, radius)]
-    assert sorted(tuple(path.values()) for path in kernels.shortest_paths(links).to_pylist()) == expected
+    found = pa.Table.from_batches(kernels.shortest_paths(links.to_batches()))
+    assert sorted(tuple(path.values()) for path in found.to_pylist()) == expected
 
 
 def test_a_long_chain_of_routes_is_followed_to_its_end(spark):
-    stops = [{"route_id": r, "station_id": r + end, "stop_order": end} for r in range(400) for end in (0, 1)]
+    stops = [{"route_id": r, "station_id": r + end, "stop_order": end} for r in range(600) for end in (0, 1)]
     changes = count_fewest_transfers(frame(spark, ROUTE_STATIONS, stops))
-    assert changes.where("transfers = abs(from_route_id - to_route_id)").count() == changes.count() == 400 * 399
+    assert changes.where("transfers = abs(from_route_id - to_route_id)").count() == changes.count() == 600 * 599
+
+
+def test_routes_and_stations_may_have_the_same_extreme_ids(spark):
+    low, high = -(2**63), 2**63 - 1
+    stops = [{"route_id": r, "station_id": s} for r, s in [(low, low), (0, low), (0, high), (high, high)]]
+    changes = count_fewest_transfers(frame(spark, ROUTE_STATIONS, stops)).where("from_route_id < to_route_id")
+    assert sorted_values(changes) == [(low, 0, 1), (low, high, 2), (0, high, 1)]
+
+
+def test_a_linked_network_of_five_thousand_stations(spark):
+    chance = random.Random(7)
+    streets = [(node, node + step) for node in range(5000) for step in (1, 50) if node + step < 5000]
+    graph = {link: chance.randint(1, 9) for street in streets for link in (street, street[::-1])}
+    origins = range(0, 5000, 499)
+    paths = shortest_paths(stored(spark, graph), spark.range(0, 5000, 499).toDF("origin"))
+    assert sorted(paths.collect()) == [path for origin in origins for path in dijkstra(graph, origin)]
+
+
+def test_separating_groups_are_those_found_by_removing_each_in_turn(spark):
+    chance = random.Random(3)
+    links = [(group, group + chance.randint(-2, 1), group + chance.randint(0, 3)) for group in range(30) for _ in "ab"]
+    pairs = [(src, dst) for src in range(-3, 35, 2) for dst in range(src + 1, src + 9)]
+
+    def connected(without):
+        graph = {link: 1 for group, a, b in links if group != without for link in ((a, b), (b, a))}
+        return {path[:2] for src in {src for src, _ in pairs} for path in dijkstra(graph, src)} & set(pairs)
+
+    expected = sorted((*pair, group) for group in range(30) for pair in connected(None) - connected(group))
+    given = spark.createDataFrame(links, ["group", "src", "dst"]), spark.createDataFrame(pairs, ["src", "dst"])
+    assert expected and sorted_values(separating_groups(*given)) == expected
 
 
 def test_detours_through_hubs_that_touch_everything(spark, configure):
-    configure({TASK_NODES.key: 6})
+    configure({HUB_LINKS.key: 12})
     chance = random.Random(5)
     triangle = ((0, 1), (1, 2), (0, 2))
     graph = {(town + a, town + b): chance.randint(2, 9) for town in range(10, 70, 10) for a, b in triangle}
@@ -109,11 +143,13 @@ def test_detours_through_hubs_that_touch_everything(spark, configure):
     assert sorted_values(shortest_detours(stored(spark, graph))) == [best[link] for link in sorted(graph)]
 
 
-@pytest.mark.parametrize("task_nodes", [5, 1000])
-def test_pagerank_keeps_its_tolerance(spark, configure, task_nodes):
-    configure({TASK_NODES.key: task_nodes})
-    ranks = pagerank(stored(spark, two_networks(), "weight"), tolerance=1e-3)
-    assert dict(ranks.collect()) == pytest.approx(stationary_ranks(two_networks()), rel=1e-3)
+def test_pagerank_keeps_its_tolerance_and_is_the_same_in_tasks_and_by_joins(spark, configure):
+    graph = two_networks() | {(200, 201): 1}
+    in_tasks = dict(pagerank(stored(spark, graph, "weight"), tolerance=1e-3).collect())
+    assert in_tasks == pytest.approx(stationary_ranks(graph), rel=1e-3)
+    configure({NETWORK_LINKS.key: 0})
+    by_joins = dict(pagerank(stored(spark, graph, "weight"), tolerance=1e-3).collect())
+    assert by_joins == pytest.approx(in_tasks, rel=1e-12)
 
 
 def test_station_importance_follows_the_trips(spark, awkward_dir):
