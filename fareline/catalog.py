@@ -15,7 +15,9 @@ from fareline.models.clusters import rider_clusters
 from fareline.models.durations import trip_duration_model
 from fareline.models.forecast import demand_forecast
 from fareline.models.recommendations import route_recommendations
+from fareline.network.closures import route_closure_impact
 from fareline.network.connections import cheapest_paths, fastest_paths, fewest_transfers, network_components
+from fareline.network.destinations import infer_end_stations
 from fareline.network.flows import origin_destination_flows, station_importance
 from fareline.network.geography import nearby_stations, route_map, station_activity_in_area
 from fareline.network.redesign import route_plan_redesign
@@ -54,10 +56,13 @@ from fareline.warehouse.batches import ingest_trip_batches
 from fareline.warehouse.build import build_warehouse
 from fareline.warehouse.dimensions import load_route_stops, load_routes, load_stations, load_users
 from fareline.warehouse.ingest import ingest_trips, replace_trips
+from fareline.warehouse.insert_feed import insert_rows
 from fareline.warehouse.lookups import cluster_trips
 from fareline.warehouse.publishing import publish_reports
+from fareline.warehouse.serving import serve_stored_reports
 from fareline.warehouse.summaries import monthly_summaries, route_analytics
 from fareline.warehouse.upkeep import apply_retention, refresh_warehouse
+from fareline.warehouse.voiding import void_trips
 
 Query = Callable[..., DataFrame]
 
@@ -109,6 +114,8 @@ _ALL: tuple[Query, ...] = (
     route_plan_redesign,
     route_itineraries,
     link_loads,
+    route_closure_impact,
+    infer_end_stations,
     duplicate_trips,
     implausible_trips,
     lagged_trip_cost,
@@ -130,6 +137,9 @@ _ALL: tuple[Query, ...] = (
     route_analytics,
     apply_retention,
     refresh_warehouse,
+    insert_rows,
+    void_trips,
+    serve_stored_reports,
     stream_monthly_summaries,
     stream_route_totals,
     stream_hourly_demand,

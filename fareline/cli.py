@@ -7,7 +7,7 @@ import logging
 import typing
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import date
+from datetime import date, datetime
 from types import NoneType, UnionType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,19 @@ from fareline.quality.reconciliation import find_stale_summaries
 from fareline.quality.violations import audit_tables
 from fareline.session import build_session
 from fareline.settings import MONTHS_TO_KEEP
-from fareline.sources.schemas import FEEDS, ROUTE_FEED, STATION_FEED, STOP_FEED, TRIP_FEED, TRIPS, USER_FEED, Schema
+from fareline.sources.schemas import (
+    BASE_TABLES,
+    FEEDS,
+    INSERT_FEED,
+    ROUTE_FEED,
+    STATION_FEED,
+    STOP_FEED,
+    SUMMARY_TABLES,
+    TRIP_FEED,
+    TRIPS,
+    USER_FEED,
+    Schema,
+)
 from fareline.sources.store import Store
 from fareline.sources.tables import table_reader
 from fareline.streaming import totals
@@ -26,10 +38,12 @@ from fareline.streaming.trips import ingest_continuously, maintain_trip_master
 from fareline.warehouse.batches import add_trip_batches
 from fareline.warehouse.dimensions import add_routes, add_stations, add_stops, add_users
 from fareline.warehouse.ingest import add_trips, reload_trips
+from fareline.warehouse.insert_feed import add_inserts
 from fareline.warehouse.intake import LoadReport, release_quarantine
 from fareline.warehouse.layout import RIDER_MONTHS, ROUTE_SUMMARY
-from fareline.warehouse.publishing import export_reports, register_reports
+from fareline.warehouse.publishing import REPORTS, export_reports, register_reports, serve_report
 from fareline.warehouse.upkeep import compact, purge_expired, refresh
+from fareline.warehouse.voiding import remove_trips
 
 Arguments = argparse.Namespace
 
@@ -41,6 +55,7 @@ _LOADS: dict[str, tuple[Schema, Callable[[Store, DataFrame], LoadReport]]] = {
     "trips": (TRIP_FEED, add_trips),
     "trip-batches": (TRIP_FEED, add_trip_batches),
     "replacement-trips": (TRIP_FEED, reload_trips),
+    "inserts": (INSERT_FEED, add_inserts),
 }
 _FEEDS = {feed.name: feed for feed in FEEDS}
 
@@ -84,19 +99,30 @@ def _purge(store: Store, args: Arguments) -> dict:
     return {"deleted": purge_expired(store, args.as_of, args.months_to_keep)}
 
 
+def _void(store: Store, args: Arguments) -> dict:
+    """Remove the trips that meet a SQL condition, and take them out of both summaries."""
+    return {"voided": remove_trips(store, store.read(TRIPS.name).where(args.condition), datetime.now())}
+
+
 def _watch(store: Store, args: Arguments) -> dict:
     """Ingest the trip feed files that arrive in a folder."""
-    ingest_continuously(watch_folder(store.spark, args.feed, TRIP_FEED), store, args.interval).awaitTermination()
+    messages = watch_folder(store.spark, args.feed, TRIP_FEED, args.files_per_batch)
+    ingest_continuously(messages, store, args.interval).awaitTermination()
     return {"version": store.version()}
 
 
 def _follow(store: Store, args: Arguments) -> dict:
     """Keep one table current from the files of checked trips that arrive in a folder."""
-    trips, read = watch_folder(store.spark, args.trips_dir, TRIPS), table_reader(store.spark, args.data_dir)
-    _STREAMS[args.table](trips, read, store, args.interval).awaitTermination()
+    trips = watch_folder(store.spark, args.trips_dir, TRIPS, args.files_per_batch)
+    _STREAMS[args.table](trips, table_reader(store.spark, args.data_dir), store, args.interval).awaitTermination()
     return {"version": store.version()}
 
 
+def _report(store: Store, args: Arguments) -> DataFrame:
+    """Answer one report from the stored tables and summaries."""
+    return serve_report(store, args.report, args.as_of, args.user_id)
+
+
 def _sql(store: Store, args: Arguments) -> DataFrame:
     """Run a SQL statement over the warehouse's tables and reports."""
     snapshot = store.snapshot()
@@ -113,8 +139,8 @@ def _export(store: Store, args: Arguments) -> DataFrame:
 
 
 def _audit(store: Store, args: Arguments) -> DataFrame:
-    """List breaches of the declared constraints in the stored tables."""
-    return audit_tables(store.snapshot().read)
+    """List breaches of the declared constraints in the stored tables and summaries."""
+    return audit_tables(store.snapshot().read, (*BASE_TABLES, *SUMMARY_TABLES))
 
 
 def _reconcile(store: Store, args: Arguments) -> DataFrame:
@@ -123,7 +149,7 @@ def _reconcile(store: Store, args: Arguments) -> DataFrame:
 
 
 def _compact(store: Store, args: Arguments) -> dict:
-    """Merge small files, and lay out the trips for lookups."""
+    """Merge the files of fragmented months, and lay out their trips for lookups."""
     compact(store, args.lookup_column)
     return {"version": store.version()}
 
@@ -141,8 +167,12 @@ _OPTIONS: dict[str, dict] = {
     "trips_dir": {"help": "folder in which Parquet files of trips arrive"},
     "data_dir": {"help": "folder with one NAME.parquet per table"},
     "statement": {},
+    "condition": {"help": "such as \"trip_status = 'cancelled'\""},
+    "report": {"choices": list(REPORTS)},
     "target_dir": {},
-    "--as-of": {"type": date.fromisoformat, "required": True, "help": "the run date, YYYY-MM-DD"},
+    "--as-of": {"type": date.fromisoformat, "help": "the run date, YYYY-MM-DD; default: today"},
+    "--user-id": {"type": int, "help": "only this rider's dashboard"},
+    "--files-per-batch": {"type": int, "help": "most files in one micro-batch; the others wait for the next"},
     "--months-to-keep": {"type": int, "default": MONTHS_TO_KEEP},
     "--interval": {"help": "such as '1 minute'; without it, stop once caught up"},
     "--lookup-column": {"choices": TRIPS.columns, "default": "user_id"},
@@ -153,8 +183,10 @@ _STORE_COMMANDS = {
     "release": (_release, "feed_name", "target_dir"),
     "refresh": (_refresh, "feed", "--as-of", "--months-to-keep"),
     "purge": (_purge, "--as-of", "--months-to-keep"),
-    "watch": (_watch, "feed", "--interval"),
-    "follow": (_follow, "table", "trips_dir", "data_dir", "--interval"),
+    "void": (_void, "condition"),
+    "watch": (_watch, "feed", "--interval", "--files-per-batch"),
+    "follow": (_follow, "table", "trips_dir", "data_dir", "--interval", "--files-per-batch"),
+    "report": (_report, "report", "--as-of", "--user-id"),
     "sql": (_sql, "statement", "--as-of"),
     "export": (_export, "target_dir", "--as-of"),
     "audit": (_audit,),
@@ -175,14 +207,14 @@ def _converter(annotation: object) -> Callable[[str], object]:
 
 
 def _add_query(parser: argparse.ArgumentParser, query: Query) -> None:
-    """Offer each parameter of a query as an option."""
+    """Offer each parameter of a query as an option. The run date is today unless it is given."""
     _, _, *parameters = inspect.signature(query).parameters.values()
     parser.add_argument("data_dir", **_OPTIONS["data_dir"])
     for parameter in parameters:
         parser.add_argument(
             "--" + parameter.name.replace("_", "-"),
             type=_converter(parameter.annotation),
-            default=parameter.default,
+            default=date.today() if parameter.name == "as_of" else parameter.default,
             help="default: %(default)s",
         )
 

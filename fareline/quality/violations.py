@@ -10,7 +10,7 @@ from fareline.functions.money import or_zero
 from fareline.operators.claims import keys_in_use
 from fareline.operators.joins import join_per_key
 from fareline.quality.constraints import apply_defaults, check_rows, flag, list_reasons, value_breaches
-from fareline.sources.schemas import BASE_TABLES, TRIP_FEED, TRIPS, Schema
+from fareline.sources.schemas import BASE_TABLES, SUMMARY_TABLES, TRIP_FEED, TRIPS, Schema
 from fareline.sources.tables import TableReader, read_table, table_reader
 
 
@@ -33,6 +33,26 @@ def trip_feed_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_trip_violations(read_table(spark, data_dir, TRIP_FEED), table_reader(spark, data_dir))
 
 
+def list_summary_violations(read: TableReader, *carried: str) -> DataFrame:
+    """One row per stored summary row, broken rule and column. No trips are read.
+
+    `entity_id` is the row's rider or route, and `carried` names further columns of both summaries to return. All rows
+    that share a key are listed; a key with a null in it equals no other.
+    """
+    found = []
+    for schema in SUMMARY_TABLES:
+        rows = read(schema.name)
+        repeated = rows.groupBy(*schema.key).agg((F.count("*") > 1).alias("_repeated")).where("_repeated")
+        numbered = join_per_key(rows, repeated, schema.key, "left").withColumn("_row", F.xxhash64(*schema.key))
+        checked = check_rows(numbered, schema.fields, read, row_id="_row")
+        flagged = flag(checked, {("unique", ",".join(schema.key)): F.col("_repeated")})
+        entity, *period = schema.key
+        labels = (F.lit(schema.name).alias("table_name"), *carried, F.col(entity).alias("entity_id"), *period)
+        found.append(list_reasons(flagged, *labels, "total_trips"))
+    both = DataFrame.unionByName(*found, allowMissingColumns=True)
+    return both.select(*both.drop("total_trips").columns, "total_trips")
+
+
 def audit_tables(read: TableReader, schemas: Iterable[Schema] = BASE_TABLES) -> DataFrame:
     """Check whole tables against their declarations: `table_name`, `rule`, `column_name`, `subject` and `row_count`.
 

@@ -23,7 +23,7 @@ class ConstraintError(ValueError):
         self.reasons = reasons
 
 
-def insert_rows(store: Store, table: Schema, rows: DataFrame, now: datetime) -> int:
+def insert_into(store: Store, table: Schema, rows: DataFrame, now: datetime) -> int:
     """Add rows to any base table and return their number, or raise `ConstraintError` and add none.
 
     Columns that `rows` lacks take their defaults, with `now` as the clock; explicit nulls stay null. Without the id

@@ -1,12 +1,13 @@
 """The command line, from building a warehouse to reading reports out of it."""
 
 import json
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
 from fareline.catalog import QUERIES
-from fareline.cli import main
+from fareline.cli import build_parser, main
 from fareline.sources.schemas import TRIP_FEED, TRIPS
 from tests.builders import message, to_arrow, trip, values
 
@@ -51,6 +52,12 @@ def test_a_warehouse_from_build_to_export(run, small_dir, tmp_path):
     assert json.loads(run("warehouse", "unreferenced", store))
     run("warehouse", "export", store, tmp_path / "extracts", *as_of)
     assert pq.read_table(tmp_path / "extracts/current/parquet/kpi_summary")["total_trips"].to_pylist() == [5]
+    assert json.loads(run("warehouse", "void", store, "trip_status = 'cancelled'")) == {"voided": 1}
+    assert "9.50" in run("warehouse", "report", store, "all_user_dashboards", "--user-id", 1, *as_of)
+
+
+def test_the_run_date_is_today_unless_given():
+    assert build_parser().parse_args(["query", "apply_retention", "folder"]).as_of >= date.today() - timedelta(days=1)
 
 
 def test_a_followed_table_can_be_queried(run, small_dir, tmp_path):

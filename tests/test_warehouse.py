@@ -5,9 +5,10 @@ from datetime import date, datetime
 
 import pytest
 
+from fareline.plans.reports import monthly_user_spending, route_optimization
 from fareline.plans.summaries import merge_summaries, route_totals, summarize_rider_months, summarize_routes
 from fareline.quality.reconciliation import find_stale_summaries
-from fareline.quality.violations import constraint_audit
+from fareline.quality.violations import constraint_audit, list_summary_violations
 from fareline.sources.files import Location
 from fareline.sources.schemas import (
     BASE_TABLES,
@@ -21,17 +22,19 @@ from fareline.sources.schemas import (
     USER_FEED,
     USERS,
 )
-from fareline.sources.store import Store
+from fareline.sources.store import Store, Table
 from fareline.sources.tables import read_table, read_tables
 from fareline.warehouse.batches import add_trip_batches
 from fareline.warehouse.build import TRIP_ACCOUNTS, build_warehouse, open_warehouse, take_inventory
 from fareline.warehouse.dimensions import add_routes, add_stations, add_stops, add_users
 from fareline.warehouse.ingest import add_trips, reload_trips
-from fareline.warehouse.inserts import ConstraintError, insert_rows
+from fareline.warehouse.inserts import ConstraintError, insert_into
 from fareline.warehouse.intake import release_quarantine
 from fareline.warehouse.layout import ROUTE_TOTALS
+from fareline.warehouse.publishing import serve_report
 from fareline.warehouse.summaries import merge_batch
 from fareline.warehouse.upkeep import RefreshReport, compact, purge_expired, refresh
+from fareline.warehouse.voiding import remove_trips
 from tests.builders import frame, message, records, sorted_values, trip, values, write_source
 from tests.comparison import assert_same_result
 from tests.datasets import small_tables
@@ -42,7 +45,7 @@ UNTOUCHED = [("route_analytics", 4, 8, "24.50"), ("trips", 8, 8, "24.50"), ("use
 
 @pytest.fixture
 def warehouse(spark, small_dir, tmp_path):
-    return open_warehouse(spark, small_dir, str(tmp_path))
+    return open_warehouse(spark, small_dir, str(tmp_path), as_of=date(2024, 8, 24))
 
 
 def accounts(store):
@@ -153,7 +156,7 @@ def test_a_released_trip_is_accepted_once_its_rider_exists(spark, warehouse, tmp
     released = str(tmp_path_factory.mktemp("released") / "trips")
     feed = frame(spark, TRIP_FEED, [message(1, 20, user_id=5, omitted="payment_method")])
     assert counts(add_trips(warehouse, feed)) == (0, 1)
-    insert_rows(warehouse, USERS, spark.createDataFrame([SIGN_UP]), datetime(2024, 9, 3))
+    insert_into(warehouse, USERS, spark.createDataFrame([SIGN_UP]), datetime(2024, 9, 3))
     release_quarantine(warehouse, TRIP_FEED, released)
     assert counts(add_trips(warehouse, spark.read.parquet(released))) == (1, 0)
     assert counts(add_trips(warehouse, feed)) == (0, 0)
@@ -263,14 +266,14 @@ def test_dimension_loads_append_quarantine_and_ignore_a_second_delivery(
 def test_inserted_rows_get_ids_and_defaults_and_trips_reach_the_summaries(spark, warehouse):
     now = datetime(2024, 9, 3, 7, 30)
     modes = spark.sql("VALUES ('Zeppelin', 9.995), ('Cable', 1) AS offered(mode_name, base_fare)")
-    assert insert_rows(warehouse, MODES, modes, now) == 2
+    assert insert_into(warehouse, MODES, modes, now) == 2
     assert sorted_values(warehouse.read(MODES.name), "mode_id", "mode_name", "base_fare")[3:] == [
         (4, "Zeppelin", "10.00"),
         (5, "Cable", "1.00"),
     ]
 
     ride = spark.sql("SELECT 4 AS user_id, 4 AS route_id, 5.5 AS fare_paid, CAST(NULL AS STRING) AS trip_status")
-    insert_rows(warehouse, TRIPS, ride, now)
+    insert_into(warehouse, TRIPS, ride, now)
     added = warehouse.read("trips").where("user_id = 4")
     assert values(added, "trip_id", "trip_date", "payment_method", "trip_status") == [(9, "2024-09-03", "card", None)]
     assert stale_rows(warehouse) == []
@@ -279,7 +282,7 @@ def test_inserted_rows_get_ids_and_defaults_and_trips_reach_the_summaries(spark,
 def test_one_bad_row_refuses_a_whole_insert(spark, warehouse):
     rows = frame(spark, TRIPS, [trip(20), trip(20), trip(8), trip(21, route_id=99)])
     with pytest.raises(ConstraintError) as refusal:
-        insert_rows(warehouse, TRIPS, rows, datetime(2024, 9, 3))
+        insert_into(warehouse, TRIPS, rows, datetime(2024, 9, 3))
     assert refusal.value.reasons == {"unique:trip_id": 2, "foreign_key:route_id": 1}
     assert accounts(warehouse) == UNTOUCHED
 
@@ -299,3 +302,82 @@ def test_a_merge_that_is_retried_counts_its_batch_once(spark, tmp_path):
     merged = [merge_batch(store, ROUTE_TOTALS, totals, batch, datetime(2024, 1, batch)) for batch in (1, 2, 2, 1)]
     assert merged == [True, True, False, False]
     assert values(store.read(ROUTE_TOTALS.name)) == [(1, 2, "4.00", "2024-01-02 00:00:00")]
+
+
+def test_a_late_trip_rewrites_nothing_and_compaction_rewrites_only_its_month(spark, warehouse):
+    def files():
+        return {file for name in ("trips", "user_monthly_summaries") for file in warehouse.read(name).inputFiles()}
+
+    compact(warehouse)
+    before = files()
+    report = add_trips(warehouse, frame(spark, TRIP_FEED, [message(1, 20, start_time="2024-02-01 09:10")]))
+    assert before < files()
+    for summary in ("user_monthly_summaries", "route_analytics"):
+        assert values(warehouse.snapshot().read(summary, added_after=report.added_after), "total_trips") == [(1,)]
+
+    compact(warehouse)
+    assert before - files() == {file for file in before if "period=2024-02-01" in file}
+    assert [len(warehouse.snapshot().segments[name]) for name in TRIP_ACCOUNTS] == [4, 4, 1]
+    assert stale_rows(warehouse) == []
+
+
+def test_retention_also_expires_old_receipts_and_by_default_counts_from_today(spark, warehouse):
+    add_trips(warehouse, frame(spark, TRIP_FEED, [message(1, 20), message(2, 21, received_at="2023-07-31 23:59")]))
+    purge_expired(warehouse, AS_OF)
+    assert values(warehouse.read("trip_feed_receipts"), "feed_id") == [(1,)]
+    assert purge_expired(warehouse, months_to_keep=0) == 8
+
+
+def test_voided_trips_leave_every_summary_column_once(spark, monkeypatch, warehouse):
+    chosen, now = spark.sql("VALUES 2, 3, 3, 8, 99 AS chosen(trip_id)"), datetime(2024, 9, 1)
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(Location, "create_text", stopped)
+        remove_trips(warehouse, chosen, now)
+    assert accounts(warehouse) == UNTOUCHED
+    assert [remove_trips(warehouse, chosen, now) for _ in range(2)] == [3, 0]
+
+    august = warehouse.read("user_monthly_summaries").where("year = 2024 AND month = 8")
+    assert sorted_values(august, "user_id", "total_trips", "avg_trip_cost", "most_used_mode", "last_updated") == [
+        (1, 1, "2.00", "Tram", "2024-09-01 00:00:00"),
+        (3, 0, "0.00", None, "2024-09-01 00:00:00"),
+    ]
+    routes = sorted_values(warehouse.read("route_analytics"), "route_id", "total_trips", "peak_usage_hour")
+    assert routes == [(1, 4, 6), (2, 0, None), (3, 1, 20), (5, 0, None)]
+    assert stale_rows(warehouse) == []
+
+
+def test_stored_reports_outlive_their_trips_and_do_not_read_them(spark, small_dir, warehouse):
+    purge_expired(warehouse, AS_OF)
+    version = warehouse.version()
+    for query in (monthly_user_spending, route_optimization):
+        served = serve_report(warehouse, query.__name__)
+        assert values(served) == values(query(spark, "unused", warehouse.root.uri))
+        assert not [file for file in served.inputFiles() if "/trips" in file]
+    assert values(served) == values(route_optimization(spark, small_dir))
+
+    assert values(serve_report(warehouse, "all_user_dashboards", date(2024, 2, 1), user_id=2)) == [
+        (2, 1, "4.00", "Loop", 1, "4.00")
+    ]
+    assert serve_report(warehouse, "revenue_trends").collect() == []
+    assert warehouse.version() == version
+
+
+def test_every_rule_of_the_summaries_is_audited(spark, small_dir):
+    store = open_warehouse(spark, small_dir, needs=[USERS, ROUTES])
+    months = "(1, 2024, 12, 1), (2, 2024, 1, 2), (2, 2024, 1, 3), (9, 2024, 13, 4), (1, NULL, 1, 5), (1, NULL, 1, 6)"
+    with store.transaction() as transaction:
+        for name, rows in (
+            ("user_monthly_summaries", f"VALUES {months} AS t(user_id, year, month, total_trips)"),
+            ("route_analytics", "VALUES (1, 7), (NULL, 8), (77, 9) AS t(route_id, total_trips)"),
+        ):
+            transaction.append(Table(name), spark.sql(rows))
+    assert sorted_values(list_summary_violations(store.read), "total_trips", "rule", "column_name") == [
+        (2, "unique", "user_id,year,month"),
+        (3, "unique", "user_id,year,month"),
+        (4, "domain", "month"),
+        (4, "foreign_key", "user_id"),
+        (5, "not_null", "year"),
+        (6, "not_null", "year"),
+        (8, "not_null", "route_id"),
+        (9, "foreign_key", "route_id"),
+    ]
