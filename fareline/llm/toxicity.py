@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from fareline.llm.columns import per_text, text_bytes
 from fareline.llm.logistic import SparseMatrix, fit_paired_logistic, sigmoid
+from fareline.operators.sampling import sample_exact
 from fareline.sources.scratch import Materialized
 
 THRESHOLD = 0.7
@@ -79,7 +80,7 @@ def train_toxicity(
     """
     is_toxic = F.col("toxic").cast("boolean").cast("int")
     verdicts = labels.select("doc_id", is_toxic).dropna().groupBy("doc_id").max("toxic")
-    chosen = verdicts.toDF("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    chosen = sample_exact(verdicts.toDF("doc_id", "toxic"), max_examples, "doc_id")
     labelled = docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(chosen), "doc_id")
     with Materialized(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")), toxic=F.sum("toxic")) as examples:
         leanings = dict.fromkeys((term for terms in identity_terms for term in terms), 1.0)
