@@ -139,11 +139,10 @@ def pigeonhole_masks(max_distance: int, keys_wanted: float) -> list[int]:
     The bits are dealt into blocks, and each mask leaves out `max_distance` blocks. More blocks give more and wider
     masks, which keep unrelated fingerprints apart in a larger corpus. What is found stays the same.
     """
-    count = max_distance + 1
-    while (
-        2 ** (64 * (count - max_distance) // count) < keys_wanted and math.comb(count + 1, max_distance) <= _MAX_MASKS
-    ):
-        count += 1
+    for count in range(max_distance + 1, 65):
+        is_selective = 2 ** (64 * (count - max_distance) // count) >= keys_wanted
+        if is_selective or math.comb(count + 1, max_distance) > _MAX_MASKS:
+            break
     blocks = [sum(1 << bit for bit in range(first, 64, count)) for first in range(count)]
     return [(sum(chosen) + 2**63) % 2**64 - 2**63 for chosen in combinations(blocks, count - max_distance)]
 
