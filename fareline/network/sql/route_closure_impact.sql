@@ -8,7 +8,8 @@ WITH RECURSIVE links AS (
     UNION
     SELECT closed, origin, there FROM reached JOIN links USING (here) WHERE route_id IS DISTINCT FROM closed
 ), rides AS (
-    SELECT trips.*, (SELECT list(route_id) FROM links WHERE here = start_station_id AND there = end_station_id) AS direct
+    SELECT trips.* EXCLUDE (route_id),
+           (SELECT list(route_id) FROM links WHERE here = start_station_id AND there = end_station_id) AS direct
     FROM trips SEMI JOIN reached ON closed IS NULL AND origin = start_station_id AND here = end_station_id
     WHERE start_station_id <> end_station_id
 ), lines AS (

@@ -29,7 +29,8 @@ def watch_folder(spark: SparkSession, folder: str, schema: Schema, files_per_bat
     # By default Spark would pass over a file that is moved in more than a week after it was written.
     reader = spark.readStream.schema(schema.ddl).options(recursiveFileLookup=True, maxFileAge="36500d")
     files = (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
-    return files.select(*(F.coalesce(field.name, _partition_value(field)).alias(field.name) for field in schema.fields))
+    scalars = [field for field in schema.fields if not field.type.startswith("array")]
+    return files.withColumns({field.name: F.coalesce(field.name, _partition_value(field)) for field in scalars})
 
 
 def _partition_value(field: Field) -> Column:
