@@ -17,8 +17,9 @@ def _find_centres(riders: DataFrame, clusters: int, seed: int) -> list[list[floa
     """k-means over all distinct points, each weighted by its riders, to a tolerance that follows their spread."""
     spread = F.greatest(*map(F.stddev_pop, _SHARES))
     with Materialized(riders.groupBy(*_SHARES).agg(F.count("*").alias("riders")), spread=spread) as points:
-        if points.count == 0:
-            return []
+        if points.count <= clusters:
+            # Each point is then its own centre, which is the exact optimum. Spark's k-means fails on a single point.
+            return [list(point) for point in points.rows.select(*_SHARES).collect()]
         means = KMeans(weightCol="riders", k=clusters, maxIter=100, tol=1e-3 * points.measures["spread"], seed=seed)
         fitted = means.fit(points.rows.withColumn("features", array_to_vector(F.array(*_SHARES))))
         return [centre.tolist() for centre in fitted.clusterCenters()]
