@@ -3,7 +3,7 @@
 import json
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,16 +29,20 @@ def watch_folder(spark: SparkSession, folder: str, schema: Schema, files_per_bat
     # By default Spark would pass over a file that is moved in more than a week after it was written.
     reader = spark.readStream.schema(schema.ddl).options(recursiveFileLookup=True, maxFileAge="36500d")
     files = (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
-    scalars = [field for field in schema.fields if not field.type.startswith("array")]
-    return files.withColumns({field.name: F.coalesce(field.name, _partition_value(field)) for field in scalars})
 
-
-def _partition_value(field: Field) -> Column:
-    """The value in the path of a row's file. It is escaped twice: as a directory name, and as part of a URI."""
+    # A value is escaped twice: as part of the URI, which is undone here, and as a directory name.
     path = F.col("_metadata.file_path")
-    escaped = F.replace(F.regexp_extract(path, f".*/{field.name}=([^/]*)/", 1), F.lit("+"), F.lit("%252B"))
-    value = F.nullif(F.url_decode(F.url_decode(escaped)), F.lit(NULL_PARTITION))
-    return F.when(path.contains(f"/{field.name}="), value.cast(field.type))
+    decoded = F.url_decode(F.replace(F.replace(path, F.lit(f"={NULL_PARTITION}")), F.lit("+"), F.lit("%252B")))
+    located = files.withColumn("_path", F.when(path.contains("="), decoded))
+    return located.selectExpr(*map(_stored_or_in_path, schema.fields))
+
+
+def _stored_or_in_path(field: Field) -> str:
+    if field.type.startswith("array"):
+        return field.name
+    value = f"url_decode(substring_index(substring_index(_path, '/{field.name}=', -1), '/', 1))"
+    in_path = f"CASE WHEN contains(_path, '/{field.name}=') THEN CAST({value} AS {field.type}) END"
+    return f"coalesce({field.name}, {in_path}) AS {field.name}"
 
 
 def start_stream(
@@ -109,7 +113,7 @@ def _split_by_key(rows: DataFrame, key: str, folder: Location, parts: int) -> li
     if not bounds:
         rows.write.parquet(folder.uri)
         return [folder]
-    part = F.size(F.filter(F.lit(bounds), lambda bound: F.col(key) > bound))
+    part = F.coalesce(*(F.when(F.col(key) <= bound, number) for number, bound in enumerate(bounds)), F.lit(parts - 1))
     rows.withColumn("part", part).write.partitionBy("part").parquet(folder.uri)
     written = folder.children()
     return [folder / name for number in range(parts) if (name := f"part={number}") in written]
