@@ -23,7 +23,7 @@ from fareline.operators.sampling import sample_exact
 from fareline.sources.scratch import Materialized
 
 THRESHOLD = 0.7
-MAX_EXAMPLES = 40_000
+MAX_EXAMPLES = 20_000
 MAX_TERMS = 1_000
 
 # Neutral names of groups. The words of one line can stand in each other's place.
@@ -46,6 +46,8 @@ _STEM_LETTERS = 5
 _MAX_MENTIONS = 3
 # The likelihood-ratio statistic that chance exceeds for one term in ten thousand.
 _SIGNIFICANT = 15.14
+# A term must also be this many times as frequent in toxic texts: in a large sample, even common words are significant.
+_MIN_RATIO = 2
 # Added to a text's length, so that one word does not decide a very short text by its share alone.
 _LENGTH_PRIOR = 50
 # A weight's prior standard deviation per unit of its term's log frequency ratio (after Wang and Manning, 2012).
@@ -168,7 +170,7 @@ def _telling_terms(examples: Materialized, max_terms: int) -> dict[str, float]:
     rated = totals.select(
         "term", leaning.alias("leaning"), (surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share)).alias("g")
     )
-    telling = rated.where((F.col("leaning") > 0) & (F.col("g") >= _SIGNIFICANT))
+    telling = rated.where((F.col("leaning") >= math.log(_MIN_RATIO)) & (F.col("g") >= _SIGNIFICANT))
     return dict(telling.orderBy(F.desc("g"), "term").limit(max_terms).select("term", "leaning").collect())
 
 
