@@ -56,6 +56,17 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
 
 
+def join_on_struct(docs: DataFrame, key: Column, table: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on a struct `key`, which `table` has as its first column and which is added to `docs` under that name.
+
+    Both sides get exactly the same type first. Otherwise Spark shuffles by a cast of the key, and a following step on
+    the key itself moves all texts a second time.
+    """
+    field = table.schema.toNullable()[0]
+    keyed = docs.withColumn(field.name, key.cast(field.dataType))
+    return keyed.join(table.withColumn(field.name, F.col(field.name).cast(field.dataType)), field.name, how)
+
+
 def per_text(function: Callable[..., object], returns: str) -> Callable[..., Column]:
     """An Arrow UDF that calls `function` for each row of a batch, with one text unpacked at a time."""
     spark_type = DataType.fromDDL(returns)

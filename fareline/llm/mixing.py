@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareline.llm.columns import document_key, unused_name, words
+from fareline.llm.columns import document_key, join_on_struct, unused_name, words
 from fareline.operators.joins import Lookup, look_up
 from fareline.operators.ordering import Ordering, number_rows
 from fareline.settings import shuffle_partitions
@@ -54,8 +54,8 @@ class Mix:
         counts = self.pieces.groupBy(F.struct("document", "origin").alias(key)).agg(
             F.round(F.sum("n_words") / F.max("size")).cast("int").alias(times)
         )
-        keyed = docs.withColumn(key, F.struct(document_key().alias("document"), _origin()))
-        taken = keyed.join(counts, key).dropDuplicates([key])
+        member = F.struct(document_key().alias("document"), _origin())
+        taken = join_on_struct(docs, member, counts).dropDuplicates([key])
         return taken.withColumn(times, F.explode(F.array_repeat(F.lit(0), F.col(times)))).drop(key, times)
 
 

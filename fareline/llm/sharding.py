@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareline.llm.columns import document_key, text_bytes, unused_name
+from fareline.llm.columns import document_key, join_on_struct, text_bytes, unused_name
 from fareline.operators.joins import Lookup, look_up
 from fareline.operators.ordering import Ordering, number_rows
 from fareline.sources.scratch import Materialized
@@ -39,9 +39,9 @@ def plan_shards(
     range in the corpus; null and non-finite values count as the lowest. Slots count from 0 in each shard, by id.
 
     Equal texts share a shard, unless together they outweigh both a tenth of a shard and the largest document: then a
-    cut may pass through them, to keep the shards even. Other ties are broken by a hash of the text. A null text has
-    no bytes and a null checksum. Repeated rows and rows with a null id get slots of their own. With few rows some
-    shards stay empty, and an empty table gives an empty manifest.
+    cut may pass between their ids, to keep the shards even. Other ties are broken by a hash of the text. A null text
+    has no bytes and a null checksum. Repeated rows get consecutive slots of one shard, and a null id comes first. With
+    few rows some shards stay empty, and an empty table gives an empty manifest.
     """
     if (shards is None) == (target_bytes is None) or not dimensions:
         raise ValueError("give at least one dimension, and either shards or target_bytes")
@@ -77,7 +77,7 @@ def assign_shards(docs: DataFrame, manifest: DataFrame) -> DataFrame:
     )
     # Rows that are equal in id and text hold consecutive slots of one shard.
     repeat = F.row_number().over(Window.partitionBy(key).orderBy(key)) - 1
-    placed = docs.withColumn(key, document_key().dropFields("unnamed")).join(places, key)
+    placed = join_on_struct(docs, document_key().dropFields("unnamed"), places)
     return placed.withColumns({"shard": F.col(place)["shard"], "slot": F.col(place)["slot"] + repeat}).drop(key, place)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.llm.bk_tree import build_tree, search_tree
-from fareline.llm.columns import document_key, per_text, text_bytes, unused_name
+from fareline.llm.columns import document_key, join_on_struct, per_text, text_bytes, unused_name
 from fareline.operators.components import connected_components
 from fareline.operators.joins import Lookup, look_up
 from fareline.operators.kernels import lowest_connected
@@ -84,7 +84,7 @@ def drop_near_duplicates(
     key = unused_name(docs, "document")
     with _fingerprints(docs, shingle_words) as prints:
         keepers = _groups(prints.rows, max_distance).rows.groupBy("component").agg(F.min("document").alias(key))
-    return docs.withColumn(key, document_key()).join(keepers, key, "left_semi").dropDuplicates([key]).drop(key)
+    return join_on_struct(docs, document_key(), keepers.select(key), "left_semi").dropDuplicates([key]).drop(key)
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> Materialized:
