@@ -24,7 +24,7 @@ class Limit:
 
 
 # Fewest rows worth a slice of their own in an ordered computation.
-SLICE_ROWS = Limit("spark.fareline.sliceRows", 50_000)
+SLICE_ROWS = Limit("spark.fareline.sliceRows", 5_000)
 # Rows per side of one tile of a many-to-many join.
 TILE_ROWS = Limit("spark.fareline.tileRows", 500)
 # Most links, claims or keys that a single task may hold in memory at once.
