@@ -11,7 +11,7 @@ Shards that were cut by document would each have to be merged with every other.
 4. The spans to remove return to their blocks, and from there to the documents.
 
 A passage in a third of all documents is sent once per block, and an anchor with too many excerpts is replaced by the
-hash of each whole window, so no task's share grows with how often something is repeated.
+hash of each whole window, so however often something is repeated, a task gets about one row of it per block.
 """
 
 from collections.abc import Iterator
@@ -37,8 +37,8 @@ MIN_BYTES = 50
 # Bytes of text per block, and per suffix array. A shard of this size is sorted within the processor's cache.
 BLOCK_BYTES = Limit("spark.fareline.llm.blockBytes", 2 << 20)
 SHARD_BYTES = Limit("spark.fareline.llm.shardBytes", 256 << 10)
-# Most excerpts that may travel under one anchor.
-ANCHOR_EXCERPTS = Limit("spark.fareline.llm.anchorExcerpts", 20_000)
+# Most excerpts that may travel under one anchor: about two shards of them.
+ANCHOR_EXCERPTS = Limit("spark.fareline.llm.anchorExcerpts", 8_192)
 
 _SHARDS_AT_ONCE = 8
 _WINDOWS_AT_ONCE = 32_768
