@@ -9,7 +9,8 @@ from fareline.functions.dates import month_start
 from fareline.plans.building_blocks import roll_up, top_by, totals_with_routes, trip_totals
 from fareline.plans.summaries import rider_month_totals
 from fareline.settings import RUN_DATE
-from fareline.sources.schemas import ROUTES, TRIPS
+from fareline.sources.schemas import MONTHLY_SUMMARIES, ROUTES, TRIPS
+from fareline.sources.store import Store
 from fareline.sources.tables import read_tables
 
 
@@ -56,19 +57,31 @@ def register_dashboard_function(rider_months: DataFrame, trips: DataFrame, route
     )
 
 
-def all_user_dashboards(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """The personal dashboard of every rider who is active this month."""
+def _dashboard_tables(spark: SparkSession, data_dir: str, store_dir: str | None) -> list[DataFrame]:
+    """The rider-month summary, trips and routes: those of a warehouse if one is named, else from the source folder."""
+    if store_dir:
+        warehouse = Store(spark, store_dir).snapshot()
+        return [warehouse.read(schema.name) for schema in (MONTHLY_SUMMARIES, TRIPS, ROUTES)]
     trips, routes = read_tables(spark, data_dir, TRIPS, ROUTES)
-    return rider_dashboards(rider_month_totals(trips), trips, routes, as_of)
+    return [rider_month_totals(trips), trips, routes]
+
 
+def all_user_dashboards(
+    spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, store_dir: str | None = None
+) -> DataFrame:
+    """The personal dashboard of every rider who is active this month."""
+    return rider_dashboards(*_dashboard_tables(spark, data_dir, store_dir), as_of)
 
-def user_dashboard(spark: SparkSession, data_dir: str, user_id: int | None = None, as_of: date = RUN_DATE) -> DataFrame:
+
+def user_dashboard(
+    spark: SparkSession, data_dir: str, user_id: int | None = None, as_of: date = RUN_DATE, store_dir: str | None = None
+) -> DataFrame:
     """One rider's dashboard, through the SQL table function.
 
     Without `user_id` it shows the newest account, the one with the highest id, that is active this month.
     """
-    trips, routes = read_tables(spark, data_dir, TRIPS, ROUTES)
-    register_dashboard_function(rider_month_totals(trips), trips, routes, as_of)
+    rider_months, trips, routes = _dashboard_tables(spark, data_dir, store_dir)
+    register_dashboard_function(rider_months, trips, routes, as_of)
     if user_id is None:
         user_id = trips.where(month_start("trip_date") == as_of.replace(day=1)).agg(F.max("user_id")).first()[0]
     return spark.sql("SELECT * FROM user_dashboard(CAST(:rider AS BIGINT))", args={"rider": user_id})

@@ -5,6 +5,7 @@ from datetime import date, datetime
 
 import pytest
 
+from fareline.plans.dashboards import user_dashboard
 from fareline.plans.reports import monthly_user_spending, route_optimization
 from fareline.plans.summaries import merge_summaries, route_totals, summarize_rider_months, summarize_routes
 from fareline.quality.reconciliation import find_stale_summaries
@@ -355,9 +356,9 @@ def test_stored_reports_outlive_their_trips_and_do_not_read_them(spark, small_di
         assert not [file for file in served.inputFiles() if "/trips" in file]
     assert values(served) == values(route_optimization(spark, small_dir))
 
-    assert values(serve_report(warehouse, "all_user_dashboards", date(2024, 2, 1), user_id=2)) == [
-        (2, 1, "4.00", "Loop", 1, "4.00")
-    ]
+    dashboard = [(2, 1, "4.00", "Loop", 1, "4.00")]
+    assert values(serve_report(warehouse, "all_user_dashboards", date(2024, 2, 1), user_id=2)) == dashboard
+    assert values(user_dashboard(spark, "unused", 2, date(2024, 2, 1), warehouse.root.uri)) == dashboard
     assert serve_report(warehouse, "revenue_trends").collect() == []
     assert warehouse.version() == version
 
