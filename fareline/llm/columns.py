@@ -36,6 +36,12 @@ def document_key() -> Column:
     )
 
 
+def tie_breaker(docs: DataFrame) -> Column:
+    """A hash of all columns but `text`, which puts rows of one `document_key` in the same order in every run."""
+    quoted = (name.replace("`", "``") for name in docs.columns if name != "text")
+    return F.xxhash64(F.struct(*(F.col(f"`{name}`") for name in quoted)).cast("string"))
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once per row. Spark would repeat it for each element inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

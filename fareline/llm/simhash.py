@@ -15,11 +15,11 @@ from itertools import combinations, islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.llm.bk_tree import build_tree, search_tree
-from fareline.llm.columns import document_key, join_on_struct, per_text, text_bytes, unused_name
+from fareline.llm.columns import document_key, join_on_struct, per_text, text_bytes, tie_breaker, unused_name
 from fareline.operators.components import connected_components
 from fareline.operators.joins import Lookup, look_up
 from fareline.operators.kernels import lowest_connected
@@ -79,12 +79,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each group that `find_near_duplicates` finds.
 
-    The lowest id stays, a null id last; a tie is decided by a hash of the text. Of repeated rows one stays.
+    The lowest id stays, a null id last; a tie is decided by a hash of the text, then of the other columns. Of repeated
+    rows one stays, and each task collapses its own before any text is moved.
     """
-    key = unused_name(docs, "document")
+    key, rank = unused_name(docs, "document"), unused_name(docs, "rank")
     with _fingerprints(docs, shingle_words) as prints:
         keepers = _groups(prints.rows, max_distance).rows.groupBy("component").agg(F.min("document").alias(key))
-    return join_on_struct(docs, document_key(), keepers.select(key), "left_semi").dropDuplicates([key]).drop(key)
+        has_repeats = not prints.rows.groupBy("document").count().where(F.col("count") > 1).isEmpty()
+    keyed = docs.withColumn(key, document_key().cast(keepers.schema.toNullable()[key].dataType))
+    if has_repeats:
+        repeats = Window.partitionBy(key).orderBy(tie_breaker(docs))
+        keyed = keyed.withColumn(rank, F.row_number().over(repeats)).where(F.col(rank) == 1).drop(rank)
+    return join_on_struct(keyed, F.col(key), keepers.select(key)).drop(key)
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> Materialized:

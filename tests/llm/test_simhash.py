@@ -1,6 +1,7 @@
 """Fingerprints, BK-trees and groups of near duplicates, against comparing every pair."""
 
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -110,3 +111,13 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_an_empty_table(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_repeated_rows_collapse_before_the_shuffle_to_the_same_row_in_any_order(spark, configure, capsys):
+    configure(NO_BROADCASTS)
+    rows = [*((None, prose(1), f"s{n}") for n in range(40)), (2, prose(2), "s0")]
+    forwards, backwards = (drop_near_duplicates(documents(spark, some)) for some in (rows, rows[::-1]))
+    forwards.explain()
+    assert re.search("WindowGroupLimit .* Partial", capsys.readouterr().out)
+    kept = bag(forwards)
+    assert kept == bag(backwards) and bag(row[:2] for row in kept.elements()) == bag([(None, prose(1)), (2, prose(2))])
