@@ -134,19 +134,43 @@ def assess_quality(
     Null and blank texts fail as too short. A document with a null host is judged alone. Repeated rows each get a row
     and each count for their host. A rate equal to the limit passes. An empty table gives no rows.
     """
+    measured = Materialized(docs.select("doc_id", host.cast("string").alias("host"), text_measures().alias("measures")))
+    checked = _apply_rules(measured.rows.select("doc_id", "host", "measures.*"), rules)
+    verdicts = judge_hosts(checked, max_host_failure_rate).drop("documents", "failures")
+    judged = look_up(checked, Lookup(verdicts, "host", "left"), spread_by=["doc_id", "word_chars"])
+    kept = (F.size("failed_rules") == 0) & ~F.col("host_rejected")
+    return judged.fillna(False, subset="host_rejected").withColumn("kept", kept)
+
+
+def drop_low_quality(
+    docs: DataFrame,
+    host: Column,
+    rules: Mapping[str, Column] | None = None,
+    max_host_failure_rate: float = MAX_HOST_FAILURE_RATE,
+) -> DataFrame:
+    """The rows that `assess_quality` keeps, unchanged. Each text is measured once, and meets only rejected hosts."""
+    measured = docs.select(
+        F.struct("*").alias("given"), host.cast("string").alias("host"), text_measures().alias("measures")
+    )
+    passes = F.size("failed_rules") == 0
+    outcomes = _apply_rules(measured.select("given", "host", "measures.*"), rules).select(
+        "host", "failed_rules", F.when(passes, F.col("given")).alias("given")
+    )
+    checked = Materialized(outcomes.withColumn("row", F.monotonically_increasing_id())).rows
+    rejected = Materialized(judge_hosts(checked, max_host_failure_rate).where("host_rejected").select("host")).rows
+    return look_up(checked.where(passes), Lookup(rejected, "host", "left_anti"), spread_by=["row"]).select("given.*")
+
+
+def _apply_rules(measured: DataFrame, rules: Mapping[str, Column] | None) -> DataFrame:
+    """Add `base_failed` and `failed_rules` to rows of `text_measures`."""
     base = {
         "too_short": F.col("n_words") < MIN_WORDS,
         "repetitive": 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"),
     }
     tests = [*base.items(), *(junk_rules() if rules is None else rules).items()]
-    measured = Materialized(docs.select("doc_id", host.cast("string").alias("host"), text_measures().alias("measures")))
-    checked = measured.rows.select("doc_id", "host", "measures.*").withColumns(
+    return measured.withColumns(
         {
             "base_failed": base["too_short"] | base["repetitive"],
             "failed_rules": F.array_compact(F.array(*(F.when(test, name) for name, test in tests))),
         }
     )
-    verdicts = judge_hosts(checked, max_host_failure_rate).drop("documents", "failures")
-    judged = look_up(checked, Lookup(verdicts, "host", "left"), spread_by=["doc_id", "word_chars"])
-    kept = (F.size("failed_rules") == 0) & ~F.col("host_rejected")
-    return judged.fillna(False, subset="host_rejected").withColumn("kept", kept)

@@ -5,10 +5,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from fareline.llm.quality import assess_quality, fit_prior, host_of
+from fareline.llm.quality import assess_quality, drop_low_quality, fit_prior, host_of
 from tests.builders import busiest_task_share
 from tests.llm import brute_force
-from tests.llm.corpus import NO_BROADCASTS, bag, documents, odd_documents, prose, table
+from tests.llm.corpus import NO_BROADCASTS, assert_other_columns_kept, bag, documents, odd_documents, prose, table
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -52,6 +52,16 @@ def test_a_spam_host_loses_its_good_pages_but_one_bad_page_condemns_no_host(spar
     assert rates[None] is None and 0 < rates["site0"] < rates["tiny"] < 0.5 < rates["spam"] < 0.9
 
 
+def test_filtering_keeps_sound_pages_of_sound_or_unknown_hosts_unchanged(spark, configure):
+    configure(NO_BROADCASTS)
+    spam = [(n, "short" if n else prose(n), "spam") for n in range(40)]
+    sound = [(n, prose(n), f"site{n % 3}") for n in range(40, 70)]
+    odd = [(*row, None) for row in odd_documents()]
+    kept = drop_low_quality(documents(spark, spam + sound + odd), F.col("source"))
+    assert bag(kept.select("doc_id", "text", "source")) == bag(sound + [odd[5]] + odd[7:])
+    assert_other_columns_kept(kept)
+
+
 def test_the_prior_of_simulated_hosts_is_recovered(spark):
     chance = random.Random(2)
     sizes = [chance.randint(1, 60) for _ in range(4_000)]
@@ -79,3 +89,4 @@ def test_hosts_of_urls(spark):
 
 def test_an_empty_table(spark):
     assert assessed(spark, []).collect() == []
+    assert drop_low_quality(documents(spark, []), F.col("source")).collect() == []
