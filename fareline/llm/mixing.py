@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareline.llm.columns import document_key, join_on_struct, unused_name, words
+from fareline.llm.columns import WORD, document_key, text_or_empty, tie_breaker, words
 from fareline.operators.joins import Lookup, look_up
 from fareline.operators.ordering import Ordering, number_rows
 from fareline.settings import shuffle_partitions
@@ -38,6 +38,7 @@ class Mix:
 
     members: DataFrame
     pieces: DataFrame
+    seed: int
 
     def usage(self) -> DataFrame:
         """Per input row: `doc_id`, `size`, `source_size`, `target`, the words `taken` with repeats, and `source`."""
@@ -49,14 +50,37 @@ class Mix:
         """The rows of the `docs` that were mixed, each as often as the mix takes it.
 
         Texts stay whole: the one document per source in which the target ends counts if at least half of it is taken.
+        If it ends among rows that are equal in id and text, a hash of their other columns says which come first.
+
+        A row's own lot tells whether it comes before that end, so texts need to meet only one row per source.
         """
-        key, times = unused_name(docs, "member"), unused_name(docs, "times")
-        counts = self.pieces.groupBy(F.struct("document", "origin").alias(key)).agg(
-            F.round(F.sum("n_words") / F.max("size")).cast("int").alias(times)
+        ends = self._ends()
+        packed = docs.where(text_or_empty().rlike(WORD)).select(
+            F.struct("*").alias("given"), document_key().alias("document"), _origin(), tie_breaker(docs).alias("tie")
         )
-        member = F.struct(document_key().alias("document"), _origin())
-        taken = join_on_struct(docs, member, counts).dropDuplicates([key])
-        return taken.withColumn(times, F.explode(F.array_repeat(F.lit(0), F.col(times)))).drop(key, times)
+        drawn = look_up(packed, Lookup(ends.rows, "origin"), spread_by=["document"], like=self.members)
+        is_last, all_taken = _lot(self.seed) == F.col("last_lot"), F.col("last_taken") == F.col("last_rows")
+        in_last_epoch = (_lot(self.seed) < F.col("last_lot")) | (is_last & all_taken)
+        times = F.col("epoch").cast("int") + in_last_epoch.cast("int")
+        mixed = drawn.select("given", F.explode(F.array_repeat(F.lit(0), times))).select("given.*")
+        if not ends.measures["divided"]:
+            return mixed
+
+        tied = drawn.where(is_last & ~all_taken).select("given", "origin.source", "tie", "last_taken")
+        repeats = Materialized(tied.withColumn("row", F.monotonically_increasing_id())).rows
+        ranked = number_rows(repeats, "rank", by=["tie", "row"], group=["source"])
+        return mixed.union(ranked.where(F.col("rank") <= F.col("last_taken")).select("given.*"))
+
+    def _ends(self) -> Materialized:
+        """Per source: its last `epoch` and `last_lot`, the `last_rows` with that lot, and the `last_taken` of them."""
+        rows_taken = F.round(F.sum("n_words") / F.max("size")).cast("bigint").alias("last_taken")
+        draws = self.pieces.groupBy("origin", "epoch", _lot(self.seed).alias("last_lot")).agg(rows_taken)
+        last = draws.groupBy("origin").agg(F.max(F.struct("epoch", "last_lot", "last_taken")).alias("draw"))
+        with Materialized(last.select("origin", "draw.*")) as ends:
+            drawn = look_up(self.members, Lookup(ends.rows, "origin"), spread_by=["row"])
+            at_end = drawn.where(_lot(self.seed) == F.col("last_lot")).groupBy(ends.rows.columns)
+            is_divided = F.col("last_taken").between(1, F.col("last_rows") - 1)
+            return Materialized(at_end.agg(F.count("*").alias("last_rows")), divided=F.count_if(is_divided))
 
 
 def mix_sources(
@@ -89,7 +113,7 @@ def mix_sources(
     quotas = _quotas(sized.rows, weights, share * (sized.measures["words"] or 0), max_repeats, block_words)
     members = look_up(sized.rows, Lookup(quotas.rows, "origin"), spread_by=["row"])
     pieces = _cut_into_blocks(members, block_words, seed).join(_schedule(quotas), ["origin", "block"])
-    return Mix(members, pieces)
+    return Mix(members, pieces, seed)
 
 
 def _origin() -> Column:
@@ -97,6 +121,11 @@ def _origin() -> Column:
     return F.struct(F.col("source").cast("string").alias("source")).alias("origin")
 
 
+def _lot(seed: int) -> Column:
+    """The place that a `document` draws in the shuffle of an `epoch`."""
+    return F.xxhash64(F.lit(seed), "epoch", "document")
+
+
 def _quotas(sized: DataFrame, weights: DataFrame, budget: float, max_repeats: int, block_words: int) -> Materialized:
     """Per source: its `target`, rounded to `quota` words, its `blocks`, and their running total `blocks_end`."""
     positive = weights.where(F.col("weight") > 0).groupBy(_origin())
@@ -180,7 +209,7 @@ def _cut_into_blocks(members: DataFrame, block_words: int, seed: int) -> DataFra
         members.where((F.col("size") > 0) & (F.col("quota") > 0))
         .withColumn("epoch", F.explode(F.expr("sequence(0, (quota - 1) div greatest(source_size, 1))")))
         .select("row", "document", "document.doc_id", "source", "size", "quota", "epoch", F.col("size").alias("end"))
-        .withColumn("lot", F.xxhash64(F.lit(seed), "epoch", "document"))
+        .withColumn("lot", _lot(seed))
     )
     lined_up = Ordering(copies, by=["epoch", "lot", "doc_id", "row"], group=["source"]).running_totals(copies, "end")
     block_start = F.col("block") * block_words

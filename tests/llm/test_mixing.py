@@ -84,6 +84,26 @@ def test_every_prefix_of_the_schedule_has_the_proportions_of_the_whole(pieces):
         assert max(abs(count - slots * length / len(schedule)) for length, count in enumerate(seen, 1)) < 3
 
 
+def test_whole_documents_are_taken_as_planned_without_a_shuffle(spark, capsys, mix):
+    mixed = mix.apply_to(documents(spark, ROWS))
+    mixed.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    times = Counter({row.doc_id: int(row.taken / row.size + 0.5) for row in mix.usage().collect()})
+    assert Counter(row.doc_id for row in mixed.collect()) == times
+
+
+def test_a_target_that_ends_among_repeated_rows_takes_just_enough_of_them(spark, configure):
+    rows = [(7, prose(7, 10), "web", f"lang{n}") for n in range(20)]
+
+    def languages(given):
+        return bag(planned(spark, given, share=1.25).apply_to(documents(spark, given)).select("lang"))
+
+    taken = languages(rows)
+    assert sorted(taken.values()) == [1] * 15 + [2] * 5
+    configure({SLICE_ROWS.key: 5, **NO_BROADCASTS})
+    assert languages(rows[::-1]) == taken
+
+
 @pytest.mark.parametrize("slots", [1, 2, 6, 210, 1_024, 30_030])
 def test_the_stride_visits_every_point_once(slots):
     stride = golden_stride(slots)
@@ -99,7 +119,7 @@ def test_the_mix_depends_on_the_seed_but_not_on_row_order_or_slicing(spark, conf
 
 
 def test_odd_rows_are_repeated_whole_and_blank_ones_left_out(spark):
-    rows = [(*row, None) for row in odd_documents()]
+    rows = [(*row, None) for row in [*odd_documents(), (1, "\n two  lines,\r\n\tspaced oddly ")]]
     doubled = planned(spark, rows, share=2.0, block_words=2_048)
     assert bag(doubled.usage().select("doc_id", "taken")) == bag((i, 2 * len(brute_force.words(t))) for i, t, _ in rows)
     mixed = doubled.apply_to(documents(spark, rows))
@@ -109,7 +129,8 @@ def test_odd_rows_are_repeated_whole_and_blank_ones_left_out(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, " ", "web")]])
 def test_a_table_without_words(spark, rows):
-    assert bag(planned(spark, rows).usage()) == bag((doc_id, 0, 0, 0.0, 0, source) for doc_id, _, source in rows)
+    empty = planned(spark, rows)
+    assert bag(empty.usage()) == bag((doc_id, 0, 0, 0.0, 0, source) for doc_id, _, source in rows)
 
 
 def test_sources_take_their_weights_by_code_point_with_null_last(spark):
