@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareline.llm.columns import WORD, document_key, text_or_empty, tie_breaker, words
+from fareline.llm.columns import WORD, bind, document_key, text_or_empty, tie_breaker, words
 from fareline.operators.joins import Lookup, look_up
 from fareline.operators.ordering import Ordering, number_rows
 from fareline.settings import shuffle_partitions
@@ -25,6 +25,8 @@ _GOLDEN_RATIO = (1 + math.sqrt(5)) / 2
 _STRIDES_TRIED = 64
 # Exact sums make the targets independent of the order in which rows arrive.
 _WEIGHT = "decimal(27,12)"
+# A word with the white space around it, so that a text's pieces add up to the text.
+_SPACED_WORD = rf"[\x20\x09-\x0D]*{WORD}[\x20\x09-\x0D]*"
 
 
 @dataclass(frozen=True)
@@ -46,6 +48,31 @@ class Mix:
         used = self.members.join(taken, "row", "left").fillna(0, subset="taken")
         return used.select("document.doc_id", "size", "source_size", "target", "taken", "origin.source")
 
+    def blocks(self, docs: DataFrame) -> DataFrame:
+        """The training blocks, cut from the `docs` that were mixed: `slot`, `source`, `n_words` and `passages`.
+
+        Each passage is a `doc_id` and a stretch of its `text`, white space included. An empty mix has no blocks.
+        """
+        piece = F.struct("slot", "offset", "first_word", "n_words")
+        wanted = self.pieces.groupBy("row", "document", "source").agg(F.collect_list(piece).alias("pieces"))
+        texts = docs.select(document_key().alias("document"), "text").distinct()
+
+        def cut(spaced: Column) -> Column:
+            def with_text(piece: Column) -> Column:
+                stretch = F.slice(spaced, piece["first_word"].cast("int") + 1, piece["n_words"].cast("int"))
+                return piece.withField("text", F.array_join(stretch, ""))
+
+            return F.transform("pieces", with_text)
+
+        spaced_words = F.regexp_extract_all("text", F.lit(_SPACED_WORD), 0)
+        passages = look_up(wanted, Lookup(texts, "document"), spread_by=["row"], like=self.members).select(
+            "document.doc_id", "source", F.inline(bind(spaced_words, cut))
+        )
+        in_order = F.sort_array(F.collect_list(F.struct("offset", F.struct("doc_id", "text").alias("passage"))))
+        return passages.groupBy("slot", "source").agg(
+            F.sum("n_words").alias("n_words"), in_order["passage"].alias("passages")
+        )
+
     def apply_to(self, docs: DataFrame) -> DataFrame:
         """The rows of the `docs` that were mixed, each as often as the mix takes it.
 

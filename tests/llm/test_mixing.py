@@ -84,6 +84,17 @@ def test_every_prefix_of_the_schedule_has_the_proportions_of_the_whole(pieces):
         assert max(abs(count - slots * length / len(schedule)) for length, count in enumerate(seen, 1)) < 3
 
 
+def test_blocks_hold_the_scheduled_words_in_order(spark, configure, mix, pieces):
+    configure(NO_BROADCASTS)
+    texts, expected = {doc_id: text.split() for doc_id, text, _ in ROWS}, defaultdict(list)
+    for piece in pieces:
+        passage = texts[piece.doc_id][piece.first_word :][: piece.n_words]
+        expected[piece.slot, piece.source].append((piece.doc_id, passage))
+    blocks = mix.blocks(documents(spark, ROWS)).collect()
+    assert {(b.slot, b.source): [(doc_id, text.split()) for doc_id, text in b.passages] for b in blocks} == expected
+    assert all(block.n_words == sum(len(text.split()) for _, text in block.passages) for block in blocks)
+
+
 def test_whole_documents_are_taken_as_planned_without_a_shuffle(spark, capsys, mix):
     mixed = mix.apply_to(documents(spark, ROWS))
     mixed.explain()
@@ -126,11 +137,20 @@ def test_odd_rows_are_repeated_whole_and_blank_ones_left_out(spark):
     assert bag(mixed.select("doc_id", "text", "source")) == bag(row for row in 2 * rows if brute_force.words(row[1]))
     assert_other_columns_kept(mixed)
 
+    read = defaultdict(str)
+    for block in sorted(doubled.blocks(documents(spark, rows)).collect()):
+        for doc_id, text in block.passages:
+            read[doc_id] += text
+    texts = {doc_id: text for doc_id, text, _ in rows}
+    assert [read[doc_id] for doc_id in (1, 905, 906, 907)] == [2 * texts[doc_id] for doc_id in (1, 905, 906, 907)]
+    assert read[908] == 4 * texts[908] and read.keys().isdisjoint([901, 902, 903])
+
 
 @pytest.mark.parametrize("rows", [[], [(1, " ", "web")]])
 def test_a_table_without_words(spark, rows):
     empty = planned(spark, rows)
     assert bag(empty.usage()) == bag((doc_id, 0, 0, 0.0, 0, source) for doc_id, _, source in rows)
+    assert empty.blocks(documents(spark, rows)).collect() == []
 
 
 def test_sources_take_their_weights_by_code_point_with_null_last(spark):
