@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareline.llm.columns import document_key, join_on_struct, text_bytes, unused_name
+from fareline.llm.columns import document_key, join_on_struct, text_bytes, tie_breaker, unused_name, with_fields
 from fareline.operators.joins import Lookup, look_up
 from fareline.operators.ordering import Ordering, number_rows
+from fareline.settings import SLICE_ROWS
 from fareline.sources.scratch import Materialized
 
 # What a row costs beside its text: its id.
@@ -23,6 +24,9 @@ MAX_SHARDS = 1_000_000
 
 # Equal texts stay together while they fill no more than this share of a shard.
 _GROUP_SHARE = 0.1
+# The repeats of a document are numbered across tasks once they are more than this share of all rows.
+_CROWD_SHARE = 1e-5
+_KEY = ("doc_id", "text_hash")
 
 
 def corpus_dimensions() -> list[Column]:
@@ -39,8 +43,8 @@ def plan_shards(
     range in the corpus; null and non-finite values count as the lowest. Slots count from 0 in each shard, by id.
 
     Equal texts share a shard, unless together they outweigh both a tenth of a shard and the largest document: then a
-    cut may pass between their ids, to keep the shards even. Other ties are broken by a hash of the text. A null text
-    has no bytes and a null checksum. Repeated rows get consecutive slots of one shard, and a null id comes first. With
+    cut may pass between their rows, in order of id, to keep the shards even. Other ties are broken by a hash of the
+    text. A null text has no bytes and a null checksum. Repeated rows each get a slot, and a null id comes first. With
     few rows some shards stay empty, and an empty table gives an empty manifest.
     """
     if (shards is None) == (target_bytes is None) or not dimensions:
@@ -50,7 +54,7 @@ def plan_shards(
     axes = [f"axis_{number}" for number in range(len(dimensions))]
     measured = docs.select(
         F.monotonically_increasing_id().alias("row"),
-        *(document_key()[name].alias(name) for name in ("doc_id", "text_hash")),
+        *_key_columns(),
         (F.octet_length(text_bytes()).cast("bigint") + ROW_BYTES).alias("size"),
         F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
         *(_finite(dimension).alias(axis) for axis, dimension in zip(axes, dimensions)),
@@ -65,20 +69,36 @@ def plan_shards(
     for _ in range((shards - 1).bit_length()):
         with level as parents:
             level = _split(parents.rows, axes)
-    placed = level.rows.select("doc_id", "text_hash", "size", "text_crc32", "shard")
-    return number_rows(placed, "slot", by=["doc_id", "text_hash"], group=["shard"], first=0)
+    placed = level.rows.select(*_KEY, "size", "text_crc32", "shard", "row")
+    return number_rows(placed, "slot", by=[*_KEY, "row"], group=["shard"], first=0).drop("row")
 
 
 def assign_shards(docs: DataFrame, manifest: DataFrame) -> DataFrame:
-    """The rows of `docs` with the `shard` and `slot` that their manifest gives them."""
-    key, place = unused_name(docs, "document"), unused_name(docs, "place")
-    places = manifest.groupBy(F.struct("doc_id", "text_hash").alias(key)).agg(
-        F.struct(F.min("shard").alias("shard"), F.min("slot").alias("slot")).alias(place)
+    """The rows of `docs` with the `shard` and `slot` that their manifest gives them, in the place of any such columns.
+
+    Rows that are equal in id and text take their places in the order of a hash of their other columns. Where they are
+    many, or lie on both sides of a cut, they are spread over tasks like any other rows. An empty table gives no rows.
+    """
+    key, document = unused_name(docs, "document"), F.struct(*_key_columns())
+    per_document = manifest.groupBy(F.struct(*_KEY).alias(key)).agg(
+        F.struct(F.min("shard").alias("shard"), F.min("slot").alias("slot")).alias("first_place"),
+        F.count("*").alias("repeats"),
+        (F.min("shard") < F.max("shard")).alias("is_cut"),
     )
-    # Rows that are equal in id and text hold consecutive slots of one shard.
-    repeat = F.row_number().over(Window.partitionBy(key).orderBy(key)) - 1
-    placed = join_on_struct(docs, document_key().dropFields("unnamed"), places)
-    return placed.withColumns({"shard": F.col(place)["shard"], "slot": F.col(place)["slot"] + repeat}).drop(key, place)
+    places = Materialized(per_document, total=F.sum("repeats"))
+    first_places = places.rows.select(key, "first_place")
+    most = max(SLICE_ROWS.of(docs.sparkSession), _CROWD_SHARE * (places.measures["total"] or 0))
+    crowds = places.rows.where(F.col("is_cut") | (F.col("repeats") > most)).select(key)
+    if crowds.isEmpty():
+        return _place_in_a_row(docs, first_places)
+
+    # A cut divides one document at most, so fewer than MAX_SHARDS + 1 / _CROWD_SHARE keys are broadcast.
+    def among_crowds(rows: DataFrame, identity: Column, how: str) -> DataFrame:
+        return join_on_struct(rows, identity, F.broadcast(crowds), how).drop(key)
+
+    ordinary, crowded = (among_crowds(docs, document, how) for how in ("left_anti", "left_semi"))
+    crowded_places = among_crowds(manifest, F.struct(*_KEY), "left_semi")
+    return _place_in_a_row(ordinary, first_places).union(_place_one_by_one(crowded, crowded_places))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -87,6 +107,37 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
+def _key_columns() -> list[Column]:
+    return [document_key()[name].alias(name) for name in _KEY]
+
+
+def _place_in_a_row(docs: DataFrame, first_places: DataFrame) -> DataFrame:
+    """Give the rows of each document consecutive slots from its first place on, in the task that joins them."""
+    key, place = first_places.columns[0], unused_name(docs, "place")
+    placed = join_on_struct(docs, F.struct(*_key_columns()), first_places.toDF(key, place))
+    repeat = F.row_number().over(Window.partitionBy(key).orderBy(tie_breaker(docs))) - 1
+    return placed.withColumns({"shard": F.col(place)["shard"], "slot": F.col(place)["slot"] + repeat}).drop(key, place)
+
+
+def _place_one_by_one(docs: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Give the n-th row of each document its n-th place. Both are counted in slices, so no task holds a document."""
+
+    def counted(rows: DataFrame, *by: str) -> DataFrame:
+        numbered = number_rows(Materialized(rows).rows, "repeat", by=by, group=_KEY)
+        return numbered.withColumn("copy", F.struct(*_KEY, "repeat"))
+
+    packed = docs.select(
+        F.struct("*").alias("given"),
+        *_key_columns(),
+        tie_breaker(docs).alias("tie"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    place = unused_name(docs, "place")
+    places = counted(manifest, "shard", "slot").select("copy", F.struct("shard", "slot").alias(place))
+    placed = counted(packed, "tie", "row").join(places, "copy").select("given.*", place)
+    return with_fields(placed, F.col(place)).drop(place)
+
+
 def _finite(dimension: Column) -> Column:
     value = dimension.cast("double")
     return F.when(F.abs(value) < math.inf, value)
@@ -95,7 +146,7 @@ def _finite(dimension: Column) -> Column:
 def _root(rows: Materialized, axes: Sequence[str], shards: int) -> DataFrame:
     """Put all rows in the root, at the scaled position of their text, as units that no cut divides.
 
-    A unit is a group of equal texts or, if that is too heavy, its rows of one id. Its first row carries all its
+    A unit is a group of equal texts or, if that is too heavy, one of its rows. Its first row carries all its
     `weight`, so that all its rows have the same running total and take the same side.
     """
     facts = {name: value or 0 for name, value in rows.measures.items()}
@@ -108,12 +159,11 @@ def _root(rows: Materialized, axes: Sequence[str], shards: int) -> DataFrame:
         F.sum("size").alias("text_bytes"), F.min("row").alias("first_row"), *map(scaled, axes)
     )
     is_light = F.col("text_bytes") <= max(_GROUP_SHARE * facts["bytes"] / shards, facts["largest"])
-    repeats = Window.partitionBy("text_hash", "doc_id")
     units = look_up(rows.rows.drop(*axes), Lookup(texts, "text_hash"), spread_by=["row"]).withColumns(
         {
             "unit": F.when(~is_light, F.col("doc_id")),
-            "unit_bytes": F.when(is_light, F.col("text_bytes")).otherwise(F.sum("size").over(repeats)),
-            "first_row": F.when(is_light, F.col("first_row")).otherwise(F.min("row").over(repeats)),
+            "unit_bytes": F.when(is_light, F.col("text_bytes")).otherwise(F.col("size")),
+            "first_row": F.when(is_light, F.col("first_row")).otherwise(F.col("row")),
         }
     )
     weight = F.when(F.col("row") == F.col("first_row"), F.col("unit_bytes")).otherwise(0)

@@ -16,7 +16,7 @@ NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 CLASHING_COLUMNS = """
     document fingerprint component_id row size origin member times weight target taken shard slot place text_hash record
     lang_pred score predicted toxic host kept n_words licenses findings spans item_ids n_hit found block part a.b _salt
-    given tie rank epoch last_lot measures failed_rules
+    given tie rank epoch last_lot measures failed_rules copy repeat repeats first_place is_cut
 """.split()
 
 

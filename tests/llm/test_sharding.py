@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fareline.llm.sharding import assign_shards, corpus_dimensions, plan_shards, write_shards
 from fareline.settings import SLICE_ROWS
+from tests.builders import busiest_task_share
 from tests.llm.corpus import NO_BROADCASTS, assert_other_columns_kept, bag, documents, odd_documents, prose
 
 
@@ -64,8 +65,33 @@ def test_odd_rows_each_get_a_slot_and_are_written_in_slot_order(spark, tmp_path)
     assert spark.read.parquet(str(tmp_path / "out")).count() == docs.count()
 
 
+@pytest.mark.parametrize(("doc_id", "shards"), [(7, 1), (None, 6)])
+def test_one_row_repeated_as_a_third_of_the_table_overloads_no_shard_and_no_task(spark, configure, doc_id, shards):
+    configure({SLICE_ROWS.key: 20, "spark.sql.adaptive.enabled": "false", **NO_BROADCASTS})
+    docs = documents(spark, [(1_000 + n, prose(n, 20)) if n % 3 else (doc_id, prose(0, 20)) for n in range(1_200)])
+    manifest = plan_shards(docs, corpus_dimensions(), shards)
+    loads = dict(manifest.groupBy("shard").sum("size").collect())
+    assert loads == pytest.approx(dict.fromkeys(range(shards), sum(loads.values()) / shards), rel=0.02)
+
+    sharded = assign_shards(docs, manifest)
+    places = sharded.select("doc_id", F.crc32(F.col("text").cast("binary")), "shard", "slot")
+    assert bag(places) == bag(manifest.select("doc_id", "text_crc32", "shard", "slot"))
+    assert busiest_task_share(sharded) < 0.25
+
+
+def test_rows_equal_in_id_and_text_take_the_same_slots_in_whatever_order_they_come(spark):
+    def slots(rows):
+        docs = documents(spark, rows)
+        return dict(assign_shards(docs, plan_shards(docs, corpus_dimensions(), 1)).select("source", "slot").collect())
+
+    rows = [(1, "one text", f"s{n}") for n in range(6)]
+    assert slots(rows) == slots(rows[::-1])
+
+
 def test_an_empty_table(spark):
-    assert plan_shards(documents(spark, []), corpus_dimensions(), shards=2).collect() == []
+    docs = documents(spark, [])
+    manifest = plan_shards(docs, corpus_dimensions(), shards=2)
+    assert manifest.collect() == assign_shards(docs, manifest).collect() == []
 
 
 @pytest.mark.parametrize("size", [{}, {"shards": 0}, {"shards": 2, "target_bytes": 9}])
