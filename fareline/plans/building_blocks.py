@@ -60,7 +60,8 @@ def totals_with_routes(trips: DataFrame, routes: DataFrame, *keys: str, how: str
 def partial_totals(trips: DataFrame, routes: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Like `totals_with_routes`, for a `roll_up` that drops the route, so a route and key may have several rows.
 
-    Routes that are broadcast cost no shuffle, and then each trip stands as a total of its own.
+    Routes that are broadcast cost no shuffle and no sample, and then each trip stands as a total of its own. Their
+    size is judged as they are given, so pass only the columns that are needed.
     """
     if not will_be_broadcast(routes):
         return totals_with_routes(trips, routes, *keys, how=how)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fareline.functions.bands import usage_category, user_segment
 from fareline.functions.dates import day_name, day_of_week, day_type, is_recent, month_start, time_period
 from fareline.functions.money import or_zero, ratio
-from fareline.operators.joins import Lookup, look_up
+from fareline.operators.joins import Lookup, look_up, will_be_broadcast
 from fareline.plans.building_blocks import partial_totals, roll_up, trip_totals, with_tariffs
 from fareline.plans.summaries import summarize_rider_months, summarize_routes
 from fareline.settings import REPORT_MONTHS, RUN_DATE
@@ -147,7 +147,7 @@ def peak_usage(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, month
 def segment_riders(users: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFrame:
     """Every rider's lifetime profile, most trips first. Without trips, counts are 0 and money is null."""
     dated = trips.withColumn("month", month_start("trip_date"))
-    monthly = partial_totals(dated, routes, "user_id", "month", how="left")
+    monthly = partial_totals(dated, routes.select("route_id", "mode_id"), "user_id", "month", how="left")
     # The calendar and the list of modes bound these two sets, whatever a rider's number of trips.
     profiles = roll_up(
         roll_up(monthly, "user_id", "mode_id", "month"),
@@ -243,9 +243,16 @@ def trip_master(spark: SparkSession, data_dir: str) -> DataFrame:
 def headline_figures(trips: DataFrame, users: DataFrame, routes: DataFrame, modes: DataFrame) -> DataFrame:
     """Exactly one row over the trips of `enrich_trips`. Routes that share a name count as one."""
     key = ("user_id", "route_id")
-    known = (Lookup(users.select("user_id"), "user_id", "left_semi"), Lookup(routes, "route_id"))
+    totals = trip_totals(trips, *key)
+    riders, names = users.select("user_id"), routes.select("route_id", "route_name", "mode_id")
+    if will_be_broadcast(names):
+        # Even the busiest rider has only one total per route, so no sample of the trips is needed to spread them.
+        known = totals.join(riders, "user_id", "left_semi").join(names, "route_id")
+    else:
+        lookups = (Lookup(riders, "user_id", "left_semi"), Lookup(names, "route_id"))
+        known = look_up(totals, *lookups, spread_by=key, like=trips)
     return roll_up(
-        with_tariffs(look_up(trip_totals(trips, *key), *known, spread_by=key, like=trips), modes),
+        with_tariffs(known, modes),
         total_users=F.count_distinct("user_id"),
         active_routes=F.count_distinct("route_name"),
         active_modes=F.count_distinct("mode_name"),

@@ -33,7 +33,8 @@ def rider_month_totals(trips: DataFrame) -> DataFrame:
 def summarize_rider_months(trips: DataFrame, routes: DataFrame, modes: DataFrame) -> DataFrame:
     """`rider_month_totals` plus the most used mode. Trips without a known mode count in the totals only."""
     keyed = trips.withColumns(dict(zip(RIDER_MONTH, rider_month_keys())))
-    named = with_tariffs(partial_totals(keyed, routes, *RIDER_MONTH, how="left"), modes, "left")
+    mode_ids = routes.select("route_id", "mode_id")
+    named = with_tariffs(partial_totals(keyed, mode_ids, *RIDER_MONTH, how="left"), modes, "left")
     per_mode = roll_up(named, *RIDER_MONTH, "mode_name")
     totals = roll_up(per_mode, *RIDER_MONTH, trips_by_mode=tally_of_counts("mode_name", "total_trips"))
     return derive(_as_spending(totals, "trips_by_mode"), "most_used_mode")

@@ -1,13 +1,15 @@
 """Extracts for dashboard tools, at the stable path TARGET/current/FORMAT/REPORT."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from fareline.session import run_side_by_side
 from fareline.sources.files import Location
+from fareline.sources.scratch import releasing_shuffles
 
 FORMATS = ("parquet", "csv")
 
@@ -21,24 +23,38 @@ _CSV = {
 }
 
 
-def write_extracts(spark: SparkSession, reports: Mapping[str, DataFrame], target_dir: str) -> None:
+def write_extracts(
+    spark: SparkSession,
+    reports: Mapping[str, DataFrame],
+    target_dir: str,
+    measures: Callable[[DataFrame], list[Column]] = lambda _: [F.count("*").alias("row_count")],
+) -> dict[str, dict]:
     """Write every report in every format and, only once all are complete, make them the current extracts.
 
-    The extracts they replace are kept under TARGET/earlier.
+    The extracts they replace are kept under TARGET/earlier. Returns each report's `measures`: named aggregates that
+    are taken while its Parquet files are read back to make the CSV.
     """
     target = Location(spark, target_dir)
     draft = target / f"_draft-{uuid4().hex}"
 
-    def export(name: str, report: DataFrame) -> None:
-        parquet = f"{draft.uri}/parquet/{name}"
-        report.write.parquet(parquet)
-        spark.read.schema(report.schema).parquet(parquet).write.options(**_CSV).csv(f"{draft.uri}/csv/{name}")
+    def write_parquet(name: str) -> None:
+        reports[name].write.parquet(f"{draft.uri}/parquet/{name}")
 
-    run_side_by_side(spark, (partial(export, *named) for named in reports.items()))
+    def copy_to_csv(name: str) -> dict:
+        written = spark.read.schema(reports[name].schema).parquet(f"{draft.uri}/parquet/{name}")
+        observation = Observation()
+        written.observe(observation, *measures(written)).write.options(**_CSV).csv(f"{draft.uri}/csv/{name}")
+        return observation.get
+
+    # Shuffle files and CSV each take several times the room of the Parquet, so they are never on disk together.
+    with releasing_shuffles(spark):
+        run_side_by_side(spark, (partial(write_parquet, name) for name in reports))
+    measured = run_side_by_side(spark, (partial(copy_to_csv, name) for name in reports))
     if (target / "current").exists():
         latest = max((int(name) for name in (target / "earlier").children() if name.isdigit()), default=0)
         (target / "current").move_to(target / f"earlier/{latest + 1:08d}")
     draft.move_to(target / "current")
+    return dict(zip(reports, measured))
 
 
 def read_extract(spark: SparkSession, target_dir: str, name: str, file_format: str, ddl: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from datetime import date
 from functools import cache, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.functions.dates import months_before
@@ -91,17 +91,24 @@ def register_reports(warehouse: Snapshot, as_of: date | None = None) -> dict[str
     return _create_views(read, as_of)
 
 
+def _contents(extract: DataFrame) -> list[Column]:
+    trips = next((F.col(column) for column in ("total_trips", "trip_count") if column in extract.columns), F.lit(1))
+    return [F.count("*").alias("row_count"), or_zero(F.sum(trips)).alias("trips_covered")]
+
+
 def export_reports(spark: SparkSession, views: dict[str, DataFrame], target_dir: str) -> DataFrame:
     """Write extracts, and return the rows and trips that each holds when it is read back."""
-    write_extracts(spark, views, target_dir)
+    in_parquet = write_extracts(spark, views, target_dir, _contents)
 
     def describe(name: str, file_format: str) -> DataFrame:
+        labels = (F.lit(name).alias("report"), F.lit(file_format).alias("format"))
+        if file_format == "parquet":
+            counted = (F.lit(value).cast("bigint").alias(column) for column, value in in_parquet[name].items())
+            return spark.range(0, 1, numPartitions=1).select(*labels, *counted)
         extract = read_extract(spark, target_dir, name, file_format, views[name].schema.toDDL())
-        trips = next((F.col(column) for column in ("total_trips", "trip_count") if column in extract.columns), F.lit(1))
-        described = extract.agg(F.lit(name), F.lit(file_format), F.count("*"), or_zero(F.sum(trips)))
-        return described.toDF("report", "format", "row_count", "trips_covered")
+        return extract.agg(*labels, *_contents(extract))
 
-    return reduce(DataFrame.union, (describe(name, file_format) for name in views for file_format in FORMATS))
+    return reduce(DataFrame.unionByName, (describe(name, file_format) for name in views for file_format in FORMATS))
 
 
 def publish_reports(

@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from fareline.catalog import QUERIES
 from fareline.models import recommendations
 from fareline.operators.claims import keys_in_use
-from fareline.operators.joins import join_per_key, look_up
+from fareline.operators.joins import estimated_bytes, join_per_key, look_up
 from fareline.operators.ordering import number_rows
 from fareline.plans import building_blocks, fares
 from fareline.plans.dashboards import rider_dashboards
-from fareline.plans.reports import enrich_trips
-from fareline.plans.summaries import rider_month_totals
+from fareline.plans.reports import enrich_trips, headline_figures, segment_riders
+from fareline.plans.summaries import rider_month_totals, summarize_rider_months
 from fareline.settings import RUN_DATE, SLICE_ROWS
 from fareline.sources.schemas import MODES, ROUTES, STATIONS, TRIPS, USERS
 from fareline.sources.tables import read_tables
-from tests.builders import busiest_task_share
+from fareline.warehouse.publishing import export_reports
+from tests.builders import busiest_task_share, trip, write_source
+from tests.datasets import small_tables
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 READING_PACKAGES = ("plans", "quality", "network", "models")
@@ -60,6 +62,42 @@ def test_a_riders_dashboard_filters_every_scan_of_trips(spark, explain, town_dir
     assert scans and all("EqualTo(user_id,7)" in scan for scan in scans)
 
 
+@pytest.mark.parametrize("report", [summarize_rider_months, segment_riders, headline_figures])
+def test_trips_are_scanned_once_if_the_needed_route_columns_can_be_broadcast(
+    spark, configure, explain, tmp_path, report
+):
+    tables = small_tables()
+    # Made-up faults: null and unknown keys, and rows that come twice.
+    faults = [{"user_id": None}, {"route_id": None}, {"user_id": -1}, {"route_id": -1}, {"trip_date": None}]
+    tables[TRIPS] += [*tables[TRIPS][:2], *(trip(9, **fault) for fault in faults)]
+    tables[ROUTES] += [tables[ROUTES][0], {"mode_id": 1}]
+    tables[USERS] += [{"user_id": user_id} for user_id in (None, *range(20_000))]
+    trips, users, routes, modes = read_tables(spark, write_source(tmp_path, tables), TRIPS, USERS, ROUTES, MODES)
+    arguments = {
+        summarize_rider_months: (trips, routes, modes),
+        segment_riders: (users, trips, routes),
+        headline_figures: (trips, users, routes, modes),
+    }[report]
+
+    configure(NO_BROADCASTS)
+    salted = sorted(report(*arguments).toJSON().collect())
+    configure({"spark.sql.autoBroadcastJoinThreshold": estimated_bytes(routes) - 1})
+    assert len(re.findall(r"FileScan.*trips\.parquet", explain(report(*arguments)))) == 1
+    assert sorted(report(*arguments).toJSON().collect()) == salted
+
+
+def test_listing_the_extracts_does_not_read_the_parquet_again(spark, explain, tmp_path):
+    totals = spark.sql("VALUES (1, 3), (1, 3), (2, NULL) AS totals(id, total_trips)")
+    listed = export_reports(spark, {"some": totals, "none": totals.limit(0)}, str(tmp_path))
+    assert re.findall(r"FileScan (\w+)", explain(listed)) == ["csv", "csv"]
+    assert sorted(listed.collect()) == [
+        ("none", "csv", 0, 0),
+        ("none", "parquet", 0, 0),
+        ("some", "csv", 3, 6),
+        ("some", "parquet", 3, 6),
+    ]
+
+
 def test_top_routes_are_cut_before_the_shuffle(spark, explain, town_dir):
     assert re.search("WindowGroupLimit.*Partial", explain(QUERIES["popular_routes"](spark, town_dir)))
 
