insert_rows: stop repeating work for each table and key

Symptom: insert_rows read all messages again for every base table, and ran separate lookups for each unique key and each table of the result.
Evidence: For 382,445 messages and 3 million trips it read 23,976,405 rows in 90 scans and 127 stages, shuffled 327 MB and took 98 CPU seconds, with 84 MB in the largest task; the row checks alone read 3.2 million rows and the unique keys took 26 stages.
Fix: Keep working rows in one directory per table so that each table reads only its own, look up all unique values and all stored rows in one join each, and store the refusal reasons first so that the wide rows are not shuffled to meet a small list.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1341 -> 1312 s, shuffle 2.66 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 2.42 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 219 -> 201 MB; at 6 GB of input CPU 5129 -> 4439 s, shuffle 22.84 -> 17.76 GB, spill 0.00 -> 0.00 GB, read 24.56 -> 14.56 GB, longest task 21 -> 36 s, peak JVM execution memory of a task 839 -> 608 MB; with hot keys, at 1 GB of input CPU 1316 -> 1306 s, shuffle 2.52 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 2.36 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 219 -> 201 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from fareline.sources.files import TemporaryLocation
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+# A task that writes to fewer directories than this keeps a file open in each, instead of sorting its rows first.
+_MAX_OPEN_FILES = 8
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -32,17 +35,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryLocation:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def _with_option(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, have Spark remove a query's shuffle files when it ends, not at some later garbage collection.
 
     A job of several large steps, each written to a scratch table, then needs the disk of its largest step only.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return _with_option(spark, _SHUFFLE_CLEANUP, "true")
 
 
 class Materialized:
@@ -51,15 +58,23 @@ class Materialized:
     Unlike a cache, the table survives the loss of executors. Unlike `checkpoint()`, it tells the optimizer its real
     size, so later joins broadcast it exactly when it is small. `count` and any named aggregates in `measures` are
     taken during the write. As a context manager, it removes its files on exit.
+
+    `split_by` names a column with a few plain values. Each gets its own directory, so a filter on that column reads
+    only the rows that pass it. The column comes back as the last one.
     """
 
-    def __init__(self, rows: DataFrame, **measures: Column):
+    def __init__(self, rows: DataFrame, split_by: str | None = None, **measures: Column):
         spark = rows.sparkSession
         self._folder = scratch_folder(spark, "table")
         path = f"{self._folder.uri}/rows"
         observation = Observation()
         named = [measure.alias(name) for name, measure in measures.items()]
-        rows.observe(observation, F.count("*").alias("count"), *named).write.parquet(path)
+        writer = rows.observe(observation, F.count("*").alias("count"), *named).write
+        if split_by:
+            with _with_option(spark, _OPEN_FILES, str(_MAX_OPEN_FILES)):
+                writer.partitionBy(split_by).parquet(path)
+        else:
+            writer.parquet(path)
         self.measures = observation.get
         self.count: int = self.measures["count"]
         self.rows = spark.read.schema(rows.schema).parquet(path)

@@ -171,9 +171,9 @@ class Transaction(Snapshot):
         """Publish, together with the data, that this batch is applied. See `has_batch`."""
         self.last_batches[writer] = batch_id
 
-    def materialize(self, rows: DataFrame, **measures: Column) -> Materialized:
+    def materialize(self, rows: DataFrame, split_by: str | None = None, **measures: Column) -> Materialized:
         """Compute rows that several changes depend on, and keep them until the transaction ends."""
-        return self._cleanup.enter_context(Materialized(rows, **measures))
+        return self._cleanup.enter_context(Materialized(rows, split_by, **measures))
 
     def commit(self) -> None:
         """Write all new rows side by side, then the manifest, unless nothing has changed."""

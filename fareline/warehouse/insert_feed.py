@@ -6,6 +6,7 @@ inserts a feed holds, they are decided together, by joins, with the outcome that
 
 from datetime import datetime
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ _SHOWN = """
     username email registration_date preferred_payment_method trip_date start_time fare_paid payment_method trip_status
     distance_traveled created_at
 """.split()
+_UNKNOWN = "unknown"
 
 
 def add_inserts(store: Store, messages: DataFrame) -> LoadReport:
@@ -41,7 +43,8 @@ def add_inserts(store: Store, messages: DataFrame) -> LoadReport:
     'batch:batch_id'. Committed rows get the next ids of their table, without gaps, and trips reach both summaries.
     """
     with store.transaction() as transaction:
-        fresh = transaction.materialize(new_messages(messages, INSERT_FEED, transaction))
+        offered = _with_target(new_messages(messages, INSERT_FEED, transaction))
+        fresh = transaction.materialize(offered, split_by="target")
         if fresh.count == 0 and receipts(INSERT_FEED).name in transaction:
             return LoadReport(accepted=0, rejected=0, added_after=transaction.version)
         checked = transaction.materialize(_check_each_row(fresh.rows, transaction)).rows
@@ -60,6 +63,12 @@ def _goes_to(table: Schema) -> Column:
     return F.col("table_name") == table.name
 
 
+def _with_target(messages: DataFrame) -> DataFrame:
+    """Add the base table of each message as `target`. Unlike `table_name`, which is any text, it can name a folder."""
+    is_known = F.col("table_name").isin([table.name for table in BASE_TABLES])
+    return messages.withColumn("target", F.when(is_known, F.col("table_name")).otherwise(_UNKNOWN))
+
+
 def _assigned_id(table: Schema) -> tuple[str, ...]:
     """The id column that the load fills; none for a table whose key is made of references."""
     return table.key if len(table.key) == 1 else ()
@@ -69,33 +78,44 @@ def _sent_fields(table: Schema) -> list[Field]:
     return [field for field in table.fields if field.name not in _assigned_id(table)]
 
 
+def _sent_keys(table: Schema) -> list[tuple[str, ...]]:
+    return [key for key in table.unique_keys if key != _assigned_id(table)]
+
+
 def _stack(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
 
 
+def _read_named(warehouse: Snapshot, table: Schema, added_after: int = 0) -> DataFrame:
+    return warehouse.read(table.name, added_after=added_after).withColumn("table_name", F.lit(table.name))
+
+
 def _check_each_row(messages: DataFrame, warehouse: Snapshot) -> DataFrame:
     """Complete and check each row under the rules of its table, and name its `insert` so that names sort in turn."""
-    unknown = messages.where(~F.col("table_name").isin([table.name for table in BASE_TABLES]).eqNullSafe(True))
-    parts = [flag(unknown, {("domain", "table_name"): F.lit(True)})]
+
+    def sent_to(target: str) -> DataFrame:
+        return messages.where(F.col("target") == target).drop("target")
+
+    parts = [flag(sent_to(_UNKNOWN), {("domain", "table_name"): F.lit(True)})]
     for table in BASE_TABLES:
         fields = _sent_fields(table)
-        parts.append(check_rows(apply_defaults(messages.where(_goes_to(table)), fields), fields, warehouse.read))
+        parts.append(check_rows(apply_defaults(sent_to(table.name), fields), fields, warehouse.read))
     unsigned_batch = F.col("batch_id").bitwiseXOR(-(2**63))
     return _stack(parts).withColumn("insert", F.format_string("%016x %s", unsigned_batch, "table_name"))
 
 
-def _claims(checked: DataFrame, warehouse: Snapshot) -> DataFrame:
-    """Each unique value that a row asks for, as an `item` of text, with its `reason` and whether it is `stored`."""
-    claims = []
-    for table in BASE_TABLES:
-        for key in (key for key in table.unique_keys if key != _assigned_id(table)):
-            offers = checked.where(_goes_to(table)).dropna(subset=key)
-            in_use = keys_in_use(offers, warehouse.read(table.name), key).distinct().withColumn("stored", F.lit(True))
-            reason = F.lit(f"unique:{'+'.join(key)}")
-            marked = look_up(offers, Lookup(in_use, key, "left"), spread_by=INSERT_FEED.key)
-            item = F.concat_ws(" ", reason, *key).alias("item")
-            claims.append(marked.select("feed_id", "insert", item, reason.alias("reason"), "stored"))
-    return _stack(claims)
+def _claims(rows: DataFrame, *carried: str) -> DataFrame:
+    """Each value that must be unique in a row's table, as an `item` of text, with the `reason` that a repeat gets."""
+
+    def claim(table: Schema, key: tuple[str, ...]) -> Column:
+        reason = F.lit(f"unique:{'+'.join(key)}")
+        applies = reduce(and_, map(F.isnotnull, key), _goes_to(table))
+        return F.struct(F.when(applies, F.concat_ws(" ", reason, *key)).alias("item"), reason.alias("reason"))
+
+    tables = list(filter(_sent_keys, BASE_TABLES))
+    claims = F.array(*(claim(table, key) for table in tables for key in _sent_keys(table)))
+    claimants = rows.where(F.col("table_name").isin([table.name for table in tables]))
+    return claimants.select(*carried, F.inline(claims)).dropna(subset="item")
 
 
 def _refuse_inserts(checked: DataFrame, transaction: Transaction) -> DataFrame:
@@ -108,8 +128,11 @@ def _refuse_inserts(checked: DataFrame, transaction: Transaction) -> DataFrame:
         return transaction.materialize(rows).rows
 
     claim = ["insert", "item"]
-    claims = kept(_claims(checked, transaction))
-    wishes = kept(claims.groupBy(claim).agg(((F.count("*") > 1) | (F.count("stored") > 0)).alias("taken")))
+    claims = kept(_claims(checked, "feed_id", "insert"))
+    held = _claims(_stack([_read_named(transaction, table) for table in filter(_sent_keys, BASE_TABLES)]))
+    in_use = kept(keys_in_use(claims, held, ["item"]).distinct()).withColumn("stored", F.lit(True))
+    compared = beside(claims, Lookup(in_use, "item", "left"))
+    wishes = kept(compared.groupBy(claim).agg(((F.count("*") > 1) | (F.count("stored") > 0)).alias("taken")))
     invalid = checked.where(~is_valid()).select("insert", F.lit("invalid").alias("outcome"))
     duplicate = F.lit("duplicate").alias("outcome")
     unsound = kept(invalid.union(wishes.where("taken").select("insert", duplicate)).distinct())
@@ -121,7 +144,7 @@ def _refuse_inserts(checked: DataFrame, transaction: Transaction) -> DataFrame:
     refusals = unsound.union(denied.select("insert", duplicate))
     outcomes = refusals.groupBy("insert").agg(F.max_by("outcome", F.col("outcome") == "invalid").alias("outcome"))
     offenders = beside(claims, Lookup(denied, claim, "left_semi")).groupBy("feed_id")
-    repeats = offenders.agg(F.sort_array(F.collect_set("reason")).alias("repeats"))
+    repeats = kept(offenders.agg(F.sort_array(F.collect_set("reason")).alias("repeats")))
 
     marked = beside(checked, Lookup(kept(outcomes), "insert", "left")).join(repeats, "feed_id", "left")
     reasoned = marked.withColumn("reasons", F.concat("reasons", F.coalesce("repeats", F.array())))
@@ -135,7 +158,8 @@ def _store_committed(transaction: Transaction, decided: Materialized) -> None:
         largest = transaction.read(table.name).agg(F.max(*table.key)).scalar()
         largest_id = F.when(_goes_to(table), or_zero(largest)).otherwise(largest_id)
     numbered = number_rows(decided.rows.where(is_valid()), "new_id", ["batch_id", "feed_id"], group=["table_name"])
-    committed = transaction.materialize(numbered.withColumn("new_id", F.col("new_id") + largest_id)).rows
+    with_ids = numbered.withColumn("new_id", F.col("new_id") + largest_id)
+    committed = transaction.materialize(with_ids, split_by="table_name").rows
 
     for table in targets:
         ids = dict.fromkeys(_assigned_id(table), F.col("new_id"))
@@ -151,12 +175,16 @@ def describe_inserts(warehouse: Snapshot, report: LoadReport) -> DataFrame:
     """Per message of a load: its insert's `outcome` and, if committed, its `new_id` and main columns as stored."""
     message = ["feed_id", "batch_id", "table_name", "outcome"]
     accepted = read_receipts(warehouse, INSERT_FEED, report).withColumn("outcome", F.lit("committed"))
-    parts = [read_rejected(warehouse, INSERT_FEED, report).select(message)]
-    for table in BASE_TABLES:
-        own = accepted.where(_goes_to(table)).withColumns(dict.fromkeys(_assigned_id(table), F.col("new_id")))
-        added = warehouse.read(table.name, added_after=report.added_after)
-        parts.append(own.select(*message, "new_id", *table.key).join(added, list(table.key)))
-    return _stack(parts).select(*message, "new_id", *_SHOWN)
+    # As text, the keys of all tables fit one join. Only the stops of routes have no id.
+    row_key = F.coalesce(F.col("new_id").cast("string"), F.concat_ws(" ", *ROUTE_STATIONS.key))
+
+    def added_to(table: Schema) -> DataFrame:
+        return _read_named(warehouse, table, report.added_after).withColumn("row_key", F.concat_ws(" ", *table.key))
+
+    added = _stack([added_to(table) for table in BASE_TABLES])
+    committed = accepted.select(*message, "new_id", row_key.alias("row_key")).join(added, ["table_name", "row_key"])
+    refused = read_rejected(warehouse, INSERT_FEED, report).select(message)
+    return _stack([refused, committed]).select(*message, "new_id", *_SHOWN)
 
 
 def insert_rows(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -44,6 +44,17 @@ def configure(spark: SparkSession) -> Iterator[Callable[[Mapping[str, object]],
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def explain(capsys, configure):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+
+    def plan_of(rows):
+        rows.explain()
+        return capsys.readouterr().out
+
+    return plan_of
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -1,16 +1,19 @@
 """Inserts without ids: hand-worked outcomes, and a whole feed against applying its inserts one by one."""
 
+import re
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
 
 from fareline.quality.reconciliation import find_stale_summaries
-from fareline.sources.schemas import BASE_TABLES, INSERT_FEED, MODES
+from fareline.sources.schemas import BASE_TABLES, INSERT_FEED, MODES, ROUTE_STATIONS, USERS
+from fareline.sources.store import Transaction
 from fareline.sources.tables import table_path
 from fareline.warehouse.build import open_warehouse
 from fareline.warehouse.insert_feed import add_inserts, describe_inserts, insert_rows
-from tests.builders import frame, sorted_values, values
+from tests.builders import frame, sorted_values, values, write_source
+from tests.datasets import small_tables
 
 
 def rider(name, email, **columns):
@@ -65,6 +68,47 @@ def test_inserts_are_committed_or_refused_whole_and_only_once(spark, configure,
     assert (add_inserts(store, feed).accepted, store.version()) == (0, version)
 
 
+def test_nulls_claim_nothing_and_any_table_name_is_kept_as_sent(spark, tmp_path):
+    tables = small_tables()
+    # Made-up faults: stored rows that come twice or lack a key.
+    tables[USERS] += [tables[USERS][0], {"user_id": 5}]
+    tables[ROUTE_STATIONS] += [{"station_id": 3}]
+    cases = [
+        *(((name, {}), "invalid", ["domain:table_name"]) for name in (None, "", "unknown", "Users", "a/b=c%20")),
+        (rider("rider1", "new"), "duplicate", ["unique:username"]),
+        (rider(None, "nameless"), "invalid", ["not_null:username"]),
+        (rider("", "", mode_name="Tram", route_id=1, station_id=1), "committed", None),
+        (("route_stations", STOP | {"route_id": None}), "invalid", ["not_null:route_id"]),
+        (("route_stations", STOP), "committed", None),
+    ]
+    messages = [
+        {"feed_id": number, "batch_id": number, "received_at": "2024-09-02 10:00", "table_name": table, **columns}
+        for number, ((table, columns), *_) in enumerate(cases)
+    ]
+    store = open_warehouse(spark, write_source(tmp_path, tables))
+    report = add_inserts(store, frame(spark, INSERT_FEED, messages * 2))
+
+    outcomes = sorted_values(describe_inserts(store.snapshot(), report), "feed_id", "table_name", "outcome")
+    assert outcomes == [(number, table, outcome) for number, ((table, _), outcome, _) in enumerate(cases)]
+    quarantined = dict(values(store.read("insert_feed_quarantine"), "feed_id", "reasons"))
+    assert quarantined == {number: reasons for number, (*_, reasons) in enumerate(cases) if reasons}
+
+
+def test_each_table_reads_only_its_own_messages_and_all_share_one_lookup(spark, monkeypatch, explain, town_dir):
+    plans, materialize = [], Transaction.materialize
+
+    def recorded(transaction, rows, **options):
+        plans.append(explain(rows))
+        return materialize(transaction, rows, **options)
+
+    monkeypatch.setattr(Transaction, "materialize", recorded)
+    outcomes = explain(insert_rows(spark, town_dir))
+    targets = re.findall(r"PartitionFilters: \[[^]]*target#\d+ = (\w+)", "".join(plans))
+    assert sorted(targets) == sorted(["unknown", *(table.name for table in BASE_TABLES)])
+    assert len(re.findall(r"FileScan parquet \[(?:username|email).*users\.parquet", "".join(plans))) == 1
+    assert len(re.findall(r"FileScan.*insert_feed_receipts", outcomes)) == 1
+
+
 def as_it_would_be_stored(message, table, stored):
     """The row's values, or None if it breaks a rule."""
     row = {}

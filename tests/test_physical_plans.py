@@ -27,17 +27,6 @@ READING_QUERIES = [name for name, query in QUERIES.items() if query.__module__.s
 PATH_SEARCHES = ("fewest_transfers", "fastest_paths", "cheapest_paths")
 
 
-@pytest.fixture
-def explain(capsys, configure):
-    configure({"spark.sql.maxMetadataStringLength": 1000})
-
-    def plan_of(rows):
-        rows.explain()
-        return capsys.readouterr().out
-
-    return plan_of
-
-
 @pytest.mark.parametrize("name", READING_QUERIES)
 def test_no_python_no_cross_join_and_only_the_modes_must_be_broadcast(spark, configure, explain, town_dir, name):
     configure(NO_BROADCASTS)
