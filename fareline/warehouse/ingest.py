@@ -32,8 +32,10 @@ def store_checked_trips(transaction: Transaction, checked: DataFrame) -> LoadRep
 
 def record_trips(transaction: Transaction, messages: DataFrame) -> LoadReport:
     """The work of `add_trips`, as part of a larger transaction."""
-    checked = check_trips(new_messages(messages, TRIP_FEED, transaction), transaction.read)
-    in_use = keys_in_use(messages, transaction.read(TRIPS.name), TRIPS.key, rising=True)
+    fresh = new_messages(messages, TRIP_FEED, transaction)
+    # The check for repeated ids uses its rows twice, and would run all the lookups behind them twice.
+    checked = transaction.materialize(check_trips(fresh, transaction.read)).rows
+    in_use = keys_in_use(checked, transaction.read(TRIPS.name), TRIPS.key, rising=True)
     return store_checked_trips(transaction, check_unique(checked, [in_use]))
 
 

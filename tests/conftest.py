@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from fareline.session import build_session
+from fareline.sources.store import Transaction
 from tests.builders import write_source
 from tests.datasets import awkward_tables, small_tables
 
@@ -55,6 +56,19 @@ def explain(capsys, configure):
     return plan_of
 
 
+@pytest.fixture
+def materialized_plans(monkeypatch, explain):
+    """The physical plans of all the working tables that transactions compute during the test."""
+    plans, materialize = [], Transaction.materialize
+
+    def recorded(transaction, rows, **options):
+        plans.append(explain(rows))
+        return materialize(transaction, rows, **options)
+
+    monkeypatch.setattr(Transaction, "materialize", recorded)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

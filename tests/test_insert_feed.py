@@ -8,7 +8,6 @@ import pyarrow.parquet as pq
 
 from fareline.quality.reconciliation import find_stale_summaries
 from fareline.sources.schemas import BASE_TABLES, INSERT_FEED, MODES, ROUTE_STATIONS, USERS
-from fareline.sources.store import Transaction
 from fareline.sources.tables import table_path
 from fareline.warehouse.build import open_warehouse
 from fareline.warehouse.insert_feed import add_inserts, describe_inserts, insert_rows
@@ -94,18 +93,12 @@ def test_nulls_claim_nothing_and_any_table_name_is_kept_as_sent(spark, tmp_path)
     assert quarantined == {number: reasons for number, (*_, reasons) in enumerate(cases) if reasons}
 
 
-def test_each_table_reads_only_its_own_messages_and_all_share_one_lookup(spark, monkeypatch, explain, town_dir):
-    plans, materialize = [], Transaction.materialize
-
-    def recorded(transaction, rows, **options):
-        plans.append(explain(rows))
-        return materialize(transaction, rows, **options)
-
-    monkeypatch.setattr(Transaction, "materialize", recorded)
+def test_each_table_reads_only_its_own_messages_and_all_share_one_lookup(spark, materialized_plans, explain, town_dir):
     outcomes = explain(insert_rows(spark, town_dir))
-    targets = re.findall(r"PartitionFilters: \[[^]]*target#\d+ = (\w+)", "".join(plans))
+    plans = "".join(materialized_plans)
+    targets = re.findall(r"PartitionFilters: \[[^]]*target#\d+ = (\w+)", plans)
     assert sorted(targets) == sorted(["unknown", *(table.name for table in BASE_TABLES)])
-    assert len(re.findall(r"FileScan parquet \[(?:username|email).*users\.parquet", "".join(plans))) == 1
+    assert len(re.findall(r"FileScan parquet \[(?:username|email).*users\.parquet", plans)) == 1
     assert len(re.findall(r"FileScan.*insert_feed_receipts", outcomes)) == 1
 
 

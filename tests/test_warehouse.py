@@ -144,6 +144,23 @@ def test_every_message_is_either_accepted_or_quarantined(spark, awkward_dir):
     assert stale_rows(store) == []
 
 
+def test_a_refresh_looks_up_the_riders_of_its_feed_once(spark, materialized_plans, warehouse):
+    refresh(warehouse, frame(spark, TRIP_FEED, [message(1, 20), message(2, 8)]), AS_OF)
+    assert "".join(materialized_plans).count("Join [user_id") == 1
+
+
+def test_a_refresh_decides_messages_with_null_and_repeated_ids(spark, warehouse):
+    # Made-up faults: no trip id, a stored one, one whose first offer is invalid, and a message without its own id.
+    feed = [message(1, None), message(2, 8), message(3, 20, user_id=None), message(4, 20), message(5, 20)]
+    feed += [*feed, message(None, 21)]
+    assert refresh(warehouse, frame(spark, TRIP_FEED, feed), AS_OF) == RefreshReport(accepted=1, rejected=5, deleted=2)
+    assert reasons(warehouse, TRIP_FEED) == {
+        1: ["not_null:trip_id"],
+        3: ["not_null:user_id"],
+        **dict.fromkeys([2, 5, None], ["unique:trip_id"]),
+    }
+
+
 def test_only_new_messages_count_when_a_feed_is_loaded_again(spark, warehouse):
     feed = [message(1, 20), message(2, None)]
     add_trips(warehouse, frame(spark, TRIP_FEED, feed))
