@@ -12,6 +12,9 @@ from fareline.operators.joins import Lookup, join_per_key, look_up
 from fareline.settings import TASK_LINKS
 from fareline.sources.scratch import Materialized
 
+# The earliest offers may be broadcast without being old, so they get only this share of the keys that a task may hold.
+_EARLIEST_SHARE = 0.1
+
 
 def keys_in_use(offers: DataFrame, stored: DataFrame, key: Sequence[str], rising: bool = False) -> DataFrame:
     """The stored keys that are offered again.
@@ -19,14 +22,24 @@ def keys_in_use(offers: DataFrame, stored: DataFrame, key: Sequence[str], rising
     The offers are the build side of the join. When they are few enough to broadcast, the stored table, however large,
     is scanned for its key but not shuffled. If the key's first column is `rising` with time, that holds for a batch of
     any size: offers above the highest stored key need no lookup, which leaves only the few old ones to probe with.
+
+    The highest stored key is sought only beyond the earliest offers, where Parquet statistics skip the older rows. If
+    there is none, the earliest offers include all the old ones, and the stored keys are read only once, by the join.
     """
     stored, offered = stored.select(*key), offers.select(*key)
     if not rising:
         return stored.join(offered.distinct(), list(key), "left_semi")
 
-    stored = stored.where(F.col(key[0]) >= offered.agg(F.min(key[0])).first()[0])
-    old = offered.where(F.col(key[0]) <= stored.agg(F.max(key[0])).first()[0])
-    are_few = old.count() <= TASK_LINKS.of(offers.sparkSession)
+    leading, task_keys = F.col(key[0]), TASK_LINKS.of(offers.sparkSession)
+    earliest = offered.where(leading.isNotNull()).orderBy(leading).limit(int(task_keys * _EARLIEST_SHARE) + 1)
+    lowest, bound = earliest.agg(F.min(leading), F.max(leading)).first()
+    stored = stored.where(leading >= lowest)
+    if stored.isEmpty():
+        return stored.limit(0)
+
+    (highest,) = stored.where(leading >= bound).agg(F.max(leading)).first()
+    old = offered.where(leading < bound if highest is None else leading <= highest)
+    are_few = highest is None or old.count() <= task_keys
     return stored.join(F.broadcast(old) if are_few else old.distinct(), list(key), "left_semi")
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fareline.operators.claims import lost_claims
+from fareline.operators.claims import keys_in_use, lost_claims
 from fareline.operators.joins import Lookup, look_up, tiled_join
 from fareline.operators.ordering import POSITION, Ordering, number_rows
 from fareline.operators.quantiles import percentiles
@@ -119,6 +119,19 @@ def test_a_sample_is_exact_repeatable_and_seeded(spark):
     assert sorted_values(sample_exact(rows, 9000, "id", seed=4))[:300] == sample
 
 
+@pytest.mark.parametrize("task_links", [0, 30])
+@pytest.mark.parametrize(
+    "offered",
+    [[], [None], [49], [60, 61], [None, -3, 5, 5, 60, 61], [5, 5, 5, 5, 5, 49, 60], [5, 6, 7, 49], [*range(60)]],
+)
+def test_rising_keys_in_use_are_the_stored_ones_that_are_offered(spark, configure, task_links, offered):
+    configure({TASK_LINKS.key: task_links})
+    stored = [None, -3, 5, *range(50)]
+    frames = (spark.createDataFrame([(key,) for key in keys], "id bigint") for keys in (offered, stored))
+    expected = sorted((key,) for key in stored if key is not None and key in offered)
+    assert sorted_values(keys_in_use(*frames, ["id"], rising=True)) == expected
+
+
 @pytest.mark.parametrize("task_links", [0, 20, 1000])
 def test_claimants_are_served_as_if_one_by_one(spark, configure, task_links):
     configure({TASK_LINKS.key: task_links})

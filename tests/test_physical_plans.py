@@ -14,7 +14,7 @@ from fareline.plans import building_blocks, fares
 from fareline.plans.dashboards import rider_dashboards
 from fareline.plans.reports import enrich_trips, headline_figures, segment_riders
 from fareline.plans.summaries import rider_month_totals, summarize_rider_months
-from fareline.settings import RUN_DATE, SLICE_ROWS
+from fareline.settings import RUN_DATE, SLICE_ROWS, TASK_LINKS
 from fareline.sources.schemas import MODES, ROUTES, STATIONS, TRIPS, USERS
 from fareline.sources.tables import read_tables
 from fareline.warehouse.publishing import export_reports
@@ -154,6 +154,24 @@ def test_one_old_id_in_a_large_batch_does_not_shuffle_the_stored_keys(spark, con
     assert in_use.collect() == [(5,)]
 
 
+def test_one_old_id_does_not_make_the_search_for_the_highest_read_old_keys(
+    spark, configure, monkeypatch, explain, tmp_path
+):
+    configure({TASK_LINKS.key: 100})
+    spark.range(1_000).write.parquet(str(tmp_path / "stored"))
+    stored = spark.read.parquet(str(tmp_path / "stored"))
+    plans, first = [], type(stored).first
+
+    def recorded(rows):
+        plans.append(explain(rows))
+        return first(rows)
+
+    monkeypatch.setattr(type(stored), "first", recorded)
+    in_use = keys_in_use(spark.range(1_000, 2_000).union(spark.range(5, 6)), stored, ["id"], rising=True)
+    assert in_use.collect() == [(5,)]
+    assert re.findall(r"GreaterThanOrEqual\(id,1\d{3}\)", "".join(plans))
+
+
 def test_the_plan_stays_small_with_twenty_thousand_slices(spark, configure, explain):
     configure({SLICE_ROWS.key: 1, "spark.sql.shuffle.partitions": 8000})
     assert len(explain(number_rows(spark.range(30_000), "number", by=["id"]))) < 100_000
